@@ -38,7 +38,7 @@ def pair_usage(observations: DataFrame, catalog: Catalog) -> DataFrame:
         F.count_distinct("site_pk").alias("stored_sites"),
         F.max("obs_time").alias("last_time"),
     )
-    pairs = used.join(catalog.type_methods.withColumn("allowed", F.lit(True)), _PAIR_KEY, "full")
+    pairs = used.join(catalog.type_methods.distinct().withColumn("allowed", F.lit(True)), _PAIR_KEY, "full")
     pairs = catalog.join(pairs, catalog.obs_types.select("type_pk", "type_id", "unit_symbol"), ["type_pk"], "left")
     pairs = catalog.join(pairs, catalog.obs_methods.select("method_pk", "method_id"), ["method_pk"], "left")
     return pairs.fillna({"allowed": False, "stored_rows": 0, "stored_sites": 0}).select(

@@ -29,6 +29,16 @@ def record_fields(line: str) -> Column:
              ELSE array() END""")
 
 
+def plainly_distinct_seconds(lines: str) -> Column:
+    """True if the text alone shows that no two data lines share a second; false proves nothing.
+
+    It does if every line starts with a UTC time with a two-digit hour, and no two start alike.
+    """
+    second = "IF(endswith(substring_index(line, ',', 1), 'Z') AND substr(line, 14, 1) = ':', left(line, 19), '')"
+    seconds = f"transform(slice({lines}, 2, array_size({lines})), line -> {second})"
+    return F.expr(f"array_size(array_except({seconds}, array(''))) = array_size({lines}) - 1")
+
+
 def bracketed_unit(field: str) -> Column:
     """The text in the last pair of parentheses of a header field such as `shift (mm)`, or null."""
     return F.expr(rf"try_element_at(regexp_extract_all({field}, r'\(([^()]*+)\)', 1), -1)")

@@ -9,6 +9,7 @@ from gaugeline.operators.frames import union_all
 from gaugeline.operators.joins import is_small, look_up
 from gaugeline.operators.ordering import latest_per_key
 from gaugeline.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, SCOPE_KEY, SERIES_KEY
+from gaugeline.workspace import materialize
 
 # The time spans of up to this many changed series are broadcast, at about 100 bytes each.
 MAX_BROADCAST_SERIES = 1_000_000
@@ -41,9 +42,8 @@ def _join_on_key(stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     keys = rows.select(*OBSERVATION_KEY)
     if is_small(keys):
         return stored.join(F.broadcast(keys), OBSERVATION_KEY, how)
-    spans = keys.groupBy(*(F.col(name).alias(f"span_{name}") for name in SERIES_KEY)).agg(
-        F.min("obs_time").alias("span_start"), F.max("obs_time").alias("span_end")
-    )
+    by_series = keys.groupBy(*(F.col(name).alias(f"span_{name}") for name in SERIES_KEY))
+    spans = materialize(by_series.agg(F.min("obs_time").alias("span_start"), F.max("obs_time").alias("span_end")))
     if spans.count() > MAX_BROADCAST_SERIES:
         return stored.join(keys, OBSERVATION_KEY, how)
     same_series = " AND ".join(f"{name} = span_{name}" for name in SERIES_KEY)

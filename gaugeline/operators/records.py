@@ -23,27 +23,25 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame, mark_blank_files: bool = False) -> DataFrame:
-    """One row per record of each observation file, numbered by `row_no` from 0 for the header.
-
-    With `mark_blank_files`, a file that holds only line breaks gets a malformed header instead of no row.
-    """
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """(batch_dir, file_name, has_distinct_seconds, row_no, line). A file without records has a null header."""
     block_starts = f"sequence(0, greatest(array_size(lines) - 1, 0), {RECORDS_PER_BLOCK})"
-    blocks = (
+    blocks = f"transform({block_starts}, start -> slice(lines, start + 1, {RECORDS_PER_BLOCK}))"
+    of_file = [*FILE_KEY, "has_distinct_seconds"]
+    return (
         observation_files(files)
         .select(*FILE_KEY, csv_text.record_lines("file_text").alias("lines"))
-        .selectExpr(
-            *FILE_KEY,
-            f"""posexplode(transform({block_starts}, start -> slice(lines, start + 1, {RECORDS_PER_BLOCK})))
-                AS (block_no, lines)""",
-        )
+        .withColumn("has_distinct_seconds", csv_text.plainly_distinct_seconds("lines"))
+        .selectExpr(*of_file, f"posexplode({blocks}) AS (block_no, lines)")
         .hint("rebalance", *FILE_KEY, "block_no")
+        .selectExpr(*of_file, "block_no", "posexplode_outer(lines) AS (line_no, line)")
+        .selectExpr(*of_file, f"block_no * {RECORDS_PER_BLOCK} + coalesce(line_no, 0) AS row_no", "line")
     )
-    explode = F.posexplode_outer if mark_blank_files else F.posexplode
-    lines = blocks.select(*FILE_KEY, "block_no", explode("lines").alias("line_no", "line"))
-    return _with_fields(
-        lines.selectExpr(*FILE_KEY, f"block_no * {RECORDS_PER_BLOCK} + coalesce(line_no, 0) AS row_no", "line")
-    )
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each observation file, numbered by `row_no` from 0 for the header."""
+    return _with_fields(_numbered_lines(files).where("line IS NOT NULL").drop("has_distinct_seconds"))
 
 
 def header_records(files: DataFrame) -> DataFrame:
@@ -95,5 +93,5 @@ def type_records(records: DataFrame) -> DataFrame:
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """Typed records of all observation files, with at least one row for each file."""
-    return type_records(split_records(files, mark_blank_files=True))
+    """Typed records of all observation files. A file of nothing but line breaks has a malformed header."""
+    return type_records(_with_fields(_numbered_lines(files)))

@@ -30,6 +30,9 @@ FAULTS = {
 FIELD_FAULTS = ("bad_time", "bad_value", "nan_value", "bad_error", "nan_error")
 SYNC_FAULTS = ("empty_sync", "duplicate_key")
 
+# What `summarise_records` reads of typed records.
+SUMMARY_INPUTS = [*FILE_KEY, "row_no", "code", "utc_second", "offset_minutes", "has_distinct_seconds"]
+
 
 def summarise_records(records: DataFrame) -> DataFrame:
     """One row per file with counts of its rows and repeated times, and its first fault as a CSV.
@@ -41,16 +44,19 @@ def summarise_records(records: DataFrame) -> DataFrame:
     codes, code_count = f"array{FIELD_FAULTS}", len(FIELD_FAULTS)
     # Row and code are packed in one number, whose minimum is the first fault and needs no sort to find.
     packed_fault = f"bigint(row_no) * {code_count} + array_position({codes}, code) - 1"
-    per_time = records.groupBy(*FILE_KEY, F.expr("IF(row_no > 0, utc_second, NULL) AS second"), "offset_minutes").agg(
+    # Most files are known to repeat no second. Each of them is reduced to one row before the shuffle.
+    second = F.expr("IF(row_no > 0 AND NOT has_distinct_seconds, utc_second, NULL) AS second")
+    per_time = records.groupBy(*FILE_KEY, second, "offset_minutes").agg(
         F.expr("count_if(row_no > 0) AS data_rows"),
+        F.expr("count_if(row_no > 0 AND utc_second IS NOT NULL) AS timed_rows"),
         F.expr("min(IF(code = 'csv_shape', row_no, NULL)) AS malformed_row"),
         F.expr(f"min(IF(code IN ('ok', 'csv_shape'), NULL, {packed_fault})) AS field_fault"),
     )
     per_file = per_time.groupBy(*FILE_KEY).agg(
         F.expr("sum(data_rows) AS data_rows"),
-        F.expr("sum(IF(second IS NULL, 0, data_rows)) AS timed_rows"),
-        F.expr("count(second) AS written_times"),
-        F.expr("count(DISTINCT second) AS utc_seconds"),
+        F.expr("sum(timed_rows) AS timed_rows"),
+        F.expr("sum(IF(second IS NULL, 0, timed_rows)) - count(second) AS duplicate_times"),
+        F.expr("sum(IF(second IS NULL, 0, timed_rows)) - count(DISTINCT second) AS sync_collisions"),
         F.expr("min(malformed_row) AS malformed_row"),
         F.expr("min(field_fault) AS field_fault"),
     )
@@ -58,11 +64,11 @@ def summarise_records(records: DataFrame) -> DataFrame:
         *FILE_KEY,
         "data_rows",
         "timed_rows",
-        "timed_rows - written_times AS duplicate_times",
-        "timed_rows - utc_seconds AS sync_collisions",
+        "duplicate_times",
+        "sync_collisions",
         f"""CASE WHEN malformed_row IS NOT NULL THEN 'csv_shape'
                  WHEN field_fault IS NOT NULL THEN get({codes}, int(field_fault % {code_count}))
-                 WHEN timed_rows > written_times THEN 'duplicate_time' END AS csv_fault""",
+                 WHEN duplicate_times > 0 THEN 'duplicate_time' END AS csv_fault""",
         f"coalesce(malformed_row, int(field_fault div {code_count})) AS row_no",
     )
 

@@ -40,10 +40,9 @@ def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column =
     """Judge all pairs for a load in one mode, or in the mode that an expression over `batch_dir` gives."""
     if isinstance(mode, str) and mode not in LOAD_MODES:
         raise ValueError(f"The mode must be one of {LOAD_MODES}, not {mode!r}.")
-    record_columns = [*FILE_KEY, "row_no", "code", *READING, "utc_second", "offset_minutes"]
     records, sidecars = run_together(
         files.sparkSession,
-        lambda: materialize(parse_records(files).select(*record_columns)),
+        lambda: materialize(parse_records(files).select(*validation.SUMMARY_INPUTS, *READING)),
         lambda: materialize(validation.check_sidecars(parse_sidecars(files), catalog)),
     )
     load_mode, modes = (F.lit(mode), (mode,)) if isinstance(mode, str) else (mode, LOAD_MODES)

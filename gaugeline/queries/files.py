@@ -59,7 +59,7 @@ def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of fault in each file, with its count and first row, so that a sender can mend all at once."""
     files = landing_files(spark, data_dir)
     records = validation.with_rejects(parse_records(files))
-    records = materialize(records.select(*FILE_KEY, "row_no", "code", "utc_second", "offset_minutes", "rejects"))
+    records = materialize(records.select(*validation.SUMMARY_INPUTS, "rejects"))
     return validation.all_faults(records, validation.check_sidecars(parse_sidecars(files), stored(spark, data_dir).catalog))
 
 

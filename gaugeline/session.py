@@ -7,6 +7,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partitions of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do not sort the large side of a join if each partition of the other side proves smaller than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -19,6 +21,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column makes building plans several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One load generates more classes than the default cache holds, so a stream would compile them all anew
+        # for each batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     spark = builder.config(map=preferred | (settings or {})).getOrCreate()
     apply_default_settings(spark)
