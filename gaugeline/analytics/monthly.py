@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import all_finite
 from gaugeline.functions.times import utc_date
-from gaugeline.operators.merge import Changes, apply_changes, delete_scopes
+from gaugeline.operators.frames import union_all
+from gaugeline.operators.merge import Changes, delete_scopes
 from gaugeline.operators.ordering import middle_value, with_position
-from gaugeline.schemas import SERIES_KEY
+from gaugeline.schemas import OBSERVATION_KEY, SERIES_KEY
 from gaugeline.workspace import materialize
 
 MONTH_KEY = [*SERIES_KEY, "obs_month"]
@@ -39,11 +40,11 @@ def refresh_months(summary: DataFrame, stored: DataFrame, changes: Changes) -> D
     rows. All others are carried over.
     """
     if changes.cleared is not None:
-        summary = delete_scopes(summary, changes.cleared)
+        summary, stored = delete_scopes(summary, changes.cleared), delete_scopes(stored, changes.cleared)
     if changes.rows is None:
         return summary
-    changes = Changes(materialize(changes.rows), changes.cleared, changes.overwrites)
-    touched = materialize(_with_month(changes.rows).select(*MONTH_KEY).distinct())
-    in_touched_months = _with_month(stored).join(touched, MONTH_KEY, "left_semi").drop("obs_month")
-    merged = materialize(apply_changes(in_touched_months, changes))
+    rows = materialize(changes.rows)
+    touched = materialize(_with_month(rows).select(*MONTH_KEY).distinct())
+    kept = _with_month(stored).join(touched, MONTH_KEY, "left_semi").join(rows, OBSERVATION_KEY, "left_anti")
+    merged = materialize(union_all(part.select(*OBSERVATION_KEY, "obs_value") for part in (kept, rows)))
     return summary.join(touched, MONTH_KEY, "left_anti").unionByName(summarise_months(merged))

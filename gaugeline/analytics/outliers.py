@@ -27,14 +27,14 @@ SIGMAS = 3
 # Residuals of up to this fraction of the largest kept value count as none.
 NOISE_FLOOR = 1e-9
 
-# The longest series that is clipped inside one task, where it takes 16 bytes a row.
+# The longest series that is clipped inside one task, where it takes a few tens of megabytes.
 MAX_ROWS_IN_TASK = 250_000
 
 
 def _removal_passes(series: np.ndarray, micros: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For readings grouped by `series`, the pass that removes each, or 0. All series advance together."""
     removed_in = np.zeros(len(values), np.int32)
-    kept = np.arange(len(values))
+    kept = np.flatnonzero(np.bincount(series)[series] >= MIN_ROWS)
     for pass_no in count(1):
         if not len(kept):
             return removed_in
@@ -54,20 +54,33 @@ def _removal_passes(series: np.ndarray, micros: np.ndarray, values: np.ndarray)
         kept = kept[(mean(is_far) > 0) & ~is_far]
 
 
-def _clip_batches(batches):
+def _series_numbers(readings: pa.RecordBatch) -> np.ndarray:
+    keys = np.column_stack([readings[name] for name in SERIES_KEY])
+    return np.diff(keys, axis=0, prepend=keys[:1]).any(axis=1).cumsum()
+
+
+def _whole_series(batches):
+    """Batches that are sorted by series, cut anew so that no series spans two of them."""
+    unfinished = []
     for batch in batches:
-        series = batch["readings"].value_parent_indices().to_numpy()
-        micros, values = (field.to_numpy() for field in batch["readings"].flatten().flatten())
-        removed_in = _removal_passes(series, micros, values)
-        removed = np.flatnonzero(removed_in)
-        keys = {name: batch[name].take(series[removed]) for name in SERIES_KEY}
-        yield pa.record_batch({**keys, "micros": micros[removed], "obs_value": values[removed], "round_no": removed_in[removed]})
+        readings = pa.concat_batches([*unfinished, batch])
+        series = _series_numbers(readings)
+        last_start = np.searchsorted(series, series[-1])
+        yield readings[:last_start]
+        unfinished = [readings[last_start:]]
+    yield from unfinished
+
+
+def _clip_batches(batches):
+    for readings in _whole_series(batches):
+        micros, values = readings["micros"].to_numpy(), readings["obs_value"].to_numpy()
+        removed_in = _removal_passes(_series_numbers(readings), micros, values)
+        yield readings.append_column("round_no", pa.array(removed_in)).filter(removed_in > 0)
 
 
 def _clip_in_tasks(readings: DataFrame) -> DataFrame:
-    gathered = readings.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct("micros", "obs_value")).alias("readings"))
-    schema = ", ".join([*(f"{name} bigint" for name in SERIES_KEY), "micros bigint, obs_value double, round_no int"])
-    return gathered.where(f"array_size(readings) >= {MIN_ROWS}").mapInArrow(_clip_batches, schema)
+    in_order = readings.repartition(*SERIES_KEY).sortWithinPartitions(*SERIES_KEY, "micros")
+    return in_order.mapInArrow(_clip_batches, f"{readings.schema.toDDL()}, round_no int")
 
 
 def _with_removal(readings: DataFrame, lines: DataFrame, most_bands: int) -> DataFrame:

@@ -28,34 +28,31 @@ def find_steps(observations: DataFrame, window_rows: int = 12, min_ratio: float
     """
     readings = observations.where(all_finite("obs_value")).select(*OBSERVATION_KEY, "obs_value")
     in_block = Window.partitionBy(*SERIES_KEY, "block_no").orderBy("position")
-    before, after = in_block.rowsBetween(-window_rows, -1), in_block.rowsBetween(0, window_rows - 1)
+    ahead = in_block.rowsBetween(0, window_rows - 1)
     neighbours = {
         "previous_time": F.lag("obs_time").over(in_block),
         "last": F.coalesce(F.lag("obs_value").over(in_block), "obs_value"),
         "next": F.coalesce(F.lead("obs_value").over(in_block), "obs_value"),
     }
-    windows = {
-        "level_before": F.avg("smooth").over(before),
-        "level_after": F.avg("smooth").over(after),
-        "variance": (F.var_samp("smooth").over(before) + F.var_samp("smooth").over(after)) / 2,
-    }
-    scatter = f"greatest({SMOOTHING_GAIN} * sqrt(variance), 1e-9 * (abs(level_before) + abs(level_after)))"
-    ratio = F.expr(f"""
-        CASE WHEN position BETWEEN {window_rows + 1} AND group_size - {window_rows - 1}
-             THEN try_divide(abs(level_after - level_before), {scatter}) END""")
+    after = {"level_after": F.avg("smooth").over(ahead), "variance_after": F.var_samp("smooth").over(ahead)}
+    before = {f"{name}_before": F.lag(f"{name}_after", window_rows).over(in_block) for name in ("level", "variance")}
+    scatter = f"""greatest({SMOOTHING_GAIN} * sqrt((variance_before + variance_after) / 2),
+                           1e-9 * (abs(level_before) + abs(level_after)))"""
     rivals = {
-        "best_before": F.max("ratio").over(before),
-        "best_after": F.max("ratio").over(in_block.rowsBetween(1, window_rows)),
+        "best_before": F.max("ratio").over(in_block.rangeBetween(-window_rows, -1)),
+        "best_after": F.max("ratio").over(in_block.rangeBetween(1, window_rows)),
     }
     return (
         _overlapping_blocks(readings, margin=2 * window_rows + 1)
         .withColumns(neighbours)
         .withColumn("smooth", F.expr("greatest(least(last, next), least(greatest(last, next), obs_value))"))
-        .withColumns(windows)
-        .withColumn("ratio", ratio)
+        .withColumns(after)
+        .withColumns(before)
+        .withColumn("ratio", F.expr(f"try_divide(abs(level_after - level_before), {scatter})"))
+        .where(f"ratio >= {min_ratio} AND position + {window_rows - 1} <= group_size")
         .withColumns(rivals)
-        .where(f"block_no = position div {ROWS_PER_BLOCK} AND ratio >= {min_ratio}")
         .where("ratio > coalesce(best_before, 0) AND ratio >= coalesce(best_after, 0)")
+        .where(f"block_no = position div {ROWS_PER_BLOCK}")
         .selectExpr(
             *SERIES_KEY,
             "obs_time AS step_time",

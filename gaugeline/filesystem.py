@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute and with its scheme, but not encoded."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path, which means the same on every machine."""
     system, resolved = _resolve(spark, path)

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.joins import is_small, look_up
+from gaugeline.operators.joins import in_one_piece_if_small, is_small, look_up
 from gaugeline.schemas import READING, SERIES_NAME
 
 PAIR_IDS = ["type_id", "method_id"]
@@ -34,7 +34,7 @@ class Catalog:
 
     @classmethod
     def read(cls, table: Callable[[str], DataFrame]) -> "Catalog":
-        return cls(*(table(field.name) for field in fields(cls)))
+        return cls(*(in_one_piece_if_small(table(field.name)) for field in fields(cls)))
 
     @cached_property
     def _is_small(self) -> bool:
@@ -80,7 +80,7 @@ def with_catalog_keys(rows: DataFrame, catalog: Catalog, how: str = "inner") ->
 
 
 def with_site_key(rows: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
-    return look_up(rows, lowest_keys(sites, ["site_id"], "site_pk"), ["site_id"], how)
+    return look_up(rows, lowest_keys(in_one_piece_if_small(sites), ["site_id"], "site_pk"), ["site_id"], how)
 
 
 def with_pair_check(rows: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,21 +1,45 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.frames import map_rows
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import materialize
 
+# Before each shuffle, links are combined in chunks of this many, which bounds what a task holds.
+LINKS_PER_CHUNK = 100_000
+
 
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _root(parents: dict, node: tuple) -> tuple:
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node
+
+
+def _offer_leaders(links):
+    """Offer each node the one with the lowest hash that a chunk of links connects it with."""
+    for chunk in batched(links, LINKS_PER_CHUNK):
+        parents = {}
+        for link in chunk:
+            low, high = sorted((_root(parents, link[:2]), _root(parents, link[2:])))
+            parents[high] = low
+        yield from ((node[1], *_root(parents, node)) for node in parents)
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node the one with the lowest hash among itself and its neighbours."""
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = links.selectExpr(f"{lower_end} AS leader", "explode(array(a, b)) AS node")
-    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    """For each node the best of its offers, which is at least as good as any of its neighbours."""
+    node_type = dict(links.dtypes)["a"]
+    hashed = links.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
+    offers = map_rows(hashed, _offer_leaders, f"node {node_type}, leader_hash bigint, leader {node_type}")
+    return offers.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("leader"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -26,18 +26,6 @@ PARENT_COLUMNS = {
     "sample_systems": ["system_pk"],
 }
 
-# The primary key of each table of the store, then its other unique keys. Systems may share an ID.
-UNIQUE_KEYS = {
-    "sites": [["site_pk"], ["site_id"]],
-    "observations": [OBSERVATION_KEY],
-    "visual_observations": [["site_pk", "obs_time"]],
-    "obs_types": [["type_pk"], ["type_id"]],
-    "obs_methods": [["method_pk"], ["method_id"]],
-    "type_methods": [["type_pk", "method_pk"]],
-    "sample_systems": [["system_pk"]],
-    "obs_samples": [["sample_pk"], ["system_pk", "sample_id"]],
-}
-
 _LINK = ["child_table", "child_column"]
 
 

@@ -10,6 +10,11 @@ def is_small(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
 
 
+def in_one_piece_if_small(table: DataFrame) -> DataFrame:
+    """A small table as a single partition, which can be grouped without a shuffle."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate that has one row per key.
 
@@ -17,4 +22,4 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "in
     hot keys, but only where both sides of a join come straight from a shuffle. An aggregate on the join key
     does not, which is why it is rebalanced first.
     """
-    return rows.join(per_key.hint("rebalance"), keys, how)
+    return rows.join(per_key if is_small(per_key) else per_key.hint("rebalance"), keys, how)

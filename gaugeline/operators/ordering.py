@@ -6,6 +6,8 @@ are cut into consecutive slices, and each slice is handed what it needs to know
 
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from gaugeline.workspace import materialize
 # Groups of up to this many rows are not worth cutting.
 SMALL_GROUP_ROWS = 20_000
 
-# At most this many groups per core are cut. Any other is smaller than one core's fair share of the rows.
-HOT_GROUPS_PER_CORE = 2
+# Nor are groups of which this many would go into an average shuffle partition.
+GROUPS_PER_PARTITION = 2
 
 
 def latest_per_key(table: DataFrame, keys: list[str], order: list[str], *aggregates: Column) -> DataFrame:
@@ -28,28 +30,35 @@ def latest_per_key(table: DataFrame, keys: list[str], order: list[str], *aggrega
     return reduced.select("*", "latest.*").select(*table.columns, *reduced.columns[len(keys) + 1 :])
 
 
-def _cut_hot_groups(table: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with a `slice_no` that rises with `order`.
-
-    Sizes are only estimated. A wrong guess sends a group down the other path, which gives the same result.
-    """
-    spark = table.sparkSession
+def _hot_groups(table: DataFrame, keys: list[str], most: int) -> pa.Table:
+    """The keys and estimated `group_rows` of the large groups that hold over 1/`most` of all rows."""
     one_in = max(1, SMALL_GROUP_ROWS // 200)
     largest = (
         table.select(*keys)
         .sample(fraction=1 / one_in, seed=0)
-        .groupBy(*keys)
-        .agg(F.expr(f"count(*) * {one_in} AS group_rows"))
-        .where(f"group_rows > {SMALL_GROUP_ROWS}")
-        .orderBy(F.desc("group_rows"))
-        .limit(HOT_GROUPS_PER_CORE * spark.sparkContext.defaultParallelism)
+        .groupingSets([keys, []], *keys)
+        .agg(F.expr(f"count(*) * {one_in} AS group_rows"), F.expr("grouping_id() > 0 AS is_total"))
+        .orderBy(F.desc("is_total"), F.desc("group_rows"))
+        .limit(1 + most)
         .toArrow()
     )
-    if not largest.num_rows:
-        return table, None
-    hot = F.broadcast(spark.createDataFrame(largest.select(keys)))
+    total = largest["group_rows"][0].as_py() if largest.num_rows else 0
+    return largest.slice(1).filter(pc.field("group_rows") > max(SMALL_GROUP_ROWS, total // most))
+
+
+def _cut_hot_groups(table: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of hot groups with a `slice_no` that rises with `order`.
+
+    Sizes are only estimated. A wrong guess sends a group down the other path, which gives the same result.
+    The number of partitions bounds the number of hot groups and of slices, so both can be broadcast.
+    """
+    spark = table.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slices = min(partitions, 1 + sum(largest["group_rows"].to_pylist()) // SMALL_GROUP_ROWS)
+    groups = _hot_groups(table, keys, GROUPS_PER_PARTITION * partitions)
+    if not groups.num_rows:
+        return table, None
+    hot = F.broadcast(spark.createDataFrame(groups.select(keys)))
+    slices = min(partitions, 1 + sum(groups["group_rows"].to_pylist()) // SMALL_GROUP_ROWS)
     sliced = table.join(hot, keys, "left_semi").repartitionByRange(slices, *keys, *order)
     # The bounds of the slices come from a sample, so they hold only once they are written down.
     return table.join(hot, keys, "left_anti"), materialize(sliced.withColumn("slice_no", F.spark_partition_id()))

@@ -2,7 +2,7 @@
 
 Sites become points in space, where neither the poles nor the 180th meridian are special, and space is cut into
 cubic cells so small that all sites in one are linked. What remains is to find which neighbouring cells have
-at least one close pair. That is settled from bounding boxes, which are halved only while the answer is open.
+at least one close pair. That is settled from bounding boxes, which are divided only while the answer is open.
 The result is exact, and sites are never compared pair by pair, however many crowd one place.
 """
 
@@ -40,8 +40,8 @@ def _per_axis(template: str) -> str:
 
 
 def _cube(cell_side: float, level: int) -> str:
-    """The index of a point's cube after halving the cells `level` times."""
-    return _per_axis(f"floor({{axis}} / {cell_side!r}D * {2.0**level!r}D)")
+    """The index of a point's cube after quartering the sides of the cells `level` times."""
+    return _per_axis(f"floor({{axis}} / {cell_side!r}D * {4.0**level!r}D)")
 
 
 def _boxes(points: DataFrame, cell_side: float, level: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _boxes(points: DataFrame, cell_side: float, level: int) -> DataFrame:
     extent = F.expr(f"""
         struct(cell, cube, {_per_axis("min({axis})")} AS low, {_per_axis("max({axis})")} AS high,
                {_per_axis("min_by({axis}, site_pk)")} AS point) AS box""")
-    return cubes.agg(extent).selectExpr(f"{_per_axis('shiftright(cube.{axis}, 1)')} AS parent", "box")
+    return cubes.agg(extent).selectExpr(f"{_per_axis('shiftright(cube.{axis}, 2)')} AS parent", "box")
 
 
 def _neighbouring(boxes: DataFrame) -> DataFrame:
@@ -75,18 +75,18 @@ def _links_between_cells(points: DataFrame, cell_side: float, reach: float) -> D
     pairs = _neighbouring(_boxes(points, cell_side, 0))
     for level in count(1):
         pairs = materialize(_within_reach(pairs, reach).selectExpr("*", "a.cell AS cell_a", "b.cell AS cell_b"))
-        at_resolution = cell_side / 2**level < RESOLUTION_METRES
+        at_resolution = cell_side / 4 ** (level - 1) < RESOLUTION_METRES
         linked = (pairs if at_resolution else pairs.where("is_proven")).select("cell_a", "cell_b").distinct()
         links.append(linked)
         undecided = pairs.join(linked, ["cell_a", "cell_b"], "left_anti")
         if undecided.isEmpty():
             return union_all(links).toDF("a", "b")
         open_cells = undecided.selectExpr("explode(array(cell_a, cell_b)) AS cell").distinct()
-        halves = materialize(_boxes(look_up(points, open_cells, ["cell"], "left_semi"), cell_side, level))
+        parts = materialize(_boxes(look_up(points, open_cells, ["cell"], "left_semi"), cell_side, level))
         pairs = (
             undecided.selectExpr("a.cube AS parent_a", "b.cube AS parent_b")
-            .join(halves.toDF("parent_a", "a"), "parent_a")
-            .join(halves.toDF("parent_b", "b"), "parent_b")
+            .join(parts.toDF("parent_a", "a"), "parent_a")
+            .join(parts.toDF("parent_b", "b"), "parent_b")
             .select("a", "b")
         )
 

@@ -53,7 +53,7 @@ def apply_archives(revision: Revision, archives: DataFrame) -> DataFrame:
     """Load archives in order of upload as part of a revision, and return their outcomes."""
     checked = check_archives(archives, revision.before.catalog)
     report, _ = run_together(
-        revision.store.spark,
+        archives.sparkSession,
         lambda: revision.write("archive_report", checked.outcomes()),
         lambda: checked.plan(archives.select("object_key", "uploaded_at")).apply(revision),
     )

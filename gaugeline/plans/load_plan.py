@@ -38,8 +38,6 @@ class CheckedFiles:
 
 def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column = UPSERT) -> CheckedFiles:
     """Judge all pairs for a load in one mode, or in the mode that an expression over `batch_dir` gives."""
-    if isinstance(mode, str) and mode not in LOAD_MODES:
-        raise ValueError(f"The mode must be one of {LOAD_MODES}, not {mode!r}.")
     records, sidecars = run_together(
         files.sparkSession,
         lambda: materialize(parse_records(files).select(*validation.SUMMARY_INPUTS, *READING)),

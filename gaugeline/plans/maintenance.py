@@ -11,6 +11,7 @@ from gaugeline.operators import constraints
 from gaugeline.operators.deliveries import named_scopes
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.merge import Changes
+from gaugeline.schemas import NATURAL_KEYS, PRIMARY_KEYS
 from gaugeline.sources.store import Snapshot, Store
 from gaugeline.sources.tables import write_table
 from gaugeline.workspace import materialize, run_together
@@ -69,6 +70,5 @@ def audit_unique_keys(snapshot: Snapshot) -> DataFrame:
     """Count the repeats of every primary and unique key of the store."""
     return union_all(
         constraints.repeated_keys(snapshot.table(name), key).select(F.lit(name).alias("table_name"), "*")
-        for name, keys in constraints.UNIQUE_KEYS.items()
-        for key in keys
+        for name, key in [*PRIMARY_KEYS.items(), *NATURAL_KEYS.items()]
     )

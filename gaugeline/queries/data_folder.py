@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.sources.parquet_store import ParquetStore
 from gaugeline.sources.store import Snapshot, Store
 from gaugeline.sources.tables import read_table, table_path
 from gaugeline.workspace import new_folder
@@ -9,11 +10,11 @@ from gaugeline.workspace import new_folder
 
 def trial_store(spark: SparkSession, data_dir: str, max_change_sets: int = 0) -> Store:
     """The folder's store, with its revisions going to a new place."""
-    return Store(spark, data_dir, new_folder(spark, "revisions"), max_change_sets)
+    return ParquetStore(spark, data_dir, new_folder(spark, "revisions"), max_change_sets)
 
 
 def stored(spark: SparkSession, data_dir: str) -> Snapshot:
-    return Store(spark, data_dir).snapshot(0)
+    return ParquetStore(spark, data_dir).snapshot(0)
 
 
 def landing_path(data_dir: str) -> str:

@@ -37,7 +37,15 @@ DELIVERY_SCHEMAS = {
     ),
 }
 
+# Every table comes after those that it refers to.
 STORE_SCHEMAS = {
+    "obs_types": (
+        "type_pk bigint, type_id string, type_name string, description string, unit_symbol string, unit_name string"
+    ),
+    "obs_methods": "method_pk bigint, method_id string, method_name string, description string, reference_url string",
+    "type_methods": "type_pk bigint, method_pk bigint",
+    "sample_systems": "system_pk bigint, system_id string, description string",
+    "obs_samples": "sample_pk bigint, system_pk bigint, sample_id string",
     "sites": (
         "site_pk bigint, site_id string, site_name string, "
         "site_point struct<longitude: double, latitude: double, srid: int>, "
@@ -48,14 +56,25 @@ STORE_SCHEMAS = {
         "obs_time timestamp, obs_value double, obs_error double"
     ),
     "visual_observations": "site_pk bigint, obs_time timestamp, image_url string, notes string",
-    "obs_types": (
-        "type_pk bigint, type_id string, type_name string, description string, "
-        "unit_symbol string, unit_name string"
-    ),
-    "obs_methods": "method_pk bigint, method_id string, method_name string, description string, reference_url string",
-    "type_methods": "type_pk bigint, method_pk bigint",
-    "sample_systems": "system_pk bigint, system_id string, description string",
-    "obs_samples": "sample_pk bigint, system_pk bigint, sample_id string",
 }
 
 TABLE_SCHEMAS = DELIVERY_SCHEMAS | STORE_SCHEMAS
+
+PRIMARY_KEYS = {
+    "obs_types": ["type_pk"],
+    "obs_methods": ["method_pk"],
+    "type_methods": ["type_pk", "method_pk"],
+    "sample_systems": ["system_pk"],
+    "obs_samples": ["sample_pk"],
+    "sites": ["site_pk"],
+    "observations": OBSERVATION_KEY,
+    "visual_observations": ["site_pk", "obs_time"],
+}
+
+# The other columns that must be unique. Systems may share an ID.
+NATURAL_KEYS = {
+    "obs_types": ["type_id"],
+    "obs_methods": ["method_id"],
+    "obs_samples": ["system_pk", "sample_id"],
+    "sites": ["site_id"],
+}

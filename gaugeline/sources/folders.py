@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import filesystem
 from gaugeline.operators.frames import map_rows
+from gaugeline.sources.tables import file_stream
 from gaugeline.workspace import materialize
 
 BYTES_PER_TASK = 128 << 20
@@ -106,7 +107,8 @@ def find_files(folder: str, names: DataFrame) -> DataFrame:
     inside = names.where(r"""
         forall(split(file_name, '/'),
                part -> part NOT IN ('', '.', '..') AND octet_length(part) <= 255 AND NOT contains(part, '\0'))""")
-    return map_rows(inside.select(F.lit(folder), F.lit(uri), "file_name"), _existing_files, _LISTING_SCHEMA)
+    candidates = inside.select(F.lit(folder).alias("folder_name"), F.lit(uri).alias("folder_uri"), "file_name")
+    return map_rows(candidates, _existing_files, _LISTING_SCHEMA)
 
 
 def read_files(listing: DataFrame) -> DataFrame:
@@ -119,6 +121,18 @@ def read_files(listing: DataFrame) -> DataFrame:
     return map_rows(spread, _contents, _CONTENT_SCHEMA)
 
 
+def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder and its subfolders as (path inside it, modified_at, content).
+
+    This is Spark's own file stream, which remembers the files it has seen. So it does pass over empty files
+    and hidden names, and it expects a file to be whole when it appears.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark, schema, files_per_batch).load(root, format="binaryFile", recursiveFileLookup=True)
+    inside = F.substr("path", F.lit(len(filesystem.qualify(spark, root).rstrip("/")) + 2))
+    return files.select(inside.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 def write_files(pieces: DataFrame, folder: str) -> int:
     """Write (file_name, piece_no, content) rows to a new folder, and return the number of files.
 

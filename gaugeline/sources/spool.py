@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.frames import map_rows
 from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.sources import folders
-from gaugeline.sources.tables import is_table_path, read_as
+from gaugeline.sources.tables import is_table_path, read_as, stream_as
 from gaugeline.workspace import materialize
 
 OBJECT_KEY = ["bucket_name", "object_key"]
@@ -33,14 +33,17 @@ def bucket_name_of(spool: str) -> str:
     return urlsplit(spool).netloc or spool.rstrip("/").rpartition("/")[2]
 
 
-def _read_archives(listing: DataFrame, spool: str) -> DataFrame:
-    archives = folders.read_files(listing).select(
+def _as_archives(files: DataFrame, spool: str) -> DataFrame:
+    return files.select(
         F.col("file_name").alias("object_key"),
         F.lit(bucket_name_of(spool)).alias("bucket_name"),
         F.col("modified_at").alias("uploaded_at"),
         F.col("content").alias("archive_bytes"),
     )
-    return materialize(archives)
+
+
+def _read_archives(listing: DataFrame, spool: str) -> DataFrame:
+    return materialize(_as_archives(folders.read_files(listing), spool))
 
 
 def read_spool(spark: SparkSession, spool: str) -> DataFrame:
@@ -50,6 +53,13 @@ def read_spool(spark: SparkSession, spool: str) -> DataFrame:
     return _read_archives(folders.list_files(folders.named_folders(spark, [spool])), spool)
 
 
+def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a spool as archives are added to it, oldest first."""
+    if is_table_path(spool):
+        return stream_as(spark, spool, "spool_archives", files_per_batch)
+    return _as_archives(folders.stream_files(spark, spool, files_per_batch).withColumnRenamed("path", "file_name"), spool)
+
+
 def fetch_archives(spool: str, wanted: DataFrame) -> DataFrame:
     """Those archives of the spool whose bucket_name and object_key are in `wanted`."""
     if is_table_path(spool):

@@ -1,114 +1,24 @@
-"""The store: Parquet tables of sites, observations and the catalog, which jobs never change in place.
+"""What jobs need of a store of sites, observations and the catalog, wherever its tables live."""
 
-A job writes the tables it changes to a folder of its own, and then publishes a short manifest that says where
-each table now is. Readers follow the newest manifest, so they see all of a job's writes or none of them.
-
-    <store>/<table>.parquet                          the tables before the first job
-    <store>/revisions/job-<random>/<table>.parquet   what one job wrote
-    <store>/revisions/manifests/<number>.json        where the tables are after that job
-
-One job at a time may write. A job that finds that another has published in the meantime fails.
-"""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from copy import deepcopy
-from functools import cached_property, partial
+from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.filesystem import OwnFolder
 from gaugeline.operators.catalog import Catalog, named_observations
-from gaugeline.operators.frames import empty_table
-from gaugeline.operators.merge import Changes, apply_changes, combine_changes
+from gaugeline.operators.merge import Changes
 from gaugeline.operators.sites import highest_key
-from gaugeline.schemas import OBSERVATION_COLUMNS, SCOPE_KEY, STORE_SCHEMAS
-from gaugeline.sources.manifests import Manifests
-from gaugeline.sources.tables import read_as, table_path, write_table
-from gaugeline.workspace import run_together, scratch_scope
-
-
-class Store:
-    """A store at `path`, whose revisions may be kept elsewhere so that `path` itself is only read.
-
-    A job's changes to the observations are written as a change set, at a cost that does not depend on the
-    size of the store. Up to `max_change_sets` of them wait and are applied by readers; the job that would
-    exceed this number writes the whole merged table instead. With 0, every job does.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, revisions_path: str | None = None, max_change_sets: int = 0):
-        self.spark = spark
-        self.path = path
-        self.revisions_path = revisions_path or f"{path}/revisions"
-        self.max_change_sets = max_change_sets
-        self._manifests = Manifests(spark, self.revisions_path)
-
-    @classmethod
-    def create(cls, spark: SparkSession, path: str, **tables: DataFrame) -> "Store":
-        """Make a new store from the given tables. The others start empty."""
-        if unknown := tables.keys() - STORE_SCHEMAS.keys():
-            raise ValueError(f"A store has no tables named {sorted(unknown)}.")
-
-        def write(name: str) -> None:
-            empty = empty_table(spark, STORE_SCHEMAS[name])
-            write_table(tables.get(name, empty).to(empty.schema), table_path(path, name))
-
-        run_together(spark, *(partial(write, name) for name in STORE_SCHEMAS))
-        return cls(spark, path)
-
-    def snapshot(self, number: int | None = None) -> "Snapshot":
-        """The tables as they are now, or as they were after the job with the given number."""
-        number = self._manifests.count() if number is None else number
-        return Snapshot(self, number, self._manifests.read(number) if number else {"tables": {}, "change_sets": []})
-
-    @contextmanager
-    def revise(self) -> Iterator["Revision"]:
-        """Gather a job's writes, and publish them together if the block ends without an error."""
-        revision = Revision(self.snapshot())
-        try:
-            with scratch_scope(self.spark):
-                yield revision
-        except Exception:
-            revision.folder.discard()
-            raise
-        self._manifests.publish(revision.before.number + 1, revision.manifest, revision.folder)
-
-    @cached_property
-    def highest_original_site_key(self) -> int:
-        """The highest site key in the original observations, even if no site has it.
-
-        A new site must not take such a key, or it would inherit rows that are not its own.
-        """
-        return highest_key(self.snapshot(0).observations, "site_pk")
-
 
-class Snapshot:
-    """The tables of a store at one moment. Later jobs do not affect it."""
 
-    def __init__(self, store: Store, number: int, manifest: dict):
-        self.store = store
-        self.number = number
-        self.manifest = manifest
+class Snapshot(ABC):
+    """The tables of a store as a reader sees them."""
 
-    def _read(self, location: str | None, name: str) -> DataFrame:
-        store = self.store
-        path = f"{store.revisions_path}/{location}" if location else table_path(store.path, name)
-        return read_as(store.spark, path, name) if name in STORE_SCHEMAS else store.spark.read.parquet(path)
-
-    def _changes(self, change_set: dict) -> Changes:
-        rows, cleared = change_set.get("rows"), change_set.get("cleared")
-        return Changes(
-            rows=self._read(rows, "observations") if rows else None,
-            cleared=self._read(cleared, "observations").select(*SCOPE_KEY) if cleared else None,
-            overwrites=change_set["overwrites"],
-        )
+    spark: SparkSession
 
+    @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """A table of the store, or the last report that a job wrote under this name."""
-        table = self._read(self.manifest["tables"].get(name), name)
-        if name == "observations" and self.manifest["change_sets"]:
-            return apply_changes(table, combine_changes([self._changes(each) for each in self.manifest["change_sets"]]))
-        return table
+        """One of the tables in `STORE_SCHEMAS`."""
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -127,40 +37,35 @@ class Snapshot:
         return named_observations(self.observations, self.sites, self.catalog)
 
     def first_free_site_key(self) -> int:
-        return max(highest_key(self.sites, "site_pk"), self.store.highest_original_site_key) + 1
+        return highest_key(self.sites, "site_pk") + 1
 
 
-class Revision:
+class Revision(ABC):
     """The writes of one job. `before` is the store as the job found it."""
 
-    def __init__(self, before: Snapshot):
-        self.before = before
-        self.store = before.store
-        self.manifest = deepcopy(before.manifest)
-        self.folder = OwnFolder(self.store.spark, self.store.revisions_path, "job")
+    before: Snapshot
 
+    @abstractmethod
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a whole table or report, and return it as written."""
-        written = write_table(table, table_path(self.folder.path, name))
-        self.manifest["tables"][name] = table_path(self.folder.name, name)
-        if name == "observations":
-            self.manifest["change_sets"] = []
-        return written
+        """Replace a whole table, or keep a report under any other name, and return it as written."""
 
+    @abstractmethod
     def change_observations(self, changes: Changes) -> None:
-        """Write a change set, and the whole merged table if too many are now waiting."""
-        change_set = {"overwrites": changes.overwrites}
-
-        def write_part(part: str, table: DataFrame | None, columns: list[str]) -> None:
-            if table is not None:
-                write_table(table.select(*columns), table_path(self.folder.path, f"changes_{part}"))
-                change_set[part] = table_path(self.folder.name, f"changes_{part}")
-
-        run_together(
-            self.store.spark,
-            partial(write_part, "rows", changes.rows, OBSERVATION_COLUMNS),
-            partial(write_part, "cleared", changes.cleared, SCOPE_KEY),
-        )
-        self.manifest["change_sets"].append(change_set)
-        if len(self.manifest["change_sets"]) > self.store.max_change_sets:
-            self.write("observations", Snapshot(self.store, self.before.number + 1, self.manifest).observations)
+        """Change some of the observations."""
+
+
+class Store(ABC):
+    """One job at a time may write to a store."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now."""
+
+    @abstractmethod
+    def revise(self) -> AbstractContextManager[Revision]:
+        """Gather a job's writes. They take effect together if the block ends without an error, or else not at all.
+
+        The block is a scratch scope, so only what went through `Revision.write` can be read after it.
+        """

@@ -1,6 +1,7 @@
 """Parquet tables, always read with a fixed schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.schemas import TABLE_SCHEMAS
 from gaugeline.session import apply_default_settings
@@ -25,12 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, table_path(folder, name), name)
 
 
-def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder to which Parquet files with the schema of the table `name` are added."""
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     apply_default_settings(spark)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark passes over files that are a week older than the newest. No delivery is too late here.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **limit).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit)
+
+
+def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder to which Parquet files with the schema of the table `name` are added."""
+    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

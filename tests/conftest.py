@@ -3,12 +3,14 @@ import os
 import pytest
 
 from gaugeline.analytics import outliers, steps
-from gaugeline.operators import append, joins, ordering, records
+from gaugeline.operators import append, components, joins, ordering, records
 from gaugeline.plans import exports
 from gaugeline.session import build_session
+from gaugeline.sources.parquet_store import ParquetStore
 from gaugeline.workspace import scratch_scope
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_data_folder
+from tests.support.deliveries import CATALOG
+from tests.support.tables import frame, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +34,37 @@ def scratch(spark):
         yield
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the test ends."""
+    original = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            original.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def new_store(spark, tmp_path):
+    """A store with a small catalog, and no sites or observations."""
+    catalog = {name: frame(spark, rows, name) for name, rows in CATALOG.items()}
+    return ParquetStore.create(spark, str(tmp_path / "store"), **catalog)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower all size limits, so that a few rows take the paths meant for hot groups and large tables."""
     monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 2)
+    monkeypatch.setattr(ordering, "GROUPS_PER_PARTITION", 8)
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(records, "RECORDS_PER_BLOCK", 3)
     monkeypatch.setattr(append, "CLAIMS_PER_WAVE", 12)
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 8)
     monkeypatch.setattr(exports, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(outliers, "MAX_ROWS_IN_TASK", 0)
     monkeypatch.setattr(steps, "ROWS_PER_BLOCK", 40)

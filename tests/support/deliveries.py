@@ -4,6 +4,7 @@ import io
 import json
 import tarfile
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 BUCKET = "spool.invalid"
 HEADER = "date time,shift (mm),error (mm)"
@@ -47,6 +48,13 @@ def landing_rows(folders: dict[str, dict[str, str]]) -> list[tuple]:
     return [(folder, name, day(1), text) for folder, files in folders.items() for name, text in files.items()]
 
 
+def write_folders(root: Path, folders: dict[str, dict[str, str]]) -> str:
+    for folder, name, _, text in landing_rows(folders):
+        (root / folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / folder / name).write_bytes(text.encode())
+    return str(root)
+
+
 def tar(members, mode: str = "w:gz") -> bytes:
     """An archive of (name, content) members. Content None makes a directory."""
     buffer = io.BytesIO()

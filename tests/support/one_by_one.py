@@ -81,17 +81,14 @@ def _read_number(text: str, field: str) -> float:
     return float(text)
 
 
-def read_csv(text: str) -> list[Reading]:
+def read_rows_of_csv(text: str) -> list[Reading]:
     lines = [line.removesuffix("\r") for line in text.split("\n") if line not in ("", "\r")]
     if not lines or not all(map(_RECORD.fullmatch, lines)):
         raise Fault("csv_shape")
-    readings = [
+    return [
         Reading(*_read_time(time), _read_number(value, "value"), _read_number(error, "error"))
         for time, value, error in csv.reader(lines[1:])
     ]
-    if len({(reading.second, reading.offset) for reading in readings}) < len(readings):
-        raise Fault("duplicate_time")
-    return readings
 
 
 def read_archive(content: bytes) -> dict[str, bytes] | None:
@@ -129,7 +126,9 @@ class Loader:
 
     def load_pair(self, batch: str, csv_text: str, sidecar_text: str, mode: str) -> int:
         ids, details = read_sidecar(sidecar_text)
-        readings = read_csv(csv_text)
+        readings = read_rows_of_csv(csv_text)
+        if len({(reading.second, reading.offset) for reading in readings}) < len(readings):
+            raise Fault("duplicate_time")
         if ids[1:3] not in self.pairs:
             raise Fault("unknown_type_method")
         if ids[3:] not in self.samples:
