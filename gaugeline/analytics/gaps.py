@@ -23,7 +23,8 @@ def find_gaps(observations: DataFrame, usual_steps: int = 3) -> DataFrame:
     return (
         steps.join(usual, SERIES_KEY)
         .where(f"step > {usual_steps} * usual_step_micros")
-        .withColumns({"gap_start": F.expr("timestamp_micros(unix_micros(obs_time) - step)"), "gap_end": F.col("obs_time")})
+        .withColumnRenamed("obs_time", "gap_end")
+        .withColumn("gap_start", F.expr("timestamp_micros(unix_micros(gap_end) - step)"))
         .select(*SERIES_KEY, *_GAP)
     )
 
@@ -44,4 +45,5 @@ def with_waiting_times(gaps: DataFrame, waiting: DataFrame) -> DataFrame:
         ]
     )
     counted = with_running_total(materialize(time_line), SERIES_KEY, ["obs_time", "edge"], F.expr("int(edge = 0)"))
-    return counted.where("edge != 0").groupBy(*SERIES_KEY, *_GAP).agg(F.expr("sum(-edge * running_total) AS staged_times"))
+    inside = F.expr("sum(-edge * running_total) AS staged_times")
+    return counted.where("edge != 0").groupBy(*SERIES_KEY, *_GAP).agg(inside)

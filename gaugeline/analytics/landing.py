@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.csv_text import bracketed_unit
+from gaugeline.functions.geo import is_on_earth, metres_between
 from gaugeline.operators.catalog import PAIR_IDS, SAMPLE_IDS, Catalog
 from gaugeline.operators.components import connected_components, links_through
+from gaugeline.operators.joins import look_up
 from gaugeline.operators.ordering import with_position
 from gaugeline.operators.records import header_records, type_timestamps
-from gaugeline.operators.sidecars import described_files
+from gaugeline.operators.sidecars import described_files, valid_sidecars
 from gaugeline.schemas import FILE_KEY, SERIES_IDS
 from gaugeline.workspace import materialize
 
@@ -35,6 +37,32 @@ def header_findings(files: DataFrame, verdicts: DataFrame, catalog: Catalog) ->
     )
 
 
+def coordinate_findings(files: DataFrame, sites: DataFrame, tolerance_metres: float = 1000.0) -> DataFrame:
+    """Valid sidecars with doubtful coordinates, which a load would save as they are.
+
+    `finding` is `swapped` if they match the stored site only the other way about, else `out_of_range`, else
+    `moved` if they are further than the tolerance from the stored site.
+    """
+    points = sites.groupBy("site_id").agg(F.min_by("site_point", "site_pk").alias("stored"))
+    given, stored = ("longitude", "latitude"), ("stored.longitude", "stored.latitude")
+    measures = {
+        "is_in_range": is_on_earth(*given),
+        "metres": metres_between(stored, given),
+        "metres_if_swapped": metres_between(stored, given[::-1]),
+    }
+    finding = f"""
+        CASE WHEN metres <= {tolerance_metres} THEN NULL
+             WHEN metres_if_swapped <= {tolerance_metres} THEN 'swapped'
+             WHEN NOT is_in_range THEN 'out_of_range'
+             WHEN metres IS NOT NULL THEN 'moved' END AS finding"""
+    return (
+        look_up(valid_sidecars(files), points, ["site_id"], "left")
+        .withColumns(measures)
+        .selectExpr(*FILE_KEY, "site_id", *given, "bigint(rint(metres)) AS moved_metres", finding)
+        .where("finding IS NOT NULL")
+    )
+
+
 def unknown_ids(files: DataFrame, catalog: Catalog) -> DataFrame:
     """The pairs of IDs in sidecars that the catalog lacks, whether each ID alone is known, and who sends them."""
     named = materialize(described_files(files).groupBy("batch_dir", *SERIES_IDS).count())
@@ -71,7 +99,7 @@ def load_groups(files: DataFrame) -> DataFrame:
     """
     folder_sites = materialize(described_files(files).select("batch_dir", "site_id").distinct())
     linked = connected_components(links_through(folder_sites, ["site_id"], "batch_dir"))
-    folders = files.select("batch_dir").distinct().join(linked.withColumnRenamed("node", "batch_dir"), "batch_dir", "left")
+    folders = files.select("batch_dir").distinct().join(linked, F.expr("node = batch_dir"), "left")
     grouped = materialize(folders.selectExpr("batch_dir", "coalesce(component, batch_dir) AS group_dir"))
     return with_position(grouped, ["group_dir"], ["batch_dir"]).selectExpr(
         "batch_dir", "group_dir", "group_size", "position AS load_position"

@@ -85,9 +85,10 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
 
 def _with_removal(readings: DataFrame, lines: DataFrame, most_bands: int) -> DataFrame:
     """Add each reading's `day`, and as `round_no` the first of its series' `bands` that it lies outside."""
+    bands = [f"get(bands, {index})" for index in range(max(most_bands, 1))]
     tests = " ".join(
-        f"WHEN abs(obs_value - get(bands, {n}).level - get(bands, {n}).slope * day) > get(bands, {n}).width THEN {n + 1}"
-        for n in range(max(most_bands, 1))
+        f"WHEN abs(obs_value - {band}.level - {band}.slope * day) > {band}.width THEN {number}"
+        for number, band in enumerate(bands, 1)
     )
     dated = readings.join(lines, SERIES_KEY).withColumn("day", F.expr(f"(micros - origin) / {MICROS_PER_DAY}"))
     return dated.withColumn("round_no", F.expr(f"CASE {tests} END"))

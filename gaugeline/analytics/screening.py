@@ -42,8 +42,9 @@ def _lines(readings: DataFrame) -> DataFrame:
         F.expr("avg(day) AS mean_day"),
         F.expr("max(day) AS last_day"),
         F.expr("coalesce(regr_slope(obs_value, day), 0) AS slope"),
-        F.expr("coalesce(pow(try_divide(regr_slope(obs_value, day) * stddev_pop(day), stddev_pop(obs_value)), 2), 0) AS r2"),
+        F.expr("stddev_pop(day) AS day_deviation"),
     )
+    correlation = "abs(try_divide(slope * day_deviation, deviation))"
     stretches = f"least(row_count div {ROWS_PER_STRETCH}, {MAX_STRETCHES})"
     return lines.where(f"row_count >= {MIN_ROWS} AND varies").selectExpr(
         *SERIES_KEY,
@@ -52,7 +53,7 @@ def _lines(readings: DataFrame) -> DataFrame:
         "first_day",
         "mean_day",
         "last_day",
-        "slope * sqrt(r2) AS slope",
+        f"slope * {correlation} AS slope",
         f"{stretches} AS stretches",
         f"(last_day - first_day) / {stretches} AS stretch_days",
     )

@@ -15,8 +15,9 @@ SMOOTHING_GAIN = 1.6
 
 def _overlapping_blocks(readings: DataFrame, margin: int) -> DataFrame:
     """Cut series into blocks, each with `margin` readings of its neighbours on either side."""
-    blocks = f"sequence(greatest(position - {margin}, 0) div {ROWS_PER_BLOCK}, (position + {margin}) div {ROWS_PER_BLOCK})"
-    return with_position(readings, SERIES_KEY, ["obs_time"]).withColumn("block_no", F.explode(F.expr(blocks)))
+    first, last = (F.expr(f"greatest(position + {reach}, 0) div {ROWS_PER_BLOCK}") for reach in (-margin, margin))
+    positioned = with_position(readings, SERIES_KEY, ["obs_time"])
+    return positioned.withColumn("block_no", F.explode(F.sequence(first, last)))
 
 
 def find_steps(observations: DataFrame, window_rows: int = 12, min_ratio: float = 3.5) -> DataFrame:

@@ -16,7 +16,8 @@ def weighted_trends(observations: DataFrame, min_rows: int = 10) -> DataFrame:
     length of a series does not matter. Times, values and weights are taken relative to the most precise
     reading, which keeps the sums free of overflow and of cancellation.
     """
-    used = observations.where(all_finite(*NUMBERS)).where("obs_error > 0").withColumn("micros", F.unix_micros("obs_time"))
+    used = observations.where(all_finite(*NUMBERS)).where("obs_error > 0")
+    used = used.withColumn("micros", F.unix_micros("obs_time"))
     anchors = used.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("used_rows"),
         F.max("micros").alias("last_micros"),

@@ -15,7 +15,7 @@ from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.session import build_session
 from gaugeline.sources.database import Database
 from gaugeline.sources.database_store import DatabaseStore
-from gaugeline.sources.parquet_store import ParquetStore
+from gaugeline.sources.parquet_store import MAX_CHANGE_SETS, ParquetStore
 from gaugeline.sources.spool import stream_spool
 from gaugeline.sources.store import Store
 from gaugeline.sources.tables import stream_as, write_table
@@ -66,7 +66,8 @@ def _follow_queue(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every series as a CSV file and a sidecar."""
-    print(f"{SeriesExport(_store(spark, args).snapshot()).write(args.to)} files written")
+    export = SeriesExport(_store(spark, args).snapshot(), args.rows_per_file)
+    print(f"{export.write(args.to)} files written")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,41 +75,55 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact(_store(spark, args))
 
 
-def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    options = {name: argparse.ArgumentParser(add_help=False) for name in ("landing", "store", "spool", "stream", "report")}
-    where = options["landing"].add_mutually_exclusive_group(required=True)
+def _landing_options(command: argparse.ArgumentParser) -> None:
+    where = command.add_mutually_exclusive_group(required=True)
     where.add_argument("--folder", dest="landing", action="append", help="a folder that is one batch; may be repeated")
     where.add_argument("--landing", help="a folder of such folders, or a .parquet table of landed files")
-    options["store"].add_argument("--store", required=True, help="the store's folder; with --database, for reports only")
-    options["store"].add_argument("--database", type=Path, help="a JSON file with the settings of a JDBC database")
-    options["store"].add_argument("--max-change-sets", type=int, default=0, help="how many may wait before a rewrite")
-    options["spool"].add_argument("--spool", required=True, help="a bucket or folder of archives, or a .parquet table")
-    options["stream"].add_argument("--progress", required=True, help="the folder in which progress is recorded")
-    options["stream"].add_argument("--every", help="keep running, and look for input this often, such as '1 minute'")
-    options["report"].add_argument("--report", help="a new path to which the whole report is written as Parquet")
-    return options
+
+
+def _store_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="the store's folder; with --database, only for reports")
+    command.add_argument("--database", type=Path, help="a JSON file with the settings of a JDBC database")
+    command.add_argument("--max-change-sets", type=int, default=MAX_CHANGE_SETS, help="how many may wait unmerged")
+
+
+def _spool_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--spool", required=True, help="a bucket or folder of archives, or a .parquet table")
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--progress", required=True, help="the folder in which progress is recorded")
+    command.add_argument("--every", help="keep running, and look for input this often, such as '1 minute'")
+
+
+def _report_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--report", help="a new path to which the whole report is written as Parquet")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
-    commands, options = parser.add_subparsers(required=True), _shared_options()
+    commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job, *shared: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, parents=[options[each] for each in shared])
+    def command(name: str, job, *option_groups) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    command("validate", _validate, "landing", "report")
-    load = command("load", _load, "landing", "store", "report")
+    command("validate", _validate, _landing_options, _report_options)
+    load = command("load", _load, _landing_options, _store_options, _report_options)
     load.add_argument("--delete-first", action="store_true", help="sync: replace all rows of each site and type")
     load.add_argument("--dry-run", action="store_true", help="check files and IDs, and change nothing")
-    command("backfill", _backfill, "landing", "store", "report")
-    command("load-archives", _load_archives, "spool", "store", "report")
-    command("ingest", _ingest, "spool", "store", "stream", "report")
-    queue = command("follow-queue", _follow_queue, "spool", "store", "stream")
+    command("backfill", _backfill, _landing_options, _store_options, _report_options)
+    command("load-archives", _load_archives, _spool_options, _store_options, _report_options)
+    command("ingest", _ingest, _spool_options, _store_options, _stream_options, _report_options)
+    queue = command("follow-queue", _follow_queue, _spool_options, _store_options, _stream_options)
     queue.add_argument("--polls", required=True, help="the folder to which polls are added as Parquet files")
-    command("export", _export, "store").add_argument("--to", required=True, help="a folder that does not exist yet")
-    command("compact", _compact, "store")
+    export = command("export", _export, _store_options)
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
+    export.add_argument("--rows-per-file", type=int, help="split longer series into several pairs")
+    command("compact", _compact, _store_options)
     return parser
 
 

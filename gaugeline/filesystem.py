@@ -34,12 +34,6 @@ def make_new_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(resolved)
 
 
-def count_children(spark: SparkSession, path: str) -> int:
-    """The number of entries in a folder, 0 if there is no such folder."""
-    system, resolved = _resolve(spark, path)
-    return len(system.listStatus(resolved)) if system.exists(resolved) else 0
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, resolved = _resolve(spark, path)
     stream = system.open(resolved)

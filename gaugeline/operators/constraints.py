@@ -66,14 +66,14 @@ def summarise_foreign_keys(values: DataFrame) -> DataFrame:
 
 
 def orphan_rows(tables: Mapping[str, DataFrame], values: DataFrame) -> DataFrame:
-    """The child rows themselves, once for each foreign key that they break."""
-    orphans = values.where("is_orphan")
-    return union_all(
-        tables[name]
-        .select(F.lit(name).alias("child_table"), _values_of(columns), "*")
-        .join(orphans.where(f"child_table = '{name}'"), [*_LINK, "value"], "left_semi")
+    """The child rows themselves, once for each foreign key that they break. Intact tables are not read again."""
+    orphans = materialize(values.where("is_orphan"))
+    broken = {name for (name,) in orphans.select("child_table").distinct().collect()}
+    candidates = union_all(
+        tables[name].where(F.lit(name in broken)).select(F.lit(name).alias("child_table"), _values_of(columns), "*")
         for name, columns in FOREIGN_KEYS.items()
     )
+    return candidates.join(orphans, [*_LINK, "value"], "left_semi")
 
 
 def insert_conflicts(keyed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     def counts(name: str, kind: str) -> str:
         empty = f"count_if(`{name}` = '')" if kind == "string" else "0L"
         non_finite = f"count_if(abs(`{name}`) >= double('inf'))" if kind in ("float", "double") else "0L"
-        return f"""named_struct('column_name', '{name}', 'total_rows', count(*), 'null_rows', count(*) - count(`{name}`),
+        return f"""named_struct('column_name', '{name}', 'total_rows', count(*),
+                                'null_rows', count_if(`{name}` IS NULL),
                                 'empty_rows', {empty}, 'non_finite_rows', {non_finite})"""
 
     return table.selectExpr(f"inline(array({', '.join(counts(name, kind) for name, kind in table.dtypes)}))")

@@ -8,8 +8,9 @@ from gaugeline.operators.ordering import with_position
 from gaugeline.schemas import FILE_KEY
 from gaugeline.workspace import materialize
 
-IS_OBSERVATION_FILE = "endswith(file_name, '.csv') AND NOT contains(file_name, '/') AND file_text != ''"
-IS_JSON_FILE = "endswith(file_name, '.json') AND NOT contains(file_name, '/')"
+IS_CSV_FILE = "(endswith(file_name, '.csv') AND NOT contains(file_name, '/'))"
+IS_JSON_FILE = "(endswith(file_name, '.json') AND NOT contains(file_name, '/'))"
+IS_OBSERVATION_FILE = f"({IS_CSV_FILE} AND file_text != '')"
 
 
 def observation_files(files: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def resent_pairs(files: DataFrame) -> DataFrame:
     Texts are compared by SHA-256, so only digests are shuffled.
     """
     digests = materialize(
-        files.where(f"({IS_OBSERVATION_FILE}) OR ({IS_JSON_FILE})").selectExpr(
+        files.where(f"{IS_OBSERVATION_FILE} OR {IS_JSON_FILE}").selectExpr(
             *FILE_KEY, "unhex(sha2(file_text, 256)) AS digest"
         )
     )

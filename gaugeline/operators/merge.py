@@ -11,8 +11,8 @@ from gaugeline.operators.ordering import latest_per_key
 from gaugeline.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, SCOPE_KEY, SERIES_KEY
 from gaugeline.workspace import materialize
 
-# The time spans of up to this many changed series are broadcast, at about 100 bytes each.
-MAX_BROADCAST_SERIES = 1_000_000
+# Up to this many keys, or time spans of series, are broadcast, at about 100 bytes each.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,13 @@ def _join_on_key(stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     if even the spans are too many is the whole store joined, on a key that includes the time and so is even.
     """
     keys = rows.select(*OBSERVATION_KEY)
-    if is_small(keys):
+    if is_small(keys) and keys.count() <= MAX_BROADCAST_ROWS:
         return stored.join(F.broadcast(keys), OBSERVATION_KEY, how)
     by_series = keys.groupBy(*(F.col(name).alias(f"span_{name}") for name in SERIES_KEY))
     spans = materialize(by_series.agg(F.min("obs_time").alias("span_start"), F.max("obs_time").alias("span_end")))
-    if spans.count() > MAX_BROADCAST_SERIES:
+    # Keys compress so well that Spark, going by the size of their files, might still broadcast them.
+    keys = keys.hint("merge")
+    if spans.count() > MAX_BROADCAST_ROWS:
         return stored.join(keys, OBSERVATION_KEY, how)
     same_series = " AND ".join(f"{name} = span_{name}" for name in SERIES_KEY)
     in_span = F.expr(f"{same_series} AND obs_time >= span_start AND obs_time <= span_end")
@@ -64,7 +66,7 @@ def stored_at_keys(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 def with_store_match(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `store_match`: `absent` if the row's key is not stored, else `equal` or `differing` by its numbers."""
-    found = stored_at_keys(stored, rows).selectExpr(*OBSERVATION_KEY, "obs_value AS old_value", "obs_error AS old_error")
+    found = stored_at_keys(stored, rows).withColumnsRenamed({"obs_value": "old_value", "obs_error": "old_error"})
     match = F.expr("""
         CASE WHEN old_value IS NULL THEN 'absent'
              WHEN old_value = obs_value AND old_error = obs_error THEN 'equal'
@@ -85,7 +87,8 @@ def apply_changes(stored: DataFrame, changes: Changes) -> DataFrame:
 def surviving_clears(writes: DataFrame, clears: DataFrame, scope: list[str]) -> DataFrame:
     """The writes that no clear of their scope comes after. Both have a `turn`; within a turn the clear is first."""
     last_clears = clears.groupBy(*scope).agg(F.max("turn").alias("last_clear"))
-    return look_up(writes, last_clears, scope, "left").where("last_clear IS NULL OR turn >= last_clear").drop("last_clear")
+    compared = look_up(writes, last_clears, scope, "left")
+    return compared.where("last_clear IS NULL OR turn >= last_clear").drop("last_clear")
 
 
 def combine_changes(history: list[Changes]) -> Changes:

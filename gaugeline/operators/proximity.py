@@ -12,13 +12,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.geo import EARTH_RADIUS_METRES, is_on_earth
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import materialize
 
-EARTH_RADIUS_METRES = 6_371_000.0
-
 # Coordinates in degrees do not resolve less than this, so smaller boxes count as points.
 RESOLUTION_METRES = 1e-9
 
@@ -26,7 +25,7 @@ _AXES = ("x", "y", "z")
 
 
 def _in_space(sites: DataFrame) -> DataFrame:
-    placed = sites.select("site_pk", "site_point.*").where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    placed = sites.select("site_pk", "site_point.*").where(is_on_earth("longitude", "latitude"))
     return placed.selectExpr(
         "site_pk",
         f"{EARTH_RADIUS_METRES}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",

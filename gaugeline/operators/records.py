@@ -72,12 +72,14 @@ def type_timestamps(records: DataFrame) -> DataFrame:
 
 def type_measurements(records: DataFrame) -> DataFrame:
     """Add finite `obs_value` and `obs_error`, or else a `value_fault` or an `error_fault`."""
-    fields = ["value", "error"]
-    return (
-        records.withColumns({f"obs_{field}": numbers.decimal_number(f"{field}_raw") for field in fields})
-        .withColumns({f"obs_{field}": numbers.finite_or_null(f"obs_{field}") for field in fields})
-        .withColumns({f"{field}_fault": numbers.number_fault(f"{field}_raw", f"obs_{field}", field) for field in fields})
-    )
+    for field in ("value", "error"):
+        raw, number = f"{field}_raw", f"obs_{field}"
+        records = (
+            records.withColumn(number, numbers.decimal_number(raw))
+            .withColumn(number, numbers.finite_or_null(number))
+            .withColumn(f"{field}_fault", numbers.number_fault(raw, number, field))
+        )
+    return records
 
 
 def type_records(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def save_sites(sites: DataFrame, details: DataFrame, first_free_key: int) -> DataFrame:
+def with_sites_saved(sites: DataFrame, details: DataFrame, first_free_key: int) -> DataFrame:
     """The site table after saving one row of details per site. Known sites keep their key."""
     new = with_serial(details.join(sites, "site_id", "left_anti"), ["site_id"], "site_pk", first_free_key)
     known = details.join(sites.select("site_id", "site_pk"), "site_id")
@@ -66,7 +66,8 @@ def site_keys_for(sites: DataFrame, staged: DataFrame) -> DataFrame:
     New sites follow the highest stored key without gaps, in the order in which they first appear.
     """
     named = staged.where("site_id IS NOT NULL").groupBy("site_id", "delivery_id").agg(F.min("row_no").alias("row_no"))
-    unknown = named.groupBy("site_id").agg(F.min(F.struct(*STAGED_KEY)).alias("first")).join(sites, "site_id", "left_anti")
+    appearances = named.groupBy("site_id").agg(F.min(F.struct(*STAGED_KEY)).alias("first"))
+    unknown = appearances.join(sites, "site_id", "left_anti")
     new = with_serial(unknown, ["first", "site_id"], "site_pk", highest_key(sites, "site_pk") + 1)
     stored = lowest_keys(sites, ["site_id"], "site_pk").withColumn("is_new", F.lit(False))
     return stored.unionByName(new.selectExpr("site_id", "site_pk", "true AS is_new"))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.catalog import Catalog, with_catalog_keys, with_pair_check
-from gaugeline.operators.frames import computed_once, union_all
 from gaugeline.operators.files import under_csv_name
+from gaugeline.operators.frames import union_all
 from gaugeline.operators.joins import look_up
 from gaugeline.schemas import FILE_KEY, SYNC
+from gaugeline.workspace import materialize
 
 # Every fault of a file with its explanation, in the order in which faults take precedence.
 FAULTS = {
@@ -159,7 +160,7 @@ def with_independent_status(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("status", F.expr("IF(code = 'ok', 'loaded', 'failed')"))
 
 
-def with_rejects(records: DataFrame) -> DataFrame:
+def _with_rejects(records: DataFrame) -> DataFrame:
     """Add `rejects`: every fault of a typed record as (code, field_text), or null if it has none."""
     per_field = ", ".join(
         f"named_struct('code', {field}_fault, 'field_text', {field}_raw)" for field in ("time", "value", "error")
@@ -171,27 +172,31 @@ def with_rejects(records: DataFrame) -> DataFrame:
     return records.withColumn("rejects", rejects)
 
 
+def _listed_rejects(records: DataFrame) -> DataFrame:
+    return records.selectExpr(*FILE_KEY, "row_no", "inline_outer(rejects)").where("code IS NOT NULL")
+
+
 def rejected_fields(records: DataFrame) -> DataFrame:
-    """One row per entry of the records' `rejects`: (batch_dir, file_name, row_no, code, field_text)."""
-    rejects = computed_once(records.select(*FILE_KEY, "row_no", "rejects"))
-    return rejects.selectExpr(*FILE_KEY, "row_no", "inline(rejects)").where("code IS NOT NULL")
+    """Each malformed record and each faulty field as (batch_dir, file_name, row_no, code, field_text)."""
+    return _listed_rejects(_with_rejects(records))
 
 
 def all_faults(records: DataFrame, checked_sidecars: DataFrame) -> DataFrame:
-    """One row per file and kind of fault, with its `occurrences` and `first_row_no`. Records need their `rejects`."""
-    in_records = rejected_fields(records).groupBy(*FILE_KEY, "code")
-    findings = summarise_records(records).join(checked_sidecars, FILE_KEY, "left")
-    of_whole_files = findings.selectExpr(
-        *FILE_KEY,
-        "duplicate_times",
-        """explode(concat(array(coalesce(sidecar_code, 'missing_sidecar'), IF(duplicate_times > 0, 'duplicate_time', 'ok')),
-                          coalesce(catalog_faults, array()))) AS code""",
+    """One row per file and kind of fault, with its `occurrences` and `first_row_no`."""
+    records = materialize(_with_rejects(records).select(*SUMMARY_INPUTS, "rejects"))
+    of_rows = (
+        _listed_rejects(records.where("code != 'ok'"))
+        .groupBy(*FILE_KEY, "code")
+        .agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no"))
     )
-    return union_all(
-        [
-            in_records.agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no")),
-            of_whole_files.where("code != 'ok'").selectExpr(
-                *FILE_KEY, "code", "IF(code = 'duplicate_time', duplicate_times, 1) AS occurrences"
-            ),
-        ]
+    codes = F.expr("""
+        concat(array(coalesce(sidecar_code, 'missing_sidecar'), IF(duplicate_times > 0, 'duplicate_time', 'ok')),
+               coalesce(catalog_faults, array()))""")
+    of_whole_files = (
+        summarise_records(records)
+        .join(checked_sidecars, FILE_KEY, "left")
+        .withColumn("code", F.explode(codes))
+        .where("code != 'ok'")
+        .selectExpr(*FILE_KEY, "code", "IF(code = 'duplicate_time', duplicate_times, 1) AS occurrences")
     )
+    return union_all([of_rows, of_whole_files])

@@ -15,23 +15,27 @@ from gaugeline.workspace import materialize, run_together
 ENTRY_KEY = ["kind", "entry_id", "parent_id"]
 
 
-def _add_entries(revision: Revision, name: str, key: str, new: DataFrame, children: DataFrame | None = None) -> DataFrame:
+def _add_entries(revision: Revision, name: str, key: str, new: DataFrame, *children: DataFrame) -> DataFrame:
     """Write a catalog table with new entries, whose descriptive columns start empty.
 
     Their keys also follow those that only `children` use, so a dangling child never finds a wrong parent.
     """
     stored = revision.before.table(name)
-    used = union_all(table.select(key) for table in (stored, children) if table is not None)
+    used = union_all(table.select(key) for table in (stored, *children))
     keyed = with_serial(new, new.columns, key, highest_key(used, key) + 1)
     blanks = {column: F.lit("") for column in stored.columns if column not in keyed.columns}
     return revision.write(name, stored.unionByName(keyed.withColumns(blanks)))
 
 
 def _add_ids(revision: Revision, name: str, kind: str, named: DataFrame, children: DataFrame) -> DataFrame:
-    """Add the IDs of one kind that a table lacks, and return the key of every ID."""
-    entry_id, key = f"{kind}_id", f"{kind}_pk"
+    """Write a catalog table with the IDs of its kind that it lacked."""
+    entry_id = f"{kind}_id"
     new = named.select(entry_id).dropna().distinct().join(revision.before.table(name), entry_id, "left_anti")
-    return lowest_keys(_add_entries(revision, name, key, new, children), [entry_id], key)
+    return _add_entries(revision, name, f"{kind}_pk", new, children)
+
+
+def _with_parent_key(rows: DataFrame, parents: DataFrame, kind: str) -> DataFrame:
+    return look_up(rows, lowest_keys(parents, [f"{kind}_id"], f"{kind}_pk"), [f"{kind}_id"]).drop(f"{kind}_id")
 
 
 def extend_catalog(store: Store, rows: DataFrame) -> DataFrame:
@@ -39,28 +43,29 @@ def extend_catalog(store: Store, rows: DataFrame) -> DataFrame:
 
     Stored entries never change. Returns all entries of the written catalog, with `is_new`.
     """
-    spark = store.spark
     with store.revise() as revision:
         before = revision.before.catalog
         named = materialize(with_sample_defaults(rows).select(*PAIR_IDS, *SAMPLE_IDS).distinct())
         types, methods, systems = run_together(
-            spark,
+            store.spark,
             lambda: _add_ids(revision, "obs_types", "type", named, before.type_methods),
             lambda: _add_ids(revision, "obs_methods", "method", named, before.type_methods),
             lambda: _add_ids(revision, "sample_systems", "system", named, before.obs_samples),
         )
-        pairs = named.select(*PAIR_IDS).distinct().join(before.allowed_pairs, PAIR_IDS, "left_anti")
-        pairs = look_up(look_up(pairs, types, ["type_id"]), methods, ["method_id"]).select("type_pk", "method_pk")
-        samples = named.select(*SAMPLE_IDS).distinct().join(before.sample_keys, SAMPLE_IDS, "left_anti")
-        samples = look_up(samples, systems, ["system_id"]).select("system_pk", "sample_id")
-        run_together(
-            spark,
-            lambda: revision.write("type_methods", before.type_methods.unionByName(pairs)),
-            lambda: _add_entries(revision, "obs_samples", "sample_pk", samples),
+        new_pairs = named.select(*PAIR_IDS).distinct().join(before.allowed_pairs, PAIR_IDS, "left_anti")
+        new_pairs = _with_parent_key(_with_parent_key(new_pairs, types, "type"), methods, "method")
+        new_samples = named.select(*SAMPLE_IDS).distinct().join(before.sample_keys, SAMPLE_IDS, "left_anti")
+        new_samples = _with_parent_key(new_samples, systems, "system")
+        pairs, samples = run_together(
+            store.spark,
+            lambda: revision.write("type_methods", before.type_methods.unionByName(new_pairs)),
+            lambda: _add_entries(revision, "obs_samples", "sample_pk", new_samples),
         )
-    known = catalog_entries(before).select(*ENTRY_KEY, F.lit(True).alias("was_known"))
-    entries = catalog_entries(store.snapshot().catalog).join(known, ENTRY_KEY, "left")
-    return entries.selectExpr(*ENTRY_KEY, "was_known IS NULL AS is_new", "entry_pk")
+        known = catalog_entries(before).selectExpr(*ENTRY_KEY, "true AS was_known")
+        entries = catalog_entries(Catalog(types, methods, pairs, systems, samples)).join(known, ENTRY_KEY, "left")
+        entries = entries.selectExpr(*ENTRY_KEY, "was_known IS NULL AS is_new", "entry_pk")
+        report = revision.write("catalog_entries", entries)
+    return report
 
 
 def catalog_entries(catalog: Catalog) -> DataFrame:

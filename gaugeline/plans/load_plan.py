@@ -17,7 +17,7 @@ from gaugeline.operators.merge import Changes, surviving_clears
 from gaugeline.operators.ordering import latest_per_key
 from gaugeline.operators.records import parse_records
 from gaugeline.operators.sidecars import parse_sidecars
-from gaugeline.operators.sites import latest_details, save_sites
+from gaugeline.operators.sites import latest_details
 from gaugeline.schemas import FILE_KEY, LOAD_MODES, NUMBERS, READING, SCOPE_KEY, SERIES_KEY, SYNC, UPSERT
 from gaugeline.sources.store import Revision
 from gaugeline.workspace import materialize, run_together
@@ -44,7 +44,8 @@ def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column =
         lambda: materialize(validation.check_sidecars(parse_sidecars(files), catalog)),
     )
     load_mode, modes = (F.lit(mode), (mode,)) if isinstance(mode, str) else (mode, LOAD_MODES)
-    return CheckedFiles(materialize(validation.in_mode(validation.judge_files(records, sidecars), load_mode)), records, modes)
+    verdicts = validation.in_mode(validation.judge_files(records, sidecars), load_mode)
+    return CheckedFiles(materialize(verdicts), records, modes)
 
 
 class LoadPlan:
@@ -82,8 +83,7 @@ class LoadPlan:
 
     def apply(self, revision: Revision) -> None:
         """Write the site table and the observations."""
-        before = revision.before
-        sites = revision.write("sites", save_sites(before.sites, self.site_details(), before.first_free_site_key()))
+        sites = revision.save_sites(self.site_details())
         standing = materialize(
             with_site_key(self.standing_files(), sites).select(*FILE_KEY, *SERIES_KEY, "turn", "load_mode")
         )

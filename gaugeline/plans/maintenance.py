@@ -22,7 +22,8 @@ TABLES_BY_SITE = ("sites", "observations", "visual_observations")
 def delete_scopes(store: Store, scopes: DataFrame) -> None:
     """Remove all observations, of any method and sample, of each `site_id` and `type_id` in a table."""
     with store.revise() as revision:
-        revision.change_observations(Changes(cleared=named_scopes(scopes, revision.before.sites, revision.before.catalog)))
+        before = revision.before
+        revision.change_observations(Changes(cleared=named_scopes(scopes, before.sites, before.catalog)))
 
 
 def closed_sites(snapshot: Snapshot, since: datetime) -> DataFrame:

@@ -59,4 +59,5 @@ def plan_shift(polls: DataFrame, spool: str, catalog: Catalog, retired: DataFram
     archives = fetch_archives(spool, wanted)
     checked = check_archives(archives, catalog)
     soundness = checked.outcomes().selectExpr("object_key", "code = 'ok' AS is_sound")
-    return Shift(requests, materialize(wanted.join(archives, OBJECT_KEY, "left_semi").join(soundness, "object_key")), checked)
+    fetched = wanted.join(archives, OBJECT_KEY, "left_semi").join(soundness, "object_key")
+    return Shift(requests, materialize(fetched), checked)

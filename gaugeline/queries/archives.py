@@ -15,8 +15,8 @@ from gaugeline.sources.store import Snapshot
 from gaugeline.sources.tables import read_table
 
 
-def _after_load(spark: SparkSession, data_dir: str) -> Snapshot:
-    store = trial_store(spark, data_dir)
+def _after_load(spark: SparkSession, data_dir: str, max_change_sets: int = 0) -> Snapshot:
+    store = trial_store(spark, data_dir, max_change_sets)
     load_spool(store, spool_path(data_dir))
     return store.snapshot()
 
@@ -38,7 +38,7 @@ def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_same_second_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that the archives leave stored twice in one second, once by a sync and once by an upsert."""
-    loaded = _after_load(spark, data_dir)
+    loaded = _after_load(spark, data_dir, max_change_sets=1)
     twins = same_second_twins(loaded.observations)
     return with_series_name(twins, loaded.sites, loaded.catalog).select(*SERIES_NAME, *twins.drop(*SERIES_KEY).columns)
 
@@ -50,7 +50,8 @@ def decode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the worker does with each poll, and whether the message leaves the queue."""
-    shift = plan_shift(read_table(spark, data_dir, "queue_polls"), spool_path(data_dir), stored(spark, data_dir).catalog)
+    polls = read_table(spark, data_dir, "queue_polls")
+    shift = plan_shift(polls, spool_path(data_dir), stored(spark, data_dir).catalog)
     return shift.outcomes().select("poll_id", "outcome", "object_key", "acknowledged")
 
 

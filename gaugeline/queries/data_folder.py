@@ -9,7 +9,7 @@ from gaugeline.workspace import new_folder
 
 
 def trial_store(spark: SparkSession, data_dir: str, max_change_sets: int = 0) -> Store:
-    """The folder's store, with its revisions going to a new place."""
+    """The folder's store, with its revisions going to a new place. By default each job writes whole tables."""
     return ParquetStore(spark, data_dir, new_folder(spark, "revisions"), max_change_sets)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.analytics.landing import header_findings, load_groups, unknown_ids
+from gaugeline.analytics.landing import coordinate_findings, header_findings, load_groups, unknown_ids
 from gaugeline.operators import validation
 from gaugeline.operators.files import classify_files, pair_files, resent_pairs
 from gaugeline.operators.records import parse_records, split_records, type_records
@@ -10,7 +10,7 @@ from gaugeline.operators.sidecars import parse_sidecars
 from gaugeline.plans.directories import file_verdicts, load_landing, stage_landing, validate_landing
 from gaugeline.queries.data_folder import landing_files, landing_path, stored, trial_store
 from gaugeline.schemas import FILE_KEY, NUMBERS
-from gaugeline.workspace import materialize, new_folder
+from gaugeline.workspace import new_folder
 
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,13 @@ def validate_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of fault in each file, with its count and first row, so that a sender can mend all at once."""
     files = landing_files(spark, data_dir)
-    records = validation.with_rejects(parse_records(files))
-    records = materialize(records.select(*validation.SUMMARY_INPUTS, "rejects"))
-    return validation.all_faults(records, validation.check_sidecars(parse_sidecars(files), stored(spark, data_dir).catalog))
+    sidecars = validation.check_sidecars(parse_sidecars(files), stored(spark, data_dir).catalog)
+    return validation.all_faults(parse_records(files), sidecars)
 
 
 def list_rejected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed record, and every time or number that is refused with the text that was sent."""
-    return validation.rejected_fields(validation.with_rejects(parse_records(landing_files(spark, data_dir))))
+    return validation.rejected_fields(parse_records(landing_files(spark, data_dir)))
 
 
 def attach_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +78,11 @@ def audit_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_findings(files, file_verdicts(files, catalog), catalog)
 
 
+def audit_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sidecars whose coordinates are swapped, out of range, or over a kilometre from the stored site."""
+    return coordinate_findings(landing_files(spark, data_dir), stored(spark, data_dir).sites)
+
+
 def missing_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of type and method, and of sample and system, that sidecars name and the catalog lacks."""
     return unknown_ids(landing_files(spark, data_dir), stored(spark, data_dir).catalog)

@@ -13,7 +13,9 @@ SELECT batch_dir, file_name,
             WHEN field_code IS NOT NULL THEN field_code
             WHEN duplicate_times > 0 THEN 'duplicate_time'
             ELSE 'ok' END AS code,
-       CASE WHEN sidecar_code <> 'ok' THEN NULL WHEN records IS NULL THEN 0 ELSE coalesce(shape_row, field_row) END AS row_no
+       CASE WHEN sidecar_code <> 'ok' THEN NULL
+            WHEN records IS NULL THEN 0
+            ELSE coalesce(shape_row, field_row) END AS row_no
 FROM paired_files
 JOIN count_duplicate_timestamps USING (batch_dir, file_name)
 LEFT JOIN shapes USING (batch_dir, file_name)

@@ -1,6 +1,7 @@
 -- uses: observation_files, loaded_files
 WITH loaded AS (
-    SELECT *, batch_dir = min(batch_dir) OVER (PARTITION BY site_id) AND site_id NOT IN (SELECT site_id FROM sites) AS creates
+    SELECT *, batch_dir = min(batch_dir) OVER (PARTITION BY site_id)
+              AND site_id NOT IN (SELECT site_id FROM sites) AS creates
     FROM loaded_files
     WHERE load_mode = 'upsert'
 )

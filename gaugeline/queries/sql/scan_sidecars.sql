@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT batch_dir, file_name,
            CASE WHEN json_valid(file_text) AND regexp_matches(file_text, '^\s*\{')
-                 AND NOT regexp_matches(regexp_replace(file_text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
+                 AND NOT regexp_matches(regexp_replace(file_text, '"(?:[^"\\]|\\.)*"', '""', 'g'),
+                                        '(?i),\s*[}\]]|nan|inf')
                 THEN file_text END AS document
     FROM landing_files
     WHERE file_name LIKE '%.json' AND file_name NOT LIKE '%/%'
@@ -24,9 +25,11 @@ WITH texts AS (
            bool_or(type <> 'NULL' AND CASE
                WHEN key = 'coordinates' THEN type <> 'ARRAY'
                WHEN key = 'properties' THEN type <> 'OBJECT'
-               WHEN regexp_full_match(key, 'type|properties\.((site|type|method|sample|system)id|name)') THEN type <> 'VARCHAR'
+               WHEN regexp_full_match(key, 'type|properties\.((site|type|method|sample|system)id|name)')
+                   THEN type <> 'VARCHAR'
                WHEN regexp_full_match(key, 'coordinates\..*|properties\.(height|groundrelationship)')
-                   THEN type NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR isfinite(try_cast(value ->> '$' AS DOUBLE)) IS NOT TRUE
+                   THEN type NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                        OR isfinite(try_cast(value ->> '$' AS DOUBLE)) IS NOT TRUE
            END) AS mistyped
     FROM members
     GROUP BY ALL

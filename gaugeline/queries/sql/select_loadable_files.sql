@@ -15,4 +15,5 @@ SELECT *,
             WHEN code <> 'ok' THEN 'failed'
             ELSE 'loaded' END AS status
 FROM in_modes
-WINDOW earlier AS (PARTITION BY batch_dir, load_mode ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY batch_dir, load_mode ORDER BY file_name
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -11,7 +11,8 @@ WITH parts AS (
 ), zoned AS (
     SELECT *,
            [('0' || x)::INTEGER FOR x IN [t.h, t.m, t.s, t.zone_h, t.zone_m]] AS n,
-           CASE WHEN try_cast(t.day AS DATE) IS NOT NULL AND greatest(n[1], n[4]) < 24 AND greatest(n[2], n[3], n[5]) < 60
+           CASE WHEN try_cast(t.day AS DATE) IS NOT NULL
+                 AND greatest(n[1], n[4]) < 24 AND greatest(n[2], n[3], n[5]) < 60
                 THEN (n[4] * 60 + n[5]) * if(t.sign = '-', -1, 1) END AS offset_minutes,
            (try_cast(t.day AS DATE) - DATE '1970-01-01') * 86400 + n[1] * 3600 + (n[2] - offset_minutes) * 60 + n[3]
                AS utc_second

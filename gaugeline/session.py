@@ -7,8 +7,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partitions of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Do not sort the large side of a join if each partition of the other side proves smaller than this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -65,7 +65,10 @@ def _existing_files(candidates):
 def _contents(listing):
     for (name, uri), files in groupby(listing, itemgetter(0, 1)):
         system, path = _open(uri)
-        for _, _, file_name, modified_at, _ in files:
+        for _, _, file_name, modified_at, size_bytes in files:
+            if not size_bytes:
+                yield name, file_name, modified_at, b""
+                continue
             with system.open_input_stream(f"{path}/{file_name}", compression=None) as stream:
                 yield name, file_name, modified_at, stream.read()
 
@@ -112,7 +115,10 @@ def find_files(folder: str, names: DataFrame) -> DataFrame:
 
 
 def read_files(listing: DataFrame) -> DataFrame:
-    """(folder_name, file_name, modified_at, content) of listed files, in tasks of about equal size."""
+    """(folder_name, file_name, modified_at, content) of listed files, in tasks of about equal size.
+
+    A file that is listed with size 0 is not opened.
+    """
     listing = materialize(listing)
     cost = listing.selectExpr(f"sum(size_bytes + {OPEN_COST_BYTES})").first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism

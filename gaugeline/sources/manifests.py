@@ -1,6 +1,7 @@
 """Numbered JSON files that say which written folders make up a table."""
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,15 @@ class Manifests:
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:09d}.json"
 
+    def _is_missing(self, number: int) -> bool:
+        return not filesystem.exists(self._spark, self._path(number))
+
     def count(self) -> int:
-        return filesystem.count_children(self._spark, self._folder)
+        """The newest number, found by bisection, as a standing job leaves too many manifests to list each time."""
+        beyond = 1
+        while not self._is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_missing)
 
     def read(self, number: int) -> dict:
         return json.loads(filesystem.read_text(self._spark, self._path(number)))

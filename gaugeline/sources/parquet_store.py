@@ -13,7 +13,7 @@ A job that finds that another has published in the meantime fails.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,8 @@ from gaugeline.sources.store import Revision, Snapshot, Store
 from gaugeline.sources.tables import read_as, table_path, write_table
 from gaugeline.workspace import run_together, scratch_scope
 
+MAX_CHANGE_SETS = 16
+
 
 class ParquetStore(Store):
     """A store at `path`, whose revisions may be kept elsewhere so that `path` itself is only read.
@@ -36,7 +38,9 @@ class ParquetStore(Store):
     exceed this number writes the whole merged table as well. With 0, every job does.
     """
 
-    def __init__(self, spark: SparkSession, path: str, revisions_path: str | None = None, max_change_sets: int = 0):
+    def __init__(
+        self, spark: SparkSession, path: str, revisions_path: str | None = None, max_change_sets: int = MAX_CHANGE_SETS
+    ):
         self.spark = spark
         self.path = path
         self.revisions_path = revisions_path or f"{path}/revisions"
@@ -73,14 +77,6 @@ class ParquetStore(Store):
             raise
         self._manifests.publish(revision.after.number, revision.after.manifest, revision.folder)
 
-    @cached_property
-    def highest_original_site_key(self) -> int:
-        """The highest site key in the original observations, even if no site has it.
-
-        A new site must not take such a key, or it would inherit rows that are not its own.
-        """
-        return highest_key(self.snapshot(0).observations, "site_pk")
-
 
 class ParquetSnapshot(Snapshot):
     """The tables after the job `number`. Later jobs do not affect them."""
@@ -113,8 +109,10 @@ class ParquetSnapshot(Snapshot):
         """The last report that a job kept under this name."""
         return self.spark.read.parquet(f"{self._store.revisions_path}/{self.manifest['tables'][name]}")
 
-    def first_free_site_key(self) -> int:
-        return max(super().first_free_site_key(), self._store.highest_original_site_key + 1)
+    def folders_in_use(self) -> set[str]:
+        """The job folders that this snapshot reads. Others can be retired once no older snapshot is wanted."""
+        change_sets = [each.get(part) for each in self.manifest["change_sets"] for part in ("rows", "cleared")]
+        return {path.partition("/")[0] for path in [*self.manifest["tables"].values(), *change_sets] if path}
 
 
 class ParquetRevision(Revision):
@@ -149,3 +147,13 @@ class ParquetRevision(Revision):
         waiting.append(change_set)
         if len(waiting) > self._store.max_change_sets:
             self.write("observations", self.after.table("observations"))
+
+    def first_free_site_key(self) -> int:
+        """A key beyond those in the original observations too, so that no new site inherits orphaned rows.
+
+        They are scanned once in the life of the store, as jobs write no orphans.
+        """
+        manifest = self.after.manifest
+        if "highest_original_site_key" not in manifest:
+            manifest["highest_original_site_key"] = highest_key(self._store.snapshot(0).observations, "site_pk")
+        return max(super().first_free_site_key(), manifest["highest_original_site_key"] + 1)

@@ -57,7 +57,8 @@ def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None =
     """Follow a spool as archives are added to it, oldest first."""
     if is_table_path(spool):
         return stream_as(spark, spool, "spool_archives", files_per_batch)
-    return _as_archives(folders.stream_files(spark, spool, files_per_batch).withColumnRenamed("path", "file_name"), spool)
+    files = folders.stream_files(spark, spool, files_per_batch)
+    return _as_archives(files.withColumnRenamed("path", "file_name"), spool)
 
 
 def fetch_archives(spool: str, wanted: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.catalog import Catalog, named_observations
 from gaugeline.operators.merge import Changes
-from gaugeline.operators.sites import highest_key
+from gaugeline.operators.sites import highest_key, with_sites_saved
 
 
 class Snapshot(ABC):
@@ -36,9 +36,6 @@ class Snapshot(ABC):
     def named_observations(self) -> DataFrame:
         return named_observations(self.observations, self.sites, self.catalog)
 
-    def first_free_site_key(self) -> int:
-        return highest_key(self.sites, "site_pk") + 1
-
 
 class Revision(ABC):
     """The writes of one job. `before` is the store as the job found it."""
@@ -53,6 +50,13 @@ class Revision(ABC):
     def change_observations(self, changes: Changes) -> None:
         """Change some of the observations."""
 
+    def first_free_site_key(self) -> int:
+        return highest_key(self.before.sites, "site_pk") + 1
+
+    def save_sites(self, details: DataFrame) -> DataFrame:
+        """Overwrite or add one site per row of details, and return the whole site table as written."""
+        return self.write("sites", with_sites_saved(self.before.sites, details, self.first_free_site_key()))
+
 
 class Store(ABC):
     """One job at a time may write to a store."""

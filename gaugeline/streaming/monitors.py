@@ -47,9 +47,8 @@ class LandingValidator(StandingJob):
         ]
         landed = materialize(union_all(halves).withColumn("batch_id", F.lit(batch_id)))
         known = self._pairs.history(before=batch_id).join(landed, FILE_KEY, "left_semi")
-        pairs = union_all([known, landed]).groupBy(*FILE_KEY).agg(
-            *(F.expr(f"max_by({half}, batch_id) FILTER (WHERE {half} IS NOT NULL) AS {half}") for half in ("csv", "sidecar"))
-        )
+        newest = [F.expr(f"max_by({half}, IF({half} IS NULL, -1, batch_id)) AS {half}") for half in ("csv", "sidecar")]
+        pairs = union_all([known, landed]).groupBy(*FILE_KEY).agg(*newest)
         self._pairs.append(batch_id, validation.with_first_fault(pairs.select("*", "csv.*", "sidecar.*")))
 
     def report(self) -> DataFrame:
@@ -101,7 +100,7 @@ class NotificationCounter(StandingJob):
         corrections = (
             moved.selectExpr("batch_id", "stack(2, first, 1L, displaced, -1L) AS (notice, first_notices)")
             .where("notice IS NOT NULL")
-            .select(utc_date("notice.received_at").alias("received_day"), "notice.load_mode", "first_notices", "batch_id")
+            .withColumns({"received_day": utc_date("notice.received_at"), "load_mode": F.col("notice.load_mode")})
         )
         self._firsts.append(batch_id, moved)
         self._counts.append(batch_id, _totals(union_all([notices, corrections])))

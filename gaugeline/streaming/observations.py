@@ -30,7 +30,8 @@ class ObservationUpsert(StatefulJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.store.revise() as revision:
-            revision.change_observations(Changes(rows=keyed_rows(batch, revision.before.sites, revision.before.catalog)))
+            before = revision.before
+            revision.change_observations(Changes(rows=keyed_rows(batch, before.sites, before.catalog)))
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,12 @@ SERIES = [
     ("CO", "lab", "W1", "bottles"),
     ("Co", "lab", "W2", "bottles"),
 ]
-UNKNOWN_SERIES = [("east", "lab", "", ""), ("co", "lab", "W9", "jars"), ("CO", "lab", "W1", ""), ("CO", "guess", "", "")]
+UNKNOWN_SERIES = [
+    ("east", "lab", "", ""),
+    ("co", "lab", "W9", "jars"),
+    ("CO", "lab", "W1", ""),
+    ("CO", "guess", "", ""),
+]
 NUMBERS = ["1", "-0.00", "+.5", "5.", "1E3", "0.0000005", "0.0000025", "0.0078125", "1e-320", "123456789012.3456789"]
 BAD_NUMBERS = ["", "nan", "NaN", "-nan", "Inf", "1e999", " 1", "1d", "0x10", "1_0", "١", ".", '"1,5"']
 BAD_LINES = [
@@ -103,7 +108,9 @@ def _archives(chance: random.Random) -> list[tuple]:
     contents = [tar({f"./{name}": text for name, text in _folder(chance).items()}) for _ in range(45)]
     contents += [b"", whole[:-4], gzip.decompress(whole), tar({}), tar({"./": None})]
     keys = ["{}.tar.gz", "{}.tar.gz", "df.{}.tar.gz", "df.{} copy.tar.gz", "DF.{}.tar.gz", "in/df.{}.tar.gz"]
-    return [(chance.choice(keys).format(n), BUCKET, day(chance.randint(1, 12)), data) for n, data in enumerate(contents)]
+    return [
+        (chance.choice(keys).format(n), BUCKET, day(chance.randint(1, 12)), data) for n, data in enumerate(contents)
+    ]
 
 
 def _polls(chance: random.Random, keys: list[str]) -> list[tuple]:
@@ -168,6 +175,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     folders = {f"{chance.choice('bBé')}{n}": _folder(chance) for n in range(60)}
     folders |= {f"again {n} {name}": folders[name] for name in list(folders)[:3] for n in range(3)}
+    places = [(-40.25, 170.5), (170.6, -40.25), (170.501, -40.25), (181, 0)]
+    folders["moves"] = {
+        f"{site}{n}.json": sidecar(site, coordinates=place) for site in "aZ" for n, place in enumerate(places)
+    }
     archives = _archives(chance)
     return CATALOG | {
         "type_methods": [*CATALOG["type_methods"], (1, 1), (4, 1)],

@@ -63,8 +63,8 @@ def assert_rows(result: DataFrame, expected) -> None:
         Counter(tuple("NaN" if field != field else field for field in row) for row in rows)
         for rows in (rows_of(result), expected)
     )
-    surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not surplus and not lacking, f"surplus {sorted(surplus, key=str)[:5]}, lacking {sorted(lacking, key=str)[:5]}"
+    surplus, lacking = sorted(found - wanted, key=str), sorted(wanted - found, key=str)
+    assert not surplus and not lacking, f"surplus {surplus[:5]}, lacking {lacking[:5]}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:

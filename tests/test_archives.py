@@ -17,7 +17,8 @@ from tests.support.tables import assert_rows, frame, read_rows
 
 
 def unpacked(spark, contents):
-    return unpack_archives(frame(spark, [(key, BUCKET, day(1), data) for key, data in contents.items()], "spool_archives"))
+    rows = [(key, BUCKET, day(1), data) for key, data in contents.items()]
+    return unpack_archives(frame(spark, rows, "spool_archives"))
 
 
 def test_members_keep_their_names_and_the_last_of_a_name_wins(spark):
@@ -67,9 +68,10 @@ def test_scan_lists_every_member(spark, data_dir):
     expected = []
     for key, _, _, content in read_rows(data_dir, "spool_archives"):
         members = read_archive(content)
-        if not members:
+        if members:
+            expected += [(key, name, "ok", len(data), data.decode(errors="replace")) for name, data in members.items()]
+        else:
             expected.append((key, "", "unreadable" if members is None else "no_files", None, None))
-        expected += [(key, name, "ok", len(data), data.decode(errors="replace")) for name, data in (members or {}).items()]
     assert_rows(archives.scan_archives(spark, data_dir), expected)
 
 

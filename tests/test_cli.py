@@ -20,7 +20,8 @@ def test_load_ingest_and_export(spark, new_store, tmp_path):
 
     (tmp_path / "spool").mkdir()
     (tmp_path / "spool" / "1.tar.gz").write_bytes(tar(pair("a", daily([2], 2))))
-    assert main(["ingest", "--spool", str(tmp_path / "spool"), "--progress", str(tmp_path / "progress"), *store], spark) == 0
+    ingest = ["ingest", "--spool", str(tmp_path / "spool"), "--progress", str(tmp_path / "progress"), *store]
+    assert main(ingest, spark) == 0
     assert_rows(new_store.snapshot().observations.select("obs_time", "obs_value"), [(day(1), 0.123457), (day(2), 2)])
 
     assert main(["export", "--to", str(tmp_path / "out"), *store], spark) == 0

@@ -5,8 +5,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from gaugeline.functions.geo import EARTH_RADIUS_METRES
 from gaugeline.operators.components import connected_components
-from gaugeline.operators.proximity import EARTH_RADIUS_METRES, group_nearby_sites
+from gaugeline.operators.proximity import group_nearby_sites
 from gaugeline.queries.store import colocated_sites
 from tests.support.deliveries import site_row
 from tests.support.tables import assert_rows, frame, read_rows
@@ -55,7 +56,8 @@ def test_nearby_sites_anywhere_on_earth(spark):
         for _ in range(120):
             east, north = (chance.uniform(-500, 500) * DEGREES_PER_METRE for _ in range(2))
             places.append(((longitude + east / math.cos(math.radians(latitude)) + 180) % 360 - 180, latitude + north))
-    places += [(chance.uniform(-180, 180), pole * (90 - chance.uniform(0, 0.005))) for pole in (1, -1) for _ in range(60)]
+    for pole in (1, -1):
+        places += [(chance.uniform(-180, 180), pole * (90 - chance.uniform(0, 0.005))) for _ in range(60)]
     places += [(0, 0)] * 30 + [(0, 90), (77, 90), (0, 90.0001), (0, 90.0001), (180.0001, -17), (None, 0), (math.nan, 0)]
     chance.shuffle(places)
     sites = [site_row(key, f"S{key}", *place) for key, place in enumerate(places)]

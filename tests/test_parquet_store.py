@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeline.operators import joins, merge
+from gaugeline.operators import merge
 from gaugeline.operators.merge import Changes
 from gaugeline.plans import maintenance
 from gaugeline.queries.data_folder import staged_rows, trial_store
@@ -16,7 +16,8 @@ from tests.support.tables import assert_rows, frame, read_rows, rows_of
 
 
 def random_rows(chance, count):
-    keys = {(chance.randint(1, 3), chance.randint(1, 2), chance.randint(1, 2), 1, day(chance.randint(1, 9))) for _ in range(count)}
+    pick = chance.randint
+    keys = {(pick(1, 3), pick(1, 2), pick(1, 2), 1, day(pick(1, 9))) for _ in range(count)}
     return [(*key, chance.random(), 1.0) for key in sorted(keys)]
 
 
@@ -25,7 +26,8 @@ def test_waiting_change_sets_read_as_if_applied_in_order(spark, new_store, max_c
     store, chance, expected = ParquetStore(spark, new_store.path, max_change_sets=max_change_sets), random.Random(0), {}
     for cleared, count in [([], 60), ([(1, 1), (2, 2)], 9), ([], 20), ([(2, 2), (3, 1)], 0), ([], 9), ([(1, 1)], 5)]:
         rows = random_rows(chance, count)
-        expected = {key: row for key, row in expected.items() if key[:2] not in cleared} | {row[:5]: row for row in rows}
+        expected = {key: row for key, row in expected.items() if key[:2] not in cleared}
+        expected |= {row[:5]: row for row in rows}
         scopes = frame(spark, cleared, "site_pk bigint, type_pk bigint") if cleared else None
         with store.revise() as revision:
             revision.change_observations(Changes(frame(spark, rows, "observations") if rows else None, scopes))
@@ -38,10 +40,9 @@ def test_waiting_change_sets_read_as_if_applied_in_order(spark, new_store, max_c
     assert store.snapshot(0).observations.isEmpty()
 
 
-@pytest.mark.parametrize(("small_bytes", "most_series"), [(1 << 20, 0), (0, 100), (0, 0)], ids=["keys", "spans", "shuffle"])
-def test_all_ways_of_matching_keys_agree(spark, monkeypatch, small_bytes, most_series):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", small_bytes)
-    monkeypatch.setattr(merge, "MAX_BROADCAST_SERIES", most_series)
+@pytest.mark.parametrize("broadcast_rows", [100, 12, 0], ids=["keys", "spans", "shuffle"])
+def test_all_ways_of_matching_keys_agree(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(1)
     old, new = random_rows(chance, 150), random_rows(chance, 25)
     stored, rows = (materialize(frame(spark, each, "observations")) for each in (old, new))
@@ -76,12 +77,14 @@ def test_sites_can_be_deleted_by_id(spark, awkward_dir):
     store = trial_store(spark, awkward_dir)
     maintenance.delete_sites(store, frame(spark, [("A",), ("A",), ("unknown",), (None,)], "site_id string"))
     for name in maintenance.TABLES_BY_SITE:
-        assert_rows(store.snapshot().table(name).select("site_pk"), [row[:1] for row in read_rows(awkward_dir, name) if row[0] != 1])
+        of_other_sites = [row[:1] for row in read_rows(awkward_dir, name) if row[0] != 1]
+        assert_rows(store.snapshot().table(name).select("site_pk"), of_other_sites)
 
 
 def test_orphans_are_written_with_the_key_that_they_break(spark, awkward_dir, tmp_path):
     snapshot = trial_store(spark, awkward_dir).snapshot()
-    tables = {name: snapshot.table(name) for name in STORE_SCHEMAS} | {"staged_observations": staged_rows(spark, awkward_dir)}
+    tables = {name: snapshot.table(name) for name in STORE_SCHEMAS}
+    tables["staged_observations"] = staged_rows(spark, awkward_dir)
     summary = maintenance.audit_foreign_keys(tables, str(tmp_path / "orphans"))
     orphans = spark.read.parquet(str(tmp_path / "orphans"))
     counted = summary.where("orphan_rows > 0").select("child_table", "child_column", "orphan_rows")

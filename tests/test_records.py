@@ -85,7 +85,8 @@ def test_numbers(spark):
     valid = ["1", "+.5", "5.", "-1.25E-3", "1e-400", "0.1" + "0" * 40 + "1", "1.7976931348623157e308"]
     invalid = ["", ".", "e5", "1e", " 1", "1d", "1f", "0x1p3", "1_000", "Inf", "-nan", "1e999", "−1"]
     lines = [f"2024-01-01T00:00:00Z,{text},1" for text in [*valid, *invalid, "nan", "NaN"]]
-    expected = [(float(text), "ok") for text in valid] + [(None, "bad_value")] * len(invalid) + [(None, "nan_value")] * 2
+    expected = [(float(text), "ok") for text in valid] + [(None, "bad_value")] * len(invalid)
+    expected += [(None, "nan_value")] * 2
     assert parsed(spark, lines, "obs_value", "code") == expected
 
 

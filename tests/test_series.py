@@ -112,7 +112,8 @@ def test_steps_are_found_but_trends_seasons_and_spikes_are_not(spark, request, i
     noise, n = np.random.default_rng(0), np.arange(300)
     shapes = [12 * (n >= 80) - 20 * (n >= 199), 5 * n, 30 * np.sin(n / 20), 1000 * (n % 60 == 30), 0 * n]
     rows = [row for site, shape in enumerate(shapes) for row in hourly(site, 5e4 + shape + noise.normal(0, 1, 300))]
-    rows += hourly(5, [2] * 20 + [3] * 20) + hourly(6, [0] * 40) + hourly(7, [0.1] * 40 + [math.nan]) + hourly(8, [1, 9])
+    rows += hourly(5, [2] * 20 + [3] * 20) + hourly(6, [0] * 40)
+    rows += hourly(7, [0.1] * 40 + [math.nan]) + hourly(8, [1, 9])
     found = sorted(rows_of(find_steps(frame(spark, rows, "observations")).select("site_pk", "step_time", "step_size")))
     assert [row[:2] for row in found] == [(0, day(1, hours=80)), (0, day(1, hours=199)), (5, day(1, hours=20))]
     assert [row[2] for row in found] == pytest.approx([12, -20, 1], rel=0.15)
@@ -121,7 +122,8 @@ def test_steps_are_found_but_trends_seasons_and_spikes_are_not(spark, request, i
 def test_only_times_strictly_inside_a_gap_count(spark):
     stored_rows = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (1, 2, 3, 4, 5, 8, 12, 20)]
     waiting = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (6, 8, 9, 9, 11, 12, 20, 25)] + [(2, 1, 1, 1, day(15), 1.0, 1.0)]
-    gaps = with_waiting_times(find_gaps(frame(spark, stored_rows, "observations")), frame(spark, waiting, "observations"))
+    gaps = find_gaps(frame(spark, stored_rows, "observations"))
+    gaps = with_waiting_times(gaps, frame(spark, waiting, "observations"))
     assert_rows(gaps.select("gap_start", "gap_end", "staged_times"), [(day(8), day(12), 2), (day(12), day(20), 0)])
 
 
@@ -186,7 +188,8 @@ def test_types_of_held_out_sites_are_recognised(spark, sample_dir, tmp_path):
     snapshot = stored(spark, sample_dir)
     types, is_held_out = snapshot.table("obs_types"), F.expr("pmod(xxhash64(site_pk), 4) = 0")
     TypeModel.train(snapshot.observations.where(~is_held_out), types).save(str(tmp_path / "model"))
-    predicted = TypeModel.load(spark, str(tmp_path / "model")).predict(snapshot.observations.where(is_held_out), SERIES_KEY)
+    model = TypeModel.load(spark, str(tmp_path / "model"))
+    predicted = model.predict(snapshot.observations.where(is_held_out), SERIES_KEY)
     assert predicted.join(types, "type_pk").selectExpr("avg(int(predicted_type = type_id))").first()[0] > 0.75
 
 
@@ -195,7 +198,8 @@ def test_suspect_deliveries(spark, data_dir):
     for row in sql_rows(data_dir, "clean_staged"):
         deliveries[row[0]].append((row[1], row[4]))
     checked = rows_of(series.predict_delivery_type(spark, data_dir))
-    assert sorted(row[:2] for row in checked) == sorted((n, min(rows)[1]) for n, rows in deliveries.items() if len(rows) >= 10)
+    first_types = [(delivery, min(rows)[1]) for delivery, rows in deliveries.items() if len(rows) >= 10]
+    assert sorted(row[:2] for row in checked) == sorted(first_types)
     assert {row[2] for row in checked} <= {row[1] for row in read_rows(data_dir, "obs_types")}
     assert all(suspect == (declared != predicted) for _, declared, predicted, suspect in checked)
 

@@ -17,7 +17,8 @@ def parsed(spark, texts):
 
 def test_a_sidecar_gives_its_series_and_its_site(spark):
     text = sidecar("KARI", coordinates=[175.25, -39.125], height=-999.9, groundRelationship=-2, networkID="ignored")
-    assert parsed(spark, [text]) == [("ok", "KARI", "east", "orbit", "none", "none", "Site KARI", 175.25, -39.125, -999.9, -2)]
+    ids = ("KARI", "east", "orbit", "none", "none")
+    assert parsed(spark, [text]) == [("ok", *ids, "Site KARI", 175.25, -39.125, -999.9, -2)]
 
 
 def test_absent_properties_have_defaults(spark):

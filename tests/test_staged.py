@@ -47,7 +47,11 @@ def test_append_follows_chains_of_overlaps_across_waves(spark):
     chance = random.Random(0)
     days = {(1, n): [n, n + 1] for n in range(25)} | {(2, n): chance.sample(range(30), 2) for n in range(25)}
     days |= {(3, n): [1, 2, 3] for n in range(25)}
-    keyed = [(n, row_no, site, 1, 1, 1, day(d), 1.0, 1.0) for (site, n), each in days.items() for row_no, d in enumerate(each)]
+    keyed = [
+        (delivery, row_no, site, 1, 1, 1, day(number), 1.0, 1.0)
+        for (site, delivery), numbers in days.items()
+        for row_no, number in enumerate(numbers)
+    ]
     rows = frame(spark, keyed, f"delivery_id bigint, row_no int, {STORE_SCHEMAS['observations']}")
     assert_rows(decide_append(rows, frame(spark, [], "observations")).units, append_one_by_one(keyed, [])[0])
 

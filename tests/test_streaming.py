@@ -46,7 +46,8 @@ def feed(spark, awkward_dir, tmp_path):
         folder, progress = tmp_path / "feed", str(tmp_path / "progress")
         folder.mkdir()
         for n in range(3):
-            pq.write_table(arrow_table(rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3], name), folder / f"{n}.parquet")
+            third = rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3]
+            pq.write_table(arrow_table(third, name), folder / f"{n}.parquet")
             stream = stream_as(spark, str(folder), name)
             if n == 1:
                 crash_after_writing(new_job(progress), stream)
@@ -70,7 +71,8 @@ def test_archives_stream_to_the_result_of_loading_them_one_by_one(spark, awkward
 
 def test_the_worker_loads_retires_and_acknowledges(spark, awkward_dir, feed):
     loader, store = Loader(awkward_dir), trial_store(spark, awkward_dir, max_change_sets=9)
-    job = feed(lambda progress: QueueWorker(store, spool_path(awkward_dir), progress), "queue_polls", lambda row: row[1::-1])
+    spool = spool_path(awkward_dir)
+    job = feed(lambda progress: QueueWorker(store, spool, progress), "queue_polls", lambda row: (row[1], row[0]))
     outcomes = loader.follow_queue()
     assert_rows(job.outcomes().select("poll_id", "outcome", "object_key", "acknowledged"), outcomes)
     assert_rows(job.retired().select("object_key"), [row[2:3] for row in outcomes if row[1] == "loaded"])
@@ -114,7 +116,8 @@ def test_a_running_job_loads_archives_as_they_land_in_a_folder(spark, new_store,
             assert_rows(new_store.snapshot().observations.select("obs_time"), [(day(n),) for n in days])
     finally:
         running.stop()
-    assert_rows(job.outcomes().select("object_key", "load_mode"), [("in/df.1 é.tar.gz", "upsert"), ("df.2.tar.gz", "sync")])
+    modes = job.outcomes().select("object_key", "load_mode")
+    assert_rows(modes, [("in/df.1 é.tar.gz", "upsert"), ("df.2.tar.gz", "sync")])
 
 
 def test_a_sidecar_that_lands_late_replaces_the_verdict(spark, new_store, tmp_path):
@@ -126,9 +129,10 @@ def test_a_sidecar_that_lands_late_replaces_the_verdict(spark, new_store, tmp_pa
 
 def test_a_log_replaces_repeated_batches_and_folds_old_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_log, "MAX_PARTS", 2)
-    log = BatchLog(spark, str(tmp_path), "key int, text string", lambda rows: latest_per_key(rows, ["key"], ["batch_id"]))
+    schema = "key int, text string"
+    log = BatchLog(spark, str(tmp_path), schema, lambda rows: latest_per_key(rows, ["key"], ["batch_id"]))
     assert log.read().isEmpty()
     for batch_id, row in [(0, (1, "old")), (1, (1, "new")), (2, (9, "undone")), (2, (2, "redone")), (3, (3, "last"))]:
-        log.append(batch_id, frame(spark, [row], "key int, text string"))
+        log.append(batch_id, frame(spark, [row], schema))
     assert_rows(log.read(), [(1, "new"), (2, "redone"), (3, "last")])
     assert_rows(log.history(before=3), [(1, "new", 1), (2, "redone", 2)])
