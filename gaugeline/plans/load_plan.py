@@ -15,7 +15,7 @@ from gaugeline.operators import validation
 from gaugeline.operators.catalog import Catalog, with_site_key
 from gaugeline.operators.merge import Changes, surviving_clears
 from gaugeline.operators.ordering import latest_per_key
-from gaugeline.operators.records import parse_records
+from gaugeline.operators.records import RECORDS_PER_BLOCK, parse_records
 from gaugeline.operators.sidecars import parse_sidecars
 from gaugeline.operators.sites import latest_details
 from gaugeline.schemas import FILE_KEY, LOAD_MODES, NUMBERS, READING, SCOPE_KEY, SERIES_KEY, SYNC, UPSERT
@@ -32,8 +32,13 @@ class CheckedFiles:
     modes: tuple[str, ...]
 
     def rows_of(self, files: DataFrame) -> DataFrame:
-        """The data rows of the given files, each with all columns of its file."""
-        return self.records.where("row_no > 0").drop("code").join(files, FILE_KEY)
+        """The data rows of the given files, each with the columns of its file, which must include `data_rows`.
+
+        A file's row is repeated for each block of its records, so that a long file is no hot key of the join.
+        """
+        blocks = files.withColumn("block_no", F.expr(f"explode(sequence(0, data_rows div {RECORDS_PER_BLOCK}))"))
+        rows = self.records.where("row_no > 0").withColumn("block_no", F.expr(f"row_no div {RECORDS_PER_BLOCK}"))
+        return rows.drop("code").join(blocks, [*FILE_KEY, "block_no"]).drop("block_no")
 
 
 def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column = UPSERT) -> CheckedFiles:
@@ -74,7 +79,7 @@ class LoadPlan:
 
     def final_rows(self, standing: DataFrame, series: list[str]) -> DataFrame:
         """What standing files leave in the table: one row per `series` and time, with the `turn` that wrote it."""
-        rows = self.checked.rows_of(standing.selectExpr(*FILE_KEY, *series, "turn", f"load_mode = '{SYNC}' AS is_sync"))
+        rows = self.checked.rows_of(standing.withColumn("is_sync", F.col("load_mode") == SYNC))
         in_sync = {"obs_time": F.timestamp_seconds("utc_second"), **{name: six_decimals(name) for name in NUMBERS}}
         stored_as = [F.when(F.col("is_sync"), cut).otherwise(F.col(name)).alias(name) for name, cut in in_sync.items()]
         rows = rows.select(*series, *stored_as, "turn", "row_no")
@@ -85,7 +90,7 @@ class LoadPlan:
         """Write the site table and the observations."""
         sites = revision.save_sites(self.site_details())
         standing = materialize(
-            with_site_key(self.standing_files(), sites).select(*FILE_KEY, *SERIES_KEY, "turn", "load_mode")
+            with_site_key(self.standing_files(), sites).select(*FILE_KEY, *SERIES_KEY, "turn", "load_mode", "data_rows")
         )
         cleared = standing.where(f"load_mode = '{SYNC}'").select(*SCOPE_KEY) if SYNC in self.checked.modes else None
         overwrites = UPSERT in self.checked.modes
