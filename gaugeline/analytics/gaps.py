@@ -1,32 +1,51 @@
 """Outages in stored series, and the waiting rows that would fill them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.joins import look_up
-from gaugeline.operators.ordering import median_by_frequency, with_previous, with_running_total
+from gaugeline.operators.ordering import (
+    median_by_frequency,
+    middle_value,
+    split_hot_groups,
+    with_previous,
+    with_running_total,
+)
 from gaugeline.schemas import OBSERVATION_KEY, SERIES_KEY
 from gaugeline.workspace import materialize
 
 _GAP = ["gap_start", "gap_end", "usual_step_micros"]
 
 
+def _steps(readings: DataFrame) -> DataFrame:
+    step = F.expr("unix_micros(gap_end) - unix_micros(gap_start)")
+    return readings.where("gap_start IS NOT NULL").withColumn("step", step)
+
+
+def _steps_of_ordinary_series(readings: DataFrame) -> DataFrame:
+    """Steps and their median from windows over whole series, which share one shuffle."""
+    series = Window.partitionBy(*SERIES_KEY)
+    steps = _steps(readings.withColumn("gap_start", F.lag("gap_end").over(series.orderBy("gap_end"))))
+    places = {"position": F.row_number().over(series.orderBy("step")), "group_size": F.count("*").over(series)}
+    return steps.withColumns(places).withColumn("usual_step_micros", middle_value("step").over(series))
+
+
+def _steps_of_hot_series(readings: DataFrame) -> DataFrame:
+    """The same without gathering a series."""
+    paired = with_previous(readings, SERIES_KEY, ["gap_end"], ["gap_end"])
+    steps = materialize(_steps(paired.selectExpr(*readings.columns, "previous.gap_end AS gap_start")))
+    usual = median_by_frequency(steps, SERIES_KEY, "step").withColumnRenamed("step", "usual_step_micros")
+    return steps.join(materialize(usual), SERIES_KEY)
+
+
 def find_gaps(observations: DataFrame, usual_steps: int = 3) -> DataFrame:
     """The steps between consecutive rows that are longer than `usual_steps` times their series' median step."""
-    steps = materialize(
-        with_previous(observations.select(*OBSERVATION_KEY), SERIES_KEY, ["obs_time"], ["obs_time"])
-        .where("previous IS NOT NULL")
-        .selectExpr(*OBSERVATION_KEY, "unix_micros(obs_time) - unix_micros(previous.obs_time) AS step")
-    )
-    usual = materialize(median_by_frequency(steps, SERIES_KEY, "step").withColumnRenamed("step", "usual_step_micros"))
-    return (
-        steps.join(usual, SERIES_KEY)
-        .where(f"step > {usual_steps} * usual_step_micros")
-        .withColumnRenamed("obs_time", "gap_end")
-        .withColumn("gap_start", F.expr("timestamp_micros(unix_micros(gap_end) - step)"))
-        .select(*SERIES_KEY, *_GAP)
-    )
+    ordinary, hot = split_hot_groups(observations.selectExpr(*SERIES_KEY, "obs_time AS gap_end"), SERIES_KEY)
+    steps = [_steps_of_ordinary_series(ordinary)]
+    if hot is not None:
+        steps.append(_steps_of_hot_series(hot))
+    return union_all(steps).where(f"step > {usual_steps} * usual_step_micros").select(*SERIES_KEY, *_GAP)
 
 
 def with_waiting_times(gaps: DataFrame, waiting: DataFrame) -> DataFrame:

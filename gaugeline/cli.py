@@ -11,6 +11,7 @@ from gaugeline.plans.archives import load_spool
 from gaugeline.plans.directories import backfill_landing, load_landing, validate_landing
 from gaugeline.plans.exports import SeriesExport
 from gaugeline.plans.maintenance import compact
+from gaugeline.plans.packing import pack_landing, pack_spool
 from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.session import build_session
 from gaugeline.sources.database import Database
@@ -64,6 +65,16 @@ def _follow_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(stream_as(spark, args.polls, "queue_polls"), args.every).awaitTermination()
 
 
+def _pack_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly landed files to a Parquet table."""
+    print(f"{pack_landing(spark, args.landing, args.to)} files packed")
+
+
+def _pack_spool(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new archives to a Parquet table."""
+    print(f"{pack_spool(spark, args.spool, args.to)} archives packed")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every series as a CSV file and a sidecar."""
     export = SeriesExport(_store(spark, args).snapshot(), args.rows_per_file)
@@ -96,6 +107,10 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help="keep running, and look for input this often, such as '1 minute'")
 
 
+def _packing_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--to", required=True, help="the table, whose name ends in .parquet")
+
+
 def _report_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--report", help="a new path to which the whole report is written as Parquet")
 
@@ -120,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, _spool_options, _store_options, _stream_options, _report_options)
     queue = command("follow-queue", _follow_queue, _spool_options, _store_options, _stream_options)
     queue.add_argument("--polls", required=True, help="the folder to which polls are added as Parquet files")
+    command("pack-landing", _pack_landing, _landing_options, _packing_options)
+    command("pack-spool", _pack_spool, _spool_options, _packing_options)
     export = command("export", _export, _store_options)
     export.add_argument("--to", required=True, help="a folder that does not exist yet")
     export.add_argument("--rows-per-file", type=int, help="split longer series into several pairs")

@@ -6,9 +6,8 @@ are cut into consecutive slices, and each slice is handed what it needs to know
 
 from itertools import accumulate
 
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.workspace import materialize
@@ -30,8 +29,17 @@ def latest_per_key(table: DataFrame, keys: list[str], order: list[str], *aggrega
     return reduced.select("*", "latest.*").select(*table.columns, *reduced.columns[len(keys) + 1 :])
 
 
-def _hot_groups(table: DataFrame, keys: list[str], most: int) -> pa.Table:
-    """The keys and estimated `group_rows` of the large groups that hold over 1/`most` of all rows."""
+def _partitions(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def split_hot_groups(table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that a window may take whole, and those of the hot groups if there are any.
+
+    Sizes are only estimated, as both parts must lead to the same result anyway. The number of partitions bounds
+    the number of hot groups, so their keys can be broadcast.
+    """
+    most = GROUPS_PER_PARTITION * _partitions(table.sparkSession)
     one_in = max(1, SMALL_GROUP_ROWS // 200)
     largest = (
         table.select(*keys)
@@ -43,25 +51,18 @@ def _hot_groups(table: DataFrame, keys: list[str], most: int) -> pa.Table:
         .toArrow()
     )
     total = largest["group_rows"][0].as_py() if largest.num_rows else 0
-    return largest.slice(1).filter(pc.field("group_rows") > max(SMALL_GROUP_ROWS, total // most))
-
+    hot = largest.slice(1).filter(pc.field("group_rows") > max(SMALL_GROUP_ROWS, total // most))
+    if not hot.num_rows:
+        return table, None
+    hot_keys = F.broadcast(table.sparkSession.createDataFrame(hot.select(keys)))
+    return table.join(hot_keys, keys, "left_anti"), table.join(hot_keys, keys, "left_semi")
 
-def _cut_hot_groups(table: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with a `slice_no` that rises with `order`.
 
-    Sizes are only estimated. A wrong guess sends a group down the other path, which gives the same result.
-    The number of partitions bounds the number of hot groups and of slices, so both can be broadcast.
-    """
-    spark = table.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    groups = _hot_groups(table, keys, GROUPS_PER_PARTITION * partitions)
-    if not groups.num_rows:
-        return table, None
-    hot = F.broadcast(spark.createDataFrame(groups.select(keys)))
-    slices = min(partitions, 1 + sum(groups["group_rows"].to_pylist()) // SMALL_GROUP_ROWS)
-    sliced = table.join(hot, keys, "left_semi").repartitionByRange(slices, *keys, *order)
-    # The bounds of the slices come from a sample, so they hold only once they are written down.
-    return table.join(hot, keys, "left_anti"), materialize(sliced.withColumn("slice_no", F.spark_partition_id()))
+def _in_slices(hot: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Add a `slice_no` that rises with `order`. There are so few slices that a row for each can be broadcast."""
+    ranges = hot.repartitionByRange(_partitions(hot.sparkSession), *keys, *order)
+    # The bounds of the ranges come from a sample, so they hold only once they are written down.
+    return materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
 
 
 def with_running_total(table: DataFrame, keys: list[str], order: list[str], weight: Column) -> DataFrame:
@@ -73,14 +74,14 @@ def with_running_total(table: DataFrame, keys: list[str], order: list[str], weig
     def so_far(groups: list[str], by: list[str]):
         return Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    ordinary, sliced = _cut_hot_groups(table, keys, order)
+    ordinary, hot = split_hot_groups(table, keys)
     whole_group = Window.partitionBy(*keys)
     result = ordinary.withColumns(
         {"running_total": F.sum(weight).over(so_far(keys, order)), "group_total": F.sum(weight).over(whole_group)}
     )
-    if sliced is None:
+    if hot is None:
         return result
-    slice_key = [*keys, "slice_no"]
+    sliced, slice_key = _in_slices(hot, keys, order), [*keys, "slice_no"]
     handed_on = (
         sliced.groupBy(*slice_key)
         .agg(F.sum(weight).alias("slice_total"))
@@ -104,12 +105,12 @@ def with_position(table: DataFrame, keys: list[str], order: list[str]) -> DataFr
 
 def with_previous(table: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """Add `previous`, a struct of `columns` from the row before in the group; null on a group's first row."""
-    ordinary, sliced = _cut_hot_groups(table, keys, order)
+    ordinary, hot = split_hot_groups(table, keys)
     current = F.struct(*columns)
     result = ordinary.withColumn("previous", F.lag(current).over(Window.partitionBy(*keys).orderBy(*order)))
-    if sliced is None:
+    if hot is None:
         return result
-    slice_key = [*keys, "slice_no"]
+    sliced, slice_key = _in_slices(hot, keys, order), [*keys, "slice_no"]
     handed_on = (
         sliced.groupBy(*slice_key)
         .agg(F.max_by(current, F.struct(*order)).alias("last_row"))

@@ -38,7 +38,7 @@ class CheckedFiles:
         """
         blocks = files.withColumn("block_no", F.expr(f"explode(sequence(0, data_rows div {RECORDS_PER_BLOCK}))"))
         rows = self.records.where("row_no > 0").withColumn("block_no", F.expr(f"row_no div {RECORDS_PER_BLOCK}"))
-        return rows.drop("code").join(blocks, [*FILE_KEY, "block_no"]).drop("block_no")
+        return rows.drop("code").join(blocks.drop("row_no"), [*FILE_KEY, "block_no"]).drop("block_no")
 
 
 def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column = UPSERT) -> CheckedFiles:

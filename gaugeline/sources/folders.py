@@ -28,6 +28,8 @@ BYTES_PER_TASK = 128 << 20
 # Opening a file is taken to cost as much as reading this many bytes.
 OPEN_COST_BYTES = 64 << 10
 
+OBJECT_STORES = ("s3", "gcs", "abfs")
+
 _LISTING_SCHEMA = "folder_name string, folder_uri string, file_name string, modified_at timestamp, size_bytes bigint"
 _CONTENT_SCHEMA = "folder_name string, file_name string, modified_at timestamp, content binary"
 
@@ -76,12 +78,14 @@ def _contents(listing):
 def _write_pieces(uri, pieces):
     system, path = _open(uri)
     # A file gets its name only when it is whole, so a lost or repeated task leaves no cut file behind.
-    draft = f"{path}/.draft-{TaskContext.get().taskAttemptId()}"
+    # Object stores see to that themselves, and would have to copy a file to rename it.
+    draft = None if system.type_name in OBJECT_STORES else f"{path}/.draft-{TaskContext.get().taskAttemptId()}"
     for file_name, file_pieces in groupby(pieces, itemgetter(0)):
-        with system.open_output_stream(draft, compression=None) as stream:
+        with system.open_output_stream(draft or f"{path}/{file_name}", compression=None) as stream:
             for _, content in file_pieces:
                 stream.write(content)
-        system.move(draft, f"{path}/{file_name}")
+        if draft:
+            system.move(draft, f"{path}/{file_name}")
         yield (file_name,)
 
 

@@ -42,7 +42,7 @@ def _as_archives(files: DataFrame, spool: str) -> DataFrame:
     )
 
 
-def _read_archives(listing: DataFrame, spool: str) -> DataFrame:
+def read_listed_archives(listing: DataFrame, spool: str) -> DataFrame:
     return materialize(_as_archives(folders.read_files(listing), spool))
 
 
@@ -50,7 +50,7 @@ def read_spool(spark: SparkSession, spool: str) -> DataFrame:
     """Read a bucket, a folder or a packed `.parquet` table as (object_key, bucket_name, uploaded_at, archive_bytes)."""
     if is_table_path(spool):
         return read_as(spark, spool, "spool_archives")
-    return _read_archives(folders.list_files(folders.named_folders(spark, [spool])), spool)
+    return read_listed_archives(folders.list_files(folders.named_folders(spark, [spool])), spool)
 
 
 def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,7 +66,8 @@ def fetch_archives(spool: str, wanted: DataFrame) -> DataFrame:
     if is_table_path(spool):
         return read_spool(wanted.sparkSession, spool).join(wanted, OBJECT_KEY, "left_semi")
     in_bucket = wanted.where(F.col("bucket_name") == bucket_name_of(spool))
-    return _read_archives(folders.find_files(spool, in_bucket.selectExpr("object_key AS file_name").distinct()), spool)
+    names = in_bucket.selectExpr("object_key AS file_name").distinct()
+    return read_listed_archives(folders.find_files(spool, names), spool)
 
 
 def _open_complete(content: bytes) -> tuple[tarfile.TarFile, list[tarfile.TarInfo]]:
