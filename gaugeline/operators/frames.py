@@ -1,5 +1,6 @@
 """Small helpers for shaping tables."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
@@ -42,7 +43,7 @@ def map_rows(table: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tup
         rows, size = [], 0
         for row in convert(_rows_of(batches)):
             rows.append(row)
-            size += sum(len(field) for field in row if isinstance(field, (str, bytes)))
+            size += sum(map(sys.getsizeof, row))
             if size >= BYTES_PER_ARROW_BATCH:
                 yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
                 rows, size = [], 0

@@ -11,7 +11,7 @@ from gaugeline import filesystem
 from gaugeline.sources import folders
 from gaugeline.sources.landing import Landing, list_landing, read_listed_files
 from gaugeline.sources.spool import read_listed_archives
-from gaugeline.sources.tables import is_table_path, read_as
+from gaugeline.sources.tables import is_table_path, read_as, table_writer
 from gaugeline.workspace import scratch_scope
 
 
@@ -28,7 +28,7 @@ def _not_yet_packed(listing: DataFrame, table: str, name: str, *listed_as: str)
 def _append(rows: DataFrame, table: str) -> int:
     added = rows.count()
     if added:
-        rows.write.mode("append").parquet(table)
+        table_writer(rows).mode("append").parquet(table)
     return added
 
 

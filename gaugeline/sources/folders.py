@@ -115,7 +115,8 @@ def find_files(folder: str, names: DataFrame) -> DataFrame:
         forall(split(file_name, '/'),
                part -> part NOT IN ('', '.', '..') AND octet_length(part) <= 255 AND NOT contains(part, '\0'))""")
     candidates = inside.select(F.lit(folder).alias("folder_name"), F.lit(uri).alias("folder_uri"), "file_name")
-    return map_rows(candidates, _existing_files, _LISTING_SCHEMA)
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    return map_rows(candidates.repartition(cores, "file_name"), _existing_files, _LISTING_SCHEMA)
 
 
 def read_files(listing: DataFrame) -> DataFrame:

@@ -64,7 +64,10 @@ def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None =
 def fetch_archives(spool: str, wanted: DataFrame) -> DataFrame:
     """Those archives of the spool whose bucket_name and object_key are in `wanted`."""
     if is_table_path(spool):
-        return read_spool(wanted.sparkSession, spool).join(wanted, OBJECT_KEY, "left_semi")
+        archives = read_spool(wanted.sparkSession, spool).join(wanted, OBJECT_KEY, "left_semi")
+        # A table grows in order of upload, so a filter on that time spares reading the bytes of older archives.
+        first, last = archives.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").first()
+        return archives.where(F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
     in_bucket = wanted.where(F.col("bucket_name") == bucket_name_of(spool))
     names = in_bucket.selectExpr("object_key AS file_name").distinct()
     return read_listed_archives(folders.find_files(spool, names), spool)

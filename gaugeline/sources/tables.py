@@ -1,6 +1,6 @@
 """Parquet tables, always read with a fixed schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.schemas import TABLE_SCHEMAS
@@ -38,9 +38,13 @@ def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int |
     return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(path)
 
 
+def table_writer(table: DataFrame) -> DataFrameWriter:
+    apply_default_settings(table.sparkSession)
+    # Parquet would check the size of a page only every hundred rows, and a row here can hold a whole archive.
+    return table.write.option("parquet.page.size.row.check.min", 1)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a table to a path that does not exist yet, and return it as read from there."""
-    spark = table.sparkSession
-    apply_default_settings(spark)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    table_writer(table).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

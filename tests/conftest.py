@@ -15,7 +15,10 @@ from tests.support.tables import frame, write_data_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC and has summer time, as no result may depend on it."""
+    """A session whose time zone is far from UTC and has summer time, as no result may depend on it.
+
+    A task that fails is tried once more, as it would be on a cluster.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -23,7 +26,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

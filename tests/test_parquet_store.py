@@ -96,3 +96,12 @@ def test_repeated_keys_are_counted(spark, awkward_dir):
     audit = maintenance.audit_unique_keys(trial_store(spark, awkward_dir).snapshot())
     assert audit.count() == 12
     assert_rows(audit.where("repeated_keys > 0"), [("type_methods", "type_pk, method_pk", 6, 1, 1)])
+
+
+def test_folders_in_use_leave_out_those_that_were_replaced(new_store):
+    names = []
+    for table in ("sites", "obs_types", "sites"):
+        with new_store.revise() as revision:
+            revision.write(table, revision.before.table(table))
+        names.append(revision.folder.name)
+    assert new_store.snapshot().folders_in_use() == set(names[1:])
