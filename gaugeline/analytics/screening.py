@@ -24,6 +24,9 @@ MAX_STRETCHES = 256
 STANDARD_ERRORS = 4.5
 MAX_DEVIATIONS = 9.9
 
+# Even where the model explains a series fully, it allows for a standard error of this many deviations.
+MIN_STANDARD_ERROR = 0.02
+
 _STRETCH = "int(least(greatest(floor((day - first_day) / stretch_days), 0), stretches - 1))"
 
 
@@ -79,6 +82,8 @@ def _local_levels(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScreeningModel:
+    """One row per learned series."""
+
     table: DataFrame
 
     @classmethod
@@ -102,17 +107,16 @@ class ScreeningModel:
         local level fades and the bounds widen.
         """
         span = "(last_day - first_day)"
-        placed = _dated(rows).join(self.table, SERIES_KEY).withColumns(
-            {
-                "days_outside": F.expr("greatest(first_day - day, day - last_day, 0)"),
-                "line_day": F.expr(f"least(greatest(day, first_day - {span} / 2), last_day + {span} / 2)"),
-                "level": F.expr(f"try_element_at(levels, {_STRETCH})"),
-                "trust": F.expr("greatest(1 - try_divide(noise / stretch_rows, drift), 0)"),
-            }
-        )
+        placement = {
+            "days_outside": F.expr("greatest(first_day - day, day - last_day, 0)"),
+            "line_day": F.expr(f"least(greatest(day, first_day - {span} / 2), last_day + {span} / 2)"),
+            "level": F.expr(f"try_element_at(levels, {_STRETCH})"),
+            "trust": F.expr("greatest(1 - try_divide(noise / stretch_rows, drift), 0)"),
+        }
+        placed = _dated(rows).join(self.table, SERIES_KEY).withColumns(placement)
         expected = """mean_value + slope * (line_day - mean_day)
                       + coalesce(level, 0) * trust * exp(-days_outside / (2 * stretch_days))"""
-        variance = f"noise + drift + pow(deviation * days_outside / {span}, 2)"
+        variance = f"noise + drift + pow(deviation * ({MIN_STANDARD_ERROR} + days_outside / {span}), 2)"
         margin = f"least({STANDARD_ERRORS} * sqrt({variance}), {MAX_DEVIATIONS} * deviation)"
         return (
             placed.withColumns({"expected_value": F.expr(expected), "margin": F.expr(margin)})

@@ -2,11 +2,13 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline import __version__
 from gaugeline.plans.archives import load_spool
 from gaugeline.plans.directories import backfill_landing, load_landing, validate_landing
 from gaugeline.plans.exports import SeriesExport
@@ -117,6 +119,7 @@ def _report_options(command: argparse.ArgumentParser) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
+    parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, job, *option_groups) -> argparse.ArgumentParser:
@@ -146,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("gaugeline").setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope(spark):
         report = args.job(spark, args)

@@ -67,3 +67,8 @@ class OwnFolder:
     def discard(self) -> None:
         system, resolved = _resolve(self.spark, self.path)
         system.delete(resolved, True)
+
+    def discard_on_exit(self) -> None:
+        """Have the folder, which must exist by now, discarded when the application ends."""
+        system, resolved = _resolve(self.spark, self.path)
+        system.deleteOnExit(resolved)

@@ -10,7 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.joins import in_one_piece_if_small, is_small, look_up
+from gaugeline.operators.joins import look_up
+from gaugeline.operators.sizes import in_one_piece_if_small, is_small
 from gaugeline.schemas import READING, SERIES_NAME
 
 PAIR_IDS = ["type_id", "method_id"]

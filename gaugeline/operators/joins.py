@@ -2,17 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-SMALL_TABLE_BYTES = 8 << 20
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether a table is known to be small enough to broadcast. For Parquet this is the size of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
-
-
-def in_one_piece_if_small(table: DataFrame) -> DataFrame:
-    """A small table as a single partition, which can be grouped without a shuffle."""
-    return table.coalesce(1) if is_small(table) else table
+from gaugeline.operators.sizes import is_small
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
-from gaugeline.operators.joins import is_small, look_up
+from gaugeline.operators.joins import look_up
 from gaugeline.operators.ordering import latest_per_key
+from gaugeline.operators.sizes import is_small
 from gaugeline.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, SCOPE_KEY, SERIES_KEY
 from gaugeline.workspace import materialize
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text, numbers, times
 from gaugeline.operators.files import observation_files
+from gaugeline.operators.sizes import keeps_all_cores_busy
 from gaugeline.schemas import FILE_KEY
 
 RAW_FIELDS = ["time_raw", "value_raw", "error_raw"]
 
-# A long file is parsed in blocks of this many records, by as many tasks.
+# A long file is cut into blocks of this many records, which different tasks can parse.
 RECORDS_PER_BLOCK = 4096
 
 
@@ -25,18 +26,19 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """(batch_dir, file_name, has_distinct_seconds, row_no, line). A file without records has a null header."""
-    block_starts = f"sequence(0, greatest(array_size(lines) - 1, 0), {RECORDS_PER_BLOCK})"
-    blocks = f"transform({block_starts}, start -> slice(lines, start + 1, {RECORDS_PER_BLOCK}))"
+    starts = f"sequence(0, greatest(array_size(lines) - 1, 0), {RECORDS_PER_BLOCK})"
+    cut_up = f"transform({starts}, start -> slice(lines, start + 1, {RECORDS_PER_BLOCK}))"
     of_file = [*FILE_KEY, "has_distinct_seconds"]
-    return (
+    blocks = (
         observation_files(files)
         .select(*FILE_KEY, csv_text.record_lines("file_text").alias("lines"))
         .withColumn("has_distinct_seconds", csv_text.plainly_distinct_seconds("lines"))
-        .selectExpr(*of_file, f"posexplode({blocks}) AS (block_no, lines)")
-        .hint("rebalance", *FILE_KEY, "block_no")
-        .selectExpr(*of_file, "block_no", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr(*of_file, f"block_no * {RECORDS_PER_BLOCK} + coalesce(line_no, 0) AS row_no", "line")
+        .selectExpr(*of_file, f"posexplode({cut_up}) AS (block_no, lines)")
     )
+    if not keeps_all_cores_busy(files):
+        blocks = blocks.hint("rebalance", *FILE_KEY, "block_no")
+    lines = blocks.selectExpr(*of_file, "block_no", "posexplode_outer(lines) AS (line_no, line)")
+    return lines.selectExpr(*of_file, f"block_no * {RECORDS_PER_BLOCK} + coalesce(line_no, 0) AS row_no", "line")
 
 
 def split_records(files: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ class Shift:
                  WHEN NOT is_sound THEN 'failed'
                  WHEN first_poll = {_POLL} THEN 'loaded'
                  ELSE 'missing' END""")
+        # An idle queue gives mostly empty polls, which would all meet in one task of the join.
         keyless = self.requests.where("object_key IS NULL")
         answered = self.requests.where("object_key IS NOT NULL").join(self.fetched, OBJECT_KEY, "left")
         return (

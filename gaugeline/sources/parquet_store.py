@@ -10,6 +10,7 @@ each table now is. Readers follow the newest manifest, so they see all of a job'
 A job that finds that another has published in the meantime fails.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -29,6 +30,8 @@ from gaugeline.workspace import run_together, scratch_scope
 
 MAX_CHANGE_SETS = 16
 
+log = logging.getLogger(__name__)
+
 
 class ParquetStore(Store):
     """A store at `path`, whose revisions may be kept elsewhere so that `path` itself is only read.
@@ -76,6 +79,7 @@ class ParquetStore(Store):
             revision.folder.discard()
             raise
         self._manifests.publish(revision.after.number, revision.after.manifest, revision.folder)
+        log.info("Published revision %d of %s from %s", revision.after.number, self.path, revision.folder.name)
 
 
 class ParquetSnapshot(Snapshot):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import map_rows
+from gaugeline.operators.sizes import keeps_all_cores_busy
 from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.sources import folders
 from gaugeline.sources.tables import is_table_path, read_as, stream_as
@@ -107,5 +108,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     gzip-compressed tar gives the single row `unreadable`, and one without files the single row `no_files`.
     Members are decompressed one at a time and never touch a disk.
     """
-    spread = archives.select("object_key", "archive_bytes").hint("rebalance", "object_key")
-    return map_rows(spread, _members, _MEMBER_SCHEMA)
+    contents = archives.select("object_key", "archive_bytes")
+    if not keeps_all_cores_busy(archives):
+        contents = contents.hint("rebalance", "object_key")
+    return map_rows(contents, _members, _MEMBER_SCHEMA)

@@ -1,5 +1,6 @@
 """What all standing jobs share: a folder for their progress, and two ways to run."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+log = logging.getLogger(__name__)
+
 
 class StandingJob(ABC):
     """A job over a stream. Started again with the same `progress_path`, it goes on where it stopped.
@@ -45,6 +48,7 @@ class StandingJob(ABC):
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(self._received(batch), batch_id)
+        log.info("%s finished batch %d", type(self).__name__, batch_id)
 
     def _received(self, batch: DataFrame) -> DataFrame:
         return batch

@@ -17,6 +17,13 @@ from gaugeline.streaming.job import StandingJob
 from gaugeline.workspace import materialize
 
 
+def _each_file_once(files: DataFrame) -> DataFrame:
+    """A batch holds a file twice if it landed again before the job looked. Only then are texts shuffled."""
+    if files.groupBy(*FILE_KEY).count().where("count > 1").isEmpty():
+        return files
+    return materialize(latest_per_key(files, FILE_KEY, ["modified_at"]))
+
+
 class LandingValidator(StandingJob):
     """Keep a verdict on every observation file of a stream of landing files. The store is only read.
 
@@ -37,8 +44,7 @@ class LandingValidator(StandingJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # One batch can hold a file twice, if it landed again before the job looked.
-        files = materialize(latest_per_key(batch, FILE_KEY, ["modified_at"]))
+        files = _each_file_once(materialize(batch))
         csv_files = validation.summarise_records(parse_records(files))
         sidecars = validation.check_sidecars(parse_sidecars(files), self.store.snapshot().catalog)
         halves = [

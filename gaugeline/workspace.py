@@ -28,17 +28,25 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _scratch.get() or f"{shared_root(spark)}/gaugeline", label)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the current scratch scope, or else in the shared folder."""
-    return OwnFolder(spark, _scratch.get() or f"{shared_root(spark)}/gaugeline", label).path
+    """An unused path in the current scratch scope, or else in the shared folder, where it is kept."""
+    return _own_folder(spark, label).path
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and read it back.
+    """Compute a table once and read it back. It lasts until its scratch scope or else the application ends.
 
     This cuts its lineage, and it tells Spark the table's real size before any join with it is planned.
     """
-    return write_table(table, new_folder(table.sparkSession, "table"))
+    folder = _own_folder(table.sparkSession, "table")
+    written = write_table(table, folder.path)
+    if _scratch.get() is None:
+        folder.discard_on_exit()
+    return written
 
 
 @contextmanager

@@ -3,14 +3,14 @@ import os
 import pytest
 
 from gaugeline.analytics import outliers, steps
-from gaugeline.operators import append, components, joins, ordering, records
+from gaugeline.operators import append, components, ordering, records, sizes
 from gaugeline.plans import exports
 from gaugeline.session import build_session
 from gaugeline.sources.parquet_store import ParquetStore
 from gaugeline.workspace import scratch_scope
 from tests.support.awkward import awkward_tables
 from tests.support.deliveries import CATALOG
-from tests.support.tables import frame, write_data_folder
+from tests.support.tables import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +55,7 @@ def settings(spark):
 @pytest.fixture
 def new_store(spark, tmp_path):
     """A store with a small catalog, and no sites or observations."""
-    catalog = {name: frame(spark, rows, name) for name, rows in CATALOG.items()}
-    return ParquetStore.create(spark, str(tmp_path / "store"), **catalog)
+    return ParquetStore(spark, write_data_folder(tmp_path / "store", CATALOG))
 
 
 @pytest.fixture
@@ -64,7 +63,8 @@ def as_if_large(monkeypatch):
     """Lower all size limits, so that a few rows take the paths meant for hot groups and large tables."""
     monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 2)
     monkeypatch.setattr(ordering, "GROUPS_PER_PARTITION", 8)
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizes, "BUSY_BYTES_PER_CORE", 0)
     monkeypatch.setattr(records, "RECORDS_PER_BLOCK", 3)
     monkeypatch.setattr(append, "CLAIMS_PER_WAVE", 12)
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 8)

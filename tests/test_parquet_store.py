@@ -68,9 +68,12 @@ def test_of_two_jobs_at_once_the_second_fails(new_store):
     assert new_store.snapshot().table("obs_types").count() == 2
 
 
-def test_a_store_is_never_created_over_another(spark, new_store):
+def test_a_store_is_created_once(spark, tmp_path):
+    store = ParquetStore.create(spark, str(tmp_path), type_methods=frame(spark, [(2, 1)], "method_pk int, type_pk int"))
+    for name in STORE_SCHEMAS:
+        assert_rows(store.snapshot().table(name), [(1, 2)] if name == "type_methods" else [])
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
-        ParquetStore.create(spark, new_store.path)
+        ParquetStore.create(spark, store.path)
 
 
 def test_sites_can_be_deleted_by_id(spark, awkward_dir):

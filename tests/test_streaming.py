@@ -127,6 +127,17 @@ def test_a_sidecar_that_lands_late_replaces_the_verdict(spark, new_store, tmp_pa
         assert_rows(job.report(), [("b 1", "a.csv", code, None)])
 
 
+def test_a_file_that_lands_again_replaces_its_findings(spark, new_store, tmp_path):
+    job = LandingValidator(new_store, str(tmp_path / "progress"))
+    batches = [
+        ([("a.json", 1, sidecar()), ("a.csv", 1, csv("x,1,1"))], ("bad_time", 1)),
+        ([("a.csv", 3, csv(*daily([1]))), ("a.csv", 2, csv(*daily([1], "x")))], ("ok", None)),
+    ]
+    for batch_id, (files, verdict) in enumerate(batches):
+        job.process(frame(spark, [("b", name, day(n), text) for name, n, text in files], "landing_files"), batch_id)
+        assert_rows(job.report(), [("b", "a.csv", *verdict)])
+
+
 def test_a_log_replaces_repeated_batches_and_folds_old_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_log, "MAX_PARTS", 2)
     schema = "key int, text string"
