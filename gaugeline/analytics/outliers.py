@@ -83,24 +83,20 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_clip_batches, f"{readings.schema.toDDL()}, round_no int")
 
 
-def _with_removal(readings: DataFrame, lines: DataFrame, most_bands: int) -> DataFrame:
-    """Add each reading's `day`, and as `round_no` the first of its series' `bands` that it lies outside."""
-    bands = [f"get(bands, {index})" for index in range(max(most_bands, 1))]
-    tests = " ".join(
-        f"WHEN abs(obs_value - {band}.level - {band}.slope * day) > {band}.width THEN {number}"
-        for number, band in enumerate(bands, 1)
-    )
+def _with_removal(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each reading's `day`, and as `round_no` the first of its series' `bands` that it lies outside, or 0."""
+    is_outside = "transform(bands, band -> abs(obs_value - band.level - band.slope * day) > band.width)"
     dated = readings.join(lines, SERIES_KEY).withColumn("day", F.expr(f"(micros - origin) / {MICROS_PER_DAY}"))
-    return dated.withColumn("round_no", F.expr(f"CASE {tests} END"))
+    return dated.withColumn("round_no", F.expr(f"int(array_position({is_outside}, true))"))
 
 
-def _next_lines(readings: DataFrame, lines: DataFrame, most_bands: int) -> DataFrame:
+def _next_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Draw each series' line through the readings inside all its bands so far, and add the band around it.
 
     What is regressed is the distance from the previous line. Where that line was far off, the scatter would
     be a small difference of large sums, so the line is only corrected and the band waits for the next pass.
     """
-    kept = _with_removal(readings, lines, most_bands).where("round_no IS NULL")
+    kept = _with_removal(readings, lines).where("round_no = 0")
     moments = (
         kept.withColumn("distance", F.expr("obs_value - level - slope * day"))
         .groupBy(*SERIES_KEY)
@@ -148,10 +144,10 @@ def _clip_by_aggregation(readings: DataFrame, series: DataFrame) -> DataFrame:
     )
     finished = []
     while not lines.isEmpty():
-        advanced = materialize(_next_lines(readings, lines, len(finished)))
+        advanced = materialize(_next_lines(readings, lines))
         finished.append(advanced.where("is_done"))
         lines = advanced.where("NOT is_done")
-    removed = _with_removal(readings, materialize(union_all(finished)), len(finished)).where("round_no IS NOT NULL")
+    removed = _with_removal(readings, materialize(union_all(finished))).where("round_no > 0")
     return removed.select(*SERIES_KEY, "micros", "obs_value", "round_no")
 
 
