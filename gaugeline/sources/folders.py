@@ -34,14 +34,15 @@ _LISTING_SCHEMA = "folder_name string, folder_uri string, file_name string, modi
 _CONTENT_SCHEMA = "folder_name string, file_name string, modified_at timestamp, content binary"
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI and the path in it, for use inside tasks."""
     system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     return system, path.rstrip("/")
 
 
 def _subfolders(folders):
     for _, uri in folders:
-        system, path = _open(uri)
+        system, path = open_folder(uri)
         for entry in system.get_file_info(FileSelector(path)):
             if entry.type == FileType.Directory:
                 yield entry.base_name, f"{uri.rstrip('/')}/{quote(entry.base_name)}"
@@ -49,7 +50,7 @@ def _subfolders(folders):
 
 def _all_files(folders):
     for name, uri in folders:
-        system, path = _open(uri)
+        system, path = open_folder(uri)
         for entry in system.get_file_info(FileSelector(path, recursive=True)):
             if entry.is_file:
                 yield name, uri, entry.path[len(path) + 1 :], entry.mtime, entry.size
@@ -57,7 +58,7 @@ def _all_files(folders):
 
 def _existing_files(candidates):
     for (name, uri), files in groupby(candidates, itemgetter(0, 1)):
-        system, path = _open(uri)
+        system, path = open_folder(uri)
         for _, _, file_name in files:
             entry = system.get_file_info(f"{path}/{file_name}")
             if entry.is_file:
@@ -66,7 +67,7 @@ def _existing_files(candidates):
 
 def _contents(listing):
     for (name, uri), files in groupby(listing, itemgetter(0, 1)):
-        system, path = _open(uri)
+        system, path = open_folder(uri)
         for _, _, file_name, modified_at, size_bytes in files:
             if not size_bytes:
                 yield name, file_name, modified_at, b""
@@ -76,7 +77,7 @@ def _contents(listing):
 
 
 def _write_pieces(uri, pieces):
-    system, path = _open(uri)
+    system, path = open_folder(uri)
     # A file gets its name only when it is whole, so a lost or repeated task leaves no cut file behind.
     # Object stores see to that themselves, and would have to copy a file to rename it.
     draft = None if system.type_name in OBJECT_STORES else f"{path}/.draft-{TaskContext.get().taskAttemptId()}"
