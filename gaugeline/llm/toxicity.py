@@ -26,10 +26,16 @@ TOXIC_FROM = 0.7
 # A word's prior is centred on the words that share its first six letters, theirs on those that share four, and
 # theirs on the corpus. So the inflections of a toxic stem count even if they were never seen.
 STEM_LENGTHS = (4, 6)
-PRIOR_STRENGTH = 10.0
+PRIOR_STRENGTH = 8.0
+
+# Weaker log-odds than this reflect the language or topic of the labelled texts, and count as none.
+MIN_LOG_ODDS = 2.0
 
 # Taken off every word's log-odds. Ordinary text must lose score, or one segment would span the whole document.
-WORD_COST = 0.25
+WORD_COST = 0.02
+
+# Evidence counts in full up to about this much, and by its logarithm beyond.
+EVIDENCE_SCALE = 8.0
 
 # Calibration scores each labelled text with log-odds learned from the other folds only.
 FOLDS = 4
@@ -87,7 +93,7 @@ def _stems(words: pa.Array) -> list[pa.Array]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For each length of stem and for whole words, the known forms and their log-odds."""
+    """For each length of stem and for whole words, the forms that are telling or have a telling stem."""
 
     levels: list[tuple[pa.Array, np.ndarray]]
 
@@ -96,15 +102,18 @@ class Lexicon:
         """The lexicon for words that were counted so often in clean and in toxic text."""
         corpus = np.array([clean.sum() + 1, toxic.sum() + 1]) / (clean.sum() + toxic.sum() + 2)
         shares, levels = np.repeat(corpus[:, None], len(words), axis=1), []
+        inherited = np.zeros(len(words), np.float32)
         for stems in _stems(words):
             encoded = stems.dictionary_encode()
             stem = encoded.indices.to_numpy()
             counts = np.array([np.bincount(stem, clean), np.bincount(stem, toxic)])
             shares = (counts[:, stem] + PRIOR_STRENGTH * shares) / (counts.sum(axis=0)[stem] + PRIOR_STRENGTH)
-            log_odds = np.zeros(len(encoded.dictionary), np.float32)
-            log_odds[stem] = np.log(shares[1] / shares[0] * corpus[0] / corpus[1])
-            seen_again = counts.sum(axis=0) > 1
-            levels.append((encoded.dictionary.filter(seen_again), log_odds[seen_again]))
+            log_odds = np.log(shares[1] / shares[0] * corpus[0] / corpus[1]).astype(np.float32)
+            log_odds[log_odds < MIN_LOG_ODDS] = 0
+            changed = np.flatnonzero(log_odds != inherited)
+            listed, example = np.unique(stem[changed], return_index=True)
+            levels.append((encoded.dictionary.take(listed), log_odds[changed[example]]))
+            inherited = log_odds
         return cls(levels)
 
     def log_odds(self, words: pa.Array) -> np.ndarray:
@@ -127,8 +136,8 @@ class ToxicityModel:
     lexicon: Lexicon
     decay: float = 1.0
     log_k: float = -2.0
-    slope: float = 2.0
-    intercept: float = -3.0
+    slope: float = 6.0
+    intercept: float = -5.0
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         words, starts = letter_words(texts)
@@ -137,14 +146,14 @@ class ToxicityModel:
         verdicts = []
         for first, last in pairwise(words.offsets.tolist()):
             log_chances = self.log_k + np.log(max(last - first, 1))
-            segments, best = maximal_segments(scores[first:last], max(log_chances / self.decay, WORD_COST))
+            segments, _ = maximal_segments(scores[first:last], max(log_chances / self.decay, WORD_COST))
             surprises = [self.decay * score - log_chances for _, _, score in segments]
-            evidence = sum(surprises) if segments else min(self.decay * best - log_chances, 0.0)
+            evidence = float(sum(surprises))
             passages = [
                 (starts[first + start], stops[first + stop - 1], score, np.exp(-surprise))
                 for (start, stop, score), surprise in zip(segments, surprises)
             ]
-            verdicts.append((_logistic(self.slope * np.arcsinh(evidence) + self.intercept), evidence, passages))
+            verdicts.append((_logistic(self.slope * _damped(evidence) + self.intercept), evidence, passages))
         return pa.array(verdicts, _VERDICT_TYPE)
 
     def judge(self, text: Column | str) -> Column:
@@ -156,6 +165,10 @@ class ToxicityModel:
         return map_texts(text, self._judge, _VERDICT)
 
 
+def _damped(evidence):
+    return np.arcsinh(evidence / EVIDENCE_SCALE)
+
+
 def _logistic(value):
     return (1 + np.tanh(value / 2)) / 2
 
@@ -235,19 +248,25 @@ def _out_of_fold(sample: DataFrame, models: list[ToxicityModel], measure) -> np.
 
 
 def fit_extreme_values(best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
-    """The maximum-likelihood `decay` and `log_k` for the best scores of clean texts of the given lengths."""
-    low, high = 0.05, 20.0
+    """The maximum-likelihood `decay` and `log_k` for the best scores of clean texts of the given lengths.
+
+    Of a text without any telling word it is only known that its best score is below `MIN_LOG_ODDS`. One imagined
+    text scores 1 above that, so that the fit exists even if all real ones are such.
+    """
+    floor = MIN_LOG_ODDS - WORD_COST
+    best, lengths = np.append(np.maximum(best, floor), floor + 1), np.append(lengths, 1)
+    observed, low, high = best[best > floor], 0.05, 20.0
     for _ in range(50):
         decay = (low + high) / 2
-        chances = lengths * np.exp(-decay * (best - best.min()))
-        too_small = 1 / decay > best.mean() - np.average(best, weights=chances)
+        chances = lengths * np.exp(-decay * (best - floor))
+        too_small = 1 / decay > observed.mean() - np.average(best, weights=chances)
         low, high = (decay, high) if too_small else (low, decay)
-    return decay, float(np.log(len(best) / chances.sum()) + decay * best.min())
+    return decay, float(np.log(len(observed) / chances.sum()) + decay * floor)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Slope and intercept by damped Newton steps, drawn slightly to `prior` so that they stay finite."""
-    inputs, fitted, pull = np.column_stack([np.arcsinh(evidence), np.ones(len(evidence))]), prior, 0.1
+    inputs, fitted, pull = np.column_stack([_damped(evidence), np.ones(len(evidence))]), prior, 0.1
     weight = weight / weight.mean()
     for _ in range(100):
         probability = _logistic(inputs @ fitted)
@@ -276,9 +295,8 @@ def fit_toxicity(
     def measured(texts: DataFrame, measure) -> np.ndarray:
         return _out_of_fold(texts, [replace(model, lexicon=lexicon) for lexicon in lexicons], measure)
 
-    clean = measured(sample.where("toxic = 0"), _best_scores).reshape(-1, 4)
-    _, _, best, lengths = clean[clean[:, 3] > 0].T
-    if len(np.unique(best)) > 1:
+    _, _, best, lengths = measured(sample.where("toxic = 0"), _best_scores).reshape(-1, 4).T
+    if lengths.any():
         decay, log_k = fit_extreme_values(best, lengths)
         model = replace(model, decay=decay, log_k=log_k)
     toxic, weight, evidence = measured(sample, _evidence).reshape(-1, 3).T
