@@ -110,9 +110,8 @@ def write_warc(records: DataFrame, folder: str, bytes_per_file: int = 1 << 30) -
     """
     records = stored(records.select("record").dropna())
     files = 1 + (records.agg(F.sum(F.length("record"))).first()[0] or 0) // bytes_per_file
-    placed = records.selectExpr(
-        f"format_string('part-%06d.warc.gz', pmod(xxhash64(record), {files}))", "xxhash64(record)", "record"
-    )
+    file_name = f"format_string('part-%06d.warc.gz', pmod(xxhash64(record), {files})) AS file_name"
+    placed = records.selectExpr(file_name, "xxhash64(record) AS piece_no", "record")
 
     def compressed(rows):
         return ((name, place, gzip.compress(record, compresslevel=6, mtime=0)) for name, place, record in rows)
