@@ -221,3 +221,25 @@ def assess_quality(
     is empty: all its counts are 0 and it fails the base rules.
     """
     return map_texts(text, partial(_measure, references, rules), _MEASURES)
+
+
+# The base counts in plain DuckDB SQL over a table `documents`, against which the tests check them.
+BASE_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+triples AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS triple
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (
+    SELECT doc_id, place FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS places
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(places, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
