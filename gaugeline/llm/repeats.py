@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gaugeline.filesystem import OwnFolder
 from gaugeline.llm.arrays import even_slices, offsets_of, owners, ranges, raw_bytes, run_offsets, run_starts, window_hashes
 from gaugeline.llm.suffix_index import SuffixIndex
-from gaugeline.llm.tables import id_bounds, keyed_texts, one_per_id, stored, task_count
+from gaugeline.llm.tables import id_bounds, keyed_texts, one_per_id, per_document, stored, task_count
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import shared_root
 
@@ -133,7 +133,7 @@ def indexed_repeats(index: SuffixIndex, texts: DataFrame) -> DataFrame:
     """
     stretches = _in_buckets(stored(index.matches()))
     by_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("stretches"))
-    cut = texts.join(by_document, "doc_id").mapInArrow(
+    cut = texts.join(per_document(by_document), "doc_id").mapInArrow(
         _cut_stretches, "bucket bigint, is_split boolean, doc_id bigint, start int, content binary"
     )
     length = index.min_length
@@ -143,7 +143,8 @@ def indexed_repeats(index: SuffixIndex, texts: DataFrame) -> DataFrame:
 
     compared = stored(cut.groupBy("bucket").applyInArrow(compare, "doc_id bigint, start int, stop int, content binary"))
     settled = compared.where("content IS NULL").drop("content")
-    return stored(_maximal(settled.unionByName(_across_buckets(compared.where("content IS NOT NULL"), length))))
+    spans = settled.unionByName(_across_buckets(compared.where("content IS NOT NULL"), length))
+    return per_document(stored(_maximal(spans)))
 
 
 def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:

@@ -51,6 +51,14 @@ def stored(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join with texts.
+
+    It is hashed partition by partition, so it is never broadcast and the texts need not be sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each `doc_id`. Rows without an id are left out, and of rows that share one the greatest text stays.
 
