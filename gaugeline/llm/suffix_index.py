@@ -80,7 +80,7 @@ def _chunk_suffixes(chunk: pa.RecordBatch, min_length: int, depth: int) -> pa.Re
         "doc_id": chunk["doc_id"].take(doc),
         "start": (first[opening] - offsets[doc]).astype(np.int32),
         "stop": (beyond[closing] - offsets[doc] + min_length - 1).astype(np.int32),
-        "matched": ~leads | np.roll(~leads, -1),
+        "matched": ~leads | np.roll(~leads, -1) | (suffix[opening] != suffix[closing]),
     }
     return pa.record_batch(columns)
 
