@@ -4,6 +4,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# The golden ratio in 64 bits: an odd number whose multiples lie far apart.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,6 +63,19 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_blocks(destination: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Narrow rows packed into one row of lists per `destination`, which is far cheaper to shuffle."""
+    order = np.argsort(destination.astype(np.min_scalar_type(destination.max(initial=0))), kind="stable")
+    blocks = run_offsets(destination[order])
+    packed = {name: as_lists(column[order], blocks) for name, column in columns.items()}
+    return pa.record_batch({"destination": destination[order[blocks[:-1]]].astype(np.int32)} | packed)
+
+
+def unpacked(blocks: pa.Table) -> list[np.ndarray]:
+    """The columns that `in_blocks` packed."""
+    return [pc.list_flatten(column).to_numpy() for column in blocks.drop_columns("destination").columns]
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the constants of the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -68,12 +85,24 @@ def mix64(values: np.ndarray) -> np.ndarray:
 
 def seeded_hash(values: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     """One of many independent one-to-one hashes of 64-bit integers."""
-    return mix64(mix64(values.astype(np.uint64)) + mix64(np.atleast_1d(seed).astype(np.uint64) + np.uint64(1)))
+    return mix64(mix64(values.astype(np.uint64)) + (np.atleast_1d(seed).astype(np.uint64) + 1) * np.uint64(_GOLDEN))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, made of one for every eight bytes and their place in it."""
+    data, offsets = raw_bytes(strings)
+    lengths = np.diff(offsets)
+    counts = lengths // 8 + 1
+    lanes, place = offsets_of(counts), ranges(np.zeros_like(counts), counts)
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    values = from_each_byte[np.repeat(offsets[:-1], counts) + 8 * place]
+    values[lanes[1:] - 1] &= ((1 << 8 * (lengths % 8)) - 1).astype(np.uint64)
+    return seeded_hash(np.add.reduceat(seeded_hash(values, place), lanes[:-1]), lengths)
 
 
 def window_hashes(values: np.ndarray, width: int, dtype: type[np.unsignedinteger]) -> np.ndarray:
     """A hash of every `width` consecutive values, built by doubling the width."""
-    multiplier = dtype(0x9E3779B97F4A7C15 & np.iinfo(dtype).max)
+    multiplier = dtype(_GOLDEN & np.iinfo(dtype).max)
     hashes, covered = (values.astype(dtype) + dtype(1)) * multiplier, 1
     while covered < width:
         step = min(covered, width - covered)

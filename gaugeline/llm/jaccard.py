@@ -21,8 +21,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import as_lists, mix64, offsets_of, owners, ranges, run_offsets
-from gaugeline.llm.tables import keyed_texts, lean_writes, one_per_id, stored, task_count
+from gaugeline.llm.arrays import (
+    as_lists,
+    in_blocks,
+    mix64,
+    offsets_of,
+    ranges,
+    run_offsets,
+    run_starts,
+    string_hashes,
+    unpacked,
+)
+from gaugeline.llm.tables import keyed_texts, lean_writes, one_per_id, per_document, stored, task_count
 from gaugeline.llm.texts import chunks, spaced_words
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.frames import empty_table
@@ -36,6 +46,7 @@ OVERLAP_FRAGMENTS = 8
 # All open pairs are tried at once when there are no more than this many per entry of a prefix.
 PAIRS_PER_ENTRY = 4
 
+_BLOCK_SCHEMA = "destination int, grams array<bigint>, doc_ids array<bigint>"
 _LINK_SCHEMA = "a bigint, b bigint, overlap bigint, jaccard double"
 
 
@@ -53,8 +64,7 @@ class SimilarityJoin(NamedTuple):
 def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """For each text the distinct fingerprints of its n-grams, in ascending order."""
     words = spaced_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast("binary").to_pylist()), np.uint64)
-    sequence, lengths = hashes[words.codes], np.diff(words.offsets)
+    sequence, lengths = string_hashes(words.distinct)[words.codes], np.diff(words.offsets)
     counts = np.where(lengths > 0, np.maximum(lengths - n + 1, 1), 0)
     first, end = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
     grams = np.zeros(len(first), np.uint64)
@@ -73,7 +83,7 @@ def _describe_sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _cut_vertically(n: int, fragments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of documents and each fragment, one row with its n-grams and the document of each.
+    """Send the n-grams of each chunk of documents to their fragments.
 
     A fragment only has to tell whether an n-gram occurs twice. So where a chunk has it four times or more, two
     occurrences go to its fragment, and the others, being their own proof, to an arbitrary one. That spreads hot
@@ -92,30 +102,42 @@ def _cut_vertically(n: int, fragments: int, batches: Iterator[pa.RecordBatch]) -
             surplus = members[ranges(np.zeros_like(sizes), sizes) >= 2]
             position = grams.astype(np.uint64)
             position[surplus] = mix64(position[surplus] + doc_ids[:1].astype(np.uint64))
-            fragment = ((position >> 32) * np.uint64(fragments) >> 32).astype(np.min_scalar_type(fragments))
+            yield in_blocks((position >> 32) * np.uint64(fragments) >> 32, grams=grams, doc_ids=doc_ids)
 
-            order = np.argsort(fragment, kind="stable")
-            blocks = run_offsets(fragment[order])
-            columns = [fragment[order[blocks[:-1]]].astype(np.int32), as_lists(grams[order], blocks)]
-            yield pa.record_batch([*columns, as_lists(doc_ids[order], blocks)], names=["fragment", "grams", "doc_ids"])
 
+def _shared_grams(texts: DataFrame, n: int, fragments: int) -> DataFrame:
+    """(doc_id, grams) of each document with the n-grams that some other document has too."""
 
-def _shared_segments(fragment: pa.Table) -> pa.Table:
-    """Each document's segment in a fragment, without the n-grams that no other document has."""
-    grams, doc_ids = (pc.list_flatten(fragment[name]).to_numpy() for name in ("grams", "doc_ids"))
-    order = np.argsort(grams)
-    runs = run_offsets(grams[order])
-    shared = order[np.diff(runs)[owners(runs)] > 1]
-    shared = shared[np.argsort(doc_ids[shared])]
-    segments = run_offsets(doc_ids[shared])
-    return pa.table({"doc_id": doc_ids[shared[segments[:-1]]], "grams": as_lists(grams[shared], segments)})
+    def without_unique(fragment: pa.Table) -> pa.Table:
+        grams, doc_ids = unpacked(fragment)
+        order = np.argsort(grams)
+        opens = run_starts(grams[order])
+        shared = order[~opens | np.roll(~opens, -1)]
+        shared = shared[np.argsort(doc_ids[shared])]
+        bucket = mix64(doc_ids[shared].astype(np.uint64)) % np.uint64(fragments)
+        return pa.table(in_blocks(bucket, grams=grams[shared], doc_ids=doc_ids[shared]))
 
+    def by_document(bucket: pa.Table) -> pa.Table:
+        grams, doc_ids = unpacked(bucket)
+        order = np.argsort(doc_ids)
+        documents = run_offsets(doc_ids[order])
+        return pa.table({"doc_id": doc_ids[order[documents[:-1]]], "grams": as_lists(grams[order], documents)})
+
+    return (
+        texts.mapInArrow(partial(_cut_vertically, n, fragments), _BLOCK_SCHEMA)
+        .groupBy("destination")
+        .applyInArrow(without_unique, _BLOCK_SCHEMA)
+        .groupBy("destination")
+        .applyInArrow(by_document, "doc_id bigint, grams array<bigint>")
+    )
 
-def _members(texts: DataFrame, n: int) -> DataFrame:
-    sets = stored(texts.mapInArrow(partial(_describe_sets, n), "doc_id bigint, n_shingles bigint, digest binary"))
-    lowest = sets.groupBy("digest").agg(F.min("doc_id").alias("lowest"))
-    representative = "IF(n_shingles = 0, doc_id, lowest) AS representative_id"
-    return stored(look_up(sets, lowest, ["digest"]).selectExpr("doc_id", "n_shingles", representative))
+
+def _members(sets: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, representative_id) of described sets."""
+    equal = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
+    copied = stored(equal.where("n > 1"))
+    representative = "coalesce(lowest, doc_id) AS representative_id"
+    return stored(sets.join(copied, "digest", "left").selectExpr("doc_id", "n_shingles", representative))
 
 
 def _linkable_sets(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -127,15 +149,7 @@ def _linkable_sets(texts: DataFrame, members: DataFrame, n: int, percent: int) -
     fragments = max(2 * task_count(texts.sparkSession), total // NGRAMS_PER_FRAGMENT)
     sizes = members.where("doc_id = representative_id").selectExpr("doc_id", "n_shingles AS size")
     shares_enough = f"100L * size(grams) >= {percent} * size"
-    shared = stored(
-        texts.mapInArrow(partial(_cut_vertically, n, fragments), "fragment int, grams array<long>, doc_ids array<long>")
-        .groupBy("fragment")
-        .applyInArrow(_shared_segments, "doc_id bigint, grams array<bigint>")
-        .join(sizes, "doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.flatten(F.collect_list("grams")).alias("grams"))
-        .where(shares_enough)
-    )
+    shared = stored(_shared_grams(texts, n, fragments).join(per_document(sizes), "doc_id").where(shares_enough))
     postings = shared.selectExpr("doc_id", "size", "explode(grams) AS gram")
     frequencies = postings.groupBy("gram").agg(F.count("*").alias("frequency")).where("frequency > 1")
     rarest_first = F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams")
@@ -254,7 +268,8 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80) -> SimilarityJo
         raise ValueError("n must be positive, and percent from 1 to 100.")
     texts = keyed_texts(docs)
     with lean_writes(docs.sparkSession):
-        members = _members(texts, n)
+        described = texts.mapInArrow(partial(_describe_sets, n), "doc_id bigint, n_shingles bigint, digest binary")
+        members = _members(stored(described))
         links, components = _connect(_linkable_sets(texts, members, n, percent), percent)
     documents = members.join(components.toDF("representative_id", "component"), "representative_id", "left")
     component = "coalesce(component, representative_id) AS component_id"
@@ -265,4 +280,4 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     """Of each component of `jaccard_join` the row with the lowest id, with all its columns."""
     copies = stored(jaccard_join(docs, n, percent).documents.where("doc_id != component_id").select("doc_id"))
     rows = one_per_id(docs)
-    return rows.join(copies, rows["doc_id"] == copies["doc_id"], "left_anti")
+    return rows.join(per_document(copies), rows["doc_id"] == copies["doc_id"], "left_anti")

@@ -13,11 +13,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import mix64, owners
+from gaugeline.llm.arrays import mix64, owners, string_hashes
 from gaugeline.llm.tables import stored
 from gaugeline.llm.texts import chunks, letter_words, map_texts, positions_in, readable
 
@@ -192,10 +191,9 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for rows in chunks(batch["text"])):
             words, _ = letter_words(chunk["text"])
             text = owners(words.offsets)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast("binary").to_pylist()), np.uint64)
             neighbours = np.zeros(len(text) + len(chunk) + 1, np.uint64)
             place = np.arange(len(text)) + text + 1
-            neighbours[place] = hashes[words.codes]
+            neighbours[place] = string_hashes(words.distinct)[words.codes]
             context = (mix64(neighbours[place - 1]) + neighbours[place + 1]).astype(np.int32)
             columns = [words.distinct.take(words.codes), context, chunk["toxic"].take(text), chunk["fold"].take(text)]
             yield pa.record_batch(columns, names=["word", "context", "toxic", "fold"])
