@@ -16,9 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.filesystem import OwnFolder
-from gaugeline.llm.arrays import even_slices, offsets_of, owners, ranges, raw_bytes, run_offsets, run_starts, window_hashes
+from gaugeline.llm.arrays import (
+    even_slices,
+    in_blocks,
+    offsets_of,
+    owners,
+    ranges,
+    raw_bytes,
+    run_offsets,
+    run_starts,
+    seeded_hash,
+    unpacked,
+    window_hashes,
+)
 from gaugeline.llm.suffix_index import SuffixIndex
 from gaugeline.llm.tables import id_bounds, keyed_texts, one_per_id, per_document, stored, task_count
+from gaugeline.llm.texts import chunks
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import shared_root
 
@@ -27,6 +40,8 @@ BYTES_PER_BUCKET = 1 << 20
 
 WINDOWS_PER_COMPARISON = 1 << 12
 
+_SPAN_SCHEMA = "doc_id bigint, start int, stop int"
+
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -75,19 +90,24 @@ def _compare_bucket(length: int, bucket: pa.Table) -> pa.Table:
         edges = run_offsets(within, places - np.arange(len(places)))
         return within[edges[:-1]], places[edges[:-1]], places[edges[1:] - 1] + length
 
-    def in_documents(rows: np.ndarray, begin: np.ndarray, end: np.ndarray, pending: pa.Array) -> pa.Table:
+    def in_documents(rows: np.ndarray, begin: np.ndarray, end: np.ndarray, is_repeated: bool, kept: pa.Array):
         shift = bucket["start"].to_numpy()[rows] - offsets[content_of[rows]]
-        start, stop = (shift + begin).astype(np.int32), (shift + end).astype(np.int32)
-        return pa.table({"doc_id": bucket["doc_id"].take(rows), "start": start, "stop": stop, "content": pending})
+        span = {"start": (shift + begin).astype(np.int32), "stop": (shift + end).astype(np.int32)}
+        findings = {"is_repeated": pa.repeat(is_repeated, len(rows)), "content": kept}
+        return pa.table({"doc_id": bucket["doc_id"].take(rows)} | span | findings)
 
-    within, begin, end = runs(repeated | (copies[content] > 1))
+    repeated |= copies[content] > 1
+    within, begin, end = runs(repeated)
     counts = np.bincount(within, minlength=len(sizes))
     run, rows = ranges(offsets_of(counts)[content_of], counts[content_of]), owners(offsets_of(counts[content_of]))
-    spans = in_documents(rows, begin[run], end[run], pa.nulls(len(rows), pa.binary()))
+    found = [in_documents(rows, begin[run], end[run], True, pa.nulls(len(rows), pa.binary()))]
 
-    within, begin, end = runs(first & bucket["is_split"].to_numpy()[example][content])
-    pending = pa.array([data[start:stop].tobytes() for start, stop in zip(begin, end)], pa.binary())
-    return pa.concat_tables([spans, in_documents(example[within], begin, end, pending)])
+    goes_on = first & bucket["is_split"].to_numpy()[example][content]
+    for is_repeated in (True, False):
+        within, begin, end = runs(goes_on & (repeated == is_repeated))
+        pending = pa.array([data[start:stop].tobytes() for start, stop in zip(begin, end)], pa.binary())
+        found.append(in_documents(example[within], begin, end, is_repeated, pending))
+    return pa.concat_tables(found)
 
 
 def _in_buckets(matches: DataFrame) -> DataFrame:
@@ -102,15 +122,39 @@ def _in_buckets(matches: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint_windows(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in (batch[rows] for rows in chunks(batch["content"])):
+            data, offsets = raw_bytes(chunk["content"])
+            sizes = np.diff(offsets) - length + 1
+            starts, row = ranges(offsets[:-1], sizes), owners(offsets_of(sizes))
+            low, high = (window_hashes(seeded_hash(data, seed), length, np.uint64)[starts] for seed in (0, 1))
+            yield in_blocks(
+                (low >> 32) % np.uint64(buckets),
+                low=low.view(np.int64),
+                high=high.view(np.int64),
+                doc_ids=chunk["doc_id"].to_numpy()[row],
+                starts=(chunk["start"].to_numpy()[row] + starts - offsets[row]).astype(np.int32),
+                known=chunk["is_repeated"].to_numpy(zero_copy_only=False)[row],
+            )
+
+
 def _across_buckets(pending: DataFrame, length: int) -> DataFrame:
-    """The windows of split heads that occur in two buckets. They meet by a 128-bit fingerprint of their own."""
-    windows = (
-        pending.selectExpr("*", f"explode(sequence(0, stop - start - {length})) AS shift")
-        .selectExpr("doc_id", "start + shift AS start", f"substring(content, shift + 1, {length}) AS bytes")
-        .selectExpr("doc_id", "start", "xxhash64(bytes) AS low", "xxhash64(1, bytes) AS high")
-    )
-    twice = stored(windows.groupBy("low", "high").count().where("count > 1").drop("count"))
-    return look_up(windows, twice, ["low", "high"], "left_semi").selectExpr("doc_id", "start", f"start + {length} AS stop")
+    """The windows of split heads whose only repeat is in another bucket. They meet by a 128-bit fingerprint."""
+
+    def newly_repeated(blocks: pa.Table) -> pa.Table:
+        low, high, doc_ids, starts, known = unpacked(blocks)
+        order = np.lexsort((high, low))
+        opens = run_starts(low[order], high[order])
+        found = order[(~opens | np.roll(~opens, -1)) & ~known[order]]
+        return pa.table({"doc_id": doc_ids[found], "start": starts[found], "stop": starts[found] + length})
+
+    total = pending.selectExpr("sum(stop - start)").first()[0] or 0
+    buckets = max(task_count(pending.sparkSession), total // BYTES_PER_BUCKET)
+    schema = """destination int, low array<bigint>, high array<bigint>,
+                doc_ids array<bigint>, starts array<int>, known array<boolean>"""
+    blocks = pending.mapInArrow(partial(_fingerprint_windows, length, buckets), schema)
+    return blocks.groupBy("destination").applyInArrow(newly_repeated, _SPAN_SCHEMA)
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -141,8 +185,9 @@ def indexed_repeats(index: SuffixIndex, texts: DataFrame) -> DataFrame:
     def compare(bucket: pa.Table) -> pa.Table:
         return _compare_bucket(length, bucket)
 
-    compared = stored(cut.groupBy("bucket").applyInArrow(compare, "doc_id bigint, start int, stop int, content binary"))
-    settled = compared.where("content IS NULL").drop("content")
+    schema = f"{_SPAN_SCHEMA}, is_repeated boolean, content binary"
+    compared = stored(cut.groupBy("bucket").applyInArrow(compare, schema))
+    settled = compared.where("content IS NULL").select("doc_id", "start", "stop")
     spans = settled.unionByName(_across_buckets(compared.where("content IS NOT NULL"), length))
     return per_document(stored(_maximal(spans)))
 
