@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import even_slices, offsets_of, ranges, window_hashes
-from gaugeline.llm.tables import stored
+from gaugeline.llm.tables import per_document, stored
 from gaugeline.llm.texts import SPACE, chunks, code_points, readable, translate
 from gaugeline.operators.frames import union_all
 
@@ -30,7 +30,7 @@ HITS_PER_STEP = 1 << 19
 ALIGNMENTS_PER_STEP = 1 << 12
 
 _LEAK_SCHEMA = "doc_id bigint, item_id bigint, start bigint, stop bigint, edits bigint, coverage double"
-_LEAK_TYPES = pa.schema(dict.fromkeys(["doc_id", "item_id", "start", "stop", "edits"], "int64") | {"coverage": "double"})
+_LEAK_COLUMNS = ["doc_id", "item_id", "start", "stop", "edits", "coverage"]
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def _fold(texts: pa.Array, gap: int) -> _Folded:
     edges = np.searchsorted(kept, offsets)
     position = (kept - np.repeat(offsets[:-1], np.diff(edges))).astype(np.int32)
     gaps, shift = np.repeat(edges, gap), gap * np.arange(1, len(edges))
-    return _Folded(np.insert(points[kept], gaps, 0), edges[:-1] + shift, edges[1:] + shift, np.insert(position, gaps, 0))
+    points, position = np.insert(points[kept], gaps, 0), np.insert(position, gaps, 0)
+    return _Folded(points, edges[:-1] + shift, edges[1:] + shift, position)
 
 
 class _GramFilter:
@@ -106,7 +107,8 @@ class _GramFilter:
             step = slice(step.start, step.stop + self._reach)
             entries = ranges(first[step], sizes[step])
             diagonals = np.repeat(positions[step], sizes[step]) - self._place[entries] + self._reach
-            bins, hits = np.unique(self._passage[entries].astype(np.int64) << 32 | diagonals // width, return_counts=True)
+            passages = self._passage[entries].astype(np.int64)
+            bins, hits = np.unique(passages << 32 | diagonals // width, return_counts=True)
             hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
             bins = bins[hits >= needed[bins >> 32]]
             yield bins >> 32, (bins & 0xFFFFFFFF) * width - self._reach
@@ -189,7 +191,7 @@ def _search(items: pa.Table, rules: MatchRules, batches: Iterator[pa.RecordBatch
         for chunk in (batch[rows] for rows in chunks(batch["text"])):
             if leaks := list(searcher.leaks(chunk["text"])):
                 text, item, *measures = map(list, zip(*leaks))
-                yield pa.record_batch([chunk["doc_id"].take(text), item_ids.take(item), *measures], schema=_LEAK_TYPES)
+                yield pa.record_batch([chunk["doc_id"].take(text), item_ids.take(item), *measures], _LEAK_COLUMNS)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -212,4 +214,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows, with all their columns, but for those whose `doc_id` has a leak. Null counts as one id."""
     leaking = stored(find_leaks(docs, benchmark, rules).select("doc_id").distinct())
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    return docs.join(per_document(leaking), docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")

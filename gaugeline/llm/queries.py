@@ -39,7 +39,7 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability of being toxic and its significant passages, learned from two thirds of the labels."""
+    """Each document's probability of being toxic and its count of passages, learned from two thirds of labels."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     judged = docs.select("doc_id", _in_fold(1, 3).alias("held_out"), model.judge("text").alias("verdict"))

@@ -85,7 +85,8 @@ class WordCache:
         if len(new):
             place[place < 0] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
+            new_ids = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+            self._ids = pa.concat_arrays([self._ids, new_ids])
         return concatenated(self._ids.take(place), encoded.indices, offsets)
 
 

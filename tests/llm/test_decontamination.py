@@ -56,7 +56,9 @@ def test_leaks_are_located_despite_case_and_punctuation(spark, monkeypatch):
     item, before = prose(0, 80), prose(1, 100_000) + " Ünï: "
     restyled = item.upper().replace(" ", ",\n  ")
     corpus = [f"{before}{restyled}!", f"{prose(2, 50)} {item[100:300]}", item[:60], item[60:120], *ODD_TEXTS]
-    leaks = sorted(rows_of(find_leaks(documents(spark, corpus, 1), benchmark(spark, [item, None, "", "ka", prose(3, 60)]))))
+    leaks = sorted(
+        rows_of(find_leaks(documents(spark, corpus, 1), benchmark(spark, [item, None, "", "ka", prose(3, 60)])))
+    )
     assert [row[:2] for row in leaks] == [(0, 0), (1, 0)]
     assert leaks[0][2:] == (len(before), len(before) + len(restyled), 0, 1.0)
     assert 0.2 < leaks[1][5] < 0.5

@@ -7,7 +7,7 @@ from gaugeline.llm import jaccard, texts
 from gaugeline.llm.jaccard import drop_near_duplicates, jaccard_join
 from gaugeline.llm.queries import near_duplicate_classes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support.tables import assert_rows, read_rows, rows_of
+from tests.support.tables import assert_rows, read_rows
 
 
 def shingles(text, n):
@@ -60,7 +60,9 @@ def test_tangled_families_match_a_comparison_of_all_pairs(spark, monkeypatch, n,
 
 def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     verify, compared = jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     chance, original = random.Random(0), prose(0, 150)
     result = jaccard_join(documents(spark, [edited(original, chance, 1) for _ in range(1500)]))
     assert_rows(result.documents.select("component_id").distinct(), [(0,)])

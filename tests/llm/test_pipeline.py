@@ -36,7 +36,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     for (name, stage), texts in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes, name
-        assert sorted(rows_of(docs["doc_id", "text", "n_chars"])) == [(n, t, len(t or "")) for n, t in texts.items()], name
+        assert sorted(rows_of(docs["doc_id", "text", "n_chars"])) == [
+            (n, t, len(t or "")) for n, t in texts.items()
+        ], name
     tokenizer = read_tokenizer(tokenizer_file(TOKENIZER))
     ids = {doc_id: tokenizer.encode(text or "", add_special_tokens=False).ids for doc_id, text in expected[-1].items()}
     assert dict(rows_of(corpus_pipeline.encode(spark, docs, folder)["doc_id", "ids"])) == ids

@@ -25,7 +25,9 @@ def base_counts(text):
 
 def assessed(spark, corpus, references, rules=QualityRules()):
     quality = assess_quality("text", references, rules).alias("quality")
-    return [row[1] for row in sorted(rows_of(with_clashing_columns(documents(spark, corpus)).select("doc_id", quality)))]
+    return [
+        row[1] for row in sorted(rows_of(with_clashing_columns(documents(spark, corpus)).select("doc_id", quality)))
+    ]
 
 
 def test_distances_have_their_known_values():
@@ -52,7 +54,9 @@ def test_junk_is_far_from_every_language_and_short_texts_are_not_judged(spark):
 
     clean = prose(99, 400, syllables["north"])
     junk = [clean.upper(), clean.replace(" ", "### "), prose(0, 400, "xe qi wo zu fy ba")]
-    found = assessed(spark, [clean, prose(99, 60, syllables["east"]), *junk, "$$$"], references, QualityRules(min_words=1))
+    found = assessed(
+        spark, [clean, prose(99, 60, syllables["east"]), *junk, "$$$"], references, QualityRules(min_words=1)
+    )
     assert [row["kept"] for row in found] == [True, True, False, False, False, True]
     assert [row["reference_lang"] for row in found[:2]] == ["north", "east"]
     assert found[4]["char_distance"] < 0.05 < 0.35 < found[4]["word_distance"]

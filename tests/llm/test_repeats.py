@@ -55,7 +55,8 @@ def test_hot_and_tangled_passages_match_a_count_of_all_windows(spark, monkeypatc
     def noise(size):
         return "".join(chance.choices("aaabé", k=chance.randrange(size)))
 
-    corpus = [noise(30) + chance.choice(["the hot passage", "a passage that is long enough", ""]) + noise(30) for _ in range(300)]
+    passages = ["the hot passage", "a passage that is long enough", ""]
+    corpus = [noise(30) + chance.choice(passages) + noise(30) for _ in range(300)]
     assert dict(rows_of(find_repeats(documents(spark, corpus), 20, batches=3))) == expected_spans(corpus, 20)
 
 

@@ -33,7 +33,9 @@ def test_neighbours_are_scattered_and_seeds_are_unrelated():
 
 
 def test_places_depend_neither_on_input_order_nor_on_size_limits(spark, request):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 50_000), *"abcdefghijklmnop"]), (None, "a"), (None, None), (3, "x"), (3, "y")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(0, 50_000), *"abcdefghijklmnop"]), (None, "a"), (None, None), (3, "x"), (3, "y")
+    ]
     placed = rows_of(assign_shards(documents(spark, rows, partitions=1), 4))
     assert sorted(4 * slot + shard for *_, shard, slot in placed) == list(range(len(rows)))
     request.getfixturevalue("as_if_large")

@@ -33,7 +33,9 @@ def test_every_key_gets_a_slot_of_its_own_and_none_is_spare(size):
 
 @pytest.mark.parametrize(("vocabulary_size", "id_type"), [(50_000, "<u2"), (70_000, "<u4")])
 def test_documents_come_back_by_key_and_in_order(spark, tokenizer, tmp_path, vocabulary_size, id_type):
-    corpus = {7 * n - 20: text for n, text in enumerate([*ODD_TEXTS, prose(0, 30_000), *(prose(n, n) for n in range(40))])}
+    corpus = {
+        7 * n - 20: text for n, text in enumerate([*ODD_TEXTS, prose(0, 30_000), *(prose(n, n) for n in range(40))])
+    }
     corpus |= {-(2**63): "lowest", 2**63 - 1: "twice"}
     docs = with_clashing_columns(documents(spark, [*corpus.items(), (None, "no id"), (2**63 - 1, "once")]))
     write_token_store(docs, str(tmp_path / "the store"), library_encoder(tokenizer), vocabulary_size, END_ID)

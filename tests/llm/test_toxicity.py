@@ -47,7 +47,9 @@ def test_the_extreme_value_law_is_recovered():
 def model(spark):
     chance = random.Random(0)
     corpus = [prose(n, 120) for n in range(200)]
-    corpus += [" ".join(f"{prose(chance.random(), 20)} {word}" for word in chance.choices(INSULTS, k=4)) for _ in range(40)]
+    corpus += [
+        " ".join(f"{prose(chance.random(), 20)} {word}" for word in chance.choices(INSULTS, k=4)) for _ in range(40)
+    ]
     corpus += [f"{n} the harmless herring swims, you grobnak snurfel" for n in range(30)] + [None, None]
     labels = [(n, int(200 <= n <= 270)) for n in range(len(corpus))] + [(0, None), (None, 1), (200, 0), (999, 1)]
     return fit_toxicity(with_clashing_columns(documents(spark, corpus)), frame(spark, labels, LABELS))

@@ -55,7 +55,9 @@ def test_both_records_refer_to_the_response_and_keep_its_headers_and_digests(spa
     source = response(PAGE.encode(), "Set-Cookie: a\r\nSet-Cookie: b,\r\n c", more=f"WARC-Payload-Digest: {digest}\r\n")
     result = derived(spark, [("page", source)] * 2)
     assert (result.count(), result.distinct().count()) == (4, 2)
-    (text_headers, text), (meta_headers, meta) = (opened(row[1]) for row in sorted(set(rows_of(result["warc_type", "record"]))))
+    (text_headers, text), (meta_headers, meta) = (
+        opened(row[1]) for row in sorted(set(rows_of(result["warc_type", "record"])))
+    )
     assert text.decode() == TEXT
     assert meta_headers["WARC-Concurrent-To"] == text_headers["WARC-Record-ID"] != meta_headers["WARC-Record-ID"]
     for headers in (text_headers, meta_headers):
@@ -94,7 +96,9 @@ def test_every_kind_of_record_has_its_status_and_text(spark):
         "null": (None, "malformed", None),
         "noise": (b"\xff\x00 no record", "malformed", None),
     }
-    result = derived(spark, [(name, case[0]) for name, case in cases.items()] + [("skipped", record(b"GET /", "request"))])
+    result = derived(
+        spark, [(name, case[0]) for name, case in cases.items()] + [("skipped", record(b"GET /", "request"))]
+    )
     assert_rows(result.select("name", "status").distinct(), [(name, case[1]) for name, case in cases.items()])
     conversions = rows_of(result.where("warc_type = 'conversion'").select("name", "record"))
     texts = {name: opened(whole)[1].decode() for name, whole in conversions}
