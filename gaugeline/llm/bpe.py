@@ -2,13 +2,11 @@
 
 If two bytes stand next to each other in no token of the vocabulary, no merge can ever join them. So a text can be
 cut wherever they meet, and the fragments encoded independently. Fragments are short and repeat, which lets a task
-encode each distinct one once and all of them side by side. The ids are those of the `tokenizers` library, whose
-normaliser and pre-tokeniser prepare the bytes.
+encode each distinct one once and all of them side by side. The ids are those of the `tokenizers` library.
 """
 
 import heapq
 import json
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import as_binary, as_lists, offsets_of, owners, raw_bytes
-from gaugeline.llm.texts import code_points, map_texts
-from gaugeline.llm.tokenizing import WordCache, concatenated, read_tokenizer
+from gaugeline.llm.texts import map_texts
+from gaugeline.llm.tokenizing import TextEncoder, concatenated, read_tokenizer, token_bytes, token_of
 
 # Side by side, a fragment costs the square of its length. Longer ones than this are merged through a heap.
 LONGEST_SIDE_BY_SIDE = 48
 
-# Byte-level vocabularies write these bytes as themselves, and the others as the characters from 256 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-
-def _alphabet() -> np.ndarray:
-    """The code point that stands for each byte."""
-    hidden = ~np.isin(np.arange(256), _PRINTABLE_BYTES)
-    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256))
-
-
-def _spelled_bytes(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that strings in that alphabet stand for, and their offsets."""
-    alphabet = _alphabet()
-    byte_of = np.zeros(alphabet.max() + 1, np.uint8)
-    byte_of[alphabet] = np.arange(256)
-    points, offsets = code_points(pa.array(strings, pa.string()))
-    return byte_of[points], offsets
-
 
 class _Merges:
     """The merge rules. In a fragment, the pair with the lowest rank merges first, and of equal pairs the leftmost."""
@@ -127,21 +107,18 @@ class BpeCodec:
     """A byte-level BPE tokenizer from a file of the `tokenizers` library, with or without an end-of-word mark."""
 
     def __init__(self, path: str):
-        tokenizer = read_tokenizer(path)
-        settings = json.loads(tokenizer.to_str())
+        self._path = path
+        settings = json.loads(read_tokenizer(path).to_str())
         self._check_supported(settings)
         vocabulary, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         pairs = settings["model"]["merges"]
         self._merges = _Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        alphabet = token_of(bytes(range(256)))
         self._inner_id, self._final_id = (
-            np.array([vocabulary[chr(point) + end] for point in _alphabet()], np.int32) for end in ("", suffix)
+            np.array([vocabulary[letter + end] for letter in alphabet], np.int32) for end in ("", suffix)
         )
 
-        data, offsets = _spelled_bytes([token.removesuffix(suffix) for token in vocabulary])
+        data, offsets = raw_bytes(pa.array([token_bytes(token.removesuffix(suffix)) for token in vocabulary]))
         token = owners(offsets)
         inside = token[:-1] == token[1:]
         self.joinable = np.zeros((256, 256), bool)
@@ -149,27 +126,22 @@ class BpeCodec:
 
         restores_bytes = settings["decoder"] is not None
         self._separator = b"" if restores_bytes else b" "
-        spelled = as_binary(*_spelled_bytes(list(vocabulary))).to_pylist() if restores_bytes else vocabulary
-        spellings = dict(zip(vocabulary.values(), spelled)) | {id_: text for text, id_ in self._added.items()}
+        spellings = {id_: token_bytes(token) if restores_bytes else token for token, id_ in vocabulary.items()}
+        spellings |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         self._spellings = pa.array([spellings.get(id_) for id_ in range(max(spellings) + 2)], pa.binary())
 
     @staticmethod
     def _check_supported(settings: dict) -> None:
         model, decoder = settings["model"], settings["decoder"] or {"type": "ByteLevel"}
         unsupported = [key for key in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(key)]
-        for token in settings["added_tokens"]:
-            has_rule = any(token[rule] for rule in ("single_word", "lstrip", "rstrip"))
-            if has_rule or re.search(r"\s", token["content"]) or (token["normalized"] and settings["normalizer"]):
-                unsupported.append(f"the added token {token['content']!r}")
-        is_byte_level = "ByteLevel" in json.dumps(settings["pre_tokenizer"]) and decoder["type"] == "ByteLevel"
-        if model["type"] != "BPE" or not is_byte_level:
+        if model["type"] != "BPE" or decoder["type"] != "ByteLevel":
             unsupported.append("any model but byte-level BPE")
         if unsupported:
             raise ValueError(f"Not supported: {', '.join(unsupported)}.")
 
-    def fragments(self, pieces: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    def fragments(self, pieces: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """Pre-tokenised pieces cut at the forced boundaries: each fragment's single-byte ids, and offsets by piece."""
-        data, offsets = _spelled_bytes(pieces)
+        data, offsets = raw_bytes(pieces)
         symbols, ends = self._inner_id[data], offsets[1:] - 1
         symbols[ends] = self._final_id[data[ends]]
         is_cut = np.ones(len(data) + 1, bool)
@@ -178,27 +150,11 @@ class BpeCodec:
         cuts = np.flatnonzero(is_cut)
         return as_binary(symbols, cuts), np.searchsorted(cuts, offsets)
 
-    def _encode_plain(self, words: list[str]) -> pa.ListArray:
-        pieces, counts = [], []
-        for word in map(self._normalizer.normalize_str, words) if self._normalizer else words:
-            found = self._pre_tokenizer.pre_tokenize_str(word)
-            pieces += [piece for piece, _ in found]
-            counts.append(len(found))
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         fragments, by_piece = self.fragments(pieces)
         distinct = fragments.dictionary_encode()
         data, offsets = raw_bytes(distinct.dictionary)
-        ids = self._merges.apply(data.view(np.int32), offsets // 4)
-        return concatenated(ids, distinct.indices, by_piece[offsets_of(counts)])
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """Encode words, in which the text of an added token stands for that token."""
-        if not self._added_pattern.search(" ".join(words)):
-            return self._encode_plain(words)
-        parts = pa.array([self._added_pattern.split(word) for word in words])
-        texts = parts.values.to_pylist()
-        added = pa.array([[self._added[text]] if text in self._added else None for text in texts], pa.list_(pa.int32()))
-        ids = pc.coalesce(added, self._encode_plain(texts))
-        return concatenated(ids, np.arange(len(texts)), parts.offsets.to_numpy())
+        return concatenated(self._merges.apply(data.view(np.int32), offsets // 4), distinct.indices, by_piece)
 
     def _decode(self, ids: pa.Array) -> pa.Array:
         unknown = len(self._spellings) - 1
@@ -210,9 +166,9 @@ class BpeCodec:
         joined = pc.binary_join(as_lists(spellings.drop_null(), offsets), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def encoder(self) -> WordCache:
+    def encoder(self) -> TextEncoder:
         """A function from an Arrow array of texts to their ids, for use inside tasks."""
-        return WordCache(self._encode_words)
+        return TextEncoder(read_tokenizer(self._path), self._encode_pieces)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without special tokens, truncation or padding. A null text has none."""

@@ -4,26 +4,47 @@ Words repeat so much that nearly all the work of encoding a corpus is looking th
 that never join a word to the white space after it, which is checked when their file is read.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-from gaugeline.llm.arrays import as_binary, as_lists, offsets_of, raw_bytes
+from gaugeline.llm.arrays import as_binary, as_lists, raw_bytes
 from gaugeline.llm.texts import SPACE, positions_in
 
 CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 256
+
+# Byte-level vocabularies write these bytes as themselves, and the others as the characters from 256 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF_LETTER = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)), 256))
+_LETTER_OF_BYTE = {byte: letter for letter, byte in _BYTE_OF_LETTER.items()}
 
 # First bytes of the two-byte and the three-byte UTF-8 characters among which there is white space.
 _WIDE_SPACE_LEADS = {2: (0xC2, 0xC2), 3: (0xE1, 0xE3)}
 
+# Visible Latin characters. They are in normal form C, and all versions of Unicode class and case them alike.
+_LATIN_WORD = r"\A ?[!-~\x{A1}-\x{17F}]*\z"
+
 _PROBE_WORDS = ["It's", " 10", " o'clock,", "  sir!", "\n\nNew", " York", "\nis", " (far)", " "]
 
+ListsOf = Callable[[pa.Array], pa.ListArray]
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_BYTE_OF_LETTER).encode("latin-1")
+
+
+def token_of(data: bytes) -> str:
+    return data.decode("latin-1").translate(_LETTER_OF_BYTE)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one named by the variable `TOKENIZER_DIR`."""
@@ -31,10 +52,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> Tokenizer:
-    """A file of the `tokenizers` library, without truncation or padding. It is read here and sent to the tasks."""
+    """A byte-level tokenizer, without truncation or padding. Its file is read here, not by the tasks."""
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if "ByteLevel" not in json.dumps(json.loads(tokenizer.to_str())["pre_tokenizer"]):
+        raise ValueError(f"{path} is no byte-level tokenizer.")
     whole = tokenizer.encode("".join(_PROBE_WORDS), add_special_tokens=False)
     if whole.ids != tokenizer.encode(_PROBE_WORDS, is_pretokenized=True, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode words independently of each other.")
@@ -51,7 +74,7 @@ def _words_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    return as_binary(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def concatenated(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -60,45 +83,103 @@ def concatenated(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) ->
     return as_lists(picked.values, picked.offsets.to_numpy()[offsets])
 
 
-class WordCache:
-    """A function from texts to lists of ids that passes only new words to `encode_words`.
+class _Cache:
+    """Remembers the ids that `encode` gave to strings. It starts afresh when it holds `CACHE_BYTES`."""
 
-    It starts afresh when it holds `CACHE_BYTES`.
-    """
-
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(self, encode: ListsOf):
+        self._encode = encode
         self._clear()
 
     def _clear(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+    def ids_of(self, strings: pa.BinaryArray, offsets: np.ndarray) -> pa.ListArray:
+        """For each row of a ragged array of strings, their ids end to end."""
+        if self._known.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._clear()
-        words, offsets = _words_with_space(texts)
-        encoded = words.dictionary_encode()
-        wanted_as = positions_in(self._words, encoded.dictionary)
+        encoded = strings.dictionary_encode()
+        wanted_as = positions_in(self._known, encoded.dictionary)
         place = np.full(len(encoded.dictionary), -1)
         place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = encoded.dictionary.filter(place < 0)
         if len(new):
-            place[place < 0] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
-            new_ids = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+            place[place < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
         return concatenated(self._ids.take(place), encoded.indices, offsets)
 
 
-def library_encoder(tokenizer: Tokenizer) -> WordCache:
-    """An encoder that leaves new words to the `tokenizers` library, and adds no special tokens."""
+class _Splitter:
+    """Cuts words into the pieces that a tokenizer's model gets.
+
+    That is left to the library, except for Latin words if the file just lower-cases them and picks out the matches
+    of a pattern. Doing this here takes a tenth of the time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict):
+        self._normalizer, self._pre_tokenizer, self._pattern = tokenizer.normalizer, tokenizer.pre_tokenizer, None
+        spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+        if (settings["normalizer"] or {}).get("normalizers") == [{"type": "NFC"}, spaces, {"type": "Lowercase"}]:
+            match settings["pre_tokenizer"].get("pretokenizers"):
+                case [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]:
+                    self._pattern = regex.compile(pattern)
+
+    def _by_library(self, word: str) -> list[bytes]:
+        normal = self._normalizer.normalize_str(word) if self._normalizer else word
+        return [token_bytes(piece) for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+
+    def pieces(self, words: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        is_simple = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False) & bool(self._pattern)
+        pieces, offsets = [], [0]
+        for word, simple in zip(words.to_numpy(zero_copy_only=False), is_simple.tolist()):
+            pieces += self._pattern.findall(word.lower()) if simple else self._by_library(word)
+            offsets.append(len(pieces))
+        return pa.array(pieces, pa.binary()), np.array(offsets)
+
+
+class TextEncoder:
+    """A function from an Arrow array of texts to their ids, which passes only new pieces to `encode_pieces`.
+
+    No special tokens are added, but the text of an added token stands for that token.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode_pieces: ListsOf):
+        settings = json.loads(tokenizer.to_str())
+        for token in settings["added_tokens"]:
+            has_rule = any(token[rule] for rule in ("single_word", "lstrip", "rstrip"))
+            if has_rule or re.search(r"\s", token["content"]) or (token["normalized"] and settings["normalizer"]):
+                raise ValueError(f"The rules of the added token {token['content']!r} are not supported.")
+        self._added = {token["content"]: [token["id"]] for token in settings["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
+        self._splitter = _Splitter(tokenizer, settings)
+        self._words, self._pieces = _Cache(self._encode_words), _Cache(encode_pieces)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        words = words.view(pa.string())
+        if not self._added_pattern.search(str(raw_bytes(words)[0], "utf-8")):
+            return self._pieces.ids_of(*self._splitter.pieces(words))
+        parts = pa.array(list(map(self._added_pattern.split, words.to_pylist())))
+        added = pa.array(list(map(self._added.get, parts.values.to_pylist())), pa.list_(pa.int32()))
+        ids = pc.coalesce(added, self._pieces.ids_of(*self._splitter.pieces(parts.values)))
+        return concatenated(ids, np.arange(len(ids)), parts.offsets.to_numpy())
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return self._words.ids_of(*_words_with_space(texts))
+
+
+def library_encoder(tokenizer: Tokenizer) -> TextEncoder:
+    """An encoder that has the tokenizer's own model encode each new piece."""
+    model = tokenizer.model
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for some in batched(words, WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.concatenate(lengths)))
+    def encode_pieces(pieces: pa.BinaryArray) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in model.tokenize(token_of(piece))]
+            offsets.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(offsets))
 
-    return WordCache(encode_words)
+    return TextEncoder(tokenizer, encode_pieces)

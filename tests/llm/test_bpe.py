@@ -25,13 +25,18 @@ def both(name):
     return BpeCodec(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def encoders(name):
+    codec, library = both(name)
+    return codec.encoder(), library_encoder(library)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, BYTE_LEVEL])
 @settings(max_examples=150, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4)).map("".join), max_size=5))
 def test_any_text_gets_the_ids_of_the_library(name, corpus):
-    codec, library = both(name)
-    expected = [library.encode(text, add_special_tokens=False).ids for text in corpus]
-    for encode in (codec.encoder(), library_encoder(library)):
+    expected = [both(name)[1].encode(text, add_special_tokens=False).ids for text in corpus]
+    for encode in encoders(name):
         assert encode(pa.array(corpus, pa.string())).to_pylist() == expected
 
 
@@ -50,11 +55,17 @@ def test_odd_and_long_texts_encode_and_decode_like_the_library(spark, monkeypatc
         assert name != BYTE_LEVEL or decoded == (text or "")
 
 
+def test_every_latin_character_is_split_as_by_the_library():
+    codec, library = both(TOKENIZER)
+    corpus = [f"a{letter}B 1{letter}2 !{letter}? '{letter} {letter}{letter}" for letter in map(chr, range(0x250))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in corpus]
+    assert codec.encoder()(pa.array(corpus)).to_pylist() == expected
+
+
 def test_a_pair_of_bytes_that_no_token_holds_is_a_cut():
     codec, _ = both(TOKENIZER)
     assert codec.joinable[ord("t"), ord("h")] and not codec.joinable[ord("%"), ord("{")]
-    assert codec.fragments(["the", "%%{{"])[1].tolist()[:2] == [0, 1]
-    assert len(codec.fragments(["%{"])[0]) == 2
+    assert codec.fragments(pa.array([b"the", b"%{"]))[1].tolist() == [0, 1, 3]
 
 
 def test_unknown_ids_are_skipped_and_no_rows_give_none(spark):
