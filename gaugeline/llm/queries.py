@@ -4,10 +4,6 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 (item_id, text). Every query returns one row per document, and leaves the folder untouched.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +56,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _crc32_of_ids(ids: pa.Array) -> pa.Array:
-    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-    return pa.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(offsets)], pa.int64())
-
-
 def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all token ids to binary shards, and read each document back through the perfect hash index."""
     docs, tokenizer = read_corpus_table(spark, sf_dir, "documents"), read_tokenizer(tokenizer_file(TOKENIZER))
     folder = new_folder(spark, "tokens")
     store = write_token_store(docs, folder, library_encoder(tokenizer), tokenizer.get_vocab_size(), END_ID)
-    checksum = F.arrow_udf(_crc32_of_ids, "bigint")("ids").alias("ids_crc32")
-    return store.read(docs).select("doc_id", "start", F.expr("bigint(size(ids)) AS n_tokens"), checksum)
+    return store.read(docs, "<u4").selectExpr("doc_id", "start", "length(ids) div 4 n_tokens", "crc32(ids) ids_crc32")
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import filesystem
 from gaugeline.llm import perfect_hash
-from gaugeline.llm.arrays import as_binary, as_lists, even_slices, offsets_of, raw_bytes, run_offsets, seeded_hash
+from gaugeline.llm.arrays import as_binary, even_slices, offsets_of, raw_bytes, run_offsets, seeded_hash
 from gaugeline.llm.tables import id_bounds, keyed_texts, stored, task_count
 from gaugeline.llm.texts import chunks, readable
 from gaugeline.sources.folders import open_folder
@@ -47,7 +47,7 @@ def _part_of_id(parts: int):
 
 def _payloads(encode, end_id: int, id_type: str, bounds: list[int], batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in (batch[rows] for rows in chunks(batch["text"])):
+        for chunk in (batch[rows] for rows in chunks(batch["text"], times=2)):
             ids = encode(chunk["text"])
             offsets = offsets_of(pc.list_value_length(ids).to_numpy())
             ended = np.insert(ids.flatten().cast(pa.from_numpy_dtype(id_type)).to_numpy(), offsets[1:], end_id)
@@ -200,7 +200,7 @@ class TokenStore:
         asked = keys.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
         return asked.select("doc_id", _part_of_id(len(self.index))).groupBy("part").applyInArrow(look_up, _PLACE_SCHEMA)
 
-    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch(self, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_before = offsets_of([shard["size"] for shard in self.shards])
         for shard, pieces in _by_shard(batches):
             steps = (piece[rows] for piece in pieces for rows in even_slices(piece["length"].to_numpy(), IDS_PER_READ))
@@ -209,11 +209,14 @@ class TokenStore:
                     starts, offsets = places["offset"].to_numpy(), offsets_of(places["length"].to_numpy())
                     adjoining = pairwise(run_offsets(starts - offsets[:-1]))
                     reads = [self._read(file, self.id_type, starts[a], offsets[b] - offsets[a]) for a, b in adjoining]
-                    ids = as_lists(np.concatenate(reads).astype(np.int32), offsets)
+                    ids = as_binary(np.concatenate(reads).astype(id_type), offsets)
                     columns = [places["doc_id"], places["shard"], ids_before[shard] + starts, ids]
                     yield pa.record_batch(columns, names=["doc_id", "shard", "start", "ids"])
 
-    def read(self, keys: DataFrame) -> DataFrame:
-        """(doc_id, shard, start, ids) for the same keys. `start` counts the ids of all documents before this one."""
+    def read(self, keys: DataFrame, id_type: str = "<u4") -> DataFrame:
+        """(doc_id, shard, start, ids) for the same keys. `start` counts the ids of all documents before this one.
+
+        `ids` are the raw bytes of a NumPy array of `id_type`, as a trainer takes them.
+        """
         places = self.locate(keys).repartitionById(len(self.shards), "shard").sortWithinPartitions("shard", "offset")
-        return places.mapInArrow(self._fetch, "doc_id bigint, shard int, start bigint, ids array<int>")
+        return places.mapInArrow(partial(self._fetch, id_type), "doc_id bigint, shard int, start bigint, ids binary")

@@ -53,7 +53,7 @@ def test_documents_come_back_by_key_and_in_order(spark, tokenizer, tmp_path, voc
     read = rows_of(store.read(frame(spark, [(key,) for key in [*wanted, *wanted, 2, None]], "doc_id bigint")))
     assert sorted(row[0] for row in read) == sorted(wanted)
     for doc_id, _, start, ids in read:
-        assert ids == expected[doc_id] == everything[start : start + len(ids)]
+        assert np.frombuffer(ids, "<u4").tolist() == expected[doc_id] == everything[start : start + len(ids) // 4]
 
 
 def test_files_of_a_lost_task_are_never_read(spark, tokenizer, tmp_path, monkeypatch):
