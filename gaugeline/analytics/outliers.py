@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import all_finite
 from gaugeline.functions.times import MICROS_PER_DAY
-from gaugeline.operators.frames import union_all
+from gaugeline.operators.frames import union_all, whole_groups
 from gaugeline.schemas import SERIES_KEY
 from gaugeline.workspace import materialize
 
@@ -45,36 +45,21 @@ def _removal_passes(series: np.ndarray, micros: np.ndarray, values: np.ndarray)
             return np.repeat(np.add.reduceat(numbers, starts, dtype=float) / sizes, sizes)
 
         time = micros[kept] - np.repeat(micros[kept[starts]], sizes)
-        time, value = time - mean(time), values[kept] - mean(values[kept])
+        # Squares of the values themselves could overflow. A power of two scales them without rounding.
+        largest, exponent = np.frexp(np.repeat(np.maximum.reduceat(np.abs(values[kept]), starts), sizes))
+        value = np.ldexp(values[kept], -exponent)
+        time, value = time - mean(time), value - mean(value)
         residual = value - time * mean(time * value) / mean(time * time)
         scatter = np.sqrt(mean(residual**2))
-        largest = np.repeat(np.maximum.reduceat(np.abs(values[kept]), starts), sizes)
         is_far = (np.abs(residual) > SIGMAS * scatter) & (scatter > NOISE_FLOOR * largest)
         removed_in[kept[is_far]] = pass_no
         kept = kept[(mean(is_far) > 0) & ~is_far]
 
 
-def _series_numbers(readings: pa.RecordBatch) -> np.ndarray:
-    keys = np.column_stack([readings[name] for name in SERIES_KEY])
-    return np.diff(keys, axis=0, prepend=keys[:1]).any(axis=1).cumsum()
-
-
-def _whole_series(batches):
-    """Batches that are sorted by series, cut anew so that no series spans two of them."""
-    unfinished = []
-    for batch in batches:
-        readings = pa.concat_batches([*unfinished, batch])
-        series = _series_numbers(readings)
-        last_start = np.searchsorted(series, series[-1])
-        yield readings[:last_start]
-        unfinished = [readings[last_start:]]
-    yield from unfinished
-
-
 def _clip_batches(batches):
-    for readings in _whole_series(batches):
-        micros, values = readings["micros"].to_numpy(), readings["obs_value"].to_numpy()
-        removed_in = _removal_passes(_series_numbers(readings), micros, values)
+    for readings, offsets in whole_groups(batches, SERIES_KEY):
+        series = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        removed_in = _removal_passes(series, readings["micros"].to_numpy(), readings["obs_value"].to_numpy())
         yield readings.append_column("round_no", pa.array(removed_in)).filter(removed_in > 0)
 
 
@@ -85,7 +70,7 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
 
 def _with_removal(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each reading's `day`, and as `round_no` the first of its series' `bands` that it lies outside, or 0."""
-    is_outside = "transform(bands, band -> abs(obs_value - band.level - band.slope * day) > band.width)"
+    is_outside = "transform(bands, band -> abs(obs_value / band.unit - band.level - band.slope * day) > band.width)"
     dated = readings.join(lines, SERIES_KEY).withColumn("day", F.expr(f"(micros - origin) / {MICROS_PER_DAY}"))
     return dated.withColumn("round_no", F.expr(f"int(array_position({is_outside}, true))"))
 
@@ -95,10 +80,13 @@ def _next_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
     What is regressed is the distance from the previous line. Where that line was far off, the scatter would
     be a small difference of large sums, so the line is only corrected and the band waits for the next pass.
+
+    Values count in a `unit` near the largest, so that their squares neither overflow nor vanish. When what is kept
+    has become far smaller than that, the line starts afresh in a new unit.
     """
     kept = _with_removal(readings, lines).where("round_no = 0")
     moments = (
-        kept.withColumn("distance", F.expr("obs_value - level - slope * day"))
+        kept.withColumn("distance", F.expr("obs_value / unit - level - slope * day"))
         .groupBy(*SERIES_KEY)
         .agg(
             F.expr("count(*) AS kept_rows"),
@@ -106,23 +94,27 @@ def _next_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
             F.expr("regr_slope(distance, day) AS slope_change"),
             F.expr("var_pop(distance) AS total_variance"),
             F.expr("var_pop(distance) - regr_slope(distance, day) * covar_pop(distance, day) AS variance"),
-            F.expr(f"pow({NOISE_FLOOR} * max(abs(obs_value)), 2) AS noise"),
+            F.expr("max(abs(obs_value)) AS largest"),
         )
     )
-    judged = lines.join(moments, SERIES_KEY).withColumns(
+    measured = lines.join(moments, SERIES_KEY).withColumn("fits_unit", F.expr("largest / unit > 1e-6"))
+    judged = measured.withColumns(
         {
-            "level": F.expr("level + level_change"),
-            "slope": F.expr("slope + slope_change"),
-            "is_precise": F.expr("variance >= 1e-4 * total_variance"),
+            "unit": F.expr("IF(fits_unit, unit, largest)"),
+            "level": F.expr("IF(fits_unit, level + level_change, 0)"),
+            "slope": F.expr("IF(fits_unit, slope + slope_change, 0)"),
+            "is_precise": F.expr("fits_unit AND variance >= 1e-4 * total_variance"),
         }
     )
-    is_done = F.expr("""
-        kept_rows = rows_at_last_band OR IF(is_precise, variance, total_variance) <= noise
-        OR total_variance >= double('inf')""")
-    band = f"struct(level, slope, {SIGMAS} * sqrt(variance) AS width)"
+    is_done = F.expr(f"""
+        CASE WHEN kept_rows = rows_at_last_band OR largest = 0 THEN true
+             WHEN NOT fits_unit THEN false
+             ELSE IF(is_precise, variance, total_variance) <= pow({NOISE_FLOOR} * (largest / unit), 2) END""")
+    band = f"struct(unit, level, slope, {SIGMAS} * sqrt(variance) AS width)"
     return judged.withColumn("is_done", is_done).selectExpr(
         *SERIES_KEY,
         "origin",
+        "unit",
         "level",
         "slope",
         f"IF(is_precise AND NOT is_done, array_append(bands, {band}), bands) AS bands",
@@ -137,9 +129,10 @@ def _clip_by_aggregation(readings: DataFrame, series: DataFrame) -> DataFrame:
     lines = series.selectExpr(
         *SERIES_KEY,
         "origin",
+        "IF(largest > 0, largest, 1) AS unit",
         "0D AS level",
         "0D AS slope",
-        "CAST(array() AS array<struct<level: double, slope: double, width: double>>) AS bands",
+        "CAST(array() AS array<struct<unit: double, level: double, slope: double, width: double>>) AS bands",
         "0L AS rows_at_last_band",
     )
     finished = []
@@ -156,7 +149,9 @@ def clip_outliers(observations: DataFrame) -> DataFrame:
     readings = observations.where(all_finite("obs_value")).selectExpr(
         *SERIES_KEY, "unix_micros(obs_time) AS micros", "obs_value"
     )
-    sizes = readings.groupBy(*SERIES_KEY).agg(F.count("*").alias("row_count"), F.min("micros").alias("origin"))
+    sizes = readings.groupBy(*SERIES_KEY).agg(
+        F.count("*").alias("row_count"), F.min("micros").alias("origin"), F.expr("max(abs(obs_value)) AS largest")
+    )
     long_series = materialize(sizes.where(f"row_count > {MAX_ROWS_IN_TASK} AND row_count >= {MIN_ROWS}"))
     removed = [_clip_in_tasks(readings.join(long_series, SERIES_KEY, "left_anti"))]
     if not long_series.isEmpty():

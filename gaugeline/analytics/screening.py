@@ -2,9 +2,10 @@
 
 A series is a straight line plus a local level for each stretch of its time span. The levels follow seasons and
 steps. Both parts are shrunk towards the series' mean as far as they could be noise, so a flat series is
-predicted by its mean. The model is a table with one row of bounded size per series.
+predicted by its mean. Values count in a `unit`, the largest of their series, so that no square overflows.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import all_finite
 from gaugeline.functions.times import MICROS_PER_DAY
 from gaugeline.schemas import SERIES_KEY
-from gaugeline.sources.tables import write_table
+from gaugeline.sources.tables import table_path, write_table
 from gaugeline.workspace import materialize
 
 MIN_ROWS = 30
 ROWS_PER_STRETCH = 6
-MAX_STRETCHES = 256
 
 # Bounds lie this many standard errors from the prediction, but less than ten deviations of the whole series.
 STANDARD_ERRORS = 4.5
@@ -27,7 +27,7 @@ MAX_DEVIATIONS = 9.9
 # Even where the model explains a series fully, it allows for a standard error of this many deviations.
 MIN_STANDARD_ERROR = 0.02
 
-_STRETCH = "int(least(greatest(floor((day - first_day) / stretch_days), 0), stretches - 1))"
+_STRETCH = "least(greatest(floor(try_divide(day - first_day, stretch_days)), 0), stretches - 1)"
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -35,10 +35,17 @@ def _dated(rows: DataFrame) -> DataFrame:
     return usable.withColumn("day", F.expr(f"unix_micros(obs_time) / {MICROS_PER_DAY}"))
 
 
+def _in_units(readings: DataFrame) -> DataFrame:
+    """The readings of the series that have enough of them, not all equal, divided by their `unit`."""
+    is_learnable = F.expr(f"count(*) >= {MIN_ROWS} AND min(obs_value) < max(obs_value) AS is_learnable")
+    units = readings.groupBy(*SERIES_KEY).agg(F.expr("max(abs(obs_value)) AS unit"), is_learnable)
+    scaled = readings.join(materialize(units.where("is_learnable").drop("is_learnable")), SERIES_KEY)
+    return scaled.withColumn("obs_value", F.col("obs_value") / F.col("unit"))
+
+
 def _lines(readings: DataFrame) -> DataFrame:
-    lines = readings.groupBy(*SERIES_KEY).agg(
+    lines = readings.groupBy(*SERIES_KEY, "unit").agg(
         F.expr("count(*) AS row_count"),
-        F.expr("min(obs_value) < max(obs_value) AS varies"),
         F.expr("avg(obs_value) AS mean_value"),
         F.expr("stddev_pop(obs_value) AS deviation"),
         F.expr("min(day) AS first_day"),
@@ -48,9 +55,10 @@ def _lines(readings: DataFrame) -> DataFrame:
         F.expr("stddev_pop(day) AS day_deviation"),
     )
     correlation = "abs(try_divide(slope * day_deviation, deviation))"
-    stretches = f"least(row_count div {ROWS_PER_STRETCH}, {MAX_STRETCHES})"
-    return lines.where(f"row_count >= {MIN_ROWS} AND varies").selectExpr(
+    stretches = f"(row_count div {ROWS_PER_STRETCH})"
+    return lines.selectExpr(
         *SERIES_KEY,
+        "unit",
         "mean_value",
         "deviation",
         "first_day",
@@ -63,42 +71,43 @@ def _lines(readings: DataFrame) -> DataFrame:
 
 
 def _local_levels(readings: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per series the `levels` of its stretches above the line, the `noise` within them and the `drift` between."""
+    """For each stretch the number `n` of its readings, their `level` above the line, and their `variance`."""
     # Clamping keeps a stored spike from lifting its stretch or widening the bounds.
     residual = "least(greatest(obs_value - mean_value - slope * (day - mean_day), -3 * deviation), 3 * deviation)"
-    stretches = (
+    return (
         readings.join(lines, SERIES_KEY)
         .selectExpr(*SERIES_KEY, f"{_STRETCH} AS stretch", f"{residual} AS residual")
         .groupBy(*SERIES_KEY, "stretch")
         .agg(F.count("*").alias("n"), F.avg("residual").alias("level"), F.var_pop("residual").alias("variance"))
     )
-    return stretches.groupBy(*SERIES_KEY).agg(
-        F.expr("map_from_entries(collect_list(struct(stretch, level))) AS levels"),
-        F.expr("sum(n * variance) / sum(n - 1) AS noise"),
-        F.expr("sum(n * level * level) / sum(n) AS drift"),
-        F.expr("avg(n) AS stretch_rows"),
-    )
 
 
 @dataclass(frozen=True)
 class ScreeningModel:
-    """One row per learned series."""
+    """`series` has a row per learned series, and `levels` one per stretch, however long the series is."""
 
-    table: DataFrame
+    series: DataFrame
+    levels: DataFrame
 
     @classmethod
     def train(cls, observations: DataFrame) -> "ScreeningModel":
         """Learn every series that has enough finite values, not all of them equal."""
-        readings = _dated(observations)
+        readings = _in_units(_dated(observations))
         lines = materialize(_lines(readings))
-        return cls(lines.join(_local_levels(readings, lines), SERIES_KEY))
+        levels = materialize(_local_levels(readings, lines))
+        spread = levels.groupBy(*SERIES_KEY).agg(
+            F.expr("sum(n * variance) / sum(n - 1) AS noise"),
+            F.expr("sum(n * level * level) / sum(n) AS drift"),
+            F.expr("avg(n) AS stretch_rows"),
+        )
+        return cls(lines.join(spread, SERIES_KEY), levels.select(*SERIES_KEY, "stretch", "level"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScreeningModel":
-        return cls(spark.read.parquet(path))
+        return cls(*(spark.read.parquet(table_path(path, name)) for name in ("series", "levels")))
 
     def save(self, path: str) -> "ScreeningModel":
-        return ScreeningModel(write_table(self.table, path))
+        return ScreeningModel(*(write_table(table, table_path(path, name)) for name, table in vars(self).items()))
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Keyed rows of learned series with `expected_value`, `low_value`, `high_value` and `flagged`.
@@ -110,21 +119,20 @@ class ScreeningModel:
         placement = {
             "days_outside": F.expr("greatest(first_day - day, day - last_day, 0)"),
             "line_day": F.expr(f"least(greatest(day, first_day - {span} / 2), last_day + {span} / 2)"),
-            "level": F.expr(f"try_element_at(levels, {_STRETCH})"),
+            "stretch": F.expr(_STRETCH),
             "trust": F.expr("greatest(1 - try_divide(noise / stretch_rows, drift), 0)"),
         }
-        placed = _dated(rows).join(self.table, SERIES_KEY).withColumns(placement)
+        placed = _dated(rows).join(self.series, SERIES_KEY).withColumns(placement)
+        placed = placed.join(self.levels, [*SERIES_KEY, "stretch"], "left")
         expected = """mean_value + slope * (line_day - mean_day)
                       + coalesce(level, 0) * trust * exp(-days_outside / (2 * stretch_days))"""
         variance = f"noise + drift + pow(deviation * ({MIN_STANDARD_ERROR} + days_outside / {span}), 2)"
         margin = f"least({STANDARD_ERRORS} * sqrt({variance}), {MAX_DEVIATIONS} * deviation)"
+        values = {"expected_value": "expected", "low_value": "expected - margin", "high_value": "expected + margin"}
+        most = f"{sys.float_info.max}D"
+        finite = (f"least(greatest(unit * ({value}), -{most}), {most}) AS {name}" for name, value in values.items())
         return (
-            placed.withColumns({"expected_value": F.expr(expected), "margin": F.expr(margin)})
-            .selectExpr(
-                *rows.columns,
-                "expected_value",
-                "expected_value - margin AS low_value",
-                "expected_value + margin AS high_value",
-            )
+            placed.withColumns({"expected": F.expr(expected), "margin": F.expr(margin)})
+            .selectExpr(*rows.columns, *finite)
             .withColumn("flagged", F.expr("obs_value < low_value OR obs_value > high_value"))
         )

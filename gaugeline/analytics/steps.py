@@ -1,66 +1,171 @@
-"""Lasting jumps in stored series, as left by a change of equipment or by reprocessing only a part."""
+"""Lasting jumps in stored series, as left by a change of equipment or by reprocessing only a part.
 
-from pyspark.sql import DataFrame, Window
+At every reading, one slope in time and two levels are fitted to the readings on either side, in windows of several
+lengths. Short windows find large steps and those near an end; long ones find small steps. As the fit is in time, a
+trend that runs through an outage is no step. The clearest candidates are then fitted again with a curve in place of
+the slope, which must explain the window down to its noise. That rules out seasons.
+"""
+
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import all_finite
+from gaugeline.operators.frames import whole_groups
 from gaugeline.operators.ordering import with_position
-from gaugeline.schemas import OBSERVATION_KEY, SERIES_KEY
+from gaugeline.schemas import SERIES_KEY
 
 ROWS_PER_BLOCK = 20_000
 
-# Inside a window, medians of three scatter about this many times less than the readings they come from.
-SMOOTHING_GAIN = 1.6
+# Readings on each side of a candidate. Windows end early at the ends of a series and at steps that are known.
+WINDOW_ROWS = (6, 12, 32, 96, 320, 1024)
+
+# A level must last for this many readings, or it is a spike.
+LASTING_ROWS = 3
+SPIKE_SCATTERS = 5
+
+# A fit may leave this much more variance than the noise between neighbouring readings, beyond what chance allows.
+MAX_MISFIT = 1.3
+
+_BLOCK_KEY = [*SERIES_KEY, "block_no"]
+_FOUND = {"micros": "bigint", "previous_micros": "bigint"} | dict.fromkeys(
+    ["level_before", "step_size", "step_to_scatter", "significance"], "double"
+)
 
 
 def _overlapping_blocks(readings: DataFrame, margin: int) -> DataFrame:
     """Cut series into blocks, each with `margin` readings of its neighbours on either side."""
-    first, last = (F.expr(f"greatest(position + {reach}, 0) div {ROWS_PER_BLOCK}") for reach in (-margin, margin))
-    positioned = with_position(readings, SERIES_KEY, ["obs_time"])
-    return positioned.withColumn("block_no", F.explode(F.sequence(first, last)))
+    reached = (f"least(greatest(position + {by}, 0), group_size) div {ROWS_PER_BLOCK}" for by in (-margin, margin))
+    positioned = with_position(readings, SERIES_KEY, ["micros"])
+    return positioned.withColumn("block_no", F.explode(F.sequence(*map(F.expr, reached))))
+
+
+def _scatter(time: np.ndarray, values: np.ndarray) -> float:
+    """The noise, from how far readings lie off the line through their neighbours. Steps and spikes hardly count."""
+    share = (time[1:-1] - time[:-2]) / (time[2:] - time[:-2])
+    off = values[1:-1] - (1 - share) * values[:-2] - share * values[2:]
+    # Three quarters of a normal distribution lie within 1.15 deviations.
+    return max(np.quantile(np.abs(off) / np.sqrt(1 + share**2 + (1 - share) ** 2), 0.75) / 1.15, 1e-9)
+
+
+def _without_spikes(values: np.ndarray) -> np.ndarray:
+    padded = np.pad(values, LASTING_ROWS - 1, "edge")
+    medians = np.median(sliding_window_view(padded, 2 * LASTING_ROWS - 1), axis=1)
+    return np.where(np.abs(values - medians) > SPIKE_SCATTERS, medians, values)
+
+
+def _jump_scores(sums: np.ndarray, starts: np.ndarray, places: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The jump at each place in standard errors, given the running sums of t, v, t * t and t * v."""
+    sizes = np.array([places - starts, stops - places])
+    t, v, tt, tv = np.stack([sums[:, places] - sums[:, starts], sums[:, stops] - sums[:, places]], axis=1)
+    spread = np.maximum((tt - t * t / sizes).sum(axis=0), 1)
+    (time_apart,), (value_apart,) = np.diff(t / sizes, axis=0), np.diff(v / sizes, axis=0)
+    jump = value_apart - time_apart * (tv - t * v / sizes).sum(axis=0) / spread
+    return np.abs(jump / np.sqrt((1 / sizes).sum(axis=0) + time_apart**2 / spread)).astype(float)
+
+
+def _fit(time: np.ndarray, values: np.ndarray, place: int, degree: int) -> tuple[float, float, float]:
+    """The level before `place`, the jump there, and that in standard errors; 0 if the curve does not fit."""
+    curve = np.vander((time - time[place]) / np.ptp(time), degree + 1, increasing=True)
+    design = np.column_stack([curve, np.arange(len(time)) >= place])
+    solver, freedom = np.linalg.pinv(design), len(time) - design.shape[1]
+    level, *_, jump = weights = solver @ (values - values[place])
+    variance = np.sum((values - values[place] - design @ weights) ** 2) / freedom
+    fits = variance <= MAX_MISFIT * (1 + 3 * np.sqrt(2 / freedom)) + 1e-3 * jump**2
+    return values[place] + level, jump, fits * abs(jump) / np.sqrt(max(variance, 1) * np.sum(solver[-1] ** 2))
+
+
+def _steps_in(micros: np.ndarray, values: np.ndarray, min_significance: float, min_size: float) -> list[tuple]:
+    """(place, level before, size, size in scatters, significance) of the steps in one block."""
+    # Spikes of any size are tamed before anything is squared.
+    magnitudes = np.sort(np.abs(values))
+    unit = magnitudes[len(values) * 3 // 4] or magnitudes[-LASTING_ROWS] or 1.0
+    with np.errstate(over="ignore"):
+        values = np.clip(values / unit, -1e100, 1e100)
+    time = (micros - micros[0]).astype(float)
+    scatter = _scatter(time, values)
+    values, wide_time = _without_spikes(values / scatter), time.astype(np.longdouble)
+    centred = values - np.median(values)
+    sums = np.pad(np.cumsum([wide_time, centred, wide_time**2, wide_time * centred], axis=1), [(0, 0), (1, 0)])
+
+    def fitted(start: int, place: int, stop: int, rows: int, degree: int) -> tuple[float, float, float]:
+        start, stop = max(start, place - rows), min(stop, place + rows)
+        return _fit(time[start:stop], values[start:stop], place - start, degree)
+
+    def cuts_between(start: int, stop: int, rows: int) -> list[int]:
+        """The steps that windows of `rows` show between two known cuts, which are taken the clearest first."""
+        found, pending = [], [(start, stop)]
+        while pending:
+            start, stop = pending.pop()
+            places = np.arange(start + LASTING_ROWS, stop - LASTING_ROWS + 1)
+            scores = _jump_scores(sums, np.maximum(places - rows, start), places, np.minimum(places + rows, stop))
+            while len(places) and scores.max() >= min_significance:
+                place = places[scores.argmax()]
+                _, jump, significance = fitted(start, place, stop, rows, degree=3)
+                # A curve takes up part of any step, and so leaves it about three quarters of its significance.
+                if significance >= 0.7 * min_significance and abs(jump) >= min_size:
+                    found.append(place)
+                    pending += [(start, place), (place, stop)]
+                    break
+                scores[np.abs(places - place) <= rows] = 0
+        return found
+
+    cuts = [0, len(values)]
+    for rows, shorter in zip(WINDOW_ROWS, (0, *WINDOW_ROWS)):
+        if shorter < len(values):
+            cuts = sorted(cuts + [cut for start, stop in pairwise(cuts) for cut in cuts_between(start, stop, rows)])
+    steps = []
+    for start, place, stop in zip(cuts, cuts[1:], cuts[2:]):
+        fits = (fitted(start, place, stop, rows, degree) for rows in WINDOW_ROWS for degree in (1, 3))
+        level, jump, significance = max(fits, key=lambda fit: fit[2])
+        if significance >= 0.7 * min_significance:
+            steps.append((place, level * scatter * unit, jump * scatter * unit, abs(jump), significance))
+    return steps
+
+
+def _search_blocks(min_significance: float, min_size: float, batches):
+    for readings, offsets in whole_groups(batches, _BLOCK_KEY):
+        micros, values = readings["micros"].to_numpy(), readings["obs_value"].to_numpy()
+        found = [
+            (start + place, *measures)
+            for start, stop in pairwise(offsets)
+            if stop - start >= 2 * LASTING_ROWS
+            for place, *measures in _steps_in(micros[start:stop], values[start:stop], min_significance, min_size)
+        ]
+        if found:
+            rows, *measures = map(np.array, zip(*found))
+            keys = readings.select([*_BLOCK_KEY, "position"]).take(rows)
+            columns = [*keys.columns, micros[rows], micros[rows - 1], *measures]
+            yield pa.record_batch(columns, names=[*keys.column_names, *_FOUND])
 
 
-def find_steps(observations: DataFrame, window_rows: int = 12, min_ratio: float = 3.5) -> DataFrame:
-    """The times at which the mean of the next `window_rows` readings clearly differs from that of the last.
+def find_steps(observations: DataFrame, min_significance: float = 6.5, min_size: float = 1.5) -> DataFrame:
+    """The steps of at least `min_size` times their series' scatter and `min_significance` standard errors.
 
-    A step must be `min_ratio` times the scatter within the two windows, and the clearest in its surroundings.
-    Medians of three first take out lone spikes. A steady trend is no step, as it adds to the scatter as fast
-    as to the difference. `step_time` is the first reading at the new level.
+    `step_time` is that of the first reading at the new level, and both levels are those at that time.
     """
-    readings = observations.where(all_finite("obs_value")).select(*OBSERVATION_KEY, "obs_value")
-    in_block = Window.partitionBy(*SERIES_KEY, "block_no").orderBy("position")
-    ahead = in_block.rowsBetween(0, window_rows - 1)
-    neighbours = {
-        "previous_time": F.lag("obs_time").over(in_block),
-        "last": F.coalesce(F.lag("obs_value").over(in_block), "obs_value"),
-        "next": F.coalesce(F.lead("obs_value").over(in_block), "obs_value"),
-    }
-    after = {"level_after": F.avg("smooth").over(ahead), "variance_after": F.var_samp("smooth").over(ahead)}
-    before = {f"{name}_before": F.lag(f"{name}_after", window_rows).over(in_block) for name in ("level", "variance")}
-    scatter = f"""greatest({SMOOTHING_GAIN} * sqrt((variance_before + variance_after) / 2),
-                           1e-9 * (abs(level_before) + abs(level_after)))"""
-    rivals = {
-        "best_before": F.max("ratio").over(in_block.rangeBetween(-window_rows, -1)),
-        "best_after": F.max("ratio").over(in_block.rangeBetween(1, window_rows)),
-    }
+    readings = observations.where(all_finite("obs_value"))
+    readings = readings.selectExpr(*SERIES_KEY, "unix_micros(obs_time) AS micros", "obs_value")
+    blocks = _overlapping_blocks(readings, margin=max(WINDOW_ROWS))
+    columns = dict.fromkeys([*_BLOCK_KEY, "position"], "bigint") | _FOUND
     return (
-        _overlapping_blocks(readings, margin=2 * window_rows + 1)
-        .withColumns(neighbours)
-        .withColumn("smooth", F.expr("greatest(least(last, next), least(greatest(last, next), obs_value))"))
-        .withColumns(after)
-        .withColumns(before)
-        .withColumn("ratio", F.expr(f"try_divide(abs(level_after - level_before), {scatter})"))
-        .where(f"ratio >= {min_ratio} AND position + {window_rows - 1} <= group_size")
-        .withColumns(rivals)
-        .where("ratio > coalesce(best_before, 0) AND ratio >= coalesce(best_after, 0)")
+        blocks.repartition(*_BLOCK_KEY)
+        .sortWithinPartitions(*_BLOCK_KEY, "position")
+        .mapInArrow(partial(_search_blocks, min_significance, min_size), ", ".join(map(" ".join, columns.items())))
         .where(f"block_no = position div {ROWS_PER_BLOCK}")
         .selectExpr(
             *SERIES_KEY,
-            "obs_time AS step_time",
-            "previous_time",
+            "timestamp_micros(micros) AS step_time",
+            "timestamp_micros(previous_micros) AS previous_time",
             "level_before",
-            "level_after",
-            "level_after - level_before AS step_size",
-            "ratio AS step_to_scatter",
+            "level_before + step_size AS level_after",
+            "step_size",
+            "step_to_scatter",
+            "significance",
         )
     )

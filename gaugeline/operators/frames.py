@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +31,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by integer `keys`, cut anew so that no group spans two, with the offsets of their groups."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        changes = np.diff(np.column_stack([rows[name] for name in keys]), axis=0).any(axis=1)
+        offsets = np.append(0, 1 + np.flatnonzero(changes))
+        if offsets[-1]:
+            yield rows[: offsets[-1]], offsets
+        unfinished = [rows[offsets[-1] :]]
+    yield from ((rows, np.array([0, len(rows)])) for rows in unfinished)
+
+
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -21,7 +21,7 @@ from gaugeline.queries import series, store
 from gaugeline.queries.data_folder import staged_rows, stored
 from gaugeline.schemas import SERIES_IDS, SERIES_KEY
 from tests.support.deliveries import day
-from tests.support.tables import assert_rows, frame, read_rows, rows_of, sql_rows
+from tests.support.tables import assert_rows, frame, read_rows, rows_of, sql_rows, write_data_folder
 
 
 def by_series(rows):
@@ -42,6 +42,7 @@ def clip_one_by_one(rows):
         for pass_no in count(1) if len(kept) >= 20 else ():
             days = np.array([(time - kept[0][0]).total_seconds() / 86_400 for time, _, _ in kept])
             values = np.array([value for _, value, _ in kept])
+            values /= abs(values).max() or 1
             residuals = values - np.polyval(np.polyfit(days, values, 1), days)
             scatter = np.sqrt(np.mean(residuals**2))
             is_far = abs(residuals) > 3 * scatter
@@ -61,6 +62,9 @@ def test_clipping_of_hard_series(spark, monkeypatch, settings, rows_in_task):
         1e-9 * noise.standard_t(3, 80),
         np.where(ramp == 40, 1e12, 0.1 * ramp),
         np.where(ramp % 50 == 7, 10 ** (ramp / 50), 0),
+        np.where(ramp == 7, 1e160, noise.standard_t(2, 300)),
+        np.where(ramp % 100 == 9, -1.7e308, 0),
+        1e-200 * noise.standard_t(2, 90),
         [3.3] * 40,
         [0] * 40,
         [1, 2] * 9 + [500],
@@ -119,6 +123,18 @@ def test_steps_are_found_but_trends_seasons_and_spikes_are_not(spark, request, i
     assert [row[2] for row in found] == pytest.approx([12, -20, 1], rel=0.15)
 
 
+def test_late_and_small_steps_are_found_and_an_outage_in_a_trend_is_none(spark, tmp_path):
+    noise, n = np.random.default_rng(1), np.arange(2000)
+    shapes = [100 * (n >= 1990), 2.5 * (n >= 1000), 40 * (n[:15] >= 4), 0.5 * np.arange(4000), 1e160 * (n == 50)]
+    rows = [row for site, shape in enumerate(shapes) for row in hourly(site, shape + noise.normal(0, 1, len(shape)))]
+    rows = [row for row in rows if row[0] != 3 or not day(30) < row[4] < day(130)]
+    found = series.detect_series_steps(spark, write_data_folder(tmp_path, {"observations": rows}))
+    sites, times, sizes = zip(*sorted(rows_of(found.select("site_pk", "step_time", "step_size"))))
+    assert sites == (0, 1, 2)
+    assert [(time - day(1)).total_seconds() / 3600 for time in times] == pytest.approx([1990, 1000, 4], abs=2)
+    assert sizes == pytest.approx([100, 2.5, 40], rel=0.1)
+
+
 def test_only_times_strictly_inside_a_gap_count(spark):
     stored_rows = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (1, 2, 3, 4, 5, 8, 12, 20)]
     waiting = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (6, 8, 9, 9, 11, 12, 20, 25)] + [(2, 1, 1, 1, day(15), 1.0, 1.0)]
@@ -173,10 +189,10 @@ def test_screening_of_held_out_readings(spark, sample_dir, tmp_path):
     is_held_out = F.expr("pmod(xxhash64(site_pk, obs_time), 5) = 0")
     ScreeningModel.train(observations.where(~is_held_out)).save(str(tmp_path / "model"))
     model, held_out = ScreeningModel.load(spark, str(tmp_path / "model")), observations.where(is_held_out)
-    flagged, model_error, mean_error = model.screen(held_out).join(model.table, SERIES_KEY).selectExpr(
+    flagged, model_error, mean_error = model.screen(held_out).join(model.series, SERIES_KEY).selectExpr(
         "avg(int(flagged))",
-        "median(abs(obs_value - expected_value) / deviation)",
-        "median(abs(obs_value - mean_value) / deviation)",
+        "median(abs(obs_value - expected_value) / unit / deviation)",
+        "median(abs(obs_value / unit - mean_value) / deviation)",
     ).first()
     assert flagged < 0.02
     assert model_error < 0.8 * mean_error
@@ -184,6 +200,27 @@ def test_screening_of_held_out_readings(spark, sample_dir, tmp_path):
     assert in_wrong_unit.selectExpr("avg(int(flagged))").first()[0] > 0.97
 
 
+@pytest.mark.parametrize("spike", [1e160, 1.7e308])
+def test_screening_bounds_stay_finite_beside_a_huge_reading(spark, spike):
+    model = ScreeningModel.train(frame(spark, hourly(1, [1, 2] * 30 + [spike] + [1, 2] * 30), "observations"))
+    screened = model.screen(frame(spark, hourly(1, [1.5]), "observations"))
+    ((*bounds, flagged),) = rows_of(screened.select("low_value", "expected_value", "high_value", "flagged"))
+    assert all(map(math.isfinite, bounds)) and bounds == sorted(bounds) and not flagged
+
+
+def test_screening_of_staged_rows_flags_few_and_beats_the_mean(spark, sample_dir):
+    readings = by_series(read_rows(sample_dir, "observations"))
+    keys = {row[:2]: row[2:6] for row in sql_rows(sample_dir, "resolve_keys_lenient")}
+    flags, errors = [], []
+    for *staged, value, expected, low, high, flagged in rows_of(series.screen_staged_values(spark, sample_dir)):
+        known = np.array([value for _, value, _ in readings[keys[tuple(staged)]]])
+        assert high - low <= 20 * known.std() and flagged == (not low <= value <= high)
+        flags.append(flagged)
+        errors.append(abs(value - np.array([expected, known.mean()])) / known.std())
+    of_model, of_mean = np.median(errors, axis=0)
+    assert np.mean(flags) <= 0.1 and of_model < of_mean
+
+
 def test_types_of_held_out_sites_are_recognised(spark, sample_dir, tmp_path):
     snapshot = stored(spark, sample_dir)
     types, is_held_out = snapshot.table("obs_types"), F.expr("pmod(xxhash64(site_pk), 4) = 0")
