@@ -1,22 +1,22 @@
 """Inserting without overwriting. A *unit* is one delivery's rows of one series; it goes in whole or not at all."""
 
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.components import connected_components, links_through
 from gaugeline.operators.frames import map_rows, union_all
+from gaugeline.operators.joins import look_up
 from gaugeline.operators.merge import Changes, with_store_match
-from gaugeline.operators.ordering import with_running_total
 from gaugeline.schemas import NUMBERS, OBSERVATION_COLUMNS, SERIES_KEY
 from gaugeline.workspace import materialize
 
 UNIT_KEY = [*SERIES_KEY, "delivery_id"]
 _SLOT_KEY = [*SERIES_KEY, "slot"]
 
-# A series' disputes are settled in waves of about this many claims, which bounds what one task holds.
-CLAIMS_PER_WAVE = 1_000_000
+# A series with more disputed claims than this is not settled by one task.
+CLAIMS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class AppendDecision:
 
 
 def _disputed_claims(rows: DataFrame) -> DataFrame:
-    """(series, delivery_id, slot) for the times that several units claim.
+    """(series, delivery_id, slot, last_claimant) for the times that several units claim.
 
     Times that the very same units claim are one dispute, and only the first of them is kept. So two long
     deliveries that overlap leave two rows. A set of units is recognised by its size and a 128-bit checksum.
@@ -38,50 +38,74 @@ def _disputed_claims(rows: DataFrame) -> DataFrame:
         claims.groupBy(*_SLOT_KEY)
         .agg(
             F.count("*").alias("claimants"),
+            F.max("delivery_id").alias("last_claimant"),
             F.expr("bit_xor(xxhash64(delivery_id, 1)) AS low_checksum"),
             F.expr("bit_xor(xxhash64(2, delivery_id)) AS high_checksum"),
         )
         .where("claimants > 1")
-        .groupBy(*SERIES_KEY, "claimants", "low_checksum", "high_checksum")
+        .groupBy(*SERIES_KEY, "claimants", "last_claimant", "low_checksum", "high_checksum")
         .agg(F.min("slot").alias("slot"))
     )
-    return claims.join(materialize(disputes.select(*_SLOT_KEY)), _SLOT_KEY, "left_semi")
+    return materialize(claims.join(materialize(disputes.select(*_SLOT_KEY, "last_claimant")), _SLOT_KEY))
 
 
-def _grant_in_order(claims):
-    """From claims sorted by series and delivery, those of each unit that finds all its slots still free."""
-    for _, of_series in groupby(claims, lambda claim: claim[: len(SERIES_KEY)]):
-        taken = set()
-        for unit, of_unit in groupby(of_series, lambda claim: claim[:-1]):
-            slots = [claim[-1] for claim in of_unit]
-            if taken.isdisjoint(slots):
-                taken.update(slots)
-                yield from ((*unit, slot) for slot in slots)
+def _settle_foremost(claims: DataFrame) -> DataFrame:
+    """The units that no order matters to, with `is_beaten`: those first in all their slots, and their rivals."""
+    firsts = claims.groupBy(*_SLOT_KEY).agg(F.min("delivery_id").alias("first_claimant"))
+    units = look_up(claims, firsts, _SLOT_KEY).groupBy(*UNIT_KEY).agg(F.min("first_claimant").alias("first_claimant"))
+    granted = look_up(claims, units.where("delivery_id = first_claimant"), UNIT_KEY).drop("delivery_id")
+    settled = look_up(claims, granted, _SLOT_KEY).selectExpr(*UNIT_KEY, "delivery_id != first_claimant AS is_beaten")
+    return materialize(settled.distinct())
+
+
+def with_rival_groups(claims: DataFrame) -> DataFrame:
+    """Add a `group_id` that units share if a chain of disputes joins them. Groups do not affect each other."""
+    claims = claims.withColumn("node", F.xxhash64(*UNIT_KEY))
+    groups = connected_components(links_through(claims, _SLOT_KEY, "node")).selectExpr("node", "component AS group_id")
+    return claims.join(groups, "node").drop("node")
+
+
+def _beaten_in_order(units):
+    """From units sorted by group and delivery, those that find one of their slots taken.
+
+    A slot is forgotten with its last claimant, so a long chain of overlaps takes no more memory than a short one.
+    """
+    current, taken = None, set()
+    for *series, group_id, delivery_id, slots, closing in units:
+        if current != (series, group_id):
+            current, taken = (series, group_id), set()
+        if taken.isdisjoint(slots):
+            taken.update(slots)
+        else:
+            yield *series, delivery_id
+        taken.difference_update(closing)
 
 
 def _beaten_units(rows: DataFrame) -> DataFrame:
     """The units that share a time with an earlier unit which is itself inserted.
 
-    Each outcome can hang on the one before, as when every delivery overlaps the last, so this cannot be a
-    single join. Series are settled side by side, and a series with very many disputes in successive waves.
+    Each outcome can hang on the one before, as when every delivery overlaps the last, so this cannot be a single
+    join. Ordinary series are walked side by side. Of hot ones, joins first settle what they can for as long as that
+    halves the claims, and the rest falls into independent groups, which are walked side by side as well.
     """
     claims = _disputed_claims(rows)
-    sizes = materialize(claims.groupBy(*UNIT_KEY).agg(F.count("*").alias("claims")))
-    waves = materialize(
-        with_running_total(sizes, SERIES_KEY, ["delivery_id"], F.col("claims")).selectExpr(
-            *UNIT_KEY, f"running_total div {CLAIMS_PER_WAVE} AS wave"
-        )
+    hot_series = materialize(claims.groupBy(*SERIES_KEY).count().where(f"count > {CLAIMS_PER_TASK}"))
+    grouped, beaten = claims.join(hot_series, SERIES_KEY, "left_anti").withColumn("group_id", F.lit(0)), []
+    if waiting := hot_series.agg(F.sum("count")).first()[0]:
+        hot, before = claims.join(hot_series, SERIES_KEY, "left_semi"), 2 * waiting
+        while CLAIMS_PER_TASK < waiting <= before // 2:
+            settled = _settle_foremost(hot)
+            beaten.append(settled.where("is_beaten").select(*UNIT_KEY))
+            hot = materialize(hot.join(settled, UNIT_KEY, "left_anti"))
+            before, waiting = waiting, hot.count()
+        grouped = grouped.unionByName(with_rival_groups(hot))
+    group = [*SERIES_KEY, "group_id"]
+    units = grouped.groupBy(*group, "delivery_id").agg(
+        F.expr("collect_list(slot) AS slots"),
+        F.expr("collect_list(IF(delivery_id = last_claimant, slot, NULL)) AS closing"),
     )
-    columns = [*UNIT_KEY, "slot"]
-    granted = []
-    for wave in range((waves.agg(F.max("wave")).first()[0] or 0) + 1):
-        waiting = claims.join(waves.where(f"wave = {wave}"), UNIT_KEY, "left_semi")
-        if granted:
-            beaten = waiting.join(union_all(granted), _SLOT_KEY, "left_semi").select(*UNIT_KEY).distinct()
-            waiting = waiting.join(beaten, UNIT_KEY, "left_anti")
-        in_order = waiting.select(*columns).repartition(*SERIES_KEY).sortWithinPartitions(*UNIT_KEY)
-        granted.append(materialize(map_rows(in_order, _grant_in_order, ", ".join(f"{c} bigint" for c in columns))))
-    return waves.join(union_all(granted), UNIT_KEY, "left_anti").select(*UNIT_KEY)
+    in_order = units.repartition(*group).sortWithinPartitions(*group, "delivery_id")
+    return union_all([*beaten, map_rows(in_order, _beaten_in_order, ", ".join(f"{name} bigint" for name in UNIT_KEY))])
 
 
 def decide_append(keyed: DataFrame, stored: DataFrame) -> AppendDecision:

@@ -2,43 +2,54 @@
 
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.frames import map_rows
 from gaugeline.operators.joins import look_up
+from gaugeline.operators.sizes import in_one_piece_if_small
 from gaugeline.workspace import materialize
 
-# Before each shuffle, links are combined in chunks of this many, which bounds what a task holds.
-LINKS_PER_CHUNK = 100_000
+# Before each shuffle, links are combined in chunks of at most this size, which bounds what a task holds.
+LINKS_PER_CHUNK = 500_000
+BATCHES_PER_CHUNK = 50
 
 
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _root(parents: dict, node: tuple) -> tuple:
-    while parents.setdefault(node, node) != node:
-        parents[node] = parents[parents[node]]
-        node = parents[node]
-    return node
+def _lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that the links, given as two rows of ends, connect each with."""
+    lowest = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(lowest, further := lowest[lowest]):
+            lowest = further
+        ends = lowest[ends]
+    return lowest
 
 
-def _offer_leaders(links):
+def _offer_leaders(batches):
     """Offer each node the one with the lowest hash that a chunk of links connects it with."""
-    for chunk in batched(links, LINKS_PER_CHUNK):
-        parents = {}
-        for link in chunk:
-            low, high = sorted((_root(parents, link[:2]), _root(parents, link[2:])))
-            parents[high] = low
-        yield from ((node[1], *_root(parents, node)) for node in parents)
+    for some in batched(batches, BATCHES_PER_CHUNK):
+        for links in pa.Table.from_batches(some).combine_chunks().to_batches(LINKS_PER_CHUNK):
+            ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+            hashes = np.zeros(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
+            by_hash = np.argsort(hashes)
+            rank = np.argsort(by_hash)
+            leader = by_hash[_lowest_connected(rank[ends.indices].reshape(2, -1), len(rank))[rank]]
+            offers = [ends.dictionary, hashes[leader], ends.dictionary.take(leader)]
+            yield pa.record_batch(offers, names=["node", "leader_hash", "leader"])
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node the best of its offers, which is at least as good as any of its neighbours."""
     node_type = dict(links.dtypes)["a"]
-    hashed = links.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
-    offers = map_rows(hashed, _offer_leaders, f"node {node_type}, leader_hash bigint, leader {node_type}")
+    hashed = in_one_piece_if_small(links).selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+    offers = hashed.mapInArrow(_offer_leaders, f"node {node_type}, leader_hash bigint, leader {node_type}")
     return offers.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("leader"))
 
 

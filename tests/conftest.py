@@ -14,7 +14,7 @@ from tests.support.tables import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and has summer time, as no result may depend on it.
 
     A task that fails is tried once more, as it would be on a cluster.
@@ -23,6 +23,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # Queries this small end before the optimising compiler or a concurrent collector could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -66,16 +69,27 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizes, "BUSY_BYTES_PER_CORE", 0)
     monkeypatch.setattr(records, "RECORDS_PER_BLOCK", 3)
-    monkeypatch.setattr(append, "CLAIMS_PER_WAVE", 12)
+    monkeypatch.setattr(append, "CLAIMS_PER_TASK", 12)
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 8)
     monkeypatch.setattr(exports, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(outliers, "MAX_ROWS_IN_TASK", 0)
     monkeypatch.setattr(steps, "ROWS_PER_BLOCK", 40)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -3,13 +3,14 @@ from collections import defaultdict
 
 import pytest
 
-from gaugeline.operators.append import decide_append
+from gaugeline.operators.append import decide_append, with_rival_groups
 from gaugeline.plans.catalog_load import extend_catalog
 from gaugeline.plans.staged import append_staged, sync_staged, upsert_staged
 from gaugeline.queries import staged
 from gaugeline.queries.data_folder import staged_rows, trial_store
-from gaugeline.schemas import STORE_SCHEMAS
+from gaugeline.schemas import SERIES_KEY, STORE_SCHEMAS
 from gaugeline.sources.parquet_store import ParquetStore
+from tests.support.costs import rows_read
 from tests.support.deliveries import CATALOG, day, site_row, staged_row
 from tests.support.tables import assert_matches_sql, assert_rows, frame, read_rows, rows_of, sql_rows, write_data_folder
 
@@ -43,7 +44,7 @@ def test_append_equals_inserting_unit_by_unit(spark, data_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_append_follows_chains_of_overlaps_across_waves(spark):
+def test_append_follows_chains_of_overlaps_in_hot_series(spark):
     chance = random.Random(0)
     days = {(1, n): [n, n + 1] for n in range(25)} | {(2, n): chance.sample(range(30), 2) for n in range(25)}
     days |= {(3, n): [1, 2, 3] for n in range(25)}
@@ -56,6 +57,22 @@ def test_append_follows_chains_of_overlaps_across_waves(spark):
     assert_rows(decide_append(rows, frame(spark, [], "observations")).units, append_one_by_one(keyed, [])[0])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_appending_a_longer_chain_reads_proportionally_more(spark):
+    def cost(units):
+        keyed = [(n, k, 1, 1, 1, 1, day(n + k), 1.0, 1.0) for n in range(units) for k in range(2)]
+        rows = frame(spark, keyed, f"delivery_id bigint, row_no int, {STORE_SCHEMAS['observations']}")
+        return rows_read(spark, lambda: decide_append(rows, frame(spark, [], "observations")))
+
+    assert 3 < cost(400) / cost(100) < 5
+
+
+def test_independent_disputes_of_one_series_fall_into_separate_groups(spark):
+    series = [f"1L AS {name}" for name in SERIES_KEY]
+    claims = with_rival_groups(spark.range(90).selectExpr(*series, "id AS delivery_id", "id div 3 AS slot"))
+    assert_rows(claims.groupBy("group_id").count().select("count"), [(3,)] * 30)
+
+
 @pytest.mark.parametrize(("job", "sql"), [(upsert_staged, "upsert_observations"), (sync_staged, "sync_observations")])
 def test_merging_twice_changes_nothing(spark, awkward_dir, job, sql):
     store = trial_store(spark, awkward_dir)
