@@ -6,23 +6,25 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import __version__
 from gaugeline.plans.archives import load_spool
 from gaugeline.plans.directories import backfill_landing, load_landing, validate_landing
 from gaugeline.plans.exports import SeriesExport
-from gaugeline.plans.maintenance import compact
-from gaugeline.plans.packing import pack_landing, pack_spool
+from gaugeline.plans.maintenance import audit_nulls, merge_sites, misspelt_sites, repartition
+from gaugeline.plans.packing import archive_landing, pack_landing, pack_spool
 from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.session import build_session
 from gaugeline.sources.database import Database
 from gaugeline.sources.database_store import DatabaseStore
-from gaugeline.sources.parquet_store import MAX_CHANGE_SETS, ParquetStore
+from gaugeline.sources.parquet_store import ParquetStore
 from gaugeline.sources.spool import stream_spool
 from gaugeline.sources.store import Store
 from gaugeline.sources.tables import stream_as, write_table
 from gaugeline.streaming.archives import ArchiveIngest, QueueWorker
+from gaugeline.streaming.job import Source, StandingJob
 from gaugeline.workspace import materialize, scratch_scope
 
 FAULTS_SHOWN = 50
@@ -31,7 +33,7 @@ FAULTS_SHOWN = 50
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     if args.database:
         return DatabaseStore(Database(spark, **json.loads(args.database.read_text())), args.store)
-    return ParquetStore(spark, args.store, max_change_sets=args.max_change_sets)
+    return ParquetStore(spark, args.store)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -54,17 +56,24 @@ def _load_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_spool(_store(spark, args), args.spool)
 
 
+def _follow(job: StandingJob, source: Source, every: str | None) -> None:
+    if every is None:
+        job.drain(source)
+    else:
+        job.run(source, Timedelta(every).to_pytimedelta())
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load archives as they land in a spool."""
     job = ArchiveIngest(_store(spark, args), args.progress)
-    job.start(stream_spool(spark, args.spool), args.every).awaitTermination()
+    _follow(job, stream_spool(spark, args.spool), args.every)
     return job.outcomes()
 
 
 def _follow_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archives that recorded queue polls announce."""
     job = QueueWorker(_store(spark, args), args.spool, args.progress)
-    job.start(stream_as(spark, args.polls, "queue_polls"), args.every).awaitTermination()
+    _follow(job, stream_as(spark, args.polls, "queue_polls"), args.every)
 
 
 def _pack_landing(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,15 +86,32 @@ def _pack_spool(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{pack_spool(spark, args.spool, args.to)} archives packed")
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack each folder into an archive of a new spool."""
+    keys = archive_landing(spark, args.landing, args.to, SYNC if args.delete_first else UPSERT)
+    print(f"{keys.count()} archives written")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every series as a CSV file and a sidecar."""
-    export = SeriesExport(_store(spark, args).snapshot(), args.rows_per_file)
+    export = SeriesExport(_store(spark, args).snapshot())
     print(f"{export.write(args.to)} files written")
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold waiting change sets into the observation table, and sort it."""
-    compact(_store(spark, args))
+def _merge_sites(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold sites that were created by a recased or padded ID into the original."""
+    store = _store(spark, args)
+    print(f"{merge_sites(store, misspelt_sites(store.snapshot().sites)).count()} sites merged")
+
+
+def _audit_nulls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check that no column of a store holds a null."""
+    return audit_nulls(_store(spark, args).snapshot()).selectExpr("*", "IF(null_rows > 0, 'has_null', 'ok') AS code")
+
+
+def _repartition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the observations in partitions that suit their present size."""
+    repartition(_store(spark, args))
 
 
 def _landing_options(command: argparse.ArgumentParser) -> None:
@@ -97,7 +123,6 @@ def _landing_options(command: argparse.ArgumentParser) -> None:
 def _store_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--store", required=True, help="the store's folder; with --database, only for reports")
     command.add_argument("--database", type=Path, help="a JSON file with the settings of a JDBC database")
-    command.add_argument("--max-change-sets", type=int, default=MAX_CHANGE_SETS, help="how many may wait unmerged")
 
 
 def _spool_options(command: argparse.ArgumentParser) -> None:
@@ -142,8 +167,12 @@ def _parser() -> argparse.ArgumentParser:
     command("pack-spool", _pack_spool, _spool_options, _packing_options)
     export = command("export", _export, _store_options)
     export.add_argument("--to", required=True, help="a folder that does not exist yet")
-    export.add_argument("--rows-per-file", type=int, help="split longer series into several pairs")
-    command("compact", _compact, _store_options)
+    archive = command("archive", _archive, _landing_options)
+    archive.add_argument("--to", required=True, help="a spool folder that does not exist yet")
+    archive.add_argument("--delete-first", action="store_true", help="name the archives so that they are synced")
+    command("merge-sites", _merge_sites, _store_options)
+    command("audit-nulls", _audit_nulls, _store_options, _report_options)
+    command("repartition", _repartition, _store_options)
     return parser
 
 

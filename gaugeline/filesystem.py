@@ -27,13 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
-def make_new_folder(spark: SparkSession, path: str) -> None:
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    system, resolved = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(resolved)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     system, resolved = _resolve(spark, path)
-    if system.exists(resolved):
-        raise FileExistsError(path)
     system.mkdirs(resolved)
 
 
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, resolved = _resolve(spark, path)
     stream = system.open(resolved)
@@ -54,18 +63,29 @@ class OwnFolder:
     def publish_text(self, text: str, destination: str) -> None:
         """Draft a file here and move it to `destination`, so that readers see all of it or nothing."""
         system, draft = _resolve(self.spark, f"{self.path}/draft")
-        _, target = _resolve(self.spark, destination)
         stream = system.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._move(f"{self.path}/draft", destination)
+
+    def publish(self, destination: str) -> None:
+        """Move the whole folder to `destination`, which must not exist."""
+        self._move(self.path, destination)
+
+    def _move(self, source: str, destination: str) -> None:
+        system, draft = _resolve(self.spark, source)
+        _, target = _resolve(self.spark, destination)
         system.mkdirs(target.getParent())
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(destination)
 
-    def discard(self) -> None:
-        system, resolved = _resolve(self.spark, self.path)
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or one folder inside it."""
+        if ".." in part.split("/"):
+            raise ValueError(f"{part!r} is not inside the folder.")
+        system, resolved = _resolve(self.spark, f"{self.path}/{part}")
         system.delete(resolved, True)
 
     def discard_on_exit(self) -> None:

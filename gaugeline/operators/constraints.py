@@ -1,9 +1,11 @@
 """The constraints that a database would enforce and Parquet does not, as checks that report."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.merge import stored_at_keys
@@ -98,14 +100,38 @@ def repeated_keys(table: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def _columns_and_fields(schema: StructType, prefix: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+    for field in schema:
+        yield (*prefix, field.name), field.dataType.simpleString()
+        if isinstance(field.dataType, StructType):
+            yield from _columns_and_fields(field.dataType, (*prefix, field.name))
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
-    """For each column of any table its nulls, empty strings and non-finite numbers, from a single scan."""
+    """For each column of any table its nulls, empty strings and non-finite numbers, from a single scan.
+
+    The fields of a struct have rows of their own, and are null wherever the struct is.
+    """
 
-    def counts(name: str, kind: str) -> str:
-        empty = f"count_if(`{name}` = '')" if kind == "string" else "0L"
-        non_finite = f"count_if(abs(`{name}`) >= double('inf'))" if kind in ("float", "double") else "0L"
-        return f"""named_struct('column_name', '{name}', 'total_rows', count(*),
-                                'null_rows', count_if(`{name}` IS NULL),
+    def counts(path: tuple[str, ...], kind: str) -> str:
+        value = ".".join(f"`{name}`" for name in path)
+        empty = f"count_if({value} = '')" if kind == "string" else "0L"
+        non_finite = f"count_if(abs({value}) >= double('inf'))" if kind in ("float", "double") else "0L"
+        return f"""named_struct('column_name', '{".".join(path)}', 'total_rows', count(*),
+                                'null_rows', count_if({value} IS NULL),
                                 'empty_rows', {empty}, 'non_finite_rows', {non_finite})"""
 
-    return table.selectExpr(f"inline(array({', '.join(counts(name, kind) for name, kind in table.dtypes)}))")
+    return table.selectExpr(f"inline(array({', '.join(starmap(counts, _columns_and_fields(table.schema)))}))")
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The same for several tables, with their `table_name`."""
+    return union_all(profile_columns(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in tables)
+
+
+def refuse_nulls(tables: Mapping[str, DataFrame]) -> None:
+    """Raise a `ValueError` that names every column with a null, if there is any."""
+    broken = profile_tables(tables).where("null_rows > 0").collect() if tables else []
+    if broken:
+        names = sorted(f"{row.table_name}.{row.column_name}" for row in broken)
+        raise ValueError(f"A store holds no nulls, but there are some in {', '.join(names)}.")

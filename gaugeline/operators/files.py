@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.joins import look_up
-from gaugeline.operators.ordering import with_position
+from gaugeline.operators.ordering import latest_per_key, with_position
 from gaugeline.schemas import FILE_KEY
 from gaugeline.workspace import materialize
 
@@ -23,6 +23,13 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where(IS_JSON_FILE)
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """Each file once, as it was last modified. Texts are shuffled only if some file is there twice."""
+    if files.groupBy(*FILE_KEY).count().where("count > 1").isEmpty():
+        return files
+    return materialize(latest_per_key(files, FILE_KEY, ["modified_at"]))
+
+
 def _with_ending(old: str, new: str) -> Column:
     return F.expr(f"concat(left(file_name, length(file_name) - {len(old)}), '{new}')")
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeline.operators.sizes import is_small
 from gaugeline.workspace import materialize
 
 # Groups of up to this many rows are not worth cutting.
@@ -137,7 +138,10 @@ def median_by_frequency(table: DataFrame, keys: list[str], value: str) -> DataFr
 
 
 def with_serial(table: DataFrame, order: list[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows consecutively in `order`, from `first`, without gathering them in one partition."""
+    """Number all rows consecutively in `order`, from `first`, gathering them in one partition only if few."""
+    if is_small(table):
+        position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+        return table.coalesce(1).withColumn(name, position.cast("bigint") + (first - 1))
     placed = materialize(
         table.repartitionByRange(*order)
         .sortWithinPartitions(*order)

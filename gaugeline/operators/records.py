@@ -85,7 +85,7 @@ def type_measurements(records: DataFrame) -> DataFrame:
 
 
 def type_records(records: DataFrame) -> DataFrame:
-    """Type all fields of raw records, and add each record's first fault as `code`.
+    """Type all fields of raw records, and add each record's first fault as `code`, with the `refused_text`.
 
     Of a header only the shape is judged.
     """
@@ -93,7 +93,9 @@ def type_records(records: DataFrame) -> DataFrame:
         CASE WHEN NOT well_formed THEN 'csv_shape'
              WHEN row_no = 0 THEN 'ok'
              ELSE coalesce(time_fault, value_fault, error_fault, 'ok') END""")
-    return type_measurements(type_timestamps(records)).withColumn("code", code)
+    refused = " ".join(f"WHEN {field}_fault IS NOT NULL THEN {field}_raw" for field in ("time", "value", "error"))
+    refused_text = F.expr(f"CASE WHEN row_no = 0 THEN NULL {refused} END")
+    return type_measurements(type_timestamps(records)).withColumns({"code": code, "refused_text": refused_text})
 
 
 def parse_records(files: DataFrame) -> DataFrame:

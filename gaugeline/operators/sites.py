@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.catalog import lowest_keys
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.ordering import latest_per_key, with_position, with_previous, with_serial
+from gaugeline.operators.sizes import in_one_piece_if_small
 from gaugeline.schemas import FILE_KEY, SITE_DETAILS, STAGED_KEY, WGS84_SRID
 from gaugeline.workspace import materialize
 
@@ -34,7 +35,7 @@ def latest_details(sidecars: DataFrame, order: list[str]) -> DataFrame:
 
 def highest_key(table: DataFrame, key: str) -> int:
     """The highest value of a key column, 0 in an empty table."""
-    return table.agg(F.max(key)).first()[0] or 0
+    return in_one_piece_if_small(table.select(key)).agg(F.max(key)).first()[0] or 0
 
 
 def with_sites_saved(sites: DataFrame, details: DataFrame, first_free_key: int) -> DataFrame:

@@ -6,13 +6,13 @@ SMALL_TABLE_BYTES = 8 << 20
 BUSY_BYTES_PER_CORE = 1 << 30
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table is known to be small enough to broadcast."""
-    return _estimated_bytes(table) <= SMALL_TABLE_BYTES
+    return estimated_bytes(table) <= SMALL_TABLE_BYTES
 
 
 def in_one_piece_if_small(table: DataFrame) -> DataFrame:
@@ -25,4 +25,4 @@ def keeps_all_cores_busy(table: DataFrame) -> bool:
 
     Such a table need not be shuffled just to spread the work on its rows.
     """
-    return _estimated_bytes(table) >= BUSY_BYTES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(table) >= BUSY_BYTES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism

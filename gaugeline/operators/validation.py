@@ -32,7 +32,7 @@ FIELD_FAULTS = ("bad_time", "bad_value", "nan_value", "bad_error", "nan_error")
 SYNC_FAULTS = ("empty_sync", "duplicate_key")
 
 # What `summarise_records` reads of typed records.
-SUMMARY_INPUTS = [*FILE_KEY, "row_no", "code", "utc_second", "offset_minutes", "has_distinct_seconds"]
+SUMMARY_INPUTS = [*FILE_KEY, "row_no", "code", "refused_text", "utc_second", "offset_minutes", "has_distinct_seconds"]
 
 
 def summarise_records(records: DataFrame) -> DataFrame:
@@ -40,26 +40,24 @@ def summarise_records(records: DataFrame) -> DataFrame:
 
     `duplicate_times` counts rows that repeat a written second in the same offset; `sync_collisions` those
     that repeat a UTC second in any offset. `csv_fault` is null for a sound file. A malformed record anywhere
-    comes before a faulty field, and `row_no` locates either.
+    comes before a faulty field, `row_no` locates either, and `refused_text` is what the field held.
     """
-    codes, code_count = f"array{FIELD_FAULTS}", len(FIELD_FAULTS)
-    # Row and code are packed in one number, whose minimum is the first fault and needs no sort to find.
-    packed_fault = f"bigint(row_no) * {code_count} + array_position({codes}, code) - 1"
     # Most files are known to repeat no second. Each of them is reduced to one row before the shuffle.
-    second = F.expr("IF(row_no > 0 AND NOT has_distinct_seconds, utc_second, NULL) AS second")
-    per_time = records.groupBy(*FILE_KEY, second, "offset_minutes").agg(
-        F.expr("count_if(row_no > 0) AS data_rows"),
-        F.expr("count_if(row_no > 0 AND utc_second IS NOT NULL) AS timed_rows"),
-        F.expr("min(IF(code = 'csv_shape', row_no, NULL)) AS malformed_row"),
-        F.expr(f"min(IF(code IN ('ok', 'csv_shape'), NULL, {packed_fault})) AS field_fault"),
+    second = F.expr("IF(fault IS NULL AND row_no > 0 AND NOT has_distinct_seconds, utc_second, NULL) AS second")
+    # A faulty record is grouped a second time, under its fault. A minimum over texts would need all rows sorted.
+    fault = F.expr("explode(IF(code = 'ok', array(NULL), array(NULL, struct(code, refused_text)))) AS fault")
+    per_time = records.select("*", fault).groupBy(*FILE_KEY, second, "offset_minutes", "fault")
+    per_time = per_time.agg(
+        F.expr("count_if(fault IS NULL AND row_no > 0) AS data_rows"),
+        F.expr("count_if(fault IS NULL AND row_no > 0 AND utc_second IS NOT NULL) AS timed_rows"),
+        F.min("row_no").alias("row_no"),
     )
     per_file = per_time.groupBy(*FILE_KEY).agg(
         F.expr("sum(data_rows) AS data_rows"),
         F.expr("sum(timed_rows) AS timed_rows"),
         F.expr("sum(IF(second IS NULL, 0, timed_rows)) - count(second) AS duplicate_times"),
         F.expr("sum(IF(second IS NULL, 0, timed_rows)) - count(DISTINCT second) AS sync_collisions"),
-        F.expr("min(malformed_row) AS malformed_row"),
-        F.expr("min(field_fault) AS field_fault"),
+        F.expr("min(IF(fault IS NULL, NULL, struct(fault.code != 'csv_shape', row_no, fault))) AS first"),
     )
     return per_file.selectExpr(
         *FILE_KEY,
@@ -67,10 +65,9 @@ def summarise_records(records: DataFrame) -> DataFrame:
         "timed_rows",
         "duplicate_times",
         "sync_collisions",
-        f"""CASE WHEN malformed_row IS NOT NULL THEN 'csv_shape'
-                 WHEN field_fault IS NOT NULL THEN get({codes}, int(field_fault % {code_count}))
-                 WHEN duplicate_times > 0 THEN 'duplicate_time' END AS csv_fault""",
-        f"coalesce(malformed_row, int(field_fault div {code_count})) AS row_no",
+        "coalesce(first.fault.code, IF(duplicate_times > 0, 'duplicate_time', NULL)) AS csv_fault",
+        "first.row_no",
+        "first.fault.refused_text",
     )
 
 
@@ -104,20 +101,22 @@ def judge_files(records: DataFrame, checked_sidecars: DataFrame) -> DataFrame:
     return with_first_fault(summarise_records(records).join(checked_sidecars, FILE_KEY, "left"))
 
 
+def verdict_message() -> Column:
+    """A verdict in words, with the row and the text that was refused, or whatever else helps to mend the file."""
+    explanation = " ".join(f"WHEN '{code}' THEN '{text}'" for code, text in FAULTS.items())
+    return F.expr(f"""
+        concat_ws(': ', CASE code {explanation} ELSE 'valid' END,
+                  CASE code WHEN 'ok' THEN concat(string(data_rows), ' rows')
+                            WHEN 'duplicate_time' THEN concat(string(duplicate_times), ' too many')
+                            WHEN 'unknown_type_method' THEN concat(type_id, ', ', method_id)
+                            WHEN 'unknown_sample_system' THEN concat(sample_id, ', ', system_id)
+                            ELSE concat('row ', string(row_no)) END,
+                  IF(code IN {FIELD_FAULTS}, concat('"', refused_text, '"'), NULL))""")
+
+
 def explain_verdicts(verdicts: DataFrame) -> DataFrame:
     """The report for senders: (batch_dir, file_name, code, row_no, message)."""
-    explanation = " ".join(f"WHEN '{code}' THEN '{text}'" for code, text in FAULTS.items())
-    return verdicts.selectExpr(
-        *FILE_KEY,
-        "code",
-        "row_no",
-        f"""concat_ws(': ', CASE code {explanation} ELSE 'valid' END,
-                      CASE code WHEN 'ok' THEN concat(string(data_rows), ' rows')
-                                WHEN 'duplicate_time' THEN concat(string(duplicate_times), ' too many')
-                                WHEN 'unknown_type_method' THEN concat(type_id, ', ', method_id)
-                                WHEN 'unknown_sample_system' THEN concat(sample_id, ', ', system_id)
-                                ELSE concat('row ', string(row_no)) END) AS message""",
-    )
+    return verdicts.select(*FILE_KEY, "code", "row_no", verdict_message().alias("message"))
 
 
 def in_mode(verdicts: DataFrame, load_mode: Column) -> DataFrame:
@@ -131,12 +130,13 @@ def in_mode(verdicts: DataFrame, load_mode: Column) -> DataFrame:
     return verdicts.withColumn("load_mode", load_mode).withColumn("code", code).drop("sync_collisions")
 
 
-def stopping_fault() -> Column:
-    """Aggregate a batch's verdicts to the `file_name` and `code` at which its load ends; null if all are ok.
+def stopping_fault(*details: Column) -> Column:
+    """Aggregate a batch's verdicts to the `file_name`, `code` and any `details` at which its load ends, or to null.
 
     Sidecars are looked for before anything is read, so a missing one comes before all other faults.
     """
-    return F.expr("min(struct(code != 'missing_sidecar', file_name, code)) FILTER (WHERE code != 'ok')")
+    fault = F.struct(F.col("code") != "missing_sidecar", "file_name", "code", *details)
+    return F.min(F.when(F.col("code") != "ok", fault))
 
 
 def with_load_status(verdicts: DataFrame) -> DataFrame:

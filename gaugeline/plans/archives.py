@@ -10,43 +10,56 @@ from gaugeline.operators.joins import look_up
 from gaugeline.operators.validation import with_load_status
 from gaugeline.plans.load_plan import CheckedFiles, LoadPlan, batch_outcomes, check_files
 from gaugeline.schemas import FILE_KEY, SERIES_NAME
-from gaugeline.sources.spool import load_mode_of, read_spool, unpack_archives
+from gaugeline.sources.spool import load_mode_of, read_spool, unpack_archives, upload_name, upload_parts
 from gaugeline.sources.store import Revision, Store
 from gaugeline.workspace import materialize, run_together
 
+OUTCOME_SCHEMA = (
+    "object_key string, load_mode string, code string, failed_file string, "
+    "files_found bigint, files_loaded bigint, rows_written bigint, bucket_name string, message string"
+)
+
+_UPLOAD = upload_parts("batch_dir")
+
 
 @dataclass(frozen=True)
 class CheckedArchives:
-    """Unpacked archives with the verdicts on their files, whose `batch_dir` is the archive's key."""
+    """Unpacked archives with the verdicts on their files, whose `batch_dir` is the archive's `upload_name`."""
 
     members: DataFrame
     files: CheckedFiles
 
     def outcomes(self) -> DataFrame:
-        """Each archive's `load_mode`, `code`, `failed_file` and counts. Other archives have no bearing on them."""
-        archives = self.members.groupBy(F.col("object_key").alias("batch_dir")).agg(
-            F.expr("bool_or(status = 'unreadable') AS is_unreadable")
-        )
+        """Each archive's `batch_dir` and the columns of `OUTCOME_SCHEMA`. Other archives have no bearing on them."""
+        archives = self.members.groupBy("batch_dir").agg(F.expr("bool_or(status = 'unreadable') AS is_unreadable"))
         return batch_outcomes(archives, with_load_status(self.files.verdicts)).select(
-            F.col("batch_dir").alias("object_key"),
-            load_mode_of("batch_dir").alias("load_mode"),
+            "batch_dir",
+            F.expr(_UPLOAD["object_key"]).alias("object_key"),
+            load_mode_of(_UPLOAD["object_key"]).alias("load_mode"),
             F.expr("IF(is_unreadable, 'unreadable', code) AS code"),
             "failed_file",
             "files_found",
             "files_loaded",
             "rows_written",
+            F.expr(_UPLOAD["bucket_name"]).alias("bucket_name"),
+            F.expr("IF(is_unreadable, 'this is not a complete gzip-compressed tar', message) AS message"),
         )
 
-    def plan(self, sequence: DataFrame) -> LoadPlan:
-        """Load the archives in `sequence`, a table of (object_key, anything sortable), in that order, then by key."""
-        files = look_up(with_load_status(self.files.verdicts), sequence.toDF("batch_dir", "due"), ["batch_dir"])
+    def plan(self, sequence: DataFrame | None = None) -> LoadPlan:
+        """Load the archives in order of upload and then of key, or in that of (batch_dir, anything sortable)."""
+        files = with_load_status(self.files.verdicts)
+        if sequence is None:
+            files = files.withColumn("due", F.expr(f"struct({_UPLOAD['uploaded_at']}, {_UPLOAD['object_key']})"))
+        else:
+            files = look_up(files, sequence.toDF("batch_dir", "due"), ["batch_dir"])
         return LoadPlan(self.files, files, ["due", *FILE_KEY])
 
 
 def check_archives(archives: DataFrame, catalog: Catalog) -> CheckedArchives:
-    members = materialize(unpack_archives(archives))
-    files = members.where("status = 'ok'").withColumnRenamed("object_key", "batch_dir")
-    return CheckedArchives(members, check_files(files, catalog, load_mode_of("batch_dir")))
+    named = archives.withColumn("batch_dir", upload_name())
+    members = materialize(unpack_archives(named, "batch_dir", open_clutter=False))
+    mode = load_mode_of(_UPLOAD["object_key"])
+    return CheckedArchives(members, check_files(members.where("status = 'ok'"), catalog, mode))
 
 
 def apply_archives(revision: Revision, archives: DataFrame) -> DataFrame:
@@ -54,8 +67,8 @@ def apply_archives(revision: Revision, archives: DataFrame) -> DataFrame:
     checked = check_archives(archives, revision.before.catalog)
     report, _ = run_together(
         archives.sparkSession,
-        lambda: revision.write("archive_report", checked.outcomes()),
-        lambda: checked.plan(archives.select("object_key", "uploaded_at")).apply(revision),
+        lambda: revision.write("archive_report", checked.outcomes().drop("batch_dir")),
+        lambda: checked.plan().apply(revision),
     )
     return report
 
@@ -74,8 +87,8 @@ def load_spool(store: Store, spool: str) -> DataFrame:
 def preview_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
     """The outcomes of loading all archives, with `rows_surviving`: the final rows that each of them wrote last."""
     checked = check_archives(archives, catalog)
-    plan = checked.plan(archives.select("object_key", "uploaded_at"))
+    plan = checked.plan()
     standing = materialize(plan.standing_files())
     per_file = plan.final_rows(standing, SERIES_NAME).groupBy("turn").count().join(standing, "turn")
-    surviving = per_file.groupBy(F.col("batch_dir").alias("object_key")).agg(F.sum("count").alias("rows_surviving"))
-    return checked.outcomes().join(surviving, "object_key", "left").fillna(0, ["rows_surviving"])
+    surviving = per_file.groupBy("batch_dir").agg(F.sum("count").alias("rows_surviving"))
+    return checked.outcomes().join(surviving, "batch_dir", "left").fillna(0, ["rows_surviving"]).drop("batch_dir")

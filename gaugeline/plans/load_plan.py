@@ -18,6 +18,7 @@ from gaugeline.operators.ordering import latest_per_key
 from gaugeline.operators.records import RECORDS_PER_BLOCK, parse_records
 from gaugeline.operators.sidecars import parse_sidecars
 from gaugeline.operators.sites import latest_details
+from gaugeline.operators.sizes import in_one_piece_if_small, is_small
 from gaugeline.schemas import FILE_KEY, LOAD_MODES, NUMBERS, READING, SCOPE_KEY, SERIES_KEY, SYNC, UPSERT
 from gaugeline.sources.store import Revision
 from gaugeline.workspace import materialize, run_together
@@ -50,7 +51,7 @@ def check_files(files: DataFrame, catalog: Catalog | None, mode: str | Column =
     )
     load_mode, modes = (F.lit(mode), (mode,)) if isinstance(mode, str) else (mode, LOAD_MODES)
     verdicts = validation.in_mode(validation.judge_files(records, sidecars), load_mode)
-    return CheckedFiles(materialize(verdicts), records, modes)
+    return CheckedFiles(in_one_piece_if_small(materialize(verdicts)), records, modes)
 
 
 class LoadPlan:
@@ -58,7 +59,8 @@ class LoadPlan:
 
     def __init__(self, checked: CheckedFiles, files: DataFrame, order: list[str]):
         self.checked = checked
-        self.files = materialize(files.orderBy(*order).withColumn("turn", F.monotonically_increasing_id()))
+        in_order = files.coalesce(1).sortWithinPartitions(*order) if is_small(checked.verdicts) else files.sort(*order)
+        self.files = in_one_piece_if_small(materialize(in_order.withColumn("turn", F.monotonically_increasing_id())))
         self.loaded = self.files.where("status = 'loaded'")
 
     @classmethod
@@ -89,18 +91,20 @@ class LoadPlan:
     def apply(self, revision: Revision) -> None:
         """Write the site table and the observations."""
         sites = revision.save_sites(self.site_details())
-        standing = materialize(
-            with_site_key(self.standing_files(), sites).select(*FILE_KEY, *SERIES_KEY, "turn", "load_mode", "data_rows")
-        )
+        standing = with_site_key(self.standing_files(), sites)
+        standing = materialize(standing.select(*FILE_KEY, *SERIES_KEY, "turn", "load_mode", "data_rows"))
         cleared = standing.where(f"load_mode = '{SYNC}'").select(*SCOPE_KEY) if SYNC in self.checked.modes else None
         overwrites = UPSERT in self.checked.modes
         revision.change_observations(Changes(self.final_rows(standing, SERIES_KEY), cleared, overwrites))
 
 
 def batch_outcomes(batches: DataFrame, files: DataFrame) -> DataFrame:
-    """Each batch with the `code` and `failed_file` that stopped it, and its counts. `files` have a `status`."""
+    """Each batch with the `code` and `failed_file` that stopped it, its counts, and the fault's `message`.
+
+    `files` are verdicts with a `status`.
+    """
     counts = files.groupBy("batch_dir").agg(
-        validation.stopping_fault().alias("stop"),
+        validation.stopping_fault(validation.verdict_message().alias("message")).alias("stop"),
         F.expr("count(*) AS files_found"),
         F.expr("count_if(status = 'loaded') AS files_loaded"),
         F.expr("sum(IF(status = 'loaded', data_rows, 0)) AS rows_written"),
@@ -110,4 +114,5 @@ def batch_outcomes(batches: DataFrame, files: DataFrame) -> DataFrame:
         "coalesce(stop.code, 'ok') AS code",
         "stop.file_name AS failed_file",
         *(f"coalesce({name}, 0) AS {name}" for name in ["files_found", "files_loaded", "rows_written"]),
+        "stop.message",
     )

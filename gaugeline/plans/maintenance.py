@@ -1,8 +1,9 @@
-"""Upkeep of the store: deleting series and sites, compacting, and checking its constraints."""
+"""Upkeep of the store: deleting series and sites, merging sites, repartitioning, and checking its constraints."""
 
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from gaugeline.operators import constraints
 from gaugeline.operators.deliveries import named_scopes
 from gaugeline.operators.frames import union_all
+from gaugeline.operators.joins import look_up
 from gaugeline.operators.merge import Changes
-from gaugeline.schemas import NATURAL_KEYS, PRIMARY_KEYS
+from gaugeline.operators.proximity import group_nearby_sites
+from gaugeline.schemas import NATURAL_KEYS, PRIMARY_KEYS, SCOPE_KEY, STORE_SCHEMAS
 from gaugeline.sources.store import Snapshot, Store
 from gaugeline.sources.tables import write_table
 from gaugeline.workspace import materialize, run_together
@@ -42,7 +45,62 @@ def delete_sites(store: Store, sites: DataFrame) -> None:
         def rewrite(name: str) -> None:
             revision.write(name, before.table(name).join(doomed, "site_pk", "left_anti"))
 
-        run_together(store.spark, *(partial(rewrite, name) for name in TABLES_BY_SITE))
+        scopes = before.observations.select(*SCOPE_KEY).distinct().join(doomed, "site_pk", "left_semi")
+        clear = partial(revision.change_observations, Changes(cleared=scopes))
+        run_together(store.spark, clear, partial(rewrite, "sites"), partial(rewrite, "visual_observations"))
+
+
+def misspelt_sites(sites: DataFrame, metres: float = 100.0) -> DataFrame:
+    """(site_pk, site_id, survivor_pk, survivor_id) of the sites that duplicate one with a lower key.
+
+    Two sites are the same if they stand in one group of nearby sites, and their IDs differ only in the case of ASCII
+    letters and in spaces at either end.
+    """
+    spelling = F.translate(F.trim("site_id"), ascii_uppercase, ascii_lowercase).alias("spelling")
+    groups = group_nearby_sites(sites, metres).drop("group_size")
+    grouped = materialize(sites.select("site_pk", "site_id", spelling).join(groups, "site_pk"))
+    same = ["group_pk", "spelling"]
+    survivors = grouped.groupBy(*same).agg(
+        F.min("site_pk").alias("survivor_pk"), F.min_by("site_id", "site_pk").alias("survivor_id")
+    )
+    return look_up(grouped, survivors, same).where("site_pk != survivor_pk").drop(*same)
+
+
+def _moved_to_survivors(rows: DataFrame, merges: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of merged sites and their survivors, under the survivor's key, with `former_site_pk` and `is_kept`."""
+    sites = merges.selectExpr("explode(array(site_pk, survivor_pk)) AS former_site_pk", "survivor_pk AS site_pk")
+    moved = look_up(rows.withColumnRenamed("site_pk", "former_site_pk"), sites.distinct(), ["former_site_pk"])
+    lowest = moved.groupBy(*key).agg(F.min("former_site_pk").alias("lowest"))
+    ranked = look_up(moved, lowest, key)
+    return materialize(ranked.selectExpr(*rows.columns, "former_site_pk", "former_site_pk = lowest AS is_kept"))
+
+
+def merge_sites(store: Store, merges: DataFrame) -> DataFrame:
+    """Fold each `site_pk` of `merges` into its `survivor_pk`, with its observations and pictures. Returns `merges`.
+
+    Where rows then share a key, that of the lowest former site stays. The others are kept in the reports
+    `observations_set_aside` and `pictures_set_aside`.
+    """
+    with store.revise() as revision:
+        before = revision.before
+        merges, all_pictures = revision.write("merged_sites", merges), before.table("visual_observations")
+        readings, pictures = run_together(
+            store.spark,
+            partial(_moved_to_survivors, before.observations, merges, PRIMARY_KEYS["observations"]),
+            partial(_moved_to_survivors, all_pictures, merges, PRIMARY_KEYS["visual_observations"]),
+        )
+        is_moved = F.col("site_pk") != F.col("former_site_pk")
+        emptied = readings.where(is_moved).selectExpr("former_site_pk AS site_pk", "type_pk").distinct()
+        others = all_pictures.join(pictures.selectExpr("former_site_pk AS site_pk").distinct(), "site_pk", "left_anti")
+        tables = {
+            "sites": before.sites.join(merges, "site_pk", "left_anti"),
+            "visual_observations": others.unionByName(pictures.where("is_kept").select(*others.columns)),
+            "observations_set_aside": readings.where("NOT is_kept").drop("is_kept"),
+            "pictures_set_aside": pictures.where("NOT is_kept").drop("is_kept"),
+        }
+        move = partial(revision.change_observations, Changes(readings.where(is_moved & F.col("is_kept")), emptied))
+        run_together(store.spark, move, *(partial(revision.write, *table) for table in tables.items()))
+    return merges
 
 
 def rows_per_site(snapshot: Snapshot) -> DataFrame:
@@ -53,11 +111,15 @@ def rows_per_site(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def compact(store: Store) -> None:
-    """Fold waiting change sets into the observations and sort them, so that filters on type and site skip files."""
-    order = ["type_pk", "site_pk", "method_pk", "sample_pk", "obs_time"]
+def repartition(store: Store) -> None:
+    """Rewrite all observations in partitions that suit their present size. Worth it when they have grown manyfold."""
     with store.revise() as revision:
-        revision.write("observations", revision.before.observations.orderBy(*order))
+        revision.write("observations", revision.before.observations)
+
+
+def audit_nulls(snapshot: Snapshot) -> DataFrame:
+    """Count the nulls, empty strings and non-finite numbers in every column of the store. Only nulls break a rule."""
+    return constraints.profile_tables({name: snapshot.table(name) for name in STORE_SCHEMAS})
 
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame], orphans_path: str) -> DataFrame:

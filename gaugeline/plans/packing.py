@@ -1,28 +1,38 @@
-"""Packing loose files into the Parquet tables that loads and streams also accept.
+"""Packing loose files: into the Parquet tables that loads and streams also accept, and into archives for a spool.
 
-Millions of small files are slow to open, and a stream over them has to keep all their names in one process.
-Each run here lists the files on the executors and adds those that the table lacks, empty and hidden ones
-included. A file is packed once, so it must be whole by then.
+Millions of small files are slow to open again and again. Each run of `pack_landing` or `pack_spool` lists them on
+the executors and adds those that the table lacks or has in an older version, empty and hidden ones included.
 """
 
+import gzip
+import tarfile
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import filesystem
+from gaugeline.operators.frames import map_rows
+from gaugeline.operators.joins import look_up
+from gaugeline.operators.ordering import with_serial
+from gaugeline.schemas import LOAD_MODES, SYNC, UPSERT
 from gaugeline.sources import folders
-from gaugeline.sources.landing import Landing, list_landing, read_listed_files
-from gaugeline.sources.spool import read_listed_archives
+from gaugeline.sources.landing import RESENT_MARK, Landing, is_packed, list_landing, read_landing, read_listed_files
+from gaugeline.sources.spool import list_spool, read_listed_archives
 from gaugeline.sources.tables import is_table_path, read_as, table_writer
-from gaugeline.workspace import scratch_scope
+from gaugeline.workspace import materialize, scratch_scope
+
+_END_OF_ARCHIVE = gzip.compress(bytes(2 * tarfile.BLOCKSIZE), mtime=0)
 
 
-def _not_yet_packed(listing: DataFrame, table: str, name: str, *listed_as: str) -> DataFrame:
-    spark = listing.sparkSession
+def _packed(spark: SparkSession, table: str, name: str) -> DataFrame:
     if not is_table_path(table):
         raise ValueError(f"The name of a packed table must end in .parquet, unlike {table!r}.")
-    if not filesystem.exists(spark, table):
-        return listing
-    packed = read_as(spark, table, name).selectExpr(*listed_as)
-    return listing.join(packed, packed.columns, "left_anti").select(*listing.columns)
+    filesystem.make_folder(spark, table)
+    return read_as(spark, table, name)
+
+
+def _not_among(listing: DataFrame, packed: DataFrame) -> DataFrame:
+    return materialize(listing.join(packed, packed.columns, "left_anti").select(*listing.columns))
 
 
 def _append(rows: DataFrame, table: str) -> int:
@@ -33,19 +43,52 @@ def _append(rows: DataFrame, table: str) -> int:
 
 
 def pack_landing(spark: SparkSession, landing: Landing, table: str) -> int:
-    """Add the new files of a landing area to a packed table, and return their number."""
+    """Add the new and the changed files of a landing area to a packed table, and return their number."""
     with scratch_scope(spark):
-        listing = list_landing(spark, landing)
-        new = _not_yet_packed(listing, table, "landing_files", "batch_dir AS folder_name", "file_name")
+        packed = _packed(spark, table, "landing_files").withColumnRenamed("batch_dir", "folder_name").drop("file_text")
+        new = _not_among(list_landing(spark, landing), packed)
+        if not new.join(packed, ["folder_name", "file_name"], "left_semi").isEmpty():
+            filesystem.make_folder(spark, f"{table}/{RESENT_MARK}")
         return _append(read_listed_files(new), table)
 
 
 def pack_spool(spark: SparkSession, spool: str, table: str) -> int:
-    """Add the new archives of a spool to a packed table, and return their number.
+    """Add the new uploads of a spool, also those under an old key, to a packed table, and return their number.
 
     Drain a stream of the table between runs rather than during one, so that it sees archives in order.
     """
     with scratch_scope(spark):
-        listing = folders.list_files(folders.named_folders(spark, [spool]))
-        new = _not_yet_packed(listing, table, "spool_archives", "object_key AS file_name")
-        return _append(read_listed_archives(new, spool), table)
+        packed = _packed(spark, table, "spool_archives").selectExpr("object_key file_name", "uploaded_at modified_at")
+        return _append(read_listed_archives(_not_among(list_spool(spark, spool), packed), spool), table)
+
+
+def _compressed_members(files):
+    for batch_dir, file_name, modified_second, content in files:
+        member = tarfile.TarInfo(f"./{file_name}")
+        member.size, member.mtime = len(content), modified_second
+        entry = member.tobuf(tarfile.PAX_FORMAT, "utf-8") + content + bytes(-len(content) % tarfile.BLOCKSIZE)
+        yield batch_dir, file_name, gzip.compress(entry, compresslevel=6, mtime=0)
+
+
+def archive_landing(
+    spark: SparkSession, landing: Landing, spool: str, mode: str = UPSERT, first_epoch: int | None = None
+) -> DataFrame:
+    """Write each folder, with all its files unchanged, as one archive of a new spool. Returns (batch_dir, object_key).
+
+    Keys ask for `mode` and count seconds in folder order from `first_epoch`, by default from now. An archive gets
+    its key only when it is whole. Each file is a gzip member of its own, so many tasks compress a large folder.
+    """
+    if mode not in LOAD_MODES:
+        raise ValueError(f"The mode must be one of {LOAD_MODES}, not {mode!r}.")
+    files = read_landing(spark, landing) if is_packed(landing) else folders.read_files(list_landing(spark, landing))
+    files = files.toDF("batch_dir", "file_name", "modified_at", "content")
+    contents = files.selectExpr("batch_dir", "file_name", "unix_seconds(modified_at)", "binary(content)")
+    members = materialize(map_rows(contents, _compressed_members, "batch_dir string, member string, content binary"))
+    first_epoch = int(time.time()) if first_epoch is None else first_epoch
+    numbered = with_serial(members.select("batch_dir").distinct(), ["batch_dir"], "epoch", first_epoch)
+    key = f"concat('{'df.' if mode == SYNC else ''}', epoch, '.tar.gz') AS object_key"
+    keys = materialize(numbered.selectExpr("batch_dir", key))
+    pieces = look_up(members, keys, ["batch_dir"]).selectExpr("object_key", "struct(0, member)", "content")
+    ends = keys.selectExpr("object_key", "struct(1, '' AS member)", f"X'{_END_OF_ARCHIVE.hex()}'")
+    folders.write_files(pieces.union(ends).toDF("file_name", "piece_no", "content"), spool)
+    return keys

@@ -4,6 +4,7 @@ An archive that loads without a fault is retired and its message acknowledged. O
 spool, and its message on the queue.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,25 +15,26 @@ from gaugeline.operators.frames import union_all
 from gaugeline.plans.archives import CheckedArchives, check_archives
 from gaugeline.plans.load_plan import LoadPlan
 from gaugeline.sources.queue import POLL_ORDER, worker_requests
-from gaugeline.sources.spool import OBJECT_KEY, fetch_archives
+from gaugeline.sources.spool import OBJECT_KEY, Buckets, fetch_archives, upload_parts
 from gaugeline.workspace import materialize
 
 _POLL = f"struct({', '.join(POLL_ORDER)})"
+_FAULT = ["code", "failed_file", "message"]
 
 
 @dataclass(frozen=True)
 class Shift:
-    """A run of polls. `fetched` has each archive they ask for, with `is_sound` and its first and last poll."""
+    """A run of polls. `fetched` has each archive they ask for, with its fault and its first and last poll."""
 
     requests: DataFrame
     fetched: DataFrame
     archives: CheckedArchives
 
     def outcomes(self) -> DataFrame:
-        """Each poll's `outcome`, and whether its message is `acknowledged`."""
+        """Each poll's `outcome`, whether its message is `acknowledged`, and what was found in its archive."""
         outcome = F.expr(f"""
             CASE WHEN outcome IS NOT NULL THEN outcome
-                 WHEN NOT is_sound THEN 'failed'
+                 WHEN code != 'ok' THEN 'failed'
                  WHEN first_poll = {_POLL} THEN 'loaded'
                  ELSE 'missing' END""")
         # An idle queue gives mostly empty polls, which would all meet in one task of the join.
@@ -41,24 +43,30 @@ class Shift:
         return (
             union_all([answered, keyless])
             .withColumn("outcome", outcome)
-            .selectExpr(*self.requests.columns, "outcome IN ('ignored', 'loaded') AS acknowledged")
+            .select(*self.requests.columns, "uploaded_at", *_FAULT)
+            .withColumn("acknowledged", F.col("outcome").isin("ignored", "loaded"))
         )
 
     def plan(self) -> LoadPlan:
         """A sound archive loads at its first poll. A faulty one does at each, and the last overwrites the others."""
-        return self.archives.plan(self.fetched.selectExpr("object_key", "IF(is_sound, first_poll, last_poll)"))
+        return self.archives.plan(self.fetched.selectExpr("batch_dir", "IF(code = 'ok', first_poll, last_poll)"))
 
 
-def plan_shift(polls: DataFrame, spool: str, catalog: Catalog, retired: DataFrame | None = None) -> Shift:
-    """Fetch and check each archive that the polls ask for, once however often they ask, unless it is `retired`."""
+def plan_shift(
+    polls: DataFrame,
+    spool: str | Buckets,
+    catalog: Catalog,
+    not_retired: Callable[[DataFrame], DataFrame] | None = None,
+) -> Shift:
+    """Fetch and check each archive that the polls ask for, once however often they ask.
+
+    Where retired archives stay in the spool, `not_retired` must filter them out.
+    """
     requests = materialize(worker_requests(polls))
     wanted = requests.where("object_key IS NOT NULL").groupBy(*OBJECT_KEY)
     wanted = wanted.agg(F.expr(f"min({_POLL}) AS first_poll"), F.expr(f"max({_POLL}) AS last_poll"))
-    if retired is not None:
-        wanted = wanted.join(retired, OBJECT_KEY, "left_anti")
-    wanted = materialize(wanted)
     archives = fetch_archives(spool, wanted)
-    checked = check_archives(archives, catalog)
-    soundness = checked.outcomes().selectExpr("object_key", "code = 'ok' AS is_sound")
-    fetched = wanted.join(archives, OBJECT_KEY, "left_semi").join(soundness, "object_key")
+    checked = check_archives(not_retired(archives) if not_retired else archives, catalog)
+    uploaded_at = f"{upload_parts('batch_dir')['uploaded_at']} AS uploaded_at"
+    fetched = checked.outcomes().selectExpr("batch_dir", *OBJECT_KEY, uploaded_at, *_FAULT).join(wanted, OBJECT_KEY)
     return Shift(requests, materialize(fetched), checked)

@@ -1,22 +1,25 @@
 """The spool of archives, and the queue that announces them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.analytics.inventory import same_second_twins
 from gaugeline.analytics.traffic import match_spool_with_queue
 from gaugeline.operators.catalog import with_series_name
 from gaugeline.plans.archives import load_spool, preview_archives
+from gaugeline.plans.packing import archive_landing
 from gaugeline.plans.worker import plan_shift
-from gaugeline.queries.data_folder import spool_path, stored, trial_store
-from gaugeline.schemas import SERIES_KEY, SERIES_NAME
+from gaugeline.queries.data_folder import landing_path, spool_path, stored, trial_store
+from gaugeline.schemas import SERIES_KEY, SERIES_NAME, SYNC
 from gaugeline.sources.queue import notifications
 from gaugeline.sources.spool import read_spool, unpack_archives
 from gaugeline.sources.store import Snapshot
 from gaugeline.sources.tables import read_table
+from gaugeline.workspace import new_folder
 
 
-def _after_load(spark: SparkSession, data_dir: str, max_change_sets: int = 0) -> Snapshot:
-    store = trial_store(spark, data_dir, max_change_sets)
+def _after_load(spark: SparkSession, data_dir: str) -> Snapshot:
+    store = trial_store(spark, data_dir)
     load_spool(store, spool_path(data_dir))
     return store.snapshot()
 
@@ -26,6 +29,14 @@ def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_archives(read_spool(spark, spool_path(data_dir)))
 
 
+def pack_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack each landing folder into an archive that asks for a sync, and list the members read back from them."""
+    spool = new_folder(spark, "spool")
+    keys = archive_landing(spark, landing_path(data_dir), spool, SYNC)
+    members = unpack_archives(read_spool(spark, spool)).withColumn("sha256", F.sha2("file_text", 256))
+    return members.join(keys, "object_key").select("batch_dir", "file_name", "object_key", "size_bytes", "sha256")
+
+
 def load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations after loading all archives in order of upload, each upserted or synced by its name."""
     return _after_load(spark, data_dir).named_observations
@@ -33,12 +44,13 @@ def load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's mode, outcome and first fault, and how many of its rows later archives leave standing."""
-    return preview_archives(read_spool(spark, spool_path(data_dir)), stored(spark, data_dir).catalog)
+    report = preview_archives(read_spool(spark, spool_path(data_dir)), stored(spark, data_dir).catalog)
+    return report.drop("bucket_name", "message")
 
 
 def find_same_second_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that the archives leave stored twice in one second, once by a sync and once by an upsert."""
-    loaded = _after_load(spark, data_dir, max_change_sets=1)
+    loaded = _after_load(spark, data_dir)
     twins = same_second_twins(loaded.observations)
     return with_series_name(twins, loaded.sites, loaded.catalog).select(*SERIES_NAME, *twins.drop(*SERIES_KEY).columns)
 

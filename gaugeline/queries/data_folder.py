@@ -8,13 +8,13 @@ from gaugeline.sources.tables import read_table, table_path
 from gaugeline.workspace import new_folder
 
 
-def trial_store(spark: SparkSession, data_dir: str, max_change_sets: int = 0) -> Store:
-    """The folder's store, with its revisions going to a new place. By default each job writes whole tables."""
-    return ParquetStore(spark, data_dir, new_folder(spark, "revisions"), max_change_sets)
+def trial_store(spark: SparkSession, data_dir: str) -> Store:
+    """The folder's store, with its revisions going to a new place."""
+    return ParquetStore(spark, data_dir, new_folder(spark, "revisions"))
 
 
 def stored(spark: SparkSession, data_dir: str) -> Snapshot:
-    return ParquetStore(spark, data_dir).snapshot(0)
+    return ParquetStore(spark, data_dir).snapshot()
 
 
 def landing_path(data_dir: str) -> str:

@@ -7,7 +7,8 @@ Arrow's file systems, which cover local and mounted disks, HDFS, S3, GCS and Azu
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from contextlib import nullcontext, suppress
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from gaugeline import filesystem
 from gaugeline.operators.frames import map_rows
-from gaugeline.sources.tables import file_stream
 from gaugeline.workspace import materialize
 
 BYTES_PER_TASK = 128 << 20
@@ -28,9 +28,12 @@ BYTES_PER_TASK = 128 << 20
 # Opening a file is taken to cost as much as reading this many bytes.
 OPEN_COST_BYTES = 64 << 10
 
+# Folders are dealt out to the tasks anew down to this depth. Deeper ones are listed together with their parent.
+SPREAD_LEVELS = 2
+
 OBJECT_STORES = ("s3", "gcs", "abfs")
 
-_LISTING_SCHEMA = "folder_name string, folder_uri string, file_name string, modified_at timestamp, size_bytes bigint"
+LISTING_SCHEMA = "folder_name string, folder_uri string, file_name string, modified_at timestamp, size_bytes bigint"
 _CONTENT_SCHEMA = "folder_name string, file_name string, modified_at timestamp, content binary"
 
 
@@ -48,12 +51,19 @@ def _subfolders(folders):
                 yield entry.base_name, f"{uri.rstrip('/')}/{quote(entry.base_name)}"
 
 
-def _all_files(folders):
-    for name, uri in folders:
+def _opened_folders(recursive, entries):
+    """Replace each folder, which is an entry without a size, by what is in it."""
+    for (name, uri), of_root in groupby(entries, itemgetter(0, 1)):
         system, path = open_folder(uri)
-        for entry in system.get_file_info(FileSelector(path, recursive=True)):
-            if entry.is_file:
-                yield name, uri, entry.path[len(path) + 1 :], entry.mtime, entry.size
+        for entry in of_root:
+            if entry[-1] is not None:
+                yield entry
+                continue
+            for found in system.get_file_info(FileSelector(f"{path}/{entry[2]}".rstrip("/"), recursive=recursive)):
+                if found.is_file:
+                    yield name, uri, found.path[len(path) + 1 :], found.mtime, found.size
+                elif found.type == FileType.Directory and not recursive:
+                    yield name, uri, found.path[len(path) + 1 :], None, None
 
 
 def _existing_files(candidates):
@@ -65,15 +75,15 @@ def _existing_files(candidates):
                 yield name, uri, file_name, entry.mtime, entry.size
 
 
-def _contents(listing):
-    for (name, uri), files in groupby(listing, itemgetter(0, 1)):
-        system, path = open_folder(uri)
-        for _, _, file_name, modified_at, size_bytes in files:
-            if not size_bytes:
-                yield name, file_name, modified_at, b""
-                continue
-            with system.open_input_stream(f"{path}/{file_name}", compression=None) as stream:
-                yield name, file_name, modified_at, stream.read()
+def _contents(missing_ok, listing):
+    opened = lru_cache(open_folder)
+    for name, uri, file_name, modified_at, size_bytes in listing:
+        (system, path), content = opened(uri), b""
+        with suppress(FileNotFoundError) if missing_ok else nullcontext():
+            if size_bytes:
+                with system.open_input_stream(f"{path}/{file_name}", compression=None) as stream:
+                    content = stream.read()
+        yield name, file_name, modified_at, content
 
 
 def _write_pieces(uri, pieces):
@@ -104,54 +114,61 @@ def subfolders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame) -> DataFrame:
-    """Every file below each folder, with its path inside that folder as `file_name`."""
+    """Every file below each folder, with its path inside that folder as `file_name`.
+
+    Subfolders are listed by separate tasks. The entries of a single folder come from one call, and so one task.
+    """
     cores = folders.sparkSession.sparkContext.defaultParallelism
-    return map_rows(folders.repartition(cores, "folder_uri"), _all_files, _LISTING_SCHEMA)
+    entries = folders.selectExpr("*", "'' AS file_name", "timestamp(NULL) AS modified_at", "bigint(NULL) AS size_bytes")
+    for level in range(SPREAD_LEVELS + 1):
+        spread = entries.repartition(cores, "folder_uri", "file_name").sortWithinPartitions("folder_uri")
+        entries = map_rows(spread, partial(_opened_folders, level == SPREAD_LEVELS), LISTING_SCHEMA)
+    return entries
 
 
-def find_files(folder: str, names: DataFrame) -> DataFrame:
-    """The listing of those `file_name` that exist in a folder. Names that could lead out of it match nothing."""
+def inside(folder: str, names: DataFrame) -> DataFrame:
+    """Add to each row the `folder_name` and `folder_uri` of one folder."""
     uri = filesystem.to_uri(names.sparkSession, folder)
-    inside = names.where(r"""
+    return names.withColumns({"folder_name": F.lit(folder), "folder_uri": F.lit(uri)})
+
+
+def find_files(candidates: DataFrame) -> DataFrame:
+    """The listing of those (folder_name, folder_uri, file_name) that exist, found without listing any folder.
+
+    Names that could lead out of their folder match nothing.
+    """
+    safe = candidates.select("folder_name", "folder_uri", "file_name").where(r"""
         forall(split(file_name, '/'),
                part -> part NOT IN ('', '.', '..') AND octet_length(part) <= 255 AND NOT contains(part, '\0'))""")
-    candidates = inside.select(F.lit(folder).alias("folder_name"), F.lit(uri).alias("folder_uri"), "file_name")
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    return map_rows(candidates.repartition(cores, "file_name"), _existing_files, _LISTING_SCHEMA)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    spread = safe.repartition(cores, "file_name").sortWithinPartitions("folder_uri")
+    return map_rows(spread, _existing_files, LISTING_SCHEMA)
 
 
-def read_files(listing: DataFrame) -> DataFrame:
-    """(folder_name, file_name, modified_at, content) of listed files, in tasks of about equal size.
+def open_files(listing: DataFrame, tasks: int, missing_ok: bool = False) -> DataFrame:
+    """(folder_name, file_name, modified_at, content) of a table or stream of listed files.
 
     A file that is listed with size 0 is not opened.
     """
+    spread = listing.repartition(tasks, "folder_uri", "file_name")
+    return map_rows(spread, partial(_contents, missing_ok), _CONTENT_SCHEMA)
+
+
+def read_files(listing: DataFrame) -> DataFrame:
+    """The same for a table, in as many tasks as its size calls for."""
     listing = materialize(listing)
     cost = listing.selectExpr(f"sum(size_bytes + {OPEN_COST_BYTES})").first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, 1 + cost // (1 << 20)), cost // BYTES_PER_TASK)
-    spread = listing.repartition(tasks, "folder_uri", "file_name").sortWithinPartitions("folder_uri")
-    return map_rows(spread, _contents, _CONTENT_SCHEMA)
-
-
-def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder and its subfolders as (path inside it, modified_at, content).
-
-    This is Spark's own file stream, which remembers the files it has seen. So it does pass over empty files
-    and hidden names, and it expects a file to be whole when it appears.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = file_stream(spark, schema, files_per_batch).load(root, format="binaryFile", recursiveFileLookup=True)
-    inside = F.substr("path", F.lit(len(filesystem.qualify(spark, root).rstrip("/")) + 2))
-    return files.select(inside.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+    return open_files(listing, max(min(cores, 1 + cost // (1 << 20)), cost // BYTES_PER_TASK))
 
 
-def write_files(pieces: DataFrame, folder: str) -> int:
-    """Write (file_name, piece_no, content) rows to a new folder, and return the number of files.
+def write_files(pieces: DataFrame, folder: str, exist_ok: bool = False) -> int:
+    """Write (file_name, piece_no, content) rows to a folder, by default a new one, and return the number of files.
 
     The pieces of a file are streamed out in order, so no file is ever held in memory.
     """
     spark = pieces.sparkSession
-    filesystem.make_new_folder(spark, folder)
+    (filesystem.make_folder if exist_ok else filesystem.make_new_folder)(spark, folder)
     write = partial(_write_pieces, filesystem.to_uri(spark, folder))
     in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "piece_no")
     return map_rows(in_order.selectExpr("file_name", "binary(content)"), write, "file_name string").count()

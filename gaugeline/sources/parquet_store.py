@@ -1,73 +1,110 @@
 """A store of Parquet tables, which jobs never change in place.
 
-A job writes the tables it changes to a folder of its own, and then publishes a short manifest that says where
-each table now is. Readers follow the newest manifest, so they see all of a job's writes or none of them.
+The observations are partitioned, and a job rewrites only the partitions that it changes. It writes them, and any
+other table, to a folder of its own, and then swaps in a new pointer that says where each now is. Readers follow
+the pointer, so they see all of a job's writes or none of them.
 
-    <store>/<table>.parquet                          the tables before the first job
-    <store>/revisions/job-<random>/<table>.parquet   what one job wrote
-    <store>/revisions/manifests/<number>.json        where the tables are after that job
+    <store>/<table>.parquet                                              the tables before the first job
+    <store>/revisions/job-<random>/<table>.parquet                       a table that one job wrote
+    <store>/revisions/job-<random>/observations-<n>/partition=<number>   a partition that it wrote
+    <store>/revisions/manifests/<highest number>.json                    the pointer
 
-A job that finds that another has published in the meantime fails.
+A job that finds that another has swapped the pointer in the meantime fails.
 """
 
 import logging
-from collections.abc import Iterator
+import time
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.filesystem import OwnFolder
-from gaugeline.operators.frames import empty_table
-from gaugeline.operators.merge import Changes, apply_changes, combine_changes
+from gaugeline.filesystem import OwnFolder, child_names
+from gaugeline.functions.times import MICROS_PER_DAY
+from gaugeline.operators.constraints import refuse_nulls
+from gaugeline.operators.frames import empty_table, union_all
+from gaugeline.operators.merge import Changes, apply_changes
 from gaugeline.operators.sites import highest_key
-from gaugeline.schemas import OBSERVATION_COLUMNS, SCOPE_KEY, STORE_SCHEMAS
+from gaugeline.operators.sizes import estimated_bytes, in_one_piece_if_small
+from gaugeline.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, SCOPE_KEY, STORE_SCHEMAS
 from gaugeline.sources.manifests import Manifests
 from gaugeline.sources.store import Revision, Snapshot, Store
-from gaugeline.sources.tables import read_as, table_path, write_table
-from gaugeline.workspace import run_together, scratch_scope
+from gaugeline.sources.tables import read_as, table_path, table_writer, write_table
+from gaugeline.workspace import materialize, run_together, scratch_scope
 
-MAX_CHANGE_SETS = 16
+PARTITION_BYTES = 128 << 20
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A partition holds one period of time for the sites and types that hash to one of `buckets`."""
+
+    buckets: int
+    period_days: int
+
+    @classmethod
+    def for_size(cls, table_bytes: int) -> "Layout":
+        """Partitions of about `PARTITION_BYTES` for a table that spans some years: yearly, or if large monthly."""
+        partitions = table_bytes // PARTITION_BYTES
+        return cls(1 + partitions // 8, 366) if partitions < 512 else cls(partitions // 64, 32)
+
+    def bucket(self) -> Column:
+        return F.expr(f"pmod(xxhash64(bigint(site_pk), bigint(type_pk)), {self.buckets})")
+
+    def partition(self) -> Column:
+        period = F.expr(f"unix_micros(obs_time) div {self.period_days * MICROS_PER_DAY}")
+        return period * self.buckets + self.bucket()
+
+
 class ParquetStore(Store):
     """A store at `path`, whose revisions may be kept elsewhere so that `path` itself is only read.
 
-    A job's changes to the observations are written as a change set, at a cost that does not depend on the
-    size of the store. Up to `max_change_sets` of them wait and are applied by readers; the job that would
-    exceed this number writes the whole merged table as well. With 0, every job does.
+    The first job that changes the observations partitions them, by `layout` or else by their size. What this object
+    wrote and a later job of it replaced is removed after `keep_replaced`, which gives readers time to finish.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, revisions_path: str | None = None, max_change_sets: int = MAX_CHANGE_SETS
+        self,
+        spark: SparkSession,
+        path: str,
+        revisions_path: str | None = None,
+        layout: Layout | None = None,
+        keep_replaced: timedelta = timedelta(hours=6),
     ):
         self.spark = spark
         self.path = path
         self.revisions_path = revisions_path or f"{path}/revisions"
-        self.max_change_sets = max_change_sets
-        self._manifests = Manifests(spark, self.revisions_path)
+        self.layout = layout
+        self.keep_replaced = keep_replaced
+        self._pointers = Manifests(spark, self.revisions_path)
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[float, Callable[[], None]]] = deque()
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, **tables: DataFrame) -> "ParquetStore":
-        """Make a new store from the given tables. The others start empty."""
+        """Make a new store from the given tables, which must hold no null. The others start empty."""
         if unknown := tables.keys() - STORE_SCHEMAS.keys():
             raise ValueError(f"A store has no tables named {sorted(unknown)}.")
-
-        def write(name: str) -> None:
-            empty = empty_table(spark, STORE_SCHEMAS[name])
-            write_table(tables.get(name, empty).select(*empty.columns).to(empty.schema), table_path(path, name))
-
-        run_together(spark, *(partial(write, name) for name in STORE_SCHEMAS))
+        empty = {name: empty_table(spark, schema) for name, schema in STORE_SCHEMAS.items()}
+        given = {name: table.select(*empty[name].columns).to(empty[name].schema) for name, table in tables.items()}
+        refuse_nulls(given)
+        writes = (partial(write_table, table, table_path(path, name)) for name, table in (empty | given).items())
+        run_together(spark, *writes)
         return cls(spark, path)
 
-    def snapshot(self, number: int | None = None) -> "ParquetSnapshot":
-        """The tables as they are now, or as they were after the job with the given number."""
-        number = self._manifests.count() if number is None else number
-        manifest = self._manifests.read(number) if number else {"tables": {}, "change_sets": []}
-        return ParquetSnapshot(self, number, manifest)
+    def snapshot(self) -> "ParquetSnapshot":
+        number = self._pointers.count()
+        pointer = self._pointers.read(number) if number else {"tables": {}, "partitions": {}}
+        return ParquetSnapshot(self, number, pointer)
 
     @contextmanager
     def revise(self) -> Iterator[Revision]:
@@ -78,86 +115,133 @@ class ParquetStore(Store):
         except Exception:
             revision.folder.discard()
             raise
-        self._manifests.publish(revision.after.number, revision.after.manifest, revision.folder)
+        self._pointers.publish(revision.after.number, revision.after.pointer, revision.folder)
         log.info("Published revision %d of %s from %s", revision.after.number, self.path, revision.folder.name)
+        self._note_replaced(revision)
+        self.clear_replaced(self.keep_replaced)
+
+    def _note_replaced(self, revision: "ParquetRevision") -> None:
+        self._own[revision.folder.name] = revision.folder
+        now = time.monotonic()
+        for location in revision.before.folders_in_use() - revision.after.folders_in_use():
+            job, _, part = location.partition("/")
+            if job in self._own:
+                self._replaced.append((now, partial(self._own[job].discard, part)))
+        for job in self._own.keys() - {location.partition("/")[0] for location in revision.after.folders_in_use()}:
+            self._replaced.append((now, self._own.pop(job).discard))
+
+    def clear_replaced(self, older_than: timedelta = timedelta(0)) -> None:
+        """Remove the tables and partitions that this object wrote and has replaced at least so long ago."""
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= older_than.total_seconds():
+            self._replaced.popleft()[1]()
 
 
 class ParquetSnapshot(Snapshot):
-    """The tables after the job `number`. Later jobs do not affect them."""
+    """The tables after `number` jobs. Later jobs do not affect them until what they replace is cleared."""
 
-    def __init__(self, store: ParquetStore, number: int, manifest: dict):
+    def __init__(self, store: ParquetStore, number: int, pointer: dict):
         self.spark = store.spark
         self.number = number
-        self.manifest = manifest
+        self.pointer = pointer
         self._store = store
 
-    def _read(self, location: str | None, name: str) -> DataFrame:
-        path = f"{self._store.revisions_path}/{location}" if location else table_path(self._store.path, name)
-        return read_as(self.spark, path, name)
+    @property
+    def layout(self) -> Layout | None:
+        return Layout(**self.pointer["layout"]) if "layout" in self.pointer else None
 
-    def _changes(self, change_set: dict) -> Changes:
-        rows, cleared = change_set.get("rows"), change_set.get("cleared")
-        return Changes(
-            rows=self._read(rows, "observations") if rows else None,
-            cleared=self._read(cleared, "observations").select(*SCOPE_KEY) if cleared else None,
-            overwrites=change_set["overwrites"],
-        )
+    def _partition_folders(self, wanted: Callable[[int], bool] = lambda _: True) -> list[str]:
+        listed = self.pointer["partitions"].items()
+        return [f"{folder}/partition={number}" for folder, numbers in listed for number in filter(wanted, numbers)]
+
+    def partitions(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The observations in some partitions. The others are not even listed."""
+        paths = [f"{self._store.revisions_path}/{folder}" for folder in self._partition_folders(wanted)]
+        schema = STORE_SCHEMAS["observations"]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def table(self, name: str) -> DataFrame:
-        table = self._read(self.manifest["tables"].get(name), name)
-        if name == "observations" and self.manifest["change_sets"]:
-            return apply_changes(table, combine_changes([self._changes(each) for each in self.manifest["change_sets"]]))
-        return table
+        if name == "observations" and self.layout:
+            return self.partitions(lambda _: True)
+        location = self.pointer["tables"].get(name)
+        path = f"{self._store.revisions_path}/{location}" if location else table_path(self._store.path, name)
+        return read_as(self.spark, path, name)
 
     def report(self, name: str) -> DataFrame:
         """The last report that a job kept under this name."""
-        return self.spark.read.parquet(f"{self._store.revisions_path}/{self.manifest['tables'][name]}")
+        return self.spark.read.parquet(f"{self._store.revisions_path}/{self.pointer['tables'][name]}")
 
     def folders_in_use(self) -> set[str]:
-        """The job folders that this snapshot reads. Others can be retired once no older snapshot is wanted."""
-        change_sets = [each.get(part) for each in self.manifest["change_sets"] for part in ("rows", "cleared")]
-        return {path.partition("/")[0] for path in [*self.manifest["tables"].values(), *change_sets] if path}
+        """The tables and partitions under `revisions_path` that are read. The store's owner may remove the others."""
+        return {*self.pointer["tables"].values(), *self._partition_folders()}
 
 
 class ParquetRevision(Revision):
     def __init__(self, store: ParquetStore):
         self.before = store.snapshot()
-        self.after = ParquetSnapshot(store, self.before.number + 1, deepcopy(self.before.manifest))
+        self.after = ParquetSnapshot(store, self.before.number + 1, deepcopy(self.before.pointer))
         self.folder = OwnFolder(store.spark, store.revisions_path, "job")
         self._store = store
+        self._writes = count(1)
+
+    def _replace_partitions(self, is_replaced: Callable[[int], bool], rows: DataFrame, layout: Layout) -> None:
+        location = f"{self.folder.name}/observations-{next(self._writes)}"
+        path = f"{self._store.revisions_path}/{location}"
+        # Rebalancing splits the partition of a hot site over as many tasks, and so files, as it needs.
+        spread = rows.withColumn("partition", layout.partition()).hint("rebalance", "partition")
+        table_writer(spread.sortWithinPartitions("partition", *OBSERVATION_KEY)).partitionBy("partition").parquet(path)
+        names = (name.partition("=") for name in child_names(self._store.spark, path))
+        folders = {
+            folder: [number for number in numbers if not is_replaced(number)]
+            for folder, numbers in self.after.pointer["partitions"].items()
+        }
+        folders[location] = sorted(int(number) for column, _, number in names if column == "partition")
+        self.after.pointer["partitions"] = {folder: numbers for folder, numbers in folders.items() if numbers}
+        self.after.pointer["layout"] = asdict(layout)
+
+    def _partition_anew(self, rows: DataFrame, added_bytes: int = 0) -> None:
+        layout = self._store.layout or Layout.for_size(estimated_bytes(self.before.observations) + added_bytes)
+        self._replace_partitions(lambda _: True, rows.select(*OBSERVATION_COLUMNS), layout)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        written = write_table(table, table_path(self.folder.path, name))
-        self.after.manifest["tables"][name] = table_path(self.folder.name, name)
         if name == "observations":
-            self.after.manifest["change_sets"] = []
+            self._partition_anew(table)
+            return self.after.table(name)
+        written = write_table(table, table_path(self.folder.path, name))
+        self.after.pointer["tables"][name] = table_path(self.folder.name, name)
         return written
 
     def change_observations(self, changes: Changes) -> None:
-        """Write a change set, and the whole merged table if too many are now waiting."""
-        change_set = {"overwrites": changes.overwrites}
+        """Read and rewrite the partitions that get rows or hold a cleared scope, and no others."""
+        layout = self.after.layout
 
-        def write_part(part: str, table: DataFrame | None, columns: list[str]) -> None:
-            if table is not None:
-                write_table(table.select(*columns), table_path(self.folder.path, f"changes_{part}"))
-                change_set[part] = table_path(self.folder.name, f"changes_{part}")
+        def prepared(table: DataFrame | None, columns: list[str], place: Callable[[Layout], Column]):
+            if table is None:
+                return None, set()
+            table = materialize(table.select(*columns))
+            places = in_one_piece_if_small(table).select(place(layout)).distinct().collect() if layout else []
+            return table, {number for (number,) in places}
 
-        run_together(
+        (rows, partitions), (cleared, buckets) = run_together(
             self._store.spark,
-            partial(write_part, "rows", changes.rows, OBSERVATION_COLUMNS),
-            partial(write_part, "cleared", changes.cleared, SCOPE_KEY),
+            partial(prepared, changes.rows, OBSERVATION_COLUMNS, Layout.partition),
+            partial(prepared, changes.cleared, SCOPE_KEY, Layout.bucket),
         )
-        waiting = self.after.manifest["change_sets"]
-        waiting.append(change_set)
-        if len(waiting) > self._store.max_change_sets:
-            self.write("observations", self.after.table("observations"))
-
-    def first_free_site_key(self) -> int:
-        """A key beyond those in the original observations too, so that no new site inherits orphaned rows.
-
-        They are scanned once in the life of the store, as jobs write no orphans.
-        """
-        manifest = self.after.manifest
-        if "highest_original_site_key" not in manifest:
-            manifest["highest_original_site_key"] = highest_key(self._store.snapshot(0).observations, "site_pk")
-        return max(super().first_free_site_key(), manifest["highest_original_site_key"] + 1)
+        changes = replace(changes, rows=rows, cleared=cleared)
+        if layout is None:
+            merged = apply_changes(self.before.observations, changes)
+            self._partition_anew(merged, 0 if rows is None else estimated_bytes(rows))
+            return
+
+        def is_touched(partition: int) -> bool:
+            return partition in partitions or partition % layout.buckets in buckets
+
+        self._replace_partitions(is_touched, apply_changes(self.after.partitions(is_touched), changes), layout)
+
+    def first_free_site_key(self, with_observations: bool) -> int:
+        """The original observations are scanned once in the life of the store, as jobs write no orphans."""
+        pointer = self.after.pointer
+        if with_observations and "highest_site_key" not in pointer:
+            keys = union_all(table.select("site_pk") for table in (self.before.sites, self.before.observations))
+            pointer["highest_site_key"] = highest_key(keys, "site_pk")
+            return pointer["highest_site_key"] + 1
+        return max(highest_key(self.before.sites, "site_pk"), pointer.get("highest_site_key", 0)) + 1

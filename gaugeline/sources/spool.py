@@ -3,16 +3,19 @@
 import gzip
 import io
 import tarfile
-import zlib
-from urllib.parse import urlsplit
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline import filesystem
 from gaugeline.operators.frames import map_rows
 from gaugeline.operators.sizes import keeps_all_cores_busy
 from gaugeline.schemas import SYNC, UPSERT
 from gaugeline.sources import folders
+from gaugeline.sources.folder_feed import FolderFeed
 from gaugeline.sources.tables import is_table_path, read_as, stream_as
 from gaugeline.workspace import materialize
 
@@ -21,7 +24,28 @@ OBJECT_KEY = ["bucket_name", "object_key"]
 # Senders ask for a sync by naming the archive df.<anything>.tar.gz ("delete first").
 SYNC_KEY_PATTERN = "df.%.tar.gz"
 
-_MEMBER_SCHEMA = "object_key string, file_name string, status string, size_bytes bigint, file_text string"
+# Members wait in memory until their archive has proved complete. Those beyond this many bytes are inflated again.
+WAITING_BYTES = 256 << 20
+
+# The longest string that Spark can hold.
+_MAX_STRING_BYTES = (1 << 31) - 16
+
+_MEMBER_SCHEMA = "file_name string, status string, size_bytes bigint, file_text string"
+
+
+def upload_name() -> Column:
+    """One string that tells an archive from those in other buckets, and from other uploads under its key."""
+    return F.expr("concat(unix_micros(uploaded_at), '/', url_encode(bucket_name), '/', object_key)")
+
+
+def upload_parts(name: str) -> dict[str, str]:
+    """The expressions that take an `upload_name` apart again."""
+    parts = f"split({name}, '/', 3)"
+    return {
+        "uploaded_at": f"timestamp_micros(bigint({parts}[0]))",
+        "bucket_name": f"url_decode({parts}[1])",
+        "object_key": f"{parts}[2]",
+    }
 
 
 def load_mode_of(object_key: str) -> Column:
@@ -47,68 +71,128 @@ def read_listed_archives(listing: DataFrame, spool: str) -> DataFrame:
     return materialize(_as_archives(folders.read_files(listing), spool))
 
 
+def list_spool(spark: SparkSession, spool: str) -> DataFrame:
+    return folders.list_files(folders.named_folders(spark, [spool]))
+
+
 def read_spool(spark: SparkSession, spool: str) -> DataFrame:
     """Read a bucket, a folder or a packed `.parquet` table as (object_key, bucket_name, uploaded_at, archive_bytes)."""
     if is_table_path(spool):
         return read_as(spark, spool, "spool_archives")
-    return read_listed_archives(folders.list_files(folders.named_folders(spark, [spool])), spool)
+    return read_listed_archives(list_spool(spark, spool), spool)
 
 
-def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a spool as archives are added to it, oldest first."""
+def stream_spool(spark: SparkSession, spool: str, files_per_batch: int | None = None) -> DataFrame | FolderFeed:
+    """Follow a spool as archives are added or sent again. `files_per_batch` counts the files of a packed table."""
     if is_table_path(spool):
         return stream_as(spark, spool, "spool_archives", files_per_batch)
-    files = folders.stream_files(spark, spool, files_per_batch)
-    return _as_archives(files.withColumnRenamed("path", "file_name"), spool)
+    return FolderFeed(spark, partial(list_spool, spark, spool), partial(_as_archives, spool=spool))
 
 
-def fetch_archives(spool: str, wanted: DataFrame) -> DataFrame:
-    """Those archives of the spool whose bucket_name and object_key are in `wanted`."""
-    if is_table_path(spool):
-        archives = read_spool(wanted.sparkSession, spool).join(wanted, OBJECT_KEY, "left_semi")
-        # A table grows in order of upload, so a filter on that time spares reading the bytes of older archives.
-        first, last = archives.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").first()
-        return archives.where(F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
-    in_bucket = wanted.where(F.col("bucket_name") == bucket_name_of(spool))
-    names = in_bucket.selectExpr("object_key AS file_name").distinct()
-    return read_listed_archives(folders.find_files(spool, names), spool)
-
-
-def _open_complete(content: bytes) -> tuple[tarfile.TarFile, list[tarfile.TarInfo]]:
-    """Open an archive and list its members, after checking it to its very end."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content))
+class Buckets:
+    """Loose archives at a location such as `s3a://{bucket}` or `/data/spools/{bucket}`.
+
+    Each is fetched from the bucket that is asked for. A location without `{bucket}` serves only its own.
+    """
+
+    def __init__(self, location: str):
+        self.location = location
+
+    def locate(self, objects: DataFrame) -> DataFrame:
+        """Add `folder_uri` and `file_name` to those (bucket_name, object_key) that can be here."""
+        objects = objects.withColumn("file_name", F.col("object_key"))
+        if "{bucket}" not in self.location:
+            return folders.inside(self.location, objects.where(F.col("bucket_name") == bucket_name_of(self.location)))
+        uri = self.location
+        if not urlsplit(uri).scheme:
+            uri = filesystem.to_uri(objects.sparkSession, uri).replace(quote("{bucket}"), "{bucket}")
+        valid = objects.where(F.col("bucket_name").rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,254}\z"))
+        return valid.withColumn("folder_uri", F.replace(F.lit(uri), F.lit("{bucket}"), "bucket_name"))
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        located = self.locate(wanted.select(*OBJECT_KEY).distinct()).withColumn("folder_name", F.col("bucket_name"))
+        files = folders.read_files(folders.find_files(located)).join(located, ["folder_name", "file_name"])
+        return materialize(files.selectExpr(*OBJECT_KEY, "modified_at AS uploaded_at", "content AS archive_bytes"))
+
+
+def fetch_archives(spool: str | Buckets, wanted: DataFrame) -> DataFrame:
+    """The last upload of each archive whose bucket_name and object_key are in `wanted`."""
+    if isinstance(spool, Buckets):
+        return spool.fetch(wanted)
+    if not is_table_path(spool):
+        return Buckets(spool).fetch(wanted)
+    archives = read_spool(wanted.sparkSession, spool)
+    uploads = archives.join(wanted, OBJECT_KEY, "left_semi").groupBy(*OBJECT_KEY)
+    uploads = materialize(uploads.agg(F.max("uploaded_at").alias("uploaded_at")))
+    # A table grows in order of upload, so a filter on that time spares reading the bytes of older archives.
+    first, last = uploads.selectExpr("unix_micros(min(uploaded_at))", "unix_micros(max(uploaded_at))").first()
+    in_span = archives.where(F.col("uploaded_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
+    return in_span.join(uploads, uploads.columns, "left_semi")
+
+
+class _Inflater(gzip.GzipFile):
+    last_read = b""
+
+    def read(self, size: int = -1) -> bytes:
+        self.last_read = super().read(size)
+        return self.last_read
+
+
+def _regular_files(content: bytes) -> Iterator[tuple[str, tarfile.TarInfo, tarfile.TarFile]]:
+    """Go through an archive in one forward pass, and raise if it is not sound to its very end."""
+    stream = _Inflater(fileobj=io.BytesIO(content))
     archive = tarfile.TarFile(fileobj=stream, encoding="utf-8", errors="replace")
-    members = archive.getmembers()
-    # The listing also ends quietly at a cut or damaged header. Only a block of zeros is a proper end.
-    stream.seek(archive.offset)
-    if stream.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+    while member := archive.next():
+        archive.members.clear()
+        if member.size < 0 or archive.offset <= member.offset:
+            raise tarfile.ReadError("a header points backwards")
+        if member.isreg():
+            yield member.name.removeprefix("./"), member, archive
+    # The members also end quietly at a cut or damaged header. Only a block of zeros is a proper end.
+    if stream.last_read != bytes(tarfile.BLOCKSIZE):
         raise tarfile.ReadError("no end-of-archive block")
     stream.seek(0, io.SEEK_END)
-    return archive, members
 
 
-def _members(archives):
-    for object_key, content in archives:
+def _checked_members(content: bytes, open_clutter: bool) -> dict[str, tuple[int, bytes | None]]:
+    """For each name the offset of its last member, and its bytes unless there was no room to keep them."""
+    members, waiting = {}, 0
+    for name, member, archive in _regular_files(content):
+        if open_clutter or (name.endswith((".csv", ".json")) and "/" not in name):
+            if member.size > _MAX_STRING_BYTES:
+                raise tarfile.ReadError("a member does not fit in a string")
+            data, waiting = archive.extractfile(member).read(), waiting + member.size
+            members[name] = member.offset, data if waiting <= WAITING_BYTES else None
+    return members
+
+
+def _members(open_clutter, archives):
+    for key, content in archives:
         try:
-            archive, members = _open_complete(content)
-        except (tarfile.TarError, OSError, EOFError, ValueError, zlib.error):
-            yield object_key, "", "unreadable", None, None
+            members = _checked_members(content, open_clutter)
+        except Exception:
+            # Only bytes in memory are parsed here, so whatever goes wrong is the archive's fault.
+            yield key, "", "unreadable", None, None
             continue
-        last_by_name = {member.name.removeprefix("./"): member for member in members if member.isreg()}
-        if not last_by_name:
-            yield object_key, "", "no_files", None, None
-        for name, member in sorted(last_by_name.items(), key=lambda entry: entry[1].offset):
-            yield object_key, name, "ok", member.size, archive.extractfile(member).read().decode(errors="replace")
+        if not members:
+            yield key, "", "no_files", None, None
+        for name, (_, data) in members.items():
+            if data is not None:
+                yield key, name, "ok", len(data), data.decode(errors="replace")
+        left_out = {offset for offset, data in members.values() if data is None}
+        for name, member, archive in _regular_files(content) if left_out else ():
+            if member.offset in left_out:
+                yield key, name, "ok", member.size, archive.extractfile(member).read().decode(errors="replace")
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per archive and regular file in it: (object_key, file_name, status, size_bytes, file_text).
+def unpack_archives(archives: DataFrame, key: str = "object_key", open_clutter: bool = True) -> DataFrame:
+    """One row per archive and regular file in it: (`key`, file_name, status, size_bytes, file_text).
 
     Of members with one name the last counts, as it would on disk. An archive that is not a complete
     gzip-compressed tar gives the single row `unreadable`, and one without files the single row `no_files`.
-    Members are decompressed one at a time and never touch a disk.
+    Without `open_clutter`, only the `.csv` and `.json` files at the top count. Nothing touches a disk.
     """
-    contents = archives.select("object_key", "archive_bytes")
+    contents = archives.select(key, "archive_bytes")
     if not keeps_all_cores_busy(archives):
-        contents = contents.hint("rebalance", "object_key")
-    return map_rows(contents, _members, _MEMBER_SCHEMA)
+        contents = contents.hint("rebalance", key)
+    return map_rows(contents, partial(_members, open_clutter), f"{key} string, {_MEMBER_SCHEMA}")

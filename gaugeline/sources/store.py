@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.catalog import Catalog, named_observations
 from gaugeline.operators.merge import Changes
-from gaugeline.operators.sites import highest_key, with_sites_saved
+from gaugeline.operators.sites import with_sites_saved
 
 
 class Snapshot(ABC):
@@ -50,12 +50,17 @@ class Revision(ABC):
     def change_observations(self, changes: Changes) -> None:
         """Change some of the observations."""
 
-    def first_free_site_key(self) -> int:
-        return highest_key(self.before.sites, "site_pk") + 1
+    @abstractmethod
+    def first_free_site_key(self, with_observations: bool) -> int:
+        """A key beyond those of the sites, and if asked beyond those of the observations too."""
+
+    def save_sites(self, details: DataFrame, with_observations: bool = True) -> DataFrame:
+        """Overwrite or add one site per row of details, and return the whole site table as written.
 
-    def save_sites(self, details: DataFrame) -> DataFrame:
-        """Overwrite or add one site per row of details, and return the whole site table as written."""
-        return self.write("sites", with_sites_saved(self.before.sites, details, self.first_free_site_key()))
+        Unless `with_observations` is false, no new site gets a key that orphaned observations still carry.
+        """
+        first_free_key = self.first_free_site_key(with_observations)
+        return self.write("sites", with_sites_saved(self.before.sites, details, first_free_key))
 
 
 class Store(ABC):

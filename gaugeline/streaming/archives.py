@@ -1,13 +1,24 @@
-"""Standing jobs that load archives: as they land in the spool, or as the queue announces them."""
+"""Standing jobs that load archives: as they land in the spool, or as the queue announces them.
+
+The jobs delete nothing in a spool. Its owner can pass `remove`, a function that is called with the (bucket_name,
+object_key) of archives once they are wholly in the store. After a restart it may get an archive a second time.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugeline.plans.archives import apply_archives
+from gaugeline.plans.archives import OUTCOME_SCHEMA, apply_archives
 from gaugeline.plans.worker import plan_shift
-from gaugeline.sources.spool import OBJECT_KEY
+from gaugeline.sources import folders
+from gaugeline.sources.spool import OBJECT_KEY, Buckets, upload_name
 from gaugeline.sources.store import Store
-from gaugeline.streaming.batch_log import BatchLog
 from gaugeline.streaming.job import StandingJob
+from gaugeline.streaming.outputs import BatchOutputs
+from gaugeline.workspace import materialize, run_together
+
+Remover = Callable[[DataFrame], None]
 
 
 class ArchiveIngest(StandingJob):
@@ -16,63 +27,87 @@ class ArchiveIngest(StandingJob):
     Loading a batch again straight after itself changes nothing, which makes a restart safe at any moment.
     """
 
-    def __init__(self, store: Store, progress_path: str):
+    def __init__(self, store: Store, progress_path: str, remove: Remover | None = None):
         super().__init__(store.spark, progress_path)
         self.store = store
-        self._outcomes = BatchLog(
-            self.spark,
-            f"{progress_path}/outcomes",
-            "object_key string, load_mode string, code string, failed_file string, "
-            "files_found bigint, files_loaded bigint, rows_written bigint",
-        )
+        self._remove = remove
+        self._outcomes = BatchOutputs(self.spark, f"{progress_path}/outcomes", OUTCOME_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.store.revise() as revision:
-            outcomes = apply_archives(revision, batch)
-        self._outcomes.append(batch_id, outcomes)
+        # Once some archives of a batch may be gone, loading the others again would undo what those wrote.
+        if not (self._remove and self._outcomes.has(batch_id)):
+            with self.store.revise() as revision:
+                outcomes = apply_archives(revision, batch)
+            self._outcomes.add(batch_id, outcomes)
+        if self._remove:
+            self._remove(self._outcomes.read(batch_id).where("code = 'ok'").select(*OBJECT_KEY))
 
     def outcomes(self) -> DataFrame:
         """One row for each archive so far."""
-        return self._outcomes.read()
+        return self._outcomes.read().drop("batch_id")
 
     def retired(self) -> DataFrame:
-        """The archives that are wholly in the store, and that the owner of the spool may therefore remove."""
+        """The archives that are wholly in the store."""
         return self.outcomes().where("code = 'ok'").select("object_key")
 
 
 class QueueWorker(StandingJob):
     """Follow a stream of queue polls, and load from `spool` the archive that each of them announces.
 
-    Retirements and acknowledgements are recorded together, and only after the store has the batch's changes.
+    First the store gets a batch's changes, then its archives are retired, and last its messages are acknowledged.
+    Without `remove`, an archive is retired by an empty marker file, which a redelivery finds by its name. Either way
+    no batch reads the results of earlier ones.
     """
 
-    def __init__(self, store: Store, spool: str, progress_path: str):
+    def __init__(self, store: Store, spool: str | Buckets, progress_path: str, remove: Remover | None = None):
         super().__init__(store.spark, progress_path)
         self.store = store
         self.spool = spool
-        self._outcomes = BatchLog(
+        self._remove = remove
+        self._markers = f"{progress_path}/retired"
+        self._outcomes = BatchOutputs(
             self.spark,
             f"{progress_path}/outcomes",
             "poll_id bigint, received_at timestamp, outcome string, bucket_name string, object_key string, "
-            "receipt_handle string, acknowledged boolean",
+            "uploaded_at timestamp, receipt_handle string, acknowledged boolean, "
+            "code string, failed_file string, message string",
         )
+        self._receipts = BatchOutputs(self.spark, f"{progress_path}/receipts", "poll_id bigint, receipt_handle string")
+
+    def _unmarked(self, archives: DataFrame) -> DataFrame:
+        named = archives.withColumn("file_name", F.sha2(upload_name(), 256))
+        marked = materialize(folders.find_files(folders.inside(self._markers, named.select("file_name"))))
+        return named.join(marked, "file_name", "left_anti").drop("file_name")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        retired = self._outcomes.history(before=batch_id).where("outcome = 'loaded'")
-        shift = plan_shift(batch, self.spool, self.store.snapshot().catalog, retired)
-        if not shift.fetched.isEmpty():
-            with self.store.revise() as revision:
-                shift.plan().apply(revision)
-        self._outcomes.append(batch_id, shift.outcomes())
+        if not self._outcomes.has(batch_id):
+            not_retired = None if self._remove else self._unmarked
+            shift = plan_shift(batch, self.spool, self.store.snapshot().catalog, not_retired)
+
+            def load() -> None:
+                if not shift.fetched.isEmpty():
+                    with self.store.revise() as revision:
+                        shift.plan().apply(revision)
+
+            outcomes, _ = run_together(self.spark, lambda: materialize(shift.outcomes()), load)
+            self._outcomes.add(batch_id, outcomes)
+        outcomes = self._outcomes.read(batch_id)
+        loaded = outcomes.where("outcome = 'loaded'")
+        if self._remove:
+            self._remove(loaded.select(*OBJECT_KEY))
+        else:
+            markers = loaded.select(F.sha2(upload_name(), 256), F.lit(0), F.lit(""))
+            folders.write_files(markers.toDF("file_name", "piece_no", "content"), self._markers, exist_ok=True)
+        self._receipts.add(batch_id, outcomes.where("acknowledged"))
 
     def outcomes(self) -> DataFrame:
-        """One row for each poll so far."""
-        return self._outcomes.read()
+        """One row for each poll so far. A failed one has the `code`, `failed_file` and `message` of its fault."""
+        return self._outcomes.read().drop("batch_id")
 
     def retired(self) -> DataFrame:
-        """The archives that are wholly in the store, and that the owner of the spool may therefore remove."""
+        """The archives that are wholly in the store."""
         return self.outcomes().where("outcome = 'loaded'").select(*OBJECT_KEY)
 
     def acknowledgements(self) -> DataFrame:
         """The receipts of the messages that may be deleted from the queue."""
-        return self.outcomes().where("acknowledged").select("poll_id", "receipt_handle")
+        return self._receipts.read().drop("batch_id")

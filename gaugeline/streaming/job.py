@@ -2,12 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
+from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.session import apply_default_settings
-from gaugeline.workspace import new_folder, scratch_scope
+from gaugeline.sources.folder_feed import FolderFeed
+from gaugeline.workspace import scratch_scope
 
 # State that is never dropped has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -17,11 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Source = DataFrame | FolderFeed
+
 log = logging.getLogger(__name__)
 
 
 class StandingJob(ABC):
-    """A job over a stream. Started again with the same `progress_path`, it goes on where it stopped.
+    """A job over a stream or a folder. Started again with the same `progress_path`, it goes on where it stopped.
 
     A batch that was interrupted is done again, so `process` must have the same effect the second time.
     """
@@ -30,43 +37,52 @@ class StandingJob(ABC):
         self.spark = spark
         self.progress_path = progress_path
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream that `process` gets. Of an aggregate, which Spark keeps as state, it gets the touched rows."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new input at every `interval`, such as `1 minute`; without one, stop when all is done."""
-        apply_default_settings(self.spark)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._process_in_scope).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.progress_path}/checkpoint").start()
-
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, source: Source) -> None:
         """Process all input that is there now, and return."""
-        self.start(stream).awaitTermination()
-
-    def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.process(self._received(batch), batch_id)
-        log.info("%s finished batch %d", type(self).__name__, batch_id)
-
-    def _received(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-
-class StatefulJob(StandingJob):
-    """A job that keeps an aggregate in Spark's state store. `process` gets the rows of it that a batch touched."""
-
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """The streaming aggregation to keep."""
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        for stage in self._stages(self._opened(source)):
+            stage.trigger(availableNow=True).start().awaitTermination()
+
+    def run(self, source: Source, every: timedelta, stop: Event | None = None) -> None:
+        """Look for new input so often, until `stop` is set or a batch fails."""
+        stop, interval = stop or Event(), f"{every // timedelta(milliseconds=1)} milliseconds"
+        with ExitStack() as running:
+            queries = []
+            for stage in self._stages(self._opened(source)):
+                queries.append(stage.trigger(processingTime=interval).start())
+                running.callback(queries[-1].stop)
+            while not stop.wait(every.total_seconds()):
+                for query in queries:
+                    if not query.isActive:
+                        query.awaitTermination()
+                        return
+                if isinstance(source, FolderFeed):
+                    source.poll(f"{self.progress_path}/feed")
+
+    def _opened(self, source: Source) -> DataFrame:
+        apply_default_settings(self.spark)
         apply_default_settings(self.spark, STATE_SETTINGS)
-        return super().start(self.aggregate(stream), interval)
-
-    def _received(self, batch: DataFrame) -> DataFrame:
-        """Update the state once, and leave the stream's own session, which has no adaptive execution."""
-        path = new_folder(self.spark, "updates")
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
+        if isinstance(source, DataFrame):
+            return source
+        source.poll(f"{self.progress_path}/feed")
+        return source.stream(f"{self.progress_path}/feed")
+
+    def _stages(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries. Each may follow what an earlier one writes."""
+        return [self._stage("checkpoint", self.prepare(stream), self.process)]
+
+    def _stage(self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                process(batch, batch_id)
+            log.info("%s finished batch %d", type(self).__name__, batch_id)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(in_scope)
+        return writer.option("checkpointLocation", f"{self.progress_path}/{name}")

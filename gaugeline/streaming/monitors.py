@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.times import utc_date
 from gaugeline.operators import validation
+from gaugeline.operators.files import IS_CSV_FILE, newest_versions
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.ordering import latest_per_key
 from gaugeline.operators.records import parse_records
@@ -12,104 +14,94 @@ from gaugeline.operators.sidecars import parse_sidecars
 from gaugeline.schemas import FILE_KEY
 from gaugeline.sources.queue import POLL_ORDER, notifications
 from gaugeline.sources.store import Store
-from gaugeline.streaming.batch_log import BatchLog
 from gaugeline.streaming.job import StandingJob
+from gaugeline.streaming.outputs import BatchOutputs
 from gaugeline.workspace import materialize
 
 
-def _each_file_once(files: DataFrame) -> DataFrame:
-    """A batch holds a file twice if it landed again before the job looked. Only then are texts shuffled."""
-    if files.groupBy(*FILE_KEY).count().where("count > 1").isEmpty():
-        return files
-    return materialize(latest_per_key(files, FILE_KEY, ["modified_at"]))
-
-
 class LandingValidator(StandingJob):
     """Keep a verdict on every observation file of a stream of landing files. The store is only read.
 
-    Each file is parsed once, when it lands, and only the findings are kept. They wait without a time limit
-    for the other file of the pair, and a file that lands again replaces its own.
+    One query parses each file once, when it lands. A second keeps the findings as state, where they wait without a
+    time limit for the other file of the pair, and writes the verdicts that change. A file that lands again replaces
+    its own findings.
     """
 
     def __init__(self, store: Store, progress_path: str):
         super().__init__(store.spark, progress_path)
         self.store = store
-        self._pairs = BatchLog(
+        self._findings = BatchOutputs(
             self.spark,
-            f"{progress_path}/pairs",
-            "batch_dir string, file_name string, code string, row_no int, "
-            "csv struct<csv_fault: string, row_no: int>, "
+            f"{progress_path}/findings",
+            "batch_dir string, file_name string, csv struct<is_read: boolean, csv_fault: string, row_no: int>, "
             "sidecar struct<sidecar_code: string, catalog_faults: array<string>>",
-            lambda pairs: latest_per_key(pairs, FILE_KEY, ["batch_id"]),
         )
+        verdict = "batch_dir string, file_name string, is_read boolean, code string, row_no int"
+        self._verdicts = BatchOutputs(self.spark, f"{progress_path}/verdicts", verdict)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = _each_file_once(materialize(batch))
+        files = newest_versions(materialize(batch))
         csv_files = validation.summarise_records(parse_records(files))
+        emptied = files.where(f"{IS_CSV_FILE} AND file_text = ''")
         sidecars = validation.check_sidecars(parse_sidecars(files), self.store.snapshot().catalog)
         halves = [
-            csv_files.selectExpr(*FILE_KEY, "struct(csv_fault, row_no) AS csv"),
+            csv_files.selectExpr(*FILE_KEY, "struct(true AS is_read, csv_fault, row_no) AS csv"),
+            emptied.selectExpr(*FILE_KEY, "struct(false AS is_read) AS csv"),
             sidecars.selectExpr(*FILE_KEY, "struct(sidecar_code, catalog_faults) AS sidecar"),
         ]
-        landed = materialize(union_all(halves).withColumn("batch_id", F.lit(batch_id)))
-        known = self._pairs.history(before=batch_id).join(landed, FILE_KEY, "left_semi")
+        self._findings.add(batch_id, union_all(halves))
+
+    def _stages(self, stream: DataFrame) -> list[DataStreamWriter]:
         newest = [F.expr(f"max_by({half}, IF({half} IS NULL, -1, batch_id)) AS {half}") for half in ("csv", "sidecar")]
-        pairs = union_all([known, landed]).groupBy(*FILE_KEY).agg(*newest)
-        self._pairs.append(batch_id, validation.with_first_fault(pairs.select("*", "csv.*", "sidecar.*")))
+        pairs = self._findings.stream().groupBy(*FILE_KEY).agg(*newest)
+        verdicts = validation.with_first_fault(pairs.select(*FILE_KEY, "csv.*", "sidecar.*"))
+        pairing = self._stage("pairing", verdicts, lambda changed, batch_id: self._verdicts.add(batch_id, changed))
+        return [*super()._stages(stream), pairing]
 
     def report(self) -> DataFrame:
         """(batch_dir, file_name, code, row_no) of each observation file so far."""
-        return self._pairs.read().where("csv IS NOT NULL").select(*FILE_KEY, "code", "row_no")
+        verdicts = latest_per_key(self._verdicts.read(), FILE_KEY, ["batch_id"])
+        return verdicts.where("is_read").select(*FILE_KEY, "code", "row_no")
 
 
 _DAY_KEY = ["received_day", "load_mode"]
-
-
-def _earliest(notices: DataFrame) -> DataFrame:
-    return notices.groupBy("object_path").agg(F.min("first").alias("first"), F.max("batch_id").alias("batch_id"))
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("notifications", "first_notices")]
-    return counts.groupBy(*_DAY_KEY).agg(*sums, F.max("batch_id").alias("batch_id"))
+_TALLY_KEY = ["object_path", *_DAY_KEY]
 
 
 class NotificationCounter(StandingJob):
     """Count announced archives and redeliveries per day and load mode, from polls in any order.
 
-    The first notice of each object is remembered. When a late poll turns out to be earlier, the count of
-    first notices moves from the old day to the new one.
+    The state has a tally for each day and mode, and one for each object with its first notice. When a late poll
+    turns out to be earlier, the object counts for the new day instead of the old one.
     """
 
     def __init__(self, spark: SparkSession, progress_path: str):
         super().__init__(spark, progress_path)
-        self._firsts = BatchLog(
+        self._tallies = BatchOutputs(
             spark,
-            f"{progress_path}/first_notices",
-            "object_path string, "
-            "first struct<received_at: timestamp, poll_id: bigint, message_no: int, record_no: int, load_mode: string>",
-            _earliest,
+            f"{progress_path}/tallies",
+            "object_path string, received_day date, load_mode string, notifications bigint, "
+            "first struct<received_day: date, load_mode: string>",
         )
-        schema = "received_day date, load_mode string, notifications bigint, first_notices bigint"
-        self._counts = BatchLog(spark, f"{progress_path}/counts", schema, _totals)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct(*POLL_ORDER, "message_no", "record_no", "load_mode")).alias("first")
-        notices = materialize(
-            notifications(batch)
-            .groupBy("object_path", utc_date("received_at").alias("received_day"), "load_mode")
-            .agg(F.count("*").alias("notifications"), first, F.lit(batch_id).alias("batch_id"))
-        )
-        known = _earliest(self._firsts.history(before=batch_id).join(notices, "object_path", "left_semi"))
-        compared = _earliest(notices).join(known.selectExpr("object_path", "first AS displaced"), "object_path", "left")
-        moved = materialize(compared.where("displaced IS NULL OR first < displaced"))
-        corrections = (
-            moved.selectExpr("batch_id", "stack(2, first, 1L, displaced, -1L) AS (notice, first_notices)")
-            .where("notice IS NOT NULL")
-            .withColumns({"received_day": utc_date("notice.received_at"), "load_mode": F.col("notice.load_mode")})
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        notices = notifications(stream).withColumn("received_day", utc_date("received_at"))
+        twice = notices.select(
+            F.struct(*POLL_ORDER, "message_no", "record_no", F.struct(*_DAY_KEY).alias("day")).alias("notice"),
+            F.expr("stack(2, object_path, NULL, NULL, NULL, received_day, load_mode)").alias(*_TALLY_KEY),
         )
-        self._firsts.append(batch_id, moved)
-        self._counts.append(batch_id, _totals(union_all([notices, corrections])))
+        return twice.groupBy(*_TALLY_KEY).agg(F.count("*").alias("notifications"), F.min("notice").day.alias("first"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._tallies.add(batch_id, batch)
 
     def counts(self) -> DataFrame:
-        return self._counts.read().withColumn("redeliveries", F.expr("notifications - first_notices"))
+        tallies = latest_per_key(self._tallies.read(), _TALLY_KEY, ["batch_id"])
+        return (
+            tallies.groupBy(*(F.col("first")[name].alias(name) for name in _DAY_KEY))
+            .agg(
+                F.expr("sum(IF(object_path IS NULL, notifications, 0)) AS notifications"),
+                F.count("object_path").alias("first_notices"),
+            )
+            .withColumn("redeliveries", F.expr("notifications - first_notices"))
+        )

@@ -1,57 +1,71 @@
 """Standing jobs over a stream of staged rows, which may come in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.operators.deliveries import keyed_rows
+from gaugeline.operators.frames import union_all
 from gaugeline.operators.merge import Changes
 from gaugeline.operators.ordering import latest_per_key
 from gaugeline.operators.staging import clean_rows
 from gaugeline.schemas import READING, SERIES_IDS, STAGED_KEY
 from gaugeline.sources.store import Store
-from gaugeline.streaming.batch_log import BatchLog
-from gaugeline.streaming.job import StatefulJob
+from gaugeline.streaming.job import StandingJob
+from gaugeline.streaming.outputs import BatchOutputs
+from gaugeline.workspace import new_folder
 
 _COLUMNS = [*SERIES_IDS, *READING, *STAGED_KEY]
+_DIGEST = ["digest_low", "digest_high"]
 
 
-class ObservationUpsert(StatefulJob):
+class ObservationUpsert(StandingJob):
     """Merge staged rows into the store as they come.
 
-    The state holds the winning version of each streamed key, so a delivery that arrives after a later one
-    cannot undo it. IDs are looked up for each batch, and so find sites that were added since the start.
+    For each streamed key the state holds only a 128-bit digest and the winning delivery and row, so that a delivery
+    which arrives after a later one cannot undo it. The rows themselves pass beside the state. IDs are looked up for
+    each batch, and so find sites that were added since the start.
     """
 
     def __init__(self, store: Store, progress_path: str):
         super().__init__(store.spark, progress_path)
         self.store = store
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return latest_per_key(clean_rows(stream).select(*_COLUMNS), ["obs_time", *SERIES_IDS], STAGED_KEY)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        digest = {half: F.xxhash64(F.lit(half), *SERIES_IDS, "obs_time") for half in _DIGEST}
+        rows = clean_rows(stream).select(*_COLUMNS).withColumns(digest)
+        winners = latest_per_key(rows.select(*_DIGEST, *STAGED_KEY), _DIGEST, STAGED_KEY)
+        return union_all([winners.withColumn("is_winner", F.lit(True)), rows.withColumn("is_winner", F.lit(False))])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # This updates the state once, and leaves the stream's own session, which has no adaptive execution.
+        path = new_folder(self.spark, "updates")
+        batch.write.parquet(path)
+        both = self.spark.read.schema(batch.schema).parquet(path)
+        rows = both.where("NOT is_winner").join(both.where("is_winner"), [*_DIGEST, *STAGED_KEY], "left_semi")
         with self.store.revise() as revision:
             before = revision.before
-            revision.change_observations(Changes(rows=keyed_rows(batch, before.sites, before.catalog)))
+            winning = rows.select(*_COLUMNS).distinct()
+            revision.change_observations(Changes(rows=keyed_rows(winning, before.sites, before.catalog)))
 
 
 def _newest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, SERIES_IDS, ["obs_time", *STAGED_KEY])
 
 
-class LatestReadings(StatefulJob):
+class LatestReadings(StandingJob):
     """Keep the newest reading of every series. A backfill leaves it alone; a correction of it does not."""
 
     def __init__(self, spark: SparkSession, progress_path: str):
         super().__init__(spark, progress_path)
         ids = ", ".join(f"{name} string" for name in SERIES_IDS)
         schema = f"{ids}, obs_time timestamp, obs_value double, obs_error double, delivery_id bigint, row_no int"
-        self._readings = BatchLog(spark, f"{progress_path}/readings", schema, _newest)
+        self._readings = BatchOutputs(spark, f"{progress_path}/readings", schema)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return _newest(clean_rows(stream).select(*_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.append(batch_id, batch)
+        self._readings.add(batch_id, batch)
 
     def readings(self) -> DataFrame:
-        return self._readings.read().drop("row_no")
+        return _newest(self._readings.read().drop("batch_id")).drop("row_no")

@@ -1,60 +1,42 @@
-"""A table to which a stream adds the results of each micro-batch exactly once."""
-
-from collections.abc import Callable
+"""A Parquet sink to which a stream adds the results of each micro-batch exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeline.filesystem import OwnFolder
-from gaugeline.operators.frames import empty_table
-from gaugeline.sources.manifests import Manifests
-from gaugeline.sources.tables import write_table
-
-# Beyond this many parts the earlier ones are folded into one, so that reading stays cheap.
-MAX_PARTS = 32
+from gaugeline import filesystem
+from gaugeline.sources.tables import file_stream, write_table
 
 
-class BatchLog:
-    """Rows with a fixed schema and the `batch_id` that added them.
+class BatchOutputs:
+    """Rows with a fixed schema and the `batch_id` that added them, in one folder per batch.
 
-    A batch that is done again after a restart replaces what it added the first time. `condense` may reduce
-    rows to fewer that mean the same, such as the latest per key; it is applied on reading and on folding.
+    Adding never reads or rewrites earlier batches. A batch that is done again after a restart leaves what it added
+    the first time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, condense: Callable[[DataFrame], DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
-        self._empty = empty_table(spark, f"{schema}, batch_id bigint")
-        self._condense = condense or (lambda rows: rows)
-        self._manifests = Manifests(spark, path)
-
-    def _parts(self, number: int, before: int | None) -> list[dict]:
-        parts = self._manifests.read(number)["parts"] if number else []
-        return [part for part in parts if before is None or part["last_batch"] < before]
-
-    def _rows(self, parts: list[dict]) -> DataFrame:
-        paths = [f"{self._path}/{part['folder']}" for part in parts]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
-
-    def history(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, not yet condensed."""
-        return self._rows(self._parts(self._manifests.count(), before))
-
-    def read(self) -> DataFrame:
-        return self._condense(self.history()).drop("batch_id")
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        number = self._manifests.count()
-        folder = OwnFolder(self._spark, self._path, f"batch-{batch_id}")
-
-        def written(name: str, last_batch: int, table: DataFrame) -> dict:
-            write_table(table.to(self._empty.schema), f"{folder.path}/{name}")
-            return {"folder": f"{folder.name}/{name}", "last_batch": last_batch}
-
-        parts = self._parts(number, before=batch_id)
-        if len(parts) >= MAX_PARTS:
-            parts = [written("earlier", parts[-1]["last_batch"], self._condense(self._rows(parts)))]
-        parts.append(written("rows", batch_id, rows.withColumn("batch_id", F.lit(batch_id))))
-        self._manifests.publish(number + 1, {"parts": parts}, folder)
+        self._schema = f"{schema}, batch_id bigint"
+        filesystem.make_folder(spark, path)
+
+    def has(self, batch_id: int) -> bool:
+        return filesystem.exists(self._spark, f"{self._path}/{batch_id}")
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        draft = filesystem.OwnFolder(self._spark, f"{self._path}-drafts", "batch")
+        write_table(rows.withColumn("batch_id", F.lit(batch_id)).to(StructType.fromDDL(self._schema)), draft.path)
+        if self.has(batch_id):
+            draft.discard()
+        else:
+            draft.publish(f"{self._path}/{batch_id}")
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        path = self._path if batch_id is None else f"{self._path}/{batch_id}"
+        return self._spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
+        reader = file_stream(self._spark, self._schema, files_per_batch=None)
+        return reader.parquet(self._path, recursiveFileLookup=True)

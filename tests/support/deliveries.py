@@ -1,5 +1,6 @@
 """Builders of files, archives and queue responses. All sites, buckets and receipts are made up for the tests."""
 
+import gzip
 import io
 import json
 import tarfile
@@ -67,6 +68,15 @@ def tar(members, mode: str = "w:gz") -> bytes:
     return buffer.getvalue()
 
 
+def hostile_archives() -> dict[str, bytes]:
+    """Tiny archives that are built on purpose to exhaust a reader's stack or its memory."""
+    long_name = tarfile.TarInfo("x" * 200).tobuf(tarfile.GNU_FORMAT)[: 2 * tarfile.BLOCKSIZE]
+    sparse = tarfile.TarInfo("raw.bin")
+    sparse.pax_headers = {"GNU.sparse.map": "0,0", "GNU.sparse.size": str(1 << 50)}
+    ended = sparse.tobuf(tarfile.PAX_FORMAT) + bytes(2 * tarfile.BLOCKSIZE)
+    return {"endless names": gzip.compress(long_name * 2000), "sparse": gzip.compress(ended)}
+
+
 def event(key, name="ObjectCreated:Put", bucket=BUCKET) -> dict:
     return {"eventName": name, "s3": {"bucket": {"name": bucket}, "object": {"key": key}}}
 

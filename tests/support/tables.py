@@ -67,6 +67,11 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert not surplus and not lacking, f"surplus {surplus[:5]}, lacking {lacking[:5]}"
 
 
+def assert_outcomes(report: DataFrame, expected) -> None:
+    """Compare a report on folders or archives, leaving aside the bucket and the wording of faults."""
+    assert_rows(report.drop("bucket_name", "message"), expected)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     expected = sql_result(data_dir, name)
     assert result.columns == expected.column_names

@@ -10,10 +10,11 @@ from gaugeline.plans.archives import load_spool
 from gaugeline.plans.worker import plan_shift
 from gaugeline.queries import archives
 from gaugeline.queries.data_folder import spool_path, trial_store
+from gaugeline.sources import spool
 from gaugeline.sources.spool import load_mode_of, unpack_archives
-from tests.support.deliveries import BUCKET, daily, day, event, pair, response, tar
+from tests.support.deliveries import BUCKET, daily, day, event, hostile_archives, pair, response, tar
 from tests.support.one_by_one import Loader, read_archive
-from tests.support.tables import assert_rows, frame, read_rows
+from tests.support.tables import assert_outcomes, assert_rows, frame, read_rows
 
 
 def unpacked(spark, contents):
@@ -47,6 +48,34 @@ def test_incomplete_archives_give_none_of_their_members(spark):
     assert_rows(unpacked(spark, broken), [(key, "", "unreadable", None, None) for key in broken])
 
 
+def test_no_hostile_archive_stops_a_scan_or_a_load(spark, new_store, tmp_path):
+    contents = hostile_archives() | {"good": tar(pair("a", daily([1])))}
+    statuses = [("good", "ok"), ("endless names", "unreadable"), ("sparse", "unreadable")]
+    assert_rows(unpacked(spark, contents).select("object_key", "status").distinct(), statuses)
+    (tmp_path / "spool").mkdir()
+    for key, content in contents.items():
+        (tmp_path / "spool" / key).write_bytes(content)
+    # A load never opens the sparse member, which is clutter.
+    codes = [("good", "ok"), ("endless names", "unreadable"), ("sparse", "ok")]
+    assert_rows(load_spool(new_store, str(tmp_path / "spool")).select("object_key", "code"), codes)
+
+
+@pytest.mark.parametrize(("waiting_bytes", "passes"), [(1 << 20, 1), (100_000, 2)])
+def test_an_archive_is_inflated_once_unless_its_members_cannot_wait(monkeypatch, waiting_bytes, passes):
+    members = [(f"{n % 4}.csv", os.urandom(40_000).hex()) for n in range(5)]
+    content, read = tar(members), []
+
+    class Counting(io.BytesIO):
+        def read(self, size=-1):
+            read.append(super().read(size))
+            return read[-1]
+
+    monkeypatch.setattr(spool, "WAITING_BYTES", waiting_bytes)
+    monkeypatch.setattr(io, "BytesIO", Counting)
+    assert sorted((row[1], row[4]) for row in spool._members(True, [("k", content)])) == sorted(dict(members).items())
+    assert len(b"".join(read)) == passes * len(content)
+
+
 def test_links_and_directories_are_no_files(spark):
     buffer = io.BytesIO()
     with tarfile.open(fileobj=buffer, mode="w:gz") as archive:
@@ -77,7 +106,7 @@ def test_scan_lists_every_member(spark, data_dir):
 
 def test_a_backlog_loads_as_if_one_archive_at_a_time(spark, data_dir):
     loader, store = Loader(data_dir), trial_store(spark, data_dir)
-    assert_rows(load_spool(store, spool_path(data_dir)), loader.load_spool())
+    assert_outcomes(load_spool(store, spool_path(data_dir)), loader.load_spool())
     assert_rows(store.snapshot().named_observations, loader.observations())
 
 

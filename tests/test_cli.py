@@ -7,7 +7,7 @@ def test_validate_prints_faults_and_fails(spark, tmp_path, capsys):
     root = write_folders(tmp_path / "in", {"good": pair("a", daily([1])), "bad": pair("a", daily([1], "nan"))})
     assert main(["validate", "--folder", f"{root}/good"], spark) == 0
     assert main(["validate", "--landing", root, "--report", str(tmp_path / "report")], spark) == 1
-    assert "a value is NaN: row 1" in capsys.readouterr().out
+    assert 'a value is NaN: row 1: "nan"' in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "report")).count() == 2
 
 
@@ -26,3 +26,5 @@ def test_load_ingest_and_export(spark, new_store, tmp_path):
 
     assert main(["export", "--to", str(tmp_path / "out"), *store], spark) == 0
     assert sorted(path.suffix for path in (tmp_path / "out").iterdir()) == [".csv", ".json"]
+    assert main(["archive", "--folder", str(tmp_path / "out"), "--to", str(tmp_path / "again")], spark) == 0
+    assert main(["audit-nulls", *store], spark) == 0

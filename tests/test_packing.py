@@ -1,10 +1,14 @@
+import os
+import tarfile
+
 import pytest
 
-from gaugeline.plans.packing import pack_landing, pack_spool
-from gaugeline.sources.landing import stream_landing
+from gaugeline.plans.archives import load_spool
+from gaugeline.plans.packing import archive_landing, pack_landing, pack_spool
+from gaugeline.sources.landing import read_landing, stream_landing
 from gaugeline.sources.spool import read_spool
 from gaugeline.streaming.monitors import LandingValidator
-from tests.support.deliveries import csv, write_folders
+from tests.support.deliveries import csv, daily, day, pair, tar, write_folders
 from tests.support.tables import assert_rows, rows_of
 
 
@@ -27,3 +31,38 @@ def test_each_archive_is_packed_once(spark, tmp_path):
 def test_a_table_must_be_named_like_one(spark, tmp_path):
     with pytest.raises(ValueError, match=r"\.parquet"):
         pack_spool(spark, str(tmp_path), str(tmp_path / "packed"))
+
+
+def test_a_file_that_is_sent_again_replaces_its_packed_version(spark, tmp_path):
+    table = str(tmp_path / "packed.parquet")
+    for second, text in enumerate(["first", "mended"]):
+        landing = write_folders(tmp_path / "in", {"b": {"a.csv": text}})
+        os.utime(f"{landing}/b/a.csv", (second, second))
+        assert pack_landing(spark, landing, table) == 1
+        assert_rows(read_landing(spark, table).select("file_text"), [(text,)])
+
+
+def test_both_uploads_under_one_key_are_packed_and_loaded_in_turn(spark, new_store, tmp_path):
+    table, archive = str(tmp_path / "packed.parquet"), tmp_path / "spool" / "1.tar.gz"
+    archive.parent.mkdir()
+    for number in (1, 2):
+        archive.write_bytes(tar(pair("a", daily([number, 3], number))))
+        os.utime(archive, (number, number))
+        assert pack_spool(spark, str(archive.parent), table) == 1
+    assert_rows(load_spool(new_store, table).select("code"), [("ok",)] * 2)
+    assert_rows(
+        new_store.snapshot().observations.select("obs_time", "obs_value"), [(day(1), 1), (day(2), 2), (day(3), 2)]
+    )
+
+
+@pytest.mark.parametrize(("mode", "prefix"), [("upsert", ""), ("sync", "df.")])
+def test_folders_become_archives_that_any_reader_can_open(spark, tmp_path, mode, prefix):
+    files = {"a.csv": "\ufeffx\r\n", ".empty": "", f"_old/{'é' * 120}": "y" * 512}
+    landing = write_folders(tmp_path / "in", {"b": files, "B": files})
+    (tmp_path / "in" / "b" / "raw.bin").write_bytes(b"\xff")
+    keys = archive_landing(spark, landing, str(tmp_path / "spool"), mode, first_epoch=99)
+    assert_rows(keys, [("B", f"{prefix}99.tar.gz"), ("b", f"{prefix}100.tar.gz")])
+    assert len(list((tmp_path / "spool").iterdir())) == 2
+    with tarfile.open(tmp_path / "spool" / f"{prefix}100.tar.gz") as archive:
+        members = {member.name: archive.extractfile(member).read() for member in archive}
+    assert members == {f"./{name}": text.encode() for name, text in files.items()} | {"./raw.bin": b"\xff"}

@@ -1,5 +1,8 @@
 import random
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,11 +11,12 @@ from gaugeline.operators import merge
 from gaugeline.operators.merge import Changes
 from gaugeline.plans import maintenance
 from gaugeline.queries.data_folder import staged_rows, trial_store
-from gaugeline.schemas import STORE_SCHEMAS
-from gaugeline.sources.parquet_store import ParquetStore
+from gaugeline.queries.loads import upsert_sites
+from gaugeline.schemas import SERIES_KEY, STORE_SCHEMAS
+from gaugeline.sources.parquet_store import Layout, ParquetStore
 from gaugeline.workspace import materialize
-from tests.support.deliveries import day
-from tests.support.tables import assert_rows, frame, read_rows, rows_of
+from tests.support.deliveries import day, landing_rows, pair, site_row
+from tests.support.tables import arrow_table, assert_rows, frame, read_rows, rows_of, write_data_folder
 
 
 def random_rows(chance, count):
@@ -21,9 +25,9 @@ def random_rows(chance, count):
     return [(*key, chance.random(), 1.0) for key in sorted(keys)]
 
 
-@pytest.mark.parametrize("max_change_sets", [0, 3, 99])
-def test_waiting_change_sets_read_as_if_applied_in_order(spark, new_store, max_change_sets):
-    store, chance, expected = ParquetStore(spark, new_store.path, max_change_sets=max_change_sets), random.Random(0), {}
+@pytest.mark.parametrize("layout", [None, Layout(buckets=3, period_days=2)])
+def test_changes_take_effect_in_order_in_any_layout(spark, new_store, layout):
+    store, chance, expected = ParquetStore(spark, new_store.path, layout=layout), random.Random(0), {}
     for cleared, count in [([], 60), ([(1, 1), (2, 2)], 9), ([], 20), ([(2, 2), (3, 1)], 0), ([], 9), ([(1, 1)], 5)]:
         rows = random_rows(chance, count)
         expected = {key: row for key, row in expected.items() if key[:2] not in cleared}
@@ -31,13 +35,60 @@ def test_waiting_change_sets_read_as_if_applied_in_order(spark, new_store, max_c
         scopes = frame(spark, cleared, "site_pk bigint, type_pk bigint") if cleared else None
         with store.revise() as revision:
             revision.change_observations(Changes(frame(spark, rows, "observations") if rows else None, scopes))
-    assert len(store.snapshot().manifest["change_sets"]) == 6 % (max_change_sets + 1)
     assert_rows(store.snapshot().observations, expected.values())
 
-    maintenance.compact(store)
-    assert store.snapshot().manifest["change_sets"] == []
+    maintenance.repartition(new_store)
+    assert store.snapshot().layout == Layout.for_size(0)
     assert_rows(store.snapshot().observations, expected.values())
-    assert store.snapshot(0).observations.isEmpty()
+
+
+def test_small_jobs_neither_read_nor_rewrite_other_partitions(spark, new_store):
+    store = ParquetStore(spark, new_store.path, layout=Layout(buckets=4, period_days=30), keep_replaced=timedelta(0))
+    rows = {(site, 1, 1, 1, day(1 - 30 * month)): (0.0, 1.0) for site in range(12) for month in range(4)}
+
+    def upsert(changed):
+        with store.revise() as revision:
+            revision.change_observations(Changes(frame(spark, [key + rows[key] for key in changed], "observations")))
+
+    def data_files():
+        return set(Path(store.revisions_path).glob("*/observations-*/*/*.parquet"))
+
+    upsert(rows)
+    at_first, corrected = data_files(), (0, 1, 1, 1, day(1))
+    upsert([corrected])
+    untouched = {path: path.read_bytes() for path in at_first & data_files()}
+    assert len(untouched) == len(at_first) - 1 >= 11
+    for path in untouched:
+        path.write_bytes(b"spoilt on purpose, so that opening it would fail")
+    for value in range(20):
+        rows[corrected] = (float(value), 1.0)
+        upsert([corrected])
+    assert untouched.keys() < data_files() and len(data_files()) == len(at_first)
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert_rows(store.snapshot().observations, [key + numbers for key, numbers in rows.items()])
+
+
+def test_the_partition_of_a_hot_site_spans_several_files(spark, new_store, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
+    readings = ["timestamp_seconds(id) AS obs_time", "rand(0) AS obs_value", "1D AS obs_error"]
+    hot = spark.range(0, 100_000, 1, 8).selectExpr(*(f"1L AS {name}" for name in SERIES_KEY), *readings)
+    with new_store.revise() as revision:
+        revision.write("observations", hot)
+    assert len(new_store.snapshot().folders_in_use()) == 1
+    assert len(new_store.snapshot().observations.inputFiles()) > 3
+
+
+def test_replaced_tables_wait_for_readers_and_those_of_other_runs_stay(spark, new_store):
+    later_run, snapshots = ParquetStore(spark, new_store.path), []
+    for store in (new_store, later_run, later_run):
+        with store.revise() as revision:
+            revision.write("obs_types", revision.before.table("obs_types"))
+        snapshots.append(store.snapshot())
+    assert snapshots[1].table("obs_types").count() == 3
+    later_run.clear_replaced()
+    folders = [Path(new_store.revisions_path, *snapshot.folders_in_use()) for snapshot in snapshots]
+    assert [folder.exists() for folder in folders] == [True, False, True]
 
 
 @pytest.mark.parametrize("broadcast_rows", [100, 12, 0], ids=["keys", "spans", "shuffle"])
@@ -107,4 +158,46 @@ def test_folders_in_use_leave_out_those_that_were_replaced(new_store):
         with new_store.revise() as revision:
             revision.write(table, revision.before.table(table))
         names.append(revision.folder.name)
-    assert new_store.snapshot().folders_in_use() == set(names[1:])
+    assert new_store.snapshot().folders_in_use() == {f"{names[1]}/obs_types.parquet", f"{names[2]}/sites.parquet"}
+
+
+def test_sites_are_refreshed_without_an_observation_table(spark, tmp_path):
+    for name, rows in {"sites": [site_row(4, "B")], "landing_files": landing_rows({"f": pair("a", [])})}.items():
+        pq.write_table(arrow_table(rows, name), tmp_path / f"{name}.parquet")
+    assert_rows(upsert_sites(spark, str(tmp_path)).select("site_id", "change"), [("A", "inserted"), ("B", "untouched")])
+
+
+def test_nulls_are_counted_and_keep_a_store_from_being_created(spark, tmp_path):
+    sites = [site_row(1, "", latitude=None), (2, " ", None, None, float("inf"), float("nan"))]
+    audit = maintenance.audit_nulls(ParquetStore(spark, write_data_folder(tmp_path, {"sites": sites})).snapshot())
+    found = {
+        "site_id": (0, 1, 0), "site_point.latitude": (2, 0, 0), "height": (0, 0, 1), "ground_relationship": (0, 0, 1)
+    }
+    found |= dict.fromkeys(["site_name", "site_point", "site_point.longitude", "site_point.srid"], (1, 0, 0))
+    assert audit.count() == 39
+    assert {row[1]: row[3:] for row in rows_of(audit) if any(row[3:])} == found
+    with pytest.raises(ValueError, match="sites.site_name"):
+        ParquetStore.create(spark, str(tmp_path / "new"), sites=frame(spark, sites, "sites"))
+    assert not (tmp_path / "new").exists()
+
+
+def test_merging_sites_sets_clashing_rows_aside_and_can_be_repeated(spark, tmp_path):
+    places = [(1, 1), (3, 1), (3, 2), (4, 2), (4, 3), (99, 1)]
+    tables = {
+        "sites": [
+            site_row(*each) for each in [(1, "Aé"), (3, "aé "), (4, " Aé"), (5, "AÉ"), (6, "Aé\t"), (7, "aé", 0.0)]
+        ],
+        "observations": [(site, 1, 1, 1, day(number), float(site), 1.0) for site, number in places],
+        "visual_observations": [(site, day(number), str(site), "") for site, number in places],
+    }
+    store = ParquetStore(spark, write_data_folder(tmp_path, tables))
+    kept = [(1, day(1), 1), (1, day(2), 3), (1, day(3), 4), (99, day(1), 99)]
+    for merged, set_aside in [([(3, 1), (4, 1)], [(3, day(1)), (4, day(2))]), ([], [])]:
+        report = maintenance.merge_sites(store, maintenance.misspelt_sites(store.snapshot().sites))
+        after = store.snapshot()
+        assert_rows(report.select("site_pk", "survivor_pk"), merged)
+        assert_rows(after.sites.select("site_pk"), [(1,), (5,), (6,), (7,)])
+        assert_rows(after.observations.select("site_pk", "obs_time", "obs_value"), kept)
+        assert_rows(after.table("visual_observations").selectExpr("site_pk", "obs_time", "int(image_url)"), kept)
+        for name in ("observations_set_aside", "pictures_set_aside"):
+            assert_rows(after.report(name).select("former_site_pk", "obs_time"), set_aside)

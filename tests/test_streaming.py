@@ -2,24 +2,49 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from functools import partial
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gaugeline.operators.ordering import latest_per_key
+from gaugeline.plans.archives import load_spool
+from gaugeline.plans.directories import load_landing
 from gaugeline.queries.data_folder import spool_path, trial_store
 from gaugeline.sources.landing import stream_landing
 from gaugeline.sources.spool import stream_spool
 from gaugeline.sources.tables import stream_as
-from gaugeline.streaming import batch_log
 from gaugeline.streaming.archives import ArchiveIngest, QueueWorker
-from gaugeline.streaming.batch_log import BatchLog
 from gaugeline.streaming.monitors import LandingValidator, NotificationCounter
 from gaugeline.streaming.observations import LatestReadings, ObservationUpsert
-from tests.support.deliveries import csv, daily, day, pair, sidecar, tar, write_folders
+from gaugeline.streaming.outputs import BatchOutputs
+from tests.support.costs import rows_read
+from tests.support.deliveries import (
+    csv,
+    daily,
+    day,
+    event,
+    hostile_archives,
+    pair,
+    response,
+    sidecar,
+    tar,
+    write_folders,
+)
 from tests.support.one_by_one import Loader
-from tests.support.tables import arrow_table, assert_matches_sql, assert_rows, frame, read_rows
+from tests.support.tables import (
+    arrow_table,
+    assert_matches_sql,
+    assert_outcomes,
+    assert_rows,
+    frame,
+    read_rows,
+    rows_of,
+)
 
 
 def crash_after_writing(job, stream):
@@ -35,6 +60,13 @@ def crash_after_writing(job, stream):
         job.drain(stream)
 
 
+def extended(spark, folder, name, rows):
+    """The stream of a table, after one more file was added to it."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, name), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return stream_as(spark, str(folder), name)
+
+
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path):
     """Send a table through a job in three batches, sorted by `order` or shuffled, with a crash in the second."""
@@ -60,17 +92,17 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 def test_archives_stream_to_the_result_of_loading_them_one_by_one(spark, awkward_dir, feed):
-    loader, store = Loader(awkward_dir), trial_store(spark, awkward_dir, max_change_sets=2)
+    loader, store = Loader(awkward_dir), trial_store(spark, awkward_dir)
     job = feed(lambda progress: ArchiveIngest(store, progress), "spool_archives", lambda row: (row[2], row[0]))
     outcomes = loader.load_spool()
-    assert_rows(job.outcomes(), outcomes)
+    assert_outcomes(job.outcomes(), outcomes)
     assert_rows(job.retired(), [row[:1] for row in outcomes if row[2] == "ok"])
     assert_rows(store.snapshot().named_observations, loader.observations())
     assert store.snapshot().number == 4
 
 
 def test_the_worker_loads_retires_and_acknowledges(spark, awkward_dir, feed):
-    loader, store = Loader(awkward_dir), trial_store(spark, awkward_dir, max_change_sets=9)
+    loader, store = Loader(awkward_dir), trial_store(spark, awkward_dir)
     spool = spool_path(awkward_dir)
     job = feed(lambda progress: QueueWorker(store, spool, progress), "queue_polls", lambda row: (row[1], row[0]))
     outcomes = loader.follow_queue()
@@ -81,7 +113,7 @@ def test_the_worker_loads_retires_and_acknowledges(spark, awkward_dir, feed):
 
 
 def test_an_older_delivery_that_comes_later_does_not_win(spark, awkward_dir, feed):
-    store = trial_store(spark, awkward_dir, max_change_sets=2)
+    store = trial_store(spark, awkward_dir)
     feed(lambda progress: ObservationUpsert(store, progress), "staged_observations")
     assert_matches_sql(store.snapshot().observations, awkward_dir, "upsert_observations")
 
@@ -107,15 +139,20 @@ def test_a_running_job_loads_archives_as_they_land_in_a_folder(spark, new_store,
     spool = tmp_path / "sp ool"
     (spool / "in").mkdir(parents=True)
     job = ArchiveIngest(new_store, str(tmp_path / "progress"))
-    running = job.start(stream_spool(spark, str(spool)), interval="200 milliseconds")
-    try:
-        for key, days in {"in/df.1 é.tar.gz": [1, 2], "df.2.tar.gz": [3]}.items():
-            (tmp_path / "upload").write_bytes(tar(pair("./a", daily(days))))
-            os.rename(tmp_path / "upload", spool / key)
-            running.processAllAvailable()
-            assert_rows(new_store.snapshot().observations.select("obs_time"), [(day(n),) for n in days])
-    finally:
-        running.stop()
+    stop = Event()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stream_spool(spark, str(spool)), timedelta(seconds=1), stop)
+        try:
+            for loaded, (key, days) in enumerate({"in/df.1 é.tar.gz": [1, 2], "df.2.tar.gz": [3]}.items()):
+                (tmp_path / "upload").write_bytes(tar(pair("./a", daily(days))))
+                os.rename(tmp_path / "upload", spool / key)
+                deadline = time.monotonic() + 180
+                while job.outcomes().count() == loaded and not running.done() and time.monotonic() < deadline:
+                    time.sleep(0.5)
+                assert_rows(new_store.snapshot().observations.select("obs_time"), [(day(n),) for n in days])
+        finally:
+            stop.set()
+            running.result()
     modes = job.outcomes().select("object_key", "load_mode")
     assert_rows(modes, [("in/df.1 é.tar.gz", "upsert"), ("df.2.tar.gz", "sync")])
 
@@ -128,22 +165,89 @@ def test_a_sidecar_that_lands_late_replaces_the_verdict(spark, new_store, tmp_pa
 
 
 def test_a_file_that_lands_again_replaces_its_findings(spark, new_store, tmp_path):
-    job = LandingValidator(new_store, str(tmp_path / "progress"))
+    job, table = LandingValidator(new_store, str(tmp_path / "progress")), tmp_path / "packed.parquet"
     batches = [
-        ([("a.json", 1, sidecar()), ("a.csv", 1, csv("x,1,1"))], ("bad_time", 1)),
-        ([("a.csv", 3, csv(*daily([1]))), ("a.csv", 2, csv(*daily([1], "x")))], ("ok", None)),
+        ([("a.json", 1, sidecar()), ("a.csv", 1, csv("x,1,1"))], [("bad_time", 1)]),
+        ([("a.csv", 3, csv(*daily([1]))), ("a.csv", 2, csv(*daily([1], "x")))], [("ok", None)]),
+        ([("a.csv", 4, "")], []),
     ]
-    for batch_id, (files, verdict) in enumerate(batches):
-        job.process(frame(spark, [("b", name, day(n), text) for name, n, text in files], "landing_files"), batch_id)
-        assert_rows(job.report(), [("b", "a.csv", *verdict)])
-
-
-def test_a_log_replaces_repeated_batches_and_folds_old_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_log, "MAX_PARTS", 2)
-    schema = "key int, text string"
-    log = BatchLog(spark, str(tmp_path), schema, lambda rows: latest_per_key(rows, ["key"], ["batch_id"]))
-    assert log.read().isEmpty()
-    for batch_id, row in [(0, (1, "old")), (1, (1, "new")), (2, (9, "undone")), (2, (2, "redone")), (3, (3, "last"))]:
-        log.append(batch_id, frame(spark, [row], schema))
-    assert_rows(log.read(), [(1, "new"), (2, "redone"), (3, "last")])
-    assert_rows(log.history(before=3), [(1, "new", 1), (2, "redone", 2)])
+    for files, verdicts in batches:
+        job.drain(extended(spark, table, "landing_files", [("b", name, day(n), text) for name, n, text in files]))
+        assert_rows(job.report(), [("b", "a.csv", *verdict) for verdict in verdicts])
+
+
+def test_a_followed_folder_gives_the_verdicts_of_a_dry_run(spark, new_store, tmp_path):
+    hidden_and_empty = pair("_a", daily([1])) | pair(".b", daily([1], "x")) | {"c.csv": csv(), "c.json": ""}
+    for files in (hidden_and_empty, {".b.csv": csv(*daily([1, 2]))}):
+        landing, progress = write_folders(tmp_path / "in", {"_b": files}), str(tmp_path / "progress")
+        crash_after_writing(LandingValidator(new_store, progress), stream_landing(spark, landing))
+        job = LandingValidator(new_store, progress)
+        job.drain(stream_landing(spark, landing))
+        expected = rows_of(load_landing(new_store, landing, dry_run=True).drop("message"))
+        assert len(expected) == 3
+        assert_rows(job.report(), expected)
+
+
+def test_a_followed_spool_reports_hidden_empty_and_hostile_archives(spark, new_store, tmp_path):
+    spool, progress = tmp_path / "spool", str(tmp_path / "progress")
+    spool.mkdir()
+    contents = {"1.tar.gz": tar(pair("a", daily([1]))), "_2.tar.gz": tar(pair("a", daily([2]))), "3.tar.gz": b""}
+    for key, content in (contents | hostile_archives()).items():
+        (spool / key).write_bytes(content)
+    crash_after_writing(ArchiveIngest(new_store, progress), stream_spool(spark, str(spool)))
+    job = ArchiveIngest(new_store, progress)
+    job.drain(stream_spool(spark, str(spool)))
+    assert (job.outcomes().count(), new_store.snapshot().observations.count()) == (5, 2)
+    assert_rows(job.outcomes(), rows_of(load_spool(new_store, str(spool))))
+
+
+def test_archives_come_from_their_own_bucket_and_go_before_they_are_acknowledged(spark, new_store, tmp_path):
+    faulty = tar(pair("a", daily([1], 1)) | pair("b", daily([1], "one")))
+    for bucket, content in {"north": faulty, "south": tar(pair("a", daily([1], 2)))}.items():
+        (tmp_path / "the buckets" / bucket).mkdir(parents=True)
+        (tmp_path / "the buckets" / bucket / "1.tar.gz").write_bytes(content)
+    asked = enumerate(["north", "south", "south", "west", "../the buckets/north"])
+    rows = [(n, day(1), response([event("1.tar.gz", bucket=bucket)])) for n, bucket in asked]
+    polls, removed = extended(spark, tmp_path / "polls", "queue_polls", rows), []
+
+    def remove_and_fail_once(archives):
+        for bucket, key in rows_of(archives):
+            (tmp_path / "the buckets" / bucket / key).unlink(missing_ok=True)
+            removed.append(bucket)
+        assert len(removed) > 1, "power cut"
+
+    job = QueueWorker(new_store, f"{tmp_path}/the buckets/{{bucket}}", str(tmp_path / "progress"), remove_and_fail_once)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.drain(polls)
+    assert job.acknowledgements().isEmpty()
+    job.drain(polls)
+    assert removed == ["south", "south"]
+    assert_rows(job.acknowledgements(), [(1, "receipt")])
+    assert_rows(job.outcomes().select("poll_id", "outcome"), enumerate(["failed", "loaded"] + ["missing"] * 3))
+    fault = job.outcomes().where("poll_id = 0").select("failed_file", "message")
+    assert_rows(fault, [("b.csv", 'a value is not a finite decimal number: row 1: "one"')])
+    assert_rows(new_store.snapshot().observations.select("obs_value"), [(2,)])
+
+
+@pytest.mark.parametrize("kind", [LandingValidator, NotificationCounter, QueueWorker], ids=lambda kind: kind.__name__)
+def test_a_batch_reads_no_more_after_a_long_history(spark, new_store, tmp_path, kind):
+    (tmp_path / "spool").mkdir()
+    for n in range(102):
+        (tmp_path / "spool" / f"{n}.tar.gz").write_bytes(tar({}))
+    given = {LandingValidator: [new_store], NotificationCounter: [spark], QueueWorker: [new_store, f"{tmp_path}/spool"]}
+    job, costs = kind(*given[kind], str(tmp_path / "progress")), []
+    for numbers in ([0], range(1, 101), [101]):
+        if kind is LandingValidator:
+            name, rows = "landing_files", [("b", f"{n}.csv", day(1), csv()) for n in numbers]
+        else:
+            name, rows = "queue_polls", [(n, day(1), response([event(f"{n}.tar.gz", bucket="spool")])) for n in numbers]
+        costs.append(rows_read(spark, partial(job.drain, extended(spark, tmp_path / "feed", name, rows))))
+    assert 0 < costs[2] <= costs[0] + 10 < costs[1]
+
+
+def test_a_batch_that_is_done_again_adds_nothing(spark, tmp_path):
+    outputs = BatchOutputs(spark, str(tmp_path / "outputs"), "text string")
+    assert outputs.read().isEmpty()
+    for batch_id, text in [(0, "first"), (1, "second"), (1, "again")]:
+        outputs.add(batch_id, frame(spark, [(text,)], "text string"))
+    assert_rows(outputs.read(), [("first", 0), ("second", 1)])
