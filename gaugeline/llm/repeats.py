@@ -232,13 +232,19 @@ def kept_text(text: Column | str, spans: Column | str) -> Column:
     return _outside(spans, text, lambda pieces: "".join(map(decode, pieces)), "string")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, length_column: str = "n_chars"
+) -> DataFrame:
     """The rows of `one_per_id`, with all their columns, and the repeated passages cut out of `text`.
 
-    A document that consisted of nothing else is dropped.
+    A document that consisted of nothing else is dropped. If the table has a `length_column`, the documents that were
+    cut get their new number of characters in it.
     """
     rows = one_per_id(docs).selectExpr("doc_id", "struct(*) AS whole")
     marked = rows.join(find_repeats(docs, min_length, batches), "doc_id", "left")
     remaining = marked.where("spans IS NULL OR spans[0].stop - spans[0].start < octet_length(whole.text)")
-    cut = remaining.select("whole", kept_text("whole.text", "spans").alias("text"))
-    return cut.select(F.col("whole").withField("text", F.col("text")).alias("whole")).select("whole.*")
+    cut = remaining.select("whole", "spans", kept_text("whole.text", "spans").alias("text"))
+    updated = F.col("whole").withField("text", F.col("text"))
+    if length_column in docs.columns:
+        updated = updated.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
+    return cut.select(F.when(F.isnull("spans"), F.col("whole")).otherwise(updated).alias("whole")).select("whole.*")
