@@ -31,10 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 400 bytes or more that occurs twice, and bring `n_chars` up to date."""
-    remaining = remove_repeats(docs, min_length=400)
-    if "n_chars" not in docs.columns:
-        return remaining
-    return remaining.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return remove_repeats(docs, min_length=400)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
