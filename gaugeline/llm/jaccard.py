@@ -186,7 +186,7 @@ def _open_entries(entries: DataFrame, percent: int) -> DataFrame:
         F.min("smallest").alias("smallest"),
     )
     # The smaller set of a similar pair could also link with a set of its own size.
-    unsettled = look_up(entries, lists.where("components > 1 AND smallest IS NOT NULL"), ["gram"])
+    unsettled = entries.join(lists.where("components > 1 AND smallest IS NOT NULL").hint("rebalance"), "gram")
     possible = unsettled.where(_could_link(percent, "rest", "size", "smallest"))
     return stored(possible.selectExpr("gram", "doc_id", "size", "rest", "component", "component != largest AS outside"))
 
@@ -201,7 +201,7 @@ def _candidates(entries: DataFrame, probes: DataFrame, percent: int) -> DataFram
     """The pairs of a probe and an entry of its n-gram, if they are not connected and enough of both is to come."""
     others = probes.selectExpr("gram", "struct(doc_id, size, rest, component) AS other")
     return (
-        look_up(entries, others, ["gram"])
+        entries.join(others.hint("rebalance"), "gram")
         .where("component != other.component")
         .where(_could_link(percent, "least(rest, other.rest)", "size", "other.size"))
         .selectExpr(
