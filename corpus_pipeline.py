@@ -18,6 +18,9 @@ from gaugeline.llm.tables import read_corpus_table, stored
 from gaugeline.llm.tokenizing import tokenizer_file
 from gaugeline.llm.toxicity import drop_toxic, fit_toxicity
 
+# Repeated passages of over fifty words must go, and in prose with short words those take little more than this.
+REPEAT_BYTES = 280
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from their labels finds toxic."""
@@ -30,8 +33,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and bring `n_chars` up to date."""
-    return remove_repeats(docs, min_length=400)
+    """Cut out every passage of `REPEAT_BYTES` or more that occurs twice, and bring `n_chars` up to date."""
+    return remove_repeats(docs, min_length=REPEAT_BYTES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
