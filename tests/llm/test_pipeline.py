@@ -21,7 +21,7 @@ def write_corpus(folder, corpus, toxic, items):
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
-    passage, item = prose("passage", 90), prose("item", 30)
+    passage, item = prose("passage", 51), prose("item", 30)
     clean = dict(enumerate([*(prose(n, 150) for n in range(150)), *ODD_TEXTS]))
     # The insults are made up.
     toxic = {n: " grobnak ".join(prose(f"{n} {part}", 20) for part in range(5)) for n in range(200, 230)}
