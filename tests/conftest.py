@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         # Queries this small end before the optimising compiler or a concurrent collector could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -55,6 +56,18 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(autouse=True)
+def execution_mode(request, settings):
+    """Interpret queries on a handful of rows, which takes half as long as compiling them.
+
+    Tests on the sample tables, and those marked `compiled`, generate code as production does.
+    """
+    parameters = request.node.callspec.params if hasattr(request.node, "callspec") else {}
+    on_samples = {"sample_dir", "small_dir"} & {*request.fixturenames, parameters.get("data_dir")}
+    if not on_samples and not request.node.get_closest_marker("compiled"):
+        settings({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+
+
 @pytest.fixture
 def new_store(spark, tmp_path):
     """A store with a small catalog, and no sites or observations."""
