@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.tables import stored, task_count
 from gaugeline.operators.frames import map_rows
-from gaugeline.sources import folders
+from gaugeline.sources.folders import list_files, named_folders, open_folder, write_files
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
@@ -79,7 +79,7 @@ def _records_in(stream: BinaryIO) -> Iterator[bytes]:
 
 def _read_files(files):
     for uri, name in files:
-        system, path = folders.open_folder(uri)
+        system, path = open_folder(uri)
         with system.open_input_stream(f"{path}/{name}", compression=None) as file:
             stream = io.BufferedReader(file, _READ_BYTES)
             count = 0
@@ -97,7 +97,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed, so a task holds one record at a time. Text between records becomes rows of its own, and where
     the compression of a file is damaged, a last row with a null `record` says so.
     """
-    listing = folders.list_files(folders.named_folders(spark, [folder]))
+    listing = list_files(named_folders(spark, [folder]))
     files = stored(listing.where(F.col("file_name").rlike(r"\.warc(\.gz)?$")).select("folder_uri", "file_name"))
     spread = files.repartition(max(task_count(spark), files.count()), "file_name")
     return map_rows(spread, _read_files, "file_name string, record_no bigint, record binary")
@@ -117,4 +117,4 @@ def write_warc(records: DataFrame, folder: str, bytes_per_file: int = 1 << 30) -
         return ((name, place, gzip.compress(record, compresslevel=6, mtime=0)) for name, place, record in rows)
 
     pieces = map_rows(placed, compressed, "file_name string, piece_no bigint, content binary")
-    return folders.write_files(pieces, folder)
+    return write_files(pieces, folder)
