@@ -7,7 +7,6 @@ dropped, and of rows that share one the greatest text stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.llm.bpe import BpeCodec
 from gaugeline.llm.decontamination import drop_leaking
