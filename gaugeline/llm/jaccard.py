@@ -7,6 +7,7 @@ has, and later to count the partial overlaps of candidate pairs, which are summe
 Candidates come from a prefix filter: two similar sets must share one of their rarest n-grams. Equal sets are
 represented by one document, and a pair that links already connect is not tried. So a family of near copies costs
 about as many comparisons as it has members, and the classes are still those that all links together would give.
+Where the links themselves are wanted, `all_jaccard_links` tries every candidate.
 """
 
 from collections.abc import Iterator
@@ -230,11 +231,11 @@ def _verified(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _connect(sets: DataFrame, percent: int, every_link: bool) -> tuple[DataFrame, DataFrame]:
     """Verified links, and (doc_id, component) of the sets that have any.
 
     As long as that halves the open pairs, only one leader per n-gram is compared with the others. Then all pairs
-    that are still open are, so that none is left untried.
+    that are still open are, so that none is left untried. For `every_link`, that last step is the only one.
     """
     spark, segments, entries = sets.sparkSession, _segments(sets), _prefixes(sets, percent)
     links, components = empty_table(spark, _LINK_SCHEMA), empty_table(spark, "doc_id bigint, component bigint")
@@ -245,7 +246,7 @@ def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         size, open_pairs = lists.selectExpr("sum(members)", "sum(double(members) * outsiders)").first()
         if not open_pairs:
             return links, components
-        is_last = open_pairs <= PAIRS_PER_ENTRY * size or 2 * open_pairs > open_before
+        is_last = every_link or open_pairs <= PAIRS_PER_ENTRY * size or 2 * open_pairs > open_before
         probes = entries.where("outside") if is_last else _leaders(entries.where("outside"))
         found = stored(_verified(_candidates(entries, probes, percent), segments, percent))
         if not found.isEmpty():
@@ -257,25 +258,44 @@ def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         entries, open_before = relabelled.withColumn("component", F.coalesce("component", "doc_id")), open_pairs
 
 
-def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80) -> SimilarityJoin:
-    """Link the documents whose sets of word n-grams have a Jaccard similarity of `percent` or more.
-
-    Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than `n` words is one
-    n-gram. Null and wordless texts have an empty set and no link, not even with each other. Rows without an id are
-    left out, and rows that share an id are one document (see `one_per_id`).
-    """
+def _join(docs: DataFrame, n: int, percent: int, every_link: bool) -> SimilarityJoin:
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be positive, and percent from 1 to 100.")
     texts = keyed_texts(docs)
     with lean_writes(docs.sparkSession):
         described = texts.mapInArrow(partial(_describe_sets, n), "doc_id bigint, n_shingles bigint, digest binary")
         members = _members(stored(described))
-        links, components = _connect(_linkable_sets(texts, members, n, percent), percent)
+        links, components = _connect(_linkable_sets(texts, members, n, percent), percent, every_link)
     documents = members.join(components.toDF("representative_id", "component"), "representative_id", "left")
     component = "coalesce(component, representative_id) AS component_id"
     return SimilarityJoin(documents.selectExpr("doc_id", "n_shingles", "representative_id", component), links)
 
 
+def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80) -> SimilarityJoin:
+    """Link the documents whose sets of word n-grams have a Jaccard similarity of `percent` or more.
+
+    Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than `n` words is one
+    n-gram. Null and wordless texts have an empty set and no link, not even with each other. Rows without an id are
+    left out, and rows that share an id are one document (see `one_per_id`).
+    """
+    return _join(docs, n, percent, every_link=False)
+
+
+def all_jaccard_links(docs: DataFrame, n: int = 5, percent: int = 80) -> SimilarityJoin:
+    """`jaccard_join` with every link between representatives, and with `n_links` among the columns of `documents`.
+
+    `n_links` counts the other documents that are similar enough, and is 0 for an empty set. Equal sets are counted
+    without being paired, but a family of m different near copies has up to m * (m - 1) / 2 links and costs as much.
+    """
+    documents, links = _join(docs, n, percent, every_link=True)
+    copies = stored(documents.groupBy("representative_id").agg(F.count("*").alias("copies")))
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (representative_id, other)")
+    linked = look_up(both_ways, copies.toDF("other", "copies"), ["other"]).drop("other")
+    counts = linked.unionByName(copies).groupBy("representative_id").agg(F.expr("sum(copies) - 1 AS n_links"))
+    counted = look_up(documents, stored(counts), ["representative_id"])
+    return SimilarityJoin(counted.select(*documents.columns, "n_links"), links)
+
+
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of `jaccard_join` the row with the lowest id, with all its columns."""
     copies = stored(jaccard_join(docs, n, percent).documents.where("doc_id != component_id").select("doc_id"))

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from gaugeline.llm import jaccard, texts
-from gaugeline.llm.jaccard import drop_near_duplicates, jaccard_join
+from gaugeline.llm.jaccard import all_jaccard_links, drop_near_duplicates, jaccard_join
 from gaugeline.llm.queries import near_duplicate_classes
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.tables import assert_rows, read_rows
@@ -15,14 +15,19 @@ def shingles(text, n):
     return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1))} if words else set()
 
 
-def classes_of_all_pairs(rows, n=5, percent=80):
-    sets = {doc_id: shingles(text, n) for doc_id, text in rows}
-    component = {doc_id: doc_id for doc_id in sets}
+def similar_pairs(sets, percent):
     for (a, set_a), (b, set_b) in combinations(sets.items(), 2):
         overlap = len(set_a & set_b)
         if overlap and 100 * overlap >= percent * (len(set_a) + len(set_b) - overlap):
-            low, high = sorted((component[a], component[b]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+            yield a, b, overlap
+
+
+def classes_of_all_pairs(rows, n=5, percent=80):
+    sets = {doc_id: shingles(text, n) for doc_id, text in rows}
+    component = {doc_id: doc_id for doc_id in sets}
+    for a, b, _ in similar_pairs(sets, percent):
+        low, high = sorted((component[a], component[b]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
@@ -69,6 +74,22 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 30 * 1500
 
 
+def test_all_links_and_their_counts_match_a_comparison_of_all_pairs(spark):
+    chance, corpus = random.Random(0), [prose(seed, 250) for seed in range(3)]
+    for _ in range(120):
+        corpus.append(edited(chance.choice(corpus), chance, chance.randrange(3)))
+    corpus += [*ODD_TEXTS, *ODD_TEXTS]
+    sets = [shingles(text, 5) for text in corpus]
+    pairs, representatives = list(similar_pairs(dict(enumerate(sets)), 80)), set(map(sets.index, sets))
+    links = [(a, b, overlap) for a, b, overlap in pairs if {a, b} <= representatives]
+    assert len(pairs) > len(links) > len(representatives)
+
+    result = all_jaccard_links(with_clashing_columns(documents(spark, corpus)))
+    assert_rows(result.links.drop("jaccard"), links)
+    expected = [(*row, sum(row[0] in pair[:2] for pair in pairs)) for row in classes_of_all_pairs(enumerate(corpus))]
+    assert_rows(result.documents.drop("representative_id"), expected)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 80)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (9, None), (10, None), (None, "no id")]
@@ -76,8 +97,9 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in [rows[1], *rows[3:5]]])
 
 
-def test_an_empty_table_has_no_classes(spark):
-    result = jaccard_join(documents(spark, []))
+@pytest.mark.parametrize("join", [jaccard_join, all_jaccard_links])
+def test_an_empty_table_has_no_classes(spark, join):
+    result = join(documents(spark, []))
     assert result.documents.isEmpty() and result.links.isEmpty()
 
 
