@@ -17,7 +17,8 @@ from gaugeline.llm.tables import read_corpus_table, stored
 from gaugeline.llm.tokenizing import tokenizer_file
 from gaugeline.llm.toxicity import drop_toxic, fit_toxicity
 
-# Repeated passages of over fifty words must go, and in prose with short words those take little more than this.
+# Repeated passages of over fifty words must go, and so must long ones with fewer, as in scripts without spaces.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 280
 
 
@@ -32,8 +33,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of `REPEAT_BYTES` or more that occurs twice, and bring `n_chars` up to date."""
-    return remove_repeats(docs, min_length=REPEAT_BYTES)
+    """Cut out every repeated passage that reaches `REPEAT_WORDS` or `REPEAT_BYTES`, and bring `n_chars` up to date."""
+    return remove_repeats(docs, min_length=REPEAT_BYTES, min_words=REPEAT_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from gaugeline.llm.arrays import (
 from gaugeline.llm.suffix_index import SuffixIndex
 from gaugeline.llm.tables import id_bounds, keyed_texts, one_per_id, per_document, stored, task_count
 from gaugeline.llm.texts import chunks
+from gaugeline.llm.word_runs import repeated_word_runs
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import shared_root
 
@@ -233,15 +234,24 @@ def kept_text(text: Column | str, spans: Column | str) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, batches: int = 4, length_column: str = "n_chars"
+    docs: DataFrame,
+    min_length: int = 400,
+    batches: int = 4,
+    length_column: str = "n_chars",
+    min_words: int | None = None,
 ) -> DataFrame:
     """The rows of `one_per_id`, with all their columns, and the repeated passages cut out of `text`.
 
     A document that consisted of nothing else is dropped. If the table has a `length_column`, the documents that were
-    cut get their new number of characters in it.
+    cut get their new number of characters in it. With `min_words`, a repeated passage of that many words goes too,
+    however few bytes it has.
     """
+    found = find_repeats(docs, min_length, batches)
+    if min_words is not None:
+        short = repeated_word_runs(keyed_texts(docs), min_words, min_length)
+        found = per_document(stored(_maximal(found.selectExpr("doc_id", "inline(spans)").unionByName(short))))
     rows = one_per_id(docs).selectExpr("doc_id", "struct(*) AS whole")
-    marked = rows.join(find_repeats(docs, min_length, batches), "doc_id", "left")
+    marked = rows.join(found, "doc_id", "left")
     remaining = marked.where("spans IS NULL OR spans[0].stop - spans[0].start < octet_length(whole.text)")
     cut = remaining.select("whole", "spans", kept_text("whole.text", "spans").alias("text"))
     updated = F.col("whole").withField("text", F.col("text"))

@@ -1,10 +1,12 @@
+import string
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from gaugeline.llm.queries import TOKENIZER
 from gaugeline.llm.tables import stored
 from gaugeline.llm.tokenizing import read_tokenizer, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.tables import arrow_table, rows_of
 
 
@@ -44,5 +46,13 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert dict(rows_of(corpus_pipeline.encode(spark, docs, folder)["doc_id", "ids"])) == ids
 
 
+def test_a_repeat_of_51_short_words_goes_and_one_of_50_stays(spark):
+    letters = string.ascii_letters
+    shortest, short, fifty = " ".join(letters[:51]), " ".join(f"{x}ka" for x in letters[:51]), "o ".join(letters[:50])
+    corpus = [f"<{shortest}>", f"({shortest})", f"one {short} two", short, f"<{fifty}>", f"({fifty})"]
+    result = corpus_pipeline.cut_repeated_passages(spark, documents(spark, corpus), "")
+    assert dict(rows_of(result)) == {0: "<>", 1: "()", 2: "one  two", 4: corpus[4], 5: corpus[5]}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, [], [])).isEmpty()

@@ -60,6 +60,20 @@ def test_hot_and_tangled_passages_match_a_count_of_all_windows(spark, monkeypatc
     assert dict(rows_of(find_repeats(documents(spark, corpus), 20, batches=3))) == expected_spans(corpus, 20)
 
 
+def test_passages_of_many_short_words_match_a_count_of_all_substrings(spark):
+    chance = random.Random(1)
+    corpus = ["".join(chance.choices("aaabbc   \n", k=chance.randrange(60))) for _ in range(200)]
+    corpus += ["x y " * 30, "p q r s", "t" * 40 + "p q r s" + "u" * 9, " ", ""]
+    places = [(n, a, b) for n, text in enumerate(corpus) for b in range(len(text) + 1) for a in range(b)]
+    counts, cut = Counter(corpus[n][a:b] for n, a, b in places), [set() for _ in corpus]
+    for n, a, b in places:
+        if counts[corpus[n][a:b]] > 1 and (b - a >= 12 or len(corpus[n][a:b].split()) >= 4):
+            cut[n].update(range(a, b))
+    left = {n: "".join(x for at, x in enumerate(text) if at not in cut[n]) for n, text in enumerate(corpus)}
+    result = remove_repeats(documents(spark, corpus), min_length=12, batches=1, min_words=4)
+    assert dict(rows_of(result)) == {n: text for n, text in left.items() if text or not cut[n]}
+
+
 def test_windows_with_one_hash_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(repeats, "window_hashes", lambda data, *_: np.zeros(len(data), np.uint64))
     repeated, first = repeats._equal_windows(np.frombuffer(b"abXab", np.uint8), np.arange(4), 2)
