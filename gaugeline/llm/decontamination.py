@@ -2,23 +2,25 @@
 
 By the q-gram lemma, a passage of m characters that occurs with k edits leaves at least m - q + 1 - kq of its q-grams
 intact, and these lie on k + 1 adjacent diagonals. So shared q-grams are counted in overlapping bands of diagonals
-(Rasmussen, Stoye and Myers, 2006), and only bands that reach the bound are aligned. The filter loses no match.
+(Rasmussen, Stoye and Myers, 2006). Along a band that reaches the bound, it is applied again with shorter q-grams to
+the passages at every offset of the item, and only those that still reach it are aligned. The filter loses no match.
 
 Both sides are compared in lower case, with every run of characters other than letters and digits as one space.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import even_slices, offsets_of, ranges, window_hashes
+from gaugeline.llm.arrays import even_slices, offsets_of, owners, ranges, run_offsets, window_hashes
 from gaugeline.llm.tables import per_document, stored
 from gaugeline.llm.texts import SPACE, chunks, code_points, readable, translate
 from gaugeline.operators.frames import union_all
@@ -27,6 +29,7 @@ from gaugeline.operators.frames import union_all
 BYTES_PER_BLOCK = 2 << 20
 
 HITS_PER_STEP = 1 << 19
+OFFSETS_PER_STEP = 1 << 15
 ALIGNMENTS_PER_STEP = 1 << 12
 
 _LEAK_SCHEMA = "doc_id bigint, item_id bigint, start bigint, stop bigint, edits bigint, coverage double"
@@ -37,9 +40,9 @@ _LEAK_COLUMNS = ["doc_id", "item_id", "start", "stop", "edits", "coverage"]
 class MatchRules:
     """A document leaks an item if it holds one of the item's passages with edits in at most `edit_percent` of it.
 
-    An item is cut evenly into as many passages of at least `passage_chars` as fit, and one more lies across each
-    cut. So a copy of the whole item within the budget is always found, and so is a long enough part of it. Items
-    of fewer than `min_chars` characters are not searched for, since ordinary text would hold them by chance.
+    A passage is any part of the item that has at least `passage_chars` characters, wherever it starts, or the whole
+    of a shorter item. Items of fewer than `min_chars` characters are not searched for, since ordinary text would
+    hold them by chance.
     """
 
     edit_percent: int = 10
@@ -80,10 +83,15 @@ def _fold(texts: pa.Array, gap: int) -> _Folded:
     return _Folded(points, edges[:-1] + shift, edges[1:] + shift, position)
 
 
+def _unbroken(same: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` true values in a row begin at each column."""
+    return reduce(np.logical_and, (same[:, at : same.shape[1] - length + 1 + at] for at in range(length)))
+
+
 class _GramFilter:
-    """A hash table of the q-grams of some passages. A collision can only add to a count."""
+    """A hash table of the q-grams of some sections. A collision can only add to a count."""
 
-    def __init__(self, items: np.ndarray, passages: np.ndarray, starts: np.ndarray, lengths: np.ndarray, q: int):
+    def __init__(self, items: np.ndarray, sections: np.ndarray, starts: np.ndarray, lengths: np.ndarray, q: int):
         grams = lengths - q + 1
         self._q, self._reach = q, 2 * int(lengths.max())
         self._shift = 32 - min(24, int(grams.sum()).bit_length() + 4)
@@ -91,11 +99,11 @@ class _GramFilter:
         order = np.argsort(slots)
         self._offsets = offsets_of(np.bincount(slots, minlength=1 << 32 - self._shift)).astype(np.int32)
         self._is_used = np.diff(self._offsets) > 0
-        self._passage = np.repeat(passages, grams)[order].astype(np.int32)
+        self._section = np.repeat(sections, grams)[order].astype(np.int32)
         self._place = ranges(np.zeros_like(grams), grams)[order].astype(np.int32)
 
     def bands(self, points: np.ndarray, width: int, needed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that has the hits `needed` by its passage.
+        """The section and first diagonal of each band that has the hits `needed` by its section.
 
         Diagonals are counted in bins of `width`, and each bin forms a band with the next.
         """
@@ -107,82 +115,141 @@ class _GramFilter:
             step = slice(step.start, step.stop + self._reach)
             entries = ranges(first[step], sizes[step])
             diagonals = np.repeat(positions[step], sizes[step]) - self._place[entries] + self._reach
-            passages = self._passage[entries].astype(np.int64)
-            bins, hits = np.unique(passages << 32 | diagonals // width, return_counts=True)
+            sections = self._section[entries].astype(np.int64)
+            bins, hits = np.unique(sections << 32 | diagonals // width, return_counts=True)
             hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
             bins = bins[hits >= needed[bins >> 32]]
             yield bins >> 32, (bins & 0xFFFFFFFF) * width - self._reach
 
 
 class _Searcher:
-    """The passages of a block of benchmark items, ready to be searched for."""
+    """The passages of a block of benchmark items, ready to be searched for.
+
+    Few lengths need be tried. If a passage of twice the least length matches, so does one of its halves, and if any
+    passage matches, so does its shortest prefix with the same budget. Bands are sought for sections of an item,
+    which overlap so far that each passage lies within one.
+    """
 
     def __init__(self, items: pa.Array, rules: MatchRules):
         folded = _fold(items, gap=1)
-        self._items = folded.points
+        self._items, self._rules, self._stride = folded.points, rules, 4 * rules.passage_chars
         self._item_lengths = folded.stops - folded.starts - (folded.points[folded.stops - 1] == SPACE)
-        halves = 2 * np.maximum(self._item_lengths // rules.passage_chars, 1)
-        counts = np.where(self._item_lengths >= rules.min_chars, halves - 1, 0)
-        self._item, half = np.repeat(np.arange(len(items)), counts), ranges(np.zeros_like(counts), counts)
-        begin, end = (self._item_lengths[self._item] * edge // halves[self._item] for edge in (half, half + 2))
-        self._starts, self._lengths = folded.starts[self._item] + begin, end - begin
-        self._budgets = self._lengths * rules.edit_percent // 100
-        self._max_edits = int(self._budgets.max(initial=0))
+        tried = np.arange(rules.passage_chars, 2 * rules.passage_chars)
+        self._tried = tried[np.unique(self._budget(tried), return_index=True)[1], None]
+
+        counts = np.maximum(self._item_lengths - rules.passage_chars, 0) // self._stride + 1
+        counts[self._item_lengths < rules.min_chars] = 0
+        self._item, begin = owners(offsets_of(counts)), self._stride * ranges(np.zeros_like(counts), counts)
+        self._starts = folded.starts[self._item] + begin
+        self._lengths = np.minimum(self._item_lengths[self._item] - begin, self._stride + self._tried.max() - 1)
+        lengths = np.minimum(self._tried, self._lengths)
+        self._max_edits = int(self._budget(lengths).max(initial=0))
 
         # A short passage takes shorter q-grams, so that at least one survives any edits within its budget.
-        q = np.minimum(rules.q, self._lengths // (self._budgets + 1))
-        self._needed = self._lengths - q + 1 - self._budgets * q
-        self._filters = []
+        q = np.minimum(rules.q, (lengths // (self._budget(lengths) + 1)).min(axis=0))
+        self._needed = self._intact(lengths, q).min(axis=0)
+        self._filters = {}
         for length in np.unique(q).tolist():
             some = np.flatnonzero(q == length)
-            self._filters.append(_GramFilter(self._items, some, self._starts[some], self._lengths[some], length))
+            self._filters[length] = _GramFilter(self._items, some, self._starts[some], self._lengths[some], length)
 
-    def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (passage, start, stop, edits) for the bands in which the passage aligns within its budget.
+    def _budget(self, lengths: np.ndarray | int) -> np.ndarray | int:
+        return lengths * self._rules.edit_percent // 100
+
+    def _intact(self, lengths: np.ndarray, q: np.ndarray | int) -> np.ndarray:
+        return lengths - q + 1 - self._budget(lengths) * q
+
+    def _along_bands(self, points: np.ndarray, sections: np.ndarray, diagonals: np.ndarray, q: int) -> np.ndarray:
+        """Rows of (item, place, length, start, stop, edits) for the offsets of sections that match in their bands.
+
+        A passage can spend its budget on reaching beyond what was copied, so `place` and `length` give only the
+        part from its first intact q-gram to its last. Exact copies need no alignment.
+        """
+        # Each section is padded by the width of its band, so that one stretch of text serves all its diagonals.
+        width = 3 * self._max_edits
+        sizes = self._lengths[sections] + width
+        band, offset = owners(offsets_of(sizes)), ranges(np.zeros_like(sizes), sizes)
+        section, lowest = sections[band], diagonals[band] + offset - self._max_edits
+        places, left = self._starts[section] + offset, self._lengths[section] - offset
+        stretches = np.pad(points.take(lowest, mode="clip"), (0, width))
+        same = np.empty((width + 1, len(band)), bool)
+        np.equal(sliding_window_view(stretches, len(band)), self._items.take(places, mode="clip"), out=same)
+        half = (q + 1) // 2
+        hits = offsets_of(_unbroken(same, half).any(axis=0))
+
+        shortest = np.minimum(self._rules.passage_chars, self._lengths[section])
+        at = np.flatnonzero((offset < self._stride) & (left >= shortest))
+        lengths = np.minimum(self._tried, left[at])
+        longest = (lengths * (hits[at + lengths - half + 1] - hits[at] >= self._intact(lengths, half))).max(axis=0)
+        at, longest = at[longest > 0], longest[longest > 0]
+        if not len(at):
+            return np.zeros((0, 6), np.int64)
+
+        kept = np.flatnonzero(np.isin(band, band[at]))
+        section, places, lowest, shortest = section[kept], places[kept], lowest[kept], shortest[kept]
+        same, at = same.take(kept, axis=1), np.searchsorted(kept, at)
+        agreed = np.pad(same, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32)
+        exact = agreed[:, at + shortest[at]] - agreed[:, at] == shortest[at]
+        start, is_exact = lowest[at] + exact.argmax(axis=0), exact.any(axis=0)
+        found = [np.column_stack([at, shortest[at], start, start + shortest[at], np.zeros_like(at)])[is_exact]]
+        pending = np.column_stack([at, places[at], shortest[at], longest, lowest[at]])[~is_exact]
+        for first in range(0, len(pending), ALIGNMENTS_PER_STEP):
+            found += self._align(points, pending[first : first + ALIGNMENTS_PER_STEP])
+
+        at, length, *alignment = np.concatenate(found).T
+        intact = np.flatnonzero(_unbroken(same, q).any(axis=0))
+        begin = intact[np.searchsorted(intact, at)]
+        end = intact[np.searchsorted(intact, at + length - q, side="right") - 1] + q
+        return np.column_stack([self._item[section[at]], places[begin], end - begin, *alignment])
+
+    def _align(self, points: np.ndarray, pending: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (key, length, start, stop, edits) for the shortest passage that aligns from each pending place.
 
         All bands advance together by one character of their passage. A cell holds its edits in the high bits and
         the diagonal on which its path began in the low ones, so that one minimum keeps track of both.
         """
         lanes = np.arange(3 * self._max_edits + 1, dtype=np.int32)[:, None]
         edit = 1 << len(lanes).bit_length()
-        lowest, cells, done = diagonals - self._max_edits, np.repeat(lanes, len(passages), axis=1), 0
-        while len(passages):
-            differs = points.take(lowest + done + lanes, mode="clip") != self._items[self._starts[passages] + done]
+        cells, done = np.repeat(lanes, len(pending), axis=1), 0
+        while len(pending):
+            key, place, shortest, longest, lowest = pending.T
+            differs = points.take(lowest + done + lanes, mode="clip") != self._items[place + done]
             advanced = cells + differs * np.int32(edit)
             np.minimum(advanced[:-1], cells[1:] + edit, out=advanced[:-1])
             cells, done = np.minimum.accumulate(advanced - lanes * edit) + lanes * edit, done + 1
             edits, first_lane = np.divmod(cells.min(axis=0), edit)
-            alive, ended = edits <= self._budgets[passages], self._lengths[passages] == done
-            if (alive & ended).any():
+            found = (done >= shortest) & (edits <= self._budget(done))
+            if found.any():
                 stops = lowest + done + cells.argmin(axis=0)
-                yield np.column_stack([passages, lowest + first_lane, stops, edits])[alive & ended]
-            going = alive & ~ended
-            passages, lowest, cells = passages[going], lowest[going], cells[:, going]
+                yield np.column_stack([key, np.full_like(key, done), lowest + first_lane, stops, edits])[found]
+            going = ~found & (done < longest) & (edits <= self._budget(longest))
+            pending, cells = pending[going], cells[:, going]
 
     def _matches(self, points: np.ndarray) -> np.ndarray:
-        found = [np.zeros((0, 4), np.int64)]
-        for grams in self._filters:
-            for passages, diagonals in grams.bands(points, self._max_edits + 1, self._needed):
-                for some in even_slices(np.ones_like(passages), ALIGNMENTS_PER_STEP):
-                    found += self._align(points, passages[some], diagonals[some])
+        found = [np.zeros((0, 6), np.int64)]
+        for q, grams in self._filters.items():
+            for sections, diagonals in grams.bands(points, self._max_edits + 1, self._needed):
+                for some in even_slices(self._lengths[sections], OFFSETS_PER_STEP):
+                    found.append(self._along_bands(points, sections[some], diagonals[some], q))
         return np.concatenate(found)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """(text, item, start, stop, edits, coverage) for each stretch of overlapping matches of one item."""
         # No alignment can afford to cross a gap this wide, so none spans two texts.
         folded = _fold(texts, gap=self._max_edits + 1)
-        passage, start, stop, edits = self._matches(folded.points).T
+        item, place, length, start, stop, edits = self._matches(folded.points).T
         text = np.searchsorted(folded.starts, (start + stop) // 2, side="right") - 1
         start = folded.source_position[np.maximum(start, folded.starts[text])]
         stop = folded.source_position[np.minimum(stop, folded.stops[text]) - 1] + 1
-        matches = sorted(np.column_stack([text, self._item[passage], start, stop, edits, passage]).tolist())
-        for (text, item), group in groupby(matches, lambda match: match[:2]):
-            _, _, start, stop, edits, passage = np.array(list(group)).T
-            apart = 1 + np.flatnonzero(start[1:] > np.maximum.accumulate(stop)[:-1])
-            for rows in np.split(np.arange(len(start)), apart):
-                covered = np.unique(ranges(self._starts[passage[rows]], self._lengths[passage[rows]]))
-                coverage = len(covered) / self._item_lengths[item]
-                yield text, item, start[rows[0]], stop[rows].max(), edits[rows].min(), coverage
+        order = np.lexsort((start, item, text))
+        for begin, end in pairwise(run_offsets(text[order], item[order])):
+            group = order[begin:end]
+            apart = 1 + np.flatnonzero(start[group[1:]] > np.maximum.accumulate(stop[group])[:-1])
+            for rows in np.split(group, apart):
+                opens, closes, first = np.sort(place[rows]), np.sort(place[rows] + length[rows]), rows[0]
+                covered = closes[-1] - opens[0] - np.maximum(opens[1:] - closes[:-1], 0).sum()
+                coverage = covered / self._item_lengths[item[first]]
+                yield text[first], item[first], int(start[first]), int(stop[rows].max()), edits[rows].min(), coverage
 
 
 def _search(items: pa.Table, rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

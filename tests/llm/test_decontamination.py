@@ -51,6 +51,39 @@ def test_the_filter_loses_no_match_within_the_budget(spark, monkeypatch, edit_pe
     assert_rows(leaks.groupBy("doc_id", "item_id").min("edits"), expected)
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    chance = random.Random(0)
+    items = ["".join(chance.choices("abcdefghijklmnop", k=size)) for size in (159, 800)]
+    places = [(i, at) for i, item in enumerate(items) for at in range(len(item) - 79)]
+    corpus = [items[i][at : at + size] for size in (80, 71) for i, at in places]
+    leaks = find_leaks(documents(spark, corpus), benchmark(spark, items)).drop("coverage")
+    assert_rows(leaks, [(n, i, 0, 80, 0) for n, (i, _) in enumerate(places)])
+
+
+@pytest.mark.parametrize("edit_percent", [10, 25])
+def test_edited_excerpts_match_an_alignment_of_every_passage(spark, edit_percent):
+    chance = random.Random(edit_percent)
+    item = "".join(chance.choices("abcdef", k=130))
+    excerpts = (item[at : at + chance.randrange(18, 50)] for at in range(110))
+    corpus = [corrupted(text, chance, len(text) * edit_percent // 45) for text in excerpts]
+
+    def holds_a_passage(text):
+        for start in range(len(item)):
+            row = [0] * (len(text) + 1)
+            for done, wanted in enumerate(item[start : start + 2 * len(text)], 1):
+                above, row = row, [done]
+                for place, found in enumerate(text):
+                    row.append(min(above[place] + (wanted != found), above[place + 1] + 1, row[-1] + 1))
+                if done >= 20 and min(row) <= done * edit_percent // 100:
+                    return True
+        return False
+
+    expected = [(n,) for n, text in enumerate(corpus) if holds_a_passage(text)]
+    leaks = find_leaks(documents(spark, corpus), benchmark(spark, [item]), MatchRules(edit_percent, passage_chars=20))
+    assert 0 < len(expected) < len(corpus)
+    assert_rows(leaks.select("doc_id").distinct(), expected)
+
+
 def test_leaks_are_located_despite_case_and_punctuation(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BYTES_PER_BLOCK", 400)
     item, before = prose(0, 80), prose(1, 100_000) + " Ünï: "
