@@ -2,11 +2,14 @@
 
 A word that the model knows scores its log frequency in each language. Any other word scores the mean over its
 known n-grams, of the greatest length at which it has any. A text gets the language with the best sum.
+
+The model that tasks hold is bounded. `identify_languages` looks up the words it has no room for by a join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import offsets_of, owners, ranges
-from gaugeline.llm.tables import stored
-from gaugeline.llm.texts import chunks, code_points, letter_words, map_texts, positions_in, word_counts
+from gaugeline.llm.arrays import as_lists, offsets_of, owners, ranges
+from gaugeline.llm.tables import per_document, stored
+from gaugeline.llm.texts import chunks, code_points, letter_words, map_texts, positions_in, readable, word_counts
 from gaugeline.operators.joins import look_up
 
 UNDETERMINED = "und"
@@ -24,6 +27,12 @@ UNDETERMINED = "und"
 # The `gram_length` under which whole words are listed.
 WHOLE_WORD = 0
 
+# Multiples of this add up exactly, so a sum does not depend on the order in which a shuffle delivers them.
+GAIN_STEP = 2.0**-24
+
+# Each search of the model has a fixed cost, so this many batches of single words share one.
+BATCHES_PER_STEP = 8
+
 
 def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     """The n-grams of words that have a space put on either side, and the word of each."""
@@ -50,7 +59,10 @@ def language_profiles(docs: DataFrame, longest_gram: int = 5, max_entries: int =
     For words and for each length of n-gram, the languages share `max_entries` rows equally, and each fills its
     share with its most frequent features. That bounds the model however large the corpus is.
     """
-    words = stored(word_counts(docs))
+    return _profiles(stored(word_counts(docs)), longest_gram, max_entries)
+
+
+def _profiles(words: DataFrame, longest_gram: int, max_entries: int) -> DataFrame:
     schema = "lang string, feature string, occurrences bigint, gram_length bigint"
     grams = words.mapInArrow(partial(_count_grams, longest_gram), schema)
     kind = ["lang", "gram_length"]
@@ -76,6 +88,22 @@ def language_profiles(docs: DataFrame, longest_gram: int = 5, max_entries: int =
     return admitted.selectExpr(*kind, "feature", "occurrences / total AS frequency")
 
 
+def _gain(frequency: np.ndarray, rarest: float) -> np.ndarray:
+    return np.log(2 * frequency / rarest)
+
+
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def _verdicts(languages: pa.Array, sums: np.ndarray, n_words: np.ndarray, has_letter: pa.Array) -> list[pa.Array]:
+    """The language and score of each text, from its sum of gains in each language."""
+    # Words are not independent, so confidence grows only with the root of their number.
+    behind = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None]
+    language = pc.if_else(has_letter, languages.take(sums.argmax(axis=1)), UNDETERMINED)
+    return [language, pc.if_else(has_letter, 1 / np.exp(behind).sum(axis=1), 0.0)]
+
+
 @dataclass(frozen=True)
 class _FeatureTable:
     """Words, or n-grams of one length, each with the languages that have it.
@@ -90,11 +118,11 @@ class _FeatureTable:
     gain: np.ndarray
 
     @classmethod
-    def of(cls, entries: pa.Table, languages: pa.Array) -> "_FeatureTable":
+    def of(cls, entries: pa.Table, languages: pa.Array, rarest: float) -> "_FeatureTable":
         entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
         runs = pc.value_counts(entries["feature"].combine_chunks())
         frequency = entries["frequency"].to_numpy()
-        gain = np.log(2 * frequency / frequency.min(initial=1))
+        gain = _gain(frequency, frequency.min(initial=rarest))
         offsets = offsets_of(runs.field("counts").to_numpy())
         return cls(runs.field("values"), offsets, positions_in(entries["lang"], languages), gain)
 
@@ -110,14 +138,21 @@ class _FeatureTable:
 
 
 class LanguageIdentifier:
-    """A model made from `language_profiles`, or from a saved copy of them."""
+    """A model made from `language_profiles`, or from a saved copy of them.
 
-    def __init__(self, profiles: DataFrame):
-        entries = profiles.toArrow()
+    `rarest_word` is the least frequency among the words that are looked up outside the model, if any are.
+    """
+
+    def __init__(self, profiles: DataFrame, rarest_word: float = 1.0):
+        entries, self._rarest_word = profiles.toArrow(), rarest_word
         self.languages = pc.unique(entries["lang"]).sort()
         longest = pc.max(entries["gram_length"]).as_py() or 0
         self._backoff = {
-            length: _FeatureTable.of(entries.filter(pc.field("gram_length") == length), self.languages)
+            length: _FeatureTable.of(
+                entries.filter(pc.field("gram_length") == length),
+                self.languages,
+                rarest_word if length == WHOLE_WORD else 1.0,
+            )
             for length in (WHOLE_WORD, *range(longest, 0, -1))
         }
 
@@ -134,12 +169,37 @@ class LanguageIdentifier:
         words, _ = letter_words(texts)
         text, scores = owners(words.offsets), self._word_scores(words.distinct)
         sums = np.column_stack([np.bincount(text, gains[words.codes], len(texts)) for gains in scores.T])
-        # Words are not independent, so confidence grows only with the root of their number.
-        behind = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        language = pc.if_else(has_letter, self.languages.take(sums.argmax(axis=1)), UNDETERMINED)
-        confidence = pc.if_else(has_letter, 1 / np.exp(behind).sum(axis=1), 0.0)
-        return pa.StructArray.from_arrays([language, confidence], ["lang", "score"])
+        verdicts = _verdicts(self.languages, sums, np.diff(words.offsets), pc.match_substring_regex(texts, r"\pL"))
+        return pa.StructArray.from_arrays(verdicts, ["lang", "score"])
+
+    def score_frequent(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each (doc_id, text), the `sums` of the words that the model holds, and a list of the `others`."""
+        table, names = self._backoff[WHOLE_WORD], ["doc_id", "n_words", "has_letter", "sums", "others"]
+        for batch in batches:
+            for chunk in (batch[rows] for rows in chunks(batch["text"])):
+                words, _ = letter_words(chunk["text"])
+                text, distinct = owners(words.offsets), len(words.distinct)
+                scores = table.mean_gains(words.distinct, np.arange(distinct), (distinct, len(self.languages)))
+                sums = np.column_stack([np.bincount(text, gains[words.codes], len(chunk)) for gains in scores.T])
+                absent = np.flatnonzero(~scores.any(axis=1)[words.codes])
+                others = as_lists(words.distinct.take(words.codes[absent]), np.searchsorted(absent, words.offsets))
+                measures = [np.diff(words.offsets), pc.match_substring_regex(chunk["text"], r"\pL")]
+                yield pa.record_batch([chunk["doc_id"], *measures, _row_lists(sums.astype(float)), others], names)
+
+    def score_others(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Partial sums per `row_no` of words that come with their `entries`, or else back off to their n-grams."""
+        for batch in map(pa.concat_batches, batched(batches, BATCHES_PER_STEP)):
+            for chunk in (batch[rows] for rows in chunks(batch["word"], times=3)):
+                gains = np.zeros((len(chunk), len(self.languages)))
+                entries = chunk["entries"].flatten()
+                sizes = chunk["entries"].value_lengths().fill_null(0).to_numpy()
+                cells = owners(offsets_of(sizes)), positions_in(entries.field("lang"), self.languages)
+                gains[cells] = _gain(entries.field("frequency").to_numpy(), self._rarest_word)
+                if not sizes.all():
+                    gains[sizes == 0] = self._word_scores(chunk["word"].filter(sizes == 0))
+                row_nos, row = np.unique(chunk["row_no"].to_numpy(), return_inverse=True)
+                sums = np.column_stack([np.bincount(row, steps) for steps in np.rint(gains.T / GAIN_STEP)])
+                yield pa.record_batch([row_nos, _row_lists(sums * GAIN_STEP)], ["row_no", "gains"])
 
     def predict(self, text: Column | str) -> Column:
         """A struct of `lang` and its `score` from 0 to 1, judged on the whole text.
@@ -150,3 +210,51 @@ class LanguageIdentifier:
         if not len(self.languages):
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return map_texts(text, self._predict, "lang string, score double")
+
+
+def _judge(languages: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = batch["sums"].flatten().to_numpy().reshape(-1, len(languages))
+        verdicts = _verdicts(languages, sums, batch["n_words"].to_numpy(), batch["has_letter"])
+        yield pa.record_batch([batch["doc_id"], *verdicts], ["doc_id", "lang", "score"])
+
+
+def identify_languages(
+    docs: DataFrame, training: DataFrame, longest_gram: int = 5, max_entries: int = 200_000
+) -> DataFrame:
+    """(doc_id, lang, score) for each row, as from a `LanguageIdentifier` that knows every word of `training`.
+
+    Tasks hold the words that `max_entries` admits in any language, with their frequencies in all. The others are
+    joined with the full vocabulary, so only words that `training` lacks back off to the bounded n-grams.
+    """
+    words = stored(word_counts(training))
+    totals = stored(words.groupBy("lang").agg(F.sum("occurrences").alias("total"), F.min("occurrences").alias("least")))
+    rarest = totals.selectExpr("min(least / total)").first()[0]
+    if rarest is None:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    vocabulary = look_up(words, totals, ["lang"]).selectExpr("lang", "word", "occurrences / total AS frequency")
+
+    # Every language has a word in the model, even if its share admits none.
+    profiles = stored(_profiles(words, longest_gram, max_entries))
+    commonest = words.groupBy("lang").agg(F.expr("max(struct(occurrences, word)).word AS word")).select("word")
+    frequent = profiles.where(f"gram_length = {WHOLE_WORD}").selectExpr("feature AS word").union(commonest)
+    held = vocabulary.join(frequent, "word", "left_semi").selectExpr(
+        "lang", f"{WHOLE_WORD}L AS gram_length", "word AS feature", "frequency"
+    )
+    model = LanguageIdentifier(profiles.where(f"gram_length != {WHOLE_WORD}").unionByName(held), rarest)
+
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    schema = f"{key}, n_words bigint, has_letter boolean, sums array<double>, others array<string>"
+    scored = docs.select("doc_id", readable("text").alias("text")).mapInArrow(model.score_frequent, schema)
+    scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()))
+    entries = vocabulary.groupBy("word").agg(F.expr("collect_list(struct(lang, frequency)) AS entries"))
+    others = (
+        look_up(scored.selectExpr("row_no", "explode(others) AS word"), stored(entries), ["word"], "left")
+        .mapInArrow(model.score_others, "row_no bigint, gains array<double>")
+        .groupBy("row_no")
+        .agg(F.array(*(F.sum(F.col("gains")[at]) for at in range(len(model.languages)))).alias("gains"))
+    )
+    whole = scored.join(per_document(others), "row_no", "left").selectExpr(
+        "doc_id", "n_words", "has_letter", "coalesce(zip_with(sums, gains, (a, b) -> a + b), sums) AS sums"
+    )
+    return whole.mapInArrow(partial(_judge, model.languages), f"{key}, lang string, score double")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.bpe import BpeCodec
 from gaugeline.llm.decontamination import find_leaks
 from gaugeline.llm.jaccard import jaccard_join
-from gaugeline.llm.language_id import LanguageIdentifier, language_profiles
+from gaugeline.llm.language_id import identify_languages
 from gaugeline.llm.quality import assess_quality, language_references
 from gaugeline.llm.repeats import find_repeats, kept_bytes
 from gaugeline.llm.sharding import write_shards
@@ -102,9 +102,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, learned from the four fifths that are not held out."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    model = LanguageIdentifier(language_profiles(docs.where(~_in_fold(0, 5))))
-    predicted = docs.select("doc_id", _in_fold(0, 5).alias("held_out"), model.predict("text").alias("guess"))
-    return predicted.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
+    predicted = identify_languages(docs, docs.where(~_in_fold(0, 5)))
+    return predicted.select("doc_id", _in_fold(0, 5).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from gaugeline.llm.language_id import LanguageIdentifier, language_profiles
+from gaugeline.llm.language_id import LanguageIdentifier, identify_languages, language_profiles
 from gaugeline.llm.queries import predicted_languages
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.tables import assert_rows, frame, read_rows, rows_of
@@ -41,6 +41,18 @@ def test_unseen_words_and_odd_texts_with_a_bounded_model(spark):
     assert found[5:] == [("und", 0.0)] * 3
 
 
+def test_words_beyond_the_bounded_model_count_as_in_an_unbounded_one(spark):
+    rows = [(prose(n, 300, parts), lang) for lang, parts in SYLLABLES.items() for n in range(5)]
+    training = frame(spark, [*rows, ("karitomunesa ka", "south")], LABELLED)
+    corpus = ["karitomunesa", "ka", "ri ne rine karitomunesa karitomunesa", rows[0][0], None, "12 !"]
+    expected = predictions(spark, LanguageIdentifier(language_profiles(training)), corpus)
+    docs = documents(spark, [*corpus, (6, "каритомукари"), (6, "zégubadozégu")])
+    found = sorted(rows_of(identify_languages(with_clashing_columns(docs), training, max_entries=150)))
+    assert found[0][1] == "south"
+    assert [row[1:] for row in found[:6]] == [(lang, pytest.approx(score)) for lang, score in expected]
+    assert [row[:2] for row in found[6:]] == [(6, "east"), (6, "south")]
+
+
 def test_without_training_text_nothing_is_determined(spark):
     model = LanguageIdentifier(language_profiles(frame(spark, [], LABELLED)))
     assert predictions(spark, model, ["word"]) == [("und", 0.0)]
