@@ -6,7 +6,7 @@ trend that runs through an outage is no step. The clearest candidates are then f
 the slope, which must explain the window down to its noise. That rules out seasons.
 """
 
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import all_finite
-from gaugeline.operators.frames import whole_groups
+from gaugeline.operators.frames import task_count, whole_groups
 from gaugeline.operators.ordering import with_position
 from gaugeline.schemas import SERIES_KEY
 
 ROWS_PER_BLOCK = 20_000
 
+# Searching this many readings takes some seconds.
+ROWS_PER_TASK = 150_000
+
 # Readings on each side of a candidate. Windows end early at the ends of a series and at steps that are known.
 WINDOW_ROWS = (6, 12, 32, 96, 320, 1024)
 
@@ -93,26 +96,38 @@ def _steps_in(micros: np.ndarray, values: np.ndarray, min_significance: float, m
     centred = values - np.median(values)
     sums = np.pad(np.cumsum([wide_time, centred, wide_time**2, wide_time * centred], axis=1), [(0, 0), (1, 0)])
 
-    def fitted(start: int, place: int, stop: int, rows: int, degree: int) -> tuple[float, float, float]:
-        start, stop = max(start, place - rows), min(stop, place + rows)
+    @cache
+    def fitted_window(start: int, place: int, stop: int, degree: int) -> tuple[float, float, float]:
         return _fit(time[start:stop], values[start:stop], place - start, degree)
 
+    def fitted(start: int, place: int, stop: int, rows: int, degree: int) -> tuple[float, float, float]:
+        return fitted_window(max(start, place - rows), place, min(stop, place + rows), degree)
+
+    scores = np.zeros(len(values))
+
+    def score(start: int, stop: int, rows: int, near: int | None) -> np.ndarray:
+        """The scores of the places between two cuts. A new cut changes only those of the windows `near` it."""
+        first, beyond = start + LASTING_ROWS, stop - LASTING_ROWS + 1
+        changed = (first, beyond) if near is None else (max(first, near - rows), min(beyond, near + rows))
+        places = np.arange(*changed)
+        scores[places] = _jump_scores(sums, np.maximum(places - rows, start), places, np.minimum(places + rows, stop))
+        return scores[first:beyond].copy()
+
     def cuts_between(start: int, stop: int, rows: int) -> list[int]:
         """The steps that windows of `rows` show between two known cuts, which are taken the clearest first."""
-        found, pending = [], [(start, stop)]
+        found, pending = [], [(start, stop, None)]
         while pending:
-            start, stop = pending.pop()
-            places = np.arange(start + LASTING_ROWS, stop - LASTING_ROWS + 1)
-            scores = _jump_scores(sums, np.maximum(places - rows, start), places, np.minimum(places + rows, stop))
-            while len(places) and scores.max() >= min_significance:
-                place = places[scores.argmax()]
+            start, stop, new_cut = pending.pop()
+            untried = score(start, stop, rows, new_cut)
+            while len(untried) and untried[best := int(untried.argmax())] >= min_significance:
+                place = start + LASTING_ROWS + best
                 _, jump, significance = fitted(start, place, stop, rows, degree=3)
                 # A curve takes up part of any step, and so leaves it about three quarters of its significance.
                 if significance >= 0.7 * min_significance and abs(jump) >= min_size:
                     found.append(place)
-                    pending += [(start, place), (place, stop)]
+                    pending += [(start, place, place), (place, stop, place)]
                     break
-                scores[np.abs(places - place) <= rows] = 0
+                untried[max(best - rows, 0) : best + rows + 1] = 0
         return found
 
     cuts = [0, len(values)]
@@ -154,7 +169,7 @@ def find_steps(observations: DataFrame, min_significance: float = 6.5, min_size:
     blocks = _overlapping_blocks(readings, margin=max(WINDOW_ROWS))
     columns = dict.fromkeys([*_BLOCK_KEY, "position"], "bigint") | _FOUND
     return (
-        blocks.repartition(*_BLOCK_KEY)
+        blocks.repartition(task_count(observations, ROWS_PER_TASK), *_BLOCK_KEY)
         .sortWithinPartitions(*_BLOCK_KEY, "position")
         .mapInArrow(partial(_search_blocks, min_significance, min_size), ", ".join(map(" ".join, columns.items())))
         .where(f"block_no = position div {ROWS_PER_BLOCK}")

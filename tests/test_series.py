@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.analytics import outliers
+from gaugeline.analytics import outliers, steps
 from gaugeline.analytics.gaps import find_gaps, with_waiting_times
 from gaugeline.analytics.monthly import refresh_months, summarise_months
 from gaugeline.analytics.screening import ScreeningModel
@@ -135,6 +135,29 @@ def test_late_and_small_steps_are_found_and_an_outage_in_a_trend_is_none(spark,
     assert sizes == pytest.approx([100, 2.5, 40], rel=0.1)
 
 
+def test_more_readings_are_searched_for_steps_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(steps, "ROWS_PER_TASK", 200)
+    rows = [row for site in range(60) for row in hourly(site, [2] * 20 + [3] * 20)]
+    found = rows_of(find_steps(frame(spark, rows, "observations")).selectExpr("site_pk", "spark_partition_id()"))
+    sites, tasks = zip(*sorted(found))
+    assert sites == tuple(range(60))
+    assert max(map(tasks.count, tasks)) <= 12
+
+
+def test_a_step_does_not_have_its_whole_block_scored_again(monkeypatch):
+    scored, jump_scores = [], steps._jump_scores
+
+    def counting(sums, starts, places, stops):
+        scored.append(len(places))
+        return jump_scores(sums, starts, places, stops)
+
+    monkeypatch.setattr(steps, "_jump_scores", counting)
+    n = np.arange(5000)
+    stairs = np.cumsum((n % 50 == 0) * (30 + n / 10)) + np.random.default_rng(0).normal(0, 1, len(n))
+    assert [place for place, *_ in steps._steps_in(n * 60_000_000, stairs, 6.5, 1.5)] == list(n[50::50])
+    assert sum(scored) < 2 * len(steps.WINDOW_ROWS) * len(n)
+
+
 def test_only_times_strictly_inside_a_gap_count(spark):
     stored_rows = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (1, 2, 3, 4, 5, 8, 12, 20)]
     waiting = [(1, 1, 1, 1, day(n), 1.0, 1.0) for n in (6, 8, 9, 9, 11, 12, 20, 25)] + [(2, 1, 1, 1, day(15), 1.0, 1.0)]
