@@ -5,12 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
-def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
-    """The rows that all jobs of a step read from files."""
+def _stages(spark: SparkSession, step: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     step()
     beyond = context.dagScheduler().nextStageId()
     context.listenerBus().waitUntilEmpty()
     known = (stage for stage in range(first, beyond) if spark.sparkContext.statusTracker().getStageInfo(stage))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The rows that all jobs of a step read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, step))
+
+
+def rows_shuffled(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The rows that all jobs of a step send into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, step))
