@@ -23,9 +23,10 @@ from gaugeline.schemas import (
 from gaugeline.workspace import materialize
 
 
-def keyed_rows(staged: DataFrame, sites: DataFrame, catalog: Catalog) -> DataFrame:
-    """The staged rows whose IDs are all known, with keys in place of the IDs. Exact repeats stay in."""
-    return resolve_leniently(with_sample_defaults(staged), sites, catalog).select(*STAGED_KEY, *OBSERVATION_COLUMNS)
+def keyed_rows(staged: DataFrame, sites: DataFrame, catalog: Catalog, *carried: str) -> DataFrame:
+    """The staged rows whose IDs are all known, with keys for the IDs and any `carried` columns. Repeats stay in."""
+    keyed = resolve_leniently(with_sample_defaults(staged), sites, catalog)
+    return keyed.select(*STAGED_KEY, *OBSERVATION_COLUMNS, *carried)
 
 
 def delivery_keys(staged: DataFrame, sites: DataFrame, catalog: Catalog) -> DataFrame:

@@ -17,6 +17,13 @@ from gaugeline.workspace import new_folder
 _COLUMNS = [*SERIES_IDS, *READING, *STAGED_KEY]
 _DIGEST = ["digest_low", "digest_high"]
 
+# What leads from a winner back to its row. Half of the digest is plenty among rows of one delivery and number.
+_ROW_ID = [*STAGED_KEY, "digest_low"]
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *SERIES_IDS, "obs_time") for half in _DIGEST})
+
 
 class ObservationUpsert(StandingJob):
     """Merge staged rows into the store as they come.
@@ -31,9 +38,8 @@ class ObservationUpsert(StandingJob):
         self.store = store
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        digest = {half: F.xxhash64(F.lit(half), *SERIES_IDS, "obs_time") for half in _DIGEST}
-        rows = clean_rows(stream).select(*_COLUMNS).withColumns(digest)
-        winners = latest_per_key(rows.select(*_DIGEST, *STAGED_KEY), _DIGEST, STAGED_KEY)
+        rows = clean_rows(stream).select(*_COLUMNS)
+        winners = latest_per_key(_with_digest(rows).select(*_DIGEST, *STAGED_KEY), _DIGEST, STAGED_KEY).select(*_ROW_ID)
         return union_all([winners.withColumn("is_winner", F.lit(True)), rows.withColumn("is_winner", F.lit(False))])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,11 +47,12 @@ class ObservationUpsert(StandingJob):
         path = new_folder(self.spark, "updates")
         batch.write.parquet(path)
         both = self.spark.read.schema(batch.schema).parquet(path)
-        rows = both.where("NOT is_winner").join(both.where("is_winner"), [*_DIGEST, *STAGED_KEY], "left_semi")
         with self.store.revise() as revision:
             before = revision.before
-            winning = rows.select(*_COLUMNS).distinct()
-            revision.change_observations(Changes(rows=keyed_rows(winning, before.sites, before.catalog)))
+            rows = keyed_rows(_with_digest(both.where("NOT is_winner")), before.sites, before.catalog, "digest_low")
+            # The join has brought exact repeats together, so dropping them takes no further shuffle.
+            winning = rows.join(both.where("is_winner").select(*_ROW_ID), _ROW_ID, "left_semi").distinct()
+            revision.change_observations(Changes(rows=winning))
 
 
 def _newest(rows: DataFrame) -> DataFrame:
