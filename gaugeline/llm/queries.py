@@ -12,7 +12,7 @@ from gaugeline.llm.decontamination import find_leaks
 from gaugeline.llm.jaccard import jaccard_join
 from gaugeline.llm.language_id import identify_languages
 from gaugeline.llm.quality import assess_quality, language_references
-from gaugeline.llm.repeats import find_repeats, kept_bytes
+from gaugeline.llm.repeats import find_repeats, kept_bytes, kept_text
 from gaugeline.llm.sharding import write_shards
 from gaugeline.llm.tables import keyed_texts, read_corpus_table
 from gaugeline.llm.token_store import write_token_store
@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that also occur elsewhere, and the rest with its digest."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     marked = keyed_texts(docs).join(find_repeats(docs, min_length=400), "doc_id", "left")
     return marked.select(
@@ -53,6 +53,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.expr("coalesce(aggregate(spans, 0L, (total, span) -> total + span.stop - span.start), 0) AS n_removed"),
         F.expr("bigint(coalesce(array_size(spans), 0)) AS n_spans"),
         F.sha2(kept_bytes("text", "spans"), 256).alias("kept_sha256"),
+        kept_text("text", "spans").alias("text"),
     )
 
 

@@ -115,6 +115,7 @@ def test_digests_of_the_sample(spark, small_dir):
     expected = []
     for doc_id, (data, covered) in zip(ids, repeated_bytes(corpus, 400)):
         kept = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)
-        expected.append((doc_id, len(data), sum(covered), len(spans_of(covered)), hashlib.sha256(kept).hexdigest()))
+        counts = len(data), sum(covered), len(spans_of(covered))
+        expected.append((doc_id, *counts, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     assert any(row[2] for row in expected)
     assert_rows(repeated_passages(spark, small_dir), expected)
