@@ -12,7 +12,7 @@ from gaugeline.llm.decontamination import find_leaks
 from gaugeline.llm.jaccard import jaccard_join
 from gaugeline.llm.language_id import identify_languages
 from gaugeline.llm.quality import assess_quality, language_references
-from gaugeline.llm.repeats import find_repeats, kept_bytes, kept_text
+from gaugeline.llm.repeats import find_repeats, kept_bytes, kept_text, with_word_runs
 from gaugeline.llm.sharding import write_shards
 from gaugeline.llm.tables import keyed_texts, read_corpus_table
 from gaugeline.llm.token_store import write_token_store
@@ -29,6 +29,10 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.expr(f"coalesce(aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start), 0)")
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels without the third that is held out to measure the toxicity model."""
     return read_corpus_table(spark, sf_dir, "labels").where(~_in_fold(1, 3))
@@ -44,16 +48,24 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that also occur elsewhere, and the rest with its digest."""
+    """How much of each document lies in 400-byte strings that also occur elsewhere, and the rest with its digest.
+
+    A passage of over fifty words is often shorter than that. `n_repeated` counts the bytes in repeats of either kind,
+    and `unrepeated_text` is what is left without them.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    marked = keyed_texts(docs).join(find_repeats(docs, min_length=400), "doc_id", "left")
+    texts, found = keyed_texts(docs), find_repeats(docs, min_length=400)
+    passages = with_word_runs(found, texts, min_words=51, min_length=400).withColumnRenamed("spans", "passages")
+    marked = texts.join(found, "doc_id", "left").join(passages, "doc_id", "left")
     return marked.select(
         "doc_id",
         F.expr("bigint(octet_length(text)) AS n_bytes"),
-        F.expr("coalesce(aggregate(spans, 0L, (total, span) -> total + span.stop - span.start), 0) AS n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.expr("bigint(coalesce(array_size(spans), 0)) AS n_spans"),
         F.sha2(kept_bytes("text", "spans"), 256).alias("kept_sha256"),
         kept_text("text", "spans").alias("text"),
+        _bytes_in("passages").alias("n_repeated"),
+        kept_text(texts["text"], "passages").alias("unrepeated_text"),
     )
 
 

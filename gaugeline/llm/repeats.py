@@ -32,7 +32,7 @@ from gaugeline.llm.arrays import (
 from gaugeline.llm.suffix_index import SuffixIndex
 from gaugeline.llm.tables import id_bounds, keyed_texts, one_per_id, per_document, stored, task_count
 from gaugeline.llm.texts import chunks
-from gaugeline.llm.word_runs import repeated_word_runs
+from gaugeline.llm.word_runs import repeated_word_runs, word_run_matches
 from gaugeline.operators.joins import look_up
 from gaugeline.workspace import shared_root
 
@@ -123,6 +123,15 @@ def _in_buckets(matches: DataFrame) -> DataFrame:
     )
 
 
+def _with_content(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The matched stretches, each with its bucket and its bytes."""
+    stretches = _in_buckets(stored(matches))
+    by_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("stretches"))
+    return texts.join(per_document(by_document), "doc_id").mapInArrow(
+        _cut_stretches, "bucket bigint, is_split boolean, doc_id bigint, start int, content binary"
+    )
+
+
 def _fingerprint_windows(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in (batch[rows] for rows in chunks(batch["content"])):
@@ -176,12 +185,7 @@ def indexed_repeats(index: SuffixIndex, texts: DataFrame) -> DataFrame:
 
     `spans` are the maximal runs of repeated bytes in ascending order, each from `start` to before `stop`.
     """
-    stretches = _in_buckets(stored(index.matches()))
-    by_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("stretches"))
-    cut = texts.join(per_document(by_document), "doc_id").mapInArrow(
-        _cut_stretches, "bucket bigint, is_split boolean, doc_id bigint, start int, content binary"
-    )
-    length = index.min_length
+    cut, length = _with_content(index.matches(), texts), index.min_length
 
     def compare(bucket: pa.Table) -> pa.Table:
         return _compare_bucket(length, bucket)
@@ -211,6 +215,16 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> Da
         folder.discard()
 
 
+def with_word_runs(found: DataFrame, texts: DataFrame, min_words: int, min_length: int = 400) -> DataFrame:
+    """Add the repeated passages of `min_words` words or more, however few bytes they have, to the spans of `found`.
+
+    `found` is what `find_repeats` gave for `min_length`, and `texts` are the `keyed_texts` of the same documents.
+    """
+    stretches = _with_content(word_run_matches(texts, min_words, min_length), texts)
+    short = repeated_word_runs(stretches, min_words, min_length)
+    return per_document(stored(_maximal(found.selectExpr("doc_id", "inline(spans)").unionByName(short))))
+
+
 def _outside(spans: Column | str, text: Column | str, join, returns: str) -> Column:
     def remove(texts: pa.Array, removed: pa.Array) -> pa.Array:
         left = []
@@ -248,8 +262,7 @@ def remove_repeats(
     """
     found = find_repeats(docs, min_length, batches)
     if min_words is not None:
-        short = repeated_word_runs(keyed_texts(docs), min_words, min_length)
-        found = per_document(stored(_maximal(found.selectExpr("doc_id", "inline(spans)").unionByName(short))))
+        found = with_word_runs(found, keyed_texts(docs), min_words, min_length)
     rows = one_per_id(docs).selectExpr("doc_id", "struct(*) AS whole")
     marked = rows.join(found, "doc_id", "left")
     remaining = marked.where("spans IS NULL OR spans[0].stop - spans[0].start < octet_length(whole.text)")

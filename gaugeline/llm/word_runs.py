@@ -3,29 +3,59 @@
 Words are the runs of bytes between ASCII white space, and a passage may begin or end inside one. So each passage of
 n words holds a core that reaches from the last byte of a word to the first byte of the (n - 1)th after it. Equal
 cores meet by a 128-bit fingerprint, and are then widened for as long as the bytes around them agree.
+
+Nearly every word begins a core, which is too many to shuffle. So, as in the suffix index, the few consecutive whole
+words in a core that have the least hash (its head) stand for it. Equal cores have equal heads and neighbours mostly
+share one, so only the stretches of cores whose head occurs twice are compared, and no repeat is missed.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gaugeline.llm.arrays import as_binary, offsets_of, owners, ranges, raw_bytes
-from gaugeline.llm.tables import task_count
+from gaugeline.llm.arrays import (
+    as_binary,
+    offsets_of,
+    owners,
+    ranges,
+    raw_bytes,
+    run_offsets,
+    run_starts,
+    string_hashes,
+    window_hashes,
+)
+from gaugeline.llm.suffix_index import PERIODIC_STRETCH
+from gaugeline.llm.tables import stored, task_count
 from gaugeline.llm.texts import SPACE, chunks
 
-# A bucket gets as many cores as this much text has on average.
-TEXT_BYTES_PER_BUCKET = 4 << 20
+# Longer heads are shared by fewer neighbours, and shorter ones match by chance more often.
+HEAD_WORDS = 10
+
+CORES_PER_BUCKET = 1 << 16
 
 _SPAN = ["doc_id", "start", "stop"]
 _CONTENT = ["fingerprint", "before", "after"]
 _SPAN_SCHEMA = "doc_id bigint, start int, stop int"
 _CORE_SCHEMA = f"{_SPAN_SCHEMA}, fingerprint binary, before binary, after binary"
+_STRETCH_SCHEMA = f"head_hash bigint, salt int, {_SPAN_SCHEMA}, matched boolean"
+
+
+class _Places(NamedTuple):
+    """Cores by their first word, row and bytes. Beyond `before` and `after` more bytes, the next core takes over."""
+
+    first: np.ndarray
+    row: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,28 +66,89 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(filled & parted[:-1]), np.flatnonzero(filled & parted[1:]) + 1
 
 
-def _cores(chunk: pa.RecordBatch, words: int, length: int) -> pa.Table:
-    """The cores under `length` bytes. `before` and `after` read outwards, up to where the next core takes over."""
-    data, offsets = raw_bytes(chunk["text"])
-    starts, stops = _word_edges(data, offsets)
+def _places(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray, words: int, length: int) -> _Places:
+    """Where the cores under `length` bytes lie, given the edges of all words."""
     first = np.flatnonzero(starts[words - 1 :] - stops[: 1 - words] + 2 < length)
-    doc = np.searchsorted(offsets, starts[first], side="right") - 1
-    inside = starts[first + words - 1] < offsets[doc + 1]
-    first, doc = first[inside], doc[inside]
+    row = np.searchsorted(offsets, starts[first], side="right") - 1
+    inside = starts[first + words - 1] < offsets[row + 1]
+    first, row = first[inside], row[inside]
     begin, end = stops[first] - 1, starts[first + words - 1] + 1
-    before = begin - np.maximum.reduce([np.append(0, stops)[first], offsets[doc], end - length])
-    after = np.minimum.reduce([np.append(starts, len(data))[first + words], offsets[doc + 1], begin + length]) - end
-    text = data.tobytes()
+    before = begin - np.maximum.reduce([np.append(0, stops)[first], offsets[row], end - length])
+    after = np.minimum.reduce([np.append(starts, offsets[-1])[first + words], offsets[row + 1], begin + length]) - end
+    return _Places(first, row, begin, end, before, after)
+
+
+def _heads(data: np.ndarray, starts: np.ndarray, first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of each core's head. Cores of two words hold no whole one, and all share a head."""
+    depth = min(HEAD_WORDS, (words - 1) // 2)
+    if not depth or not len(first):
+        return np.zeros(len(first), np.int64), starts[first]
+    hashes = window_hashes(string_hashes(as_binary(data, starts)), depth, np.uint64).view(np.int64)
+    least, covered, choices = hashes >> 31 << 31 | np.arange(len(hashes)), 1, words - depth - 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    chosen = least[first + 1] & 0x7FFFFFFF
+    return hashes[chosen], starts[chosen]
+
+
+def _chunk_stretches(chunk: pa.RecordBatch, words: int, length: int) -> pa.RecordBatch:
+    """The stretches that consecutive cores with one head fill, and whether that head occurs twice in the chunk."""
+    data, offsets = raw_bytes(chunk["text"])
+    starts, stops = _word_edges(data, offsets)
+    first, row, begin, end, before, after = _places(starts, stops, offsets, words, length)
+    heads, head_start = _heads(data, starts, first, words)
+    runs = run_offsets(row, heads, (head_start - offsets[row]) // PERIODIC_STRETCH)
+    order = np.argsort(heads[runs[:-1]], kind="stable")
+    opening, closing = runs[:-1][order], runs[1:][order] - 1
+    heads, row = heads[opening], row[opening]
+
+    # Only the first stretch with a head must meet those of other chunks. Salting the rest spreads a hot passage.
+    leads = run_starts(heads)
+    columns = {
+        "head_hash": heads,
+        "salt": np.where(leads, 0, np.arange(len(heads))).astype(np.int32),
+        "doc_id": chunk["doc_id"].take(row),
+        "start": (begin[opening] - before[opening] - offsets[row]).astype(np.int32),
+        "stop": (end[closing] + after[closing] - offsets[row]).astype(np.int32),
+        "matched": ~leads | np.roll(~leads, -1) | (head_start[opening] != head_start[closing]),
+    }
+    return pa.record_batch(columns)
+
+
+def _stretches(words: int, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunks(batch["text"]):
+            yield _chunk_stretches(batch[rows], words, length)
+
+
+def word_run_matches(texts: DataFrame, min_words: int, length: int) -> DataFrame:
+    """(head_hash, doc_id, start, stop) of the stretches of `keyed_texts` whose head occurs twice.
+
+    Each repeated core under `length` bytes lies in one of them, and all its occurrences have the same `head_hash`.
+    """
+    if min_words < 2:
+        raise ValueError("A run has at least two words.")
+    stretches = texts.mapInArrow(partial(_stretches, min_words, length), _STRETCH_SCHEMA)
+    counted = stretches.withColumn("same_head", F.count("*").over(Window.partitionBy("head_hash", "salt")))
+    return counted.where("matched OR same_head > 1").select("head_hash", *_SPAN)
+
+
+def _cores(stretches: pa.Table, words: int, length: int) -> tuple[pa.Table, np.ndarray]:
+    """The cores under `length` bytes, whose `before` and `after` read outwards, and the stretch of each."""
+    data, offsets = raw_bytes(stretches["content"].combine_chunks())
+    _, row, begin, end, before, after = _places(*_word_edges(data, offsets), offsets, words, length)
+    text, shift = data.tobytes(), stretches["start"].to_numpy()[row] - offsets[row]
     fingerprints = [xxh3_128_digest(text[start:stop]) for start, stop in zip(begin.tolist(), end.tolist())]
     columns = {
-        "doc_id": chunk["doc_id"].take(doc),
-        "start": (begin - offsets[doc]).astype(np.int32),
-        "stop": (end - offsets[doc]).astype(np.int32),
+        "doc_id": stretches["doc_id"].take(row),
+        "start": (shift + begin).astype(np.int32),
+        "stop": (shift + end).astype(np.int32),
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "before": as_binary(data[-ranges(1 - begin, before)], offsets_of(before)),
         "after": as_binary(data[ranges(end, after)], offsets_of(after)),
     }
-    return pa.table(columns)
+    return pa.table(columns), row
 
 
 def _shared_prefixes(groups: np.ndarray, strings: pa.Array) -> np.ndarray:
@@ -90,31 +181,34 @@ def _repeated_spans(cores: pa.Table) -> pa.Table:
     return pa.table([ids[starts >> 32], starts.astype(np.int32), stops.astype(np.int32)], names=_SPAN)
 
 
-def _compare_chunks(words: int, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat within a chunk, and each of its distinct cores once, which thins out a hot passage."""
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            cores = _cores(batch[rows], words, length)
-            numbered = cores.append_column("row", pa.array(np.arange(len(cores))))
-            distinct = numbered.group_by(_CONTENT, use_threads=False).aggregate([("row", "min")])["row_min"]
-            found = pa.concat_tables([cores.take(distinct), _repeated_spans(cores)], promote_options="default")
-            yield from found.to_batches()
-
-
-def _compare_bucket(bucket: pa.Table) -> pa.Table:
-    settled = pc.field("fingerprint").is_null()
-    return pa.concat_tables([bucket.filter(settled).select(_SPAN), _repeated_spans(bucket.filter(~settled))])
+def _compare_bucket(words: int, length: int, bucket: pa.Table) -> pa.Table:
+    """The repeated spans among some stretches, and the cores that must still be compared with other buckets.
 
+    The latter concerns only heads that were split over buckets, and holds each of their distinct cores once.
+    """
+    content_of = bucket["content"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, example, copies = np.unique(content_of, return_index=True, return_counts=True)
+    whole = bucket.append_column("stop", pc.add(bucket["start"], pc.binary_length(bucket["content"]).cast("int32")))
+    cores, row = _cores(bucket.take(example), words, length)
+    split = cores.filter(bucket["is_split"].to_numpy()[example][row])
+    numbered = split.append_column("row", pa.array(np.arange(len(split))))
+    distinct = numbered.group_by(_CONTENT, use_threads=False).aggregate([("row", "min")])["row_min"]
+    found = [split.take(distinct), whole.select(_SPAN).filter(copies[content_of] > 1), _repeated_spans(cores)]
+    return pa.concat_tables(found, promote_options="default")
+
+
+def repeated_word_runs(stretches: DataFrame, min_words: int, length: int) -> DataFrame:
+    """(doc_id, start, stop) of the spans that lie in repeated passages of `min_words` words or more.
+
+    `stretches` are the `word_run_matches` as (bucket, is_split, doc_id, start, content). The spans may overlap. They
+    cover all such passages under `length` bytes, and leave the rest to a search by bytes.
+    """
 
-def repeated_word_runs(texts: DataFrame, min_words: int, length: int) -> DataFrame:
-    """(doc_id, start, stop) of spans of `keyed_texts` that lie in repeated passages of `min_words` words or more.
+    def compare(bucket: pa.Table) -> pa.Table:
+        return _compare_bucket(min_words, length, bucket)
 
-    The spans may overlap. They cover all such passages under `length` bytes, and leave the rest to a search by bytes.
-    """
-    if min_words < 2:
-        raise ValueError("A run has at least two words.")
-    total = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    buckets = max(4 * task_count(texts.sparkSession), total // TEXT_BYTES_PER_BUCKET)
-    cores = texts.mapInArrow(partial(_compare_chunks, min_words, length), _CORE_SCHEMA)
-    bucket = F.expr(f"int(pmod(nvl2(fingerprint, xxhash64(fingerprint), xxhash64(doc_id, start)), {buckets}))")
-    return cores.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_compare_bucket, _SPAN_SCHEMA)
+    compared = stored(stretches.groupBy("bucket").applyInArrow(compare, _CORE_SCHEMA))
+    settled, pending = compared.where("fingerprint IS NULL").select(_SPAN), compared.where("fingerprint IS NOT NULL")
+    buckets = max(task_count(stretches.sparkSession), pending.count() // CORES_PER_BUCKET)
+    dealt = pending.withColumn("bucket", F.expr(f"pmod(xxhash64(fingerprint), {buckets})"))
+    return settled.unionByName(dealt.groupBy("bucket").applyInArrow(_repeated_spans, _SPAN_SCHEMA))

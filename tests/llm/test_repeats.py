@@ -1,7 +1,10 @@
 import hashlib
 import random
-from collections import Counter
-from itertools import groupby
+import re
+import string
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from gaugeline.llm.repeats import find_repeats, indexed_repeats, remove_repeats
 from gaugeline.llm.suffix_index import SuffixIndex
 from gaugeline.llm.tables import keyed_texts
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support.costs import rows_shuffled
 from tests.support.tables import assert_rows, read_rows, rows_of
 
 
@@ -27,6 +31,26 @@ def repeated_bytes(corpus, length):
         yield data, covered
 
 
+def repeated_bytes_or_words(corpus, length, words):
+    """For each text the bytes of `repeated_bytes`, and those of all equal runs of words as far as they agree."""
+    marked, places = list(repeated_bytes(corpus, length)), defaultdict(list)
+    for n, (data, _) in enumerate(marked):
+        found = list(re.finditer(rb"\S+", data))
+        for first, last in zip(found, found[words - 1 :]):
+            start, stop = first.end() - 1, last.start() + 1
+            places[hash(data[start:stop])].append((data, n, start, stop))
+    for equal in (each for each in places.values() if len(each) > 1):
+        onwards = sorted((data[start : stop + length], n, start) for data, n, start, stop in equal)
+        backwards = sorted((data[max(start - length, 0) : stop][::-1], n, stop) for data, n, start, stop in equal)
+        for readings, is_reversed in ((onwards, False), (backwards, True)):
+            for pair in pairwise(readings):
+                size = len(commonprefix([reading for reading, *_ in pair]))
+                for _, n, edge in pair:
+                    start = edge - size if is_reversed else edge
+                    marked[n][1][start : start + size] = b"\1" * size
+    return [covered for _, covered in marked]
+
+
 def spans_of(covered):
     runs = (list(run) for is_covered, run in groupby(range(len(covered)), covered.__getitem__) if is_covered)
     return [{"start": run[0], "stop": run[-1] + 1} for run in runs]
@@ -74,6 +98,42 @@ def test_passages_of_many_short_words_match_a_count_of_all_substrings(spark):
     assert dict(rows_of(result)) == {n: text for n, text in left.items() if text or not cut[n]}
 
 
+@pytest.mark.parametrize(("words", "length"), [(2, 9), (9, 30), (51, 400)])
+def test_hot_and_periodic_runs_of_words_are_cut_to_the_byte(spark, monkeypatch, words, length):
+    monkeypatch.setattr(repeats, "BYTES_PER_BUCKET", 1500)
+    chance, hot = random.Random(words), prose("hot", words + 6, "a b c d")
+
+    def noise():
+        return "".join(chance.choices("aaabbcdefg    \n", k=chance.randrange(length)))
+
+    corpus = [noise() + hot[chance.randrange(20) : -chance.randrange(1, 20)] + noise() for _ in range(150)]
+    corpus += ["x y " * 3000, " ".join("z" * words), " ".join("w" * (words + 1)), corpus[0], " ", ""]
+    covers = repeated_bytes_or_words(corpus, length, words)
+    left = ["".join(x for x, is_cut in zip(text, cut) if not is_cut) for text, cut in zip(corpus, covers)]
+    result = remove_repeats(documents(spark, corpus), length, batches=1, min_words=words)
+    assert dict(rows_of(result)) == {n: text for n, text in enumerate(left) if text or not corpus[n]}
+
+
+def test_the_search_by_words_shuffles_far_fewer_rows_than_there_are_words(spark):
+    docs = documents(spark, [prose(n, 5000) for n in range(10)])
+    assert rows_shuffled(spark, lambda: remove_repeats(docs, batches=1, min_words=51).count()) < 50_000 / 5
+
+
+def test_passages_of_over_50_words_are_reported_even_under_400_bytes(spark, tmp_path):
+    shortest, short, fifty = " ".join(string.ascii_letters[:51]), prose(1, 55), prose(2, 50)
+    unspaced = prose(3, 100).replace(" ", "")[:400]
+    assert len(shortest) == 101 and max(len(short), len(fifty)) < 400
+    passages = [shortest, short, fifty, unspaced]
+    corpus = [form.format(passage) for passage in passages for form in ("<{}>", "({})")]
+    documents(spark, [*corpus, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, corpus[0], 101, "<>"), (1, 0, corpus[1], 101, "()")]
+    expected += [(2, 0, corpus[2], len(short), "<>"), (3, 0, corpus[3], len(short), "()")]
+    expected += [(4, 0, corpus[4], 0, corpus[4]), (5, 0, corpus[5], 0, corpus[5])]
+    expected += [(6, 400, "<>", 400, "<>"), (7, 400, "()", 400, "()"), (8, 0, "", 0, "")]
+    assert_rows(result["doc_id", "n_removed", "text", "n_repeated", "unrepeated_text"], expected)
+
+
 def test_windows_with_one_hash_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(repeats, "window_hashes", lambda data, *_: np.zeros(len(data), np.uint64))
     repeated, first = repeats._equal_windows(np.frombuffer(b"abXab", np.uint8), np.arange(4), 2)
@@ -112,10 +172,12 @@ def test_nothing_repeats_in_an_empty_corpus(spark, corpus):
 
 def test_digests_of_the_sample(spark, small_dir):
     ids, corpus, *_ = zip(*read_rows(small_dir, "documents"))
-    expected = []
-    for doc_id, (data, covered) in zip(ids, repeated_bytes(corpus, 400)):
+    expected, in_passages = [], repeated_bytes_or_words(corpus, 400, 51)
+    for doc_id, (data, covered), repeated in zip(ids, repeated_bytes(corpus, 400), in_passages):
         kept = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered)
         counts = len(data), sum(covered), len(spans_of(covered))
-        expected.append((doc_id, *counts, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        pieces = (data[span["start"] : span["stop"]] for span in spans_of([not is_cut for is_cut in repeated]))
+        by_words = sum(repeated), "".join(piece.decode(errors="ignore") for piece in pieces)
+        expected.append((doc_id, *counts, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"), *by_words))
     assert any(row[2] for row in expected)
     assert_rows(repeated_passages(spark, small_dir), expected)
